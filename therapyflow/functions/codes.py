@@ -16,9 +16,9 @@ def strip_dots(code: Column | str) -> Column:
     return F.replace(code, F.lit("."))
 
 
-def standard_code(code_system: str, code: Column | str) -> Column:
+def standard_code(code_system: Column, code: Column | str) -> Column:
     """Bring a code of the system 'NDC', 'HCPCS' or 'ICD10' into its standard spelling."""
-    return pad_drug_code(code) if code_system == "NDC" else strip_dots(code)
+    return F.when(code_system == "NDC", pad_drug_code(code)).otherwise(strip_dots(code))
 
 
 def is_drug_code(code: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Jobs that validate a delivery or merge it into a standing table."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
 from therapyflow.jobs.references import with_stored_references
@@ -17,25 +19,29 @@ RUN_KEY = ["hvid", "regimen_start"]
 def quarantine_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Divide the current claims into an accepted and a quarantine table, and return the latter."""
     tested = deliveries.with_reasons(TreatmentPlan(inputs).claims)
-    warehouse.replace("accepted_claims", tested.where("reasons IS NULL"))
-    return warehouse.replace("quarantined_claims", tested.where("reasons IS NOT NULL"))
+    warehouse.replace_all(
+        accepted_claims=tested.where("reasons IS NULL"),
+        quarantined_claims=tested.where("reasons IS NOT NULL"),
+    )
+    return warehouse.read("quarantined_claims")
 
 
 def merge_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Merge the deliveries that are not yet in the standing claims table, oldest first.
 
-    Progress is noted per feed with each version, since a delivery's pharmacy side may come later
-    than its medical side.
+    Each version notes the last delivery of each feed and its size. A pharmacy side that comes after
+    the medical one, or a last delivery that has grown since, is therefore still merged.
     """
     table = warehouse.versioned("standing_claims")
     feeds = TreatmentPlan(inputs).feeds
     applied = table.latest_note()
-    delivered = feeds.select("pt_batch_id", "source").distinct().collect()
-    pending = [(batch, feed) for batch, feed in delivered if feed not in applied or batch > applied[feed]]
-    for batch in sorted({batch for batch, _ in pending}):
-        sources = [feed for other, feed in pending if other == batch]
-        delivery = in_batch(feeds, batch).where(feeds["source"].isin(sources))
-        applied = applied | dict.fromkeys(sources, batch)
+    pending = defaultdict(dict)
+    for batch, source, size in feeds.groupBy("pt_batch_id", "source").count().collect():
+        if [batch, size] > applied.get(source, []):
+            pending[batch][source] = [batch, size]
+    for batch, sides in sorted(pending.items()):
+        delivery = in_batch(feeds, batch).where(feeds["source"].isin(*sides))
+        applied |= sides
         table.append(deliveries.merge_delivery(table.latest(), delivery), applied)
     return table.latest()
 
@@ -53,9 +59,13 @@ def merge_regimens(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_
     changes = materialize(changes, "regimen-changes")
     if not changes.isEmpty():
         table.append(deliveries.apply_changes(stored, changes, RUN_KEY), {"batch": inputs.batch})
-    reported = {"regimen": "regimen", "days": "regimen_days", "lot": "lot"}
     return changes.selectExpr(
         *RUN_KEY,
         "action",
-        *[f"{side}.{of} AS {side}_{name}" for side in ("old", "new") for name, of in reported.items()],
+        "old.regimen AS old_regimen",
+        "old.regimen_days AS old_days",
+        "old.lot AS old_lot",
+        "new.regimen AS new_regimen",
+        "new.regimen_days AS new_days",
+        "new.lot AS new_lot",
     )

@@ -25,8 +25,7 @@ def load_references(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT
     """
     supply = TreatmentPlan(inputs, rules).supply_reference
     lists = inputs.using(dos_ref=supply)
-    for name in REFERENCE_KEYS:
-        warehouse.replace(name, lists[name])
+    warehouse.replace_all(**{name: lists[name] for name in REFERENCE_KEYS})
     warehouse.versioned("cohort").create()
     warehouse.create("cohort_claims")
     warehouse.create("regimens")

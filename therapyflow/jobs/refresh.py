@@ -1,17 +1,19 @@
-"""All jobs in order, from raw claims and files to the exports."""
+"""All jobs by name, and the refresh that runs them in order from raw inputs to the exports."""
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from therapyflow.jobs.deliveries import merge_claims, merge_regimens, quarantine_claims
 from therapyflow.jobs.exports import export_pivot, export_sales
 from therapyflow.jobs.references import load_references
 from therapyflow.jobs.sales import allocate_sales, ingest_sales, split_history
-from therapyflow.jobs.treatment import append_cohort, build_regimens, select_claims
+from therapyflow.jobs.treatment import append_cohort, backfill_cohort, build_regimens, select_claims
 from therapyflow.operators.frames import union_all
-from therapyflow.rules import DEFAULT_RULES, Rules
+from therapyflow.rules import Rules
 from therapyflow.sources.csv_files import read_csv
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.schemas import SALES_EXPORT
@@ -20,72 +22,79 @@ from therapyflow.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def refresh_jobs(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    strict: bool = False,
-    run_name: str | None = None,
-    single_file: bool = True,
-) -> dict[str, Callable[[], object]]:
-    """The jobs of a refresh by name, in the order in which they run."""
-    return {
-        "load_reference_tables": lambda: load_references(inputs, warehouse, rules),
-        "sales_ingest": lambda: ingest_sales(inputs, warehouse, rules),
-        "patient_selection": lambda: append_cohort(inputs, warehouse, run_name),
-        "claims_selection": lambda: select_claims(inputs, warehouse),
-        "regimen_output": lambda: build_regimens(inputs, warehouse, rules, strict),
-        "historical_sales_split": lambda: split_history(inputs, warehouse, rules),
-        "sales_allocation": lambda: allocate_sales(inputs, warehouse, rules, strict),
-        "sales_export": lambda: export_sales(warehouse, single_file),
-        "market_share_pivot": lambda: export_pivot(warehouse, "market_share", single_file),
-        "sales_pivot": lambda: export_pivot(warehouse, "sales", single_file),
-    }
-
-
-def refresh(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    strict: bool = False,
-    run_name: str | None = None,
-    single_file: bool = True,
-) -> DataFrame:
-    """Run the jobs that this run has not finished yet, and return `summarize_results`.
-
-    A run is named after its claim delivery unless `run_name` is given. Starting it again goes on
-    after its last finished job; a new delivery or a new name redoes everything.
+@dataclass(frozen=True)
+class Run:
+    """Everything that a job may need.
+
+    If `strict`, a failed key check stops its job. `name` identifies the run across restarts.
+    """
+
+    inputs: Inputs
+    warehouse: Warehouse
+    rules: Rules = field(default_factory=Rules)
+    strict: bool = False
+    name: str | None = None
+    single_file: bool = True
+
+
+REFRESH_JOBS: dict[str, Callable[[Run], object]] = {
+    "load_reference_tables": lambda run: load_references(run.inputs, run.warehouse, run.rules),
+    "sales_ingest": lambda run: ingest_sales(run.inputs, run.warehouse, run.rules),
+    "patient_selection": lambda run: append_cohort(run.inputs, run.warehouse, run.name),
+    "claims_selection": lambda run: select_claims(run.inputs, run.warehouse),
+    "regimen_output": lambda run: build_regimens(run.inputs, run.warehouse, run.rules, run.strict),
+    "historical_sales_split": lambda run: split_history(run.inputs, run.warehouse, run.rules),
+    "sales_allocation": lambda run: allocate_sales(
+        run.inputs, run.warehouse, run.rules, run.strict
+    ),
+    "sales_export": lambda run: export_sales(run.warehouse, run.single_file),
+    "market_share_pivot": lambda run: export_pivot(run.warehouse, "market_share", run.single_file),
+    "sales_pivot": lambda run: export_pivot(run.warehouse, "sales", run.single_file),
+}
+JOBS = REFRESH_JOBS | {
+    "cohort_backfill": lambda run: backfill_cohort(run.inputs, run.warehouse),
+    "claim_quarantine": lambda run: quarantine_claims(run.inputs, run.warehouse),
+    "claims_upsert": lambda run: merge_claims(run.inputs, run.warehouse),
+    "regimen_merge": lambda run: merge_regimens(run.inputs, run.warehouse, run.rules),
+}
+
+
+def refresh(run: Run) -> DataFrame:
+    """Do the refresh jobs that this run has not finished yet, and return `summarize_results`.
+
+    A run without a name is named after its claim delivery. Starting it again goes on after its last
+    finished job; a new delivery or a new name redoes everything.
     """
-    inputs = inputs.using(inputs.batch)
-    run_name = run_name or f"delivery-{inputs.batch}"
-    progress = warehouse.root / "runs" / quote(run_name, safe="")
-    jobs = refresh_jobs(inputs, warehouse, rules, strict, run_name, single_file)
-    for name, job in jobs.items():
+    batch = run.inputs.batch
+    run = replace(run, inputs=run.inputs.using(batch), name=run.name or f"delivery-{batch}")
+    progress = run.warehouse.root / "runs" / quote(run.name, safe="")
+    for name, job in REFRESH_JOBS.items():
         finished = progress / f"{name}.json"
-        if finished.exists():
-            log.info("%s: already finished", name)
-            continue
-        log.info("%s: running", name)
-        job()
-        finished.write_note({"batch": inputs.batch})
-    return summarize_results(warehouse)
+        if not finished.exists():
+            log.info("%s: running", name)
+            job(run)
+            finished.write_note({"batch": batch})
+        elif finished.read_note()["batch"] != batch:
+            raise ValueError(f"run {run.name!r} was begun with a delivery other than {batch!r}")
+    return summarize_results(run.warehouse)
 
 
 def summarize_results(warehouse: Warehouse) -> DataFrame:
     """The number of rows that each main job has written, and their total sales or days."""
     exported = read_csv(warehouse.spark, warehouse.export_path("sales"), SALES_EXPORT)
-    results = {
-        "sales_ingest": (warehouse.read("national_sales"), "sales"),
-        "patient_selection": (warehouse.versioned("cohort").latest(), "NULL"),
-        "claims_selection": (warehouse.read("cohort_claims"), "NULL"),
-        "regimen_output": (warehouse.read("regimens"), "regimen_days"),
-        "historical_sales_split": (warehouse.read("historical_sales"), "sales_final"),
-        "sales_allocation": (warehouse.read("final_sales"), "sales"),
-        "sales_export": (exported, "sales"),
-    }
+
+    def measure(job: str, rows: DataFrame, column: str = "NULL") -> DataFrame:
+        total = f"double(sum({column})) AS total"
+        return rows.selectExpr(f"'{job}' AS job", "count(*) AS row_count", total)
+
     return union_all(
         [
-            rows.selectExpr(f"'{job}' AS job", "count(*) AS row_count", f"double(sum({of})) AS total")
-            for job, (rows, of) in results.items()
+            measure("sales_ingest", warehouse.read("national_sales"), "sales"),
+            measure("patient_selection", warehouse.versioned("cohort").latest()),
+            measure("claims_selection", warehouse.read("cohort_claims")),
+            measure("regimen_output", warehouse.read("regimens"), "regimen_days"),
+            measure("historical_sales_split", warehouse.read("historical_sales"), "sales_final"),
+            measure("sales_allocation", warehouse.read("final_sales"), "sales"),
+            measure("sales_export", exported, "sales"),
         ]
     )

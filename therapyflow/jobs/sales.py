@@ -25,7 +25,6 @@ def split_history(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_R
     The model follows the approvals from `rules.first_approval` through `rules.last_approval`.
     """
     plan = MarketPlan(inputs, rules, national_sales=warehouse.read("national_sales"))
-    plan.keep("entries")
     plan.change_log = warehouse.replace("share_change_log", plan.change_log)
     plan.monthly_uptake = warehouse.replace("monthly_uptake", plan.monthly_uptake)
     return warehouse.replace("historical_sales", plan.historical_sales)
@@ -54,13 +53,16 @@ def allocate_sales(
     quality.enforce(checks, strict)
 
     plan.keep("attributed_sales")
-    warehouse.replace("missing_mechanisms", quality.missing_mechanisms(plan.attributed_sales))
-    totals = quality.split_totals(plan.attributed_sales, plan.split_sales)
-    total = warehouse.replace("split_totals", totals).where("is_total").first()
+    warehouse.replace_all(
+        final_sales=plan.final_sales,
+        missing_mechanisms=quality.missing_mechanisms(plan.attributed_sales),
+        split_totals=quality.split_totals(plan.attributed_sales, plan.split_sales),
+    )
+    total = warehouse.read("split_totals").where("is_total").first()
     log.log(
         logging.INFO if total.conserved else logging.WARNING,
         "sales before the multi-indication split: %.2f, after it: %.2f",
         total.sales_before,
         total.sales_after,
     )
-    return warehouse.replace("final_sales", plan.final_sales)
+    return warehouse.read("final_sales")

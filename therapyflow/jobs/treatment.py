@@ -47,7 +47,7 @@ def select_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def build_regimens(
     inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
-    """Replace the regimen table. If `strict`, an ambiguous lookup stops the job before it writes."""
+    """Replace the regimen table. If `strict`, a failed key check stops it before it writes."""
     plan = CohortClaimsPlan(
         with_stored_references(inputs, warehouse),
         rules,

@@ -26,7 +26,7 @@ def _median(values: str) -> str:
 
 
 def _fit_trend(products: DataFrame) -> DataFrame:
-    """Add `growth` per quarter and `level` in quarter `latest`, on the log scale, from `history`."""
+    """Fit `history` on the log scale: `growth` per quarter and `level` in quarter `latest`."""
     recent = f"""transform(slice(filter(history, it -> it.sales > 0), 1, {TREND_FIGURES}),
                            it -> named_struct('t', it.t, 'y', ln(it.sales)))"""
     slopes = """flatten(transform(recent, (a, i) ->
@@ -64,7 +64,8 @@ def forecast_sales(sales: DataFrame, held_out: int = HORIZON, horizon: int = HOR
     damped_quarters = f"{DAMPING}D * (1 - pow({DAMPING}D, horizon - latest)) / (1 - {DAMPING}D)"
     return (
         _fit_trend(series)
-        .selectExpr("*", "history[0].sales AS baseline", f"explode(sequence(1, {horizon})) AS horizon")
+        .withColumn("baseline", F.expr("history[0].sales"))
+        .withColumn("horizon", F.expr(f"explode(sequence(1, {horizon}))"))
         .withColumn("calendar_quarter", numbered_quarter(last_seen + F.col("horizon")))
         .selectExpr(
             "product",

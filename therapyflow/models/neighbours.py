@@ -77,9 +77,8 @@ def nearest_shapes(
     """The `count` most similar other brands of each brand. `shapes` should be stored."""
     tasks = max(math.ceil(shapes.count() * curves / task_rows), 1)
     order = ["curve", "position", "analog"]
-    ordered = (
-        _curve_positions(shapes, curves).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    )
+    positions = _curve_positions(shapes, curves)
+    ordered = positions.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     closest_first = Window.partitionBy("analog").orderBy("distance", "neighbour")
     return (
         _nearby_candidates(ordered, count, block)

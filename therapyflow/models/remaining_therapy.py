@@ -26,8 +26,8 @@ def expected_remaining_therapy(patient_lines: DataFrame) -> DataFrame:
         observed = states["lines"].to_numpy()
         onward = flows.dropna(subset="next_regimen")
         moves = np.zeros((len(states), len(states)))
-        origins, targets = (states.index.get_indexer(onward[c]) for c in ("regimen", "next_regimen"))
-        moves[origins, targets] = onward["lines"]
+        position = states.index.get_indexer
+        moves[position(onward["regimen"]), position(onward["next_regimen"])] = onward["lines"]
         # (I - P) x = d, with each equation multiplied by its state's number of lines.
         expected = np.linalg.solve(np.diag(observed) - moves, states.to_numpy(dtype=float))
         return pd.DataFrame(

@@ -63,7 +63,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 10, attempts: int = 2) ->
         .agg(F.count("*").alias("weight"))
         .withColumn("features", array_to_vector("shape"))
     )
-    models = [KMeans(k=clusters, weightCol="weight", seed=s).fit(weighted) for s in range(attempts)]
+    # The block solver fails when there are fewer different points than clusters.
+    k_means = KMeans(k=clusters, weightCol="weight", solver="row")
+    models = [k_means.setSeed(seed).fit(weighted) for seed in range(attempts)]
     best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
     return best.transform(points).selectExpr(*shapes.columns, "prediction + 1 AS cluster_no")
 

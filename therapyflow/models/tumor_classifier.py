@@ -49,7 +49,8 @@ def classify_patients(
     ]
     model = Pipeline(stages=stages).fit(training)
     indexer, vectorizer, classifier = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_tumor", labels=indexer.labels)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_tumor")
+    naming.setLabels(indexer.labels)
     scored = naming.transform(classifier.transform(vectorizer.transform(examples)))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return scored.select("hvid", "role", "label", "predicted_tumor", confidence)

@@ -31,7 +31,9 @@ def _per_analog(regimens: DataFrame, brands: DataFrame) -> DataFrame:
     return drugs.join(broadcast_if_small(followed), ["tumor", "analog"], "left_semi")
 
 
-def treatment_days(regimens: DataFrame, brands: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def treatment_days(
+    regimens: DataFrame, brands: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Days per followed brand, regimen and line, booked to the quarter in which they start."""
     quarterly = regimens.groupBy(
         quarter_label("regimen_start").alias("calendar_quarter"),
@@ -167,7 +169,7 @@ def split_multi_indication(
                 "sales": F.col("sales") * F.coalesce(finite(F.col("part.split")), F.lit(1.0)),
                 "biomarker": F.coalesce("part.biomarker", "biomarker"),
                 "patient_segment": F.expr(
-                    "if(patient_segment = 'multi', coalesce(part.segment, 'multi'), patient_segment)"
+                    "coalesce(if(patient_segment = 'multi', part.segment, NULL), patient_segment)"
                 ),
             }
         )

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from therapyflow.functions.codes import standard_code, strip_dots
+from therapyflow.functions.codes import standard_code
 from therapyflow.operators.claims import in_batch
-from therapyflow.operators.frames import union_all
-from therapyflow.operators.skew import broadcast_if_small
 from therapyflow.rules import DEFAULT_RULES, Rules
 
+CODE = ["code_system", "code"]
 DESCRIPTIONS = ["short_description", "long_description"]
 
 
-def catalogued(catalog: DataFrame, code_system: str) -> DataFrame:
-    """The catalogue rows of one code system, with `code` in its standard spelling."""
-    rows = catalog.where(F.col("code_system") == code_system)
-    return rows.withColumn("code", standard_code(code_system, "code"))
+def standardized(codes: DataFrame) -> DataFrame:
+    """Bring `code` into the standard spelling of its `code_system`."""
+    return codes.withColumn("code", standard_code(F.col("code_system"), "code"))
 
 
 def in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
@@ -24,68 +22,60 @@ def in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return lowered.join(scope, "tumor_group", "left_semi")
 
 
-def tumor_brands(analogs: DataFrame, scope: DataFrame) -> DataFrame:
-    """The lower-cased brands followed in each tumor (`tumor_group`, `brand`), with repeats."""
-    return in_scope(analogs.selectExpr("tumor_group", "lower(analog_brand_name) AS brand"), scope)
+def tumor_brands(analogs: DataFrame) -> DataFrame:
+    """The brands followed in each tumor, as lower-cased `tumor_group` and `brand`, with repeats."""
+    return analogs.selectExpr(
+        "lower(tumor_group) AS tumor_group", "lower(analog_brand_name) AS brand"
+    )
 
 
-def _brand_codes(
-    code_system: str, code_list: DataFrame, catalog: DataFrame, brands: DataFrame
+def brand_catalog(
+    code_lists: DataFrame,
+    catalog: DataFrame,
+    brands: DataFrame,
+    scope: DataFrame,
+    batch: str | None,
 ) -> DataFrame:
-    listed = code_list.select(
-        standard_code(code_system, "code").alias("code"), F.lower("product").alias("brand")
-    )
-    return (
-        catalogued(catalog, code_system)
-        .join(listed, "code")
-        .join(broadcast_if_small(brands), "brand")
-    )
+    """The delivery's catalogue rows for the drug and procedure codes of each tumor's brands."""
+    listed = standardized(code_lists).selectExpr(*CODE, "lower(product) AS brand")
+    known = standardized(in_batch(catalog, batch)).join(listed, CODE)
+    return in_scope(known.join(brands, "brand"), scope)
 
 
-def drug_codes(
-    ndc_ref: DataFrame, catalog: DataFrame, brands: DataFrame, batch: str | None
-) -> DataFrame:
-    """The drug codes of each tumor's brands that the delivery's catalogue knows."""
-    codes = _brand_codes("NDC", ndc_ref, in_batch(catalog, batch), brands)
-    return codes.selectExpr(
-        "tumor_group",
-        "code AS ndc_code",
-        "lower(level3) AS generic_name",
-        "lower(level4) AS brand_name",
-    ).distinct()
-
-
-def procedure_codes(
-    hcpcs_ref: DataFrame, catalog: DataFrame, brands: DataFrame, batch: str | None
-) -> DataFrame:
-    """The procedure codes of each tumor's brands that the delivery's catalogue knows."""
-    codes = _brand_codes("HCPCS", hcpcs_ref, in_batch(catalog, batch), brands)
-    return codes.selectExpr("tumor_group", "code AS procedure_code", *DESCRIPTIONS).distinct()
+def diagnosis_catalog(icd_ref: DataFrame, catalog: DataFrame, scope: DataFrame) -> DataFrame:
+    """The catalogue rows for each tumor's diagnoses. Retired codes count: old claims use them."""
+    listed = standardized(icd_ref.where("code NOT IN ('', ' ')")).select(*CODE, "tumor_group")
+    return in_scope(standardized(catalog).join(listed, CODE), scope)
 
 
-def diagnosis_codes(icd_ref: DataFrame, catalog: DataFrame, scope: DataFrame) -> DataFrame:
-    """Each tumor's diagnosis codes, in every wording. Retired codes count: old claims use them."""
-    listed = icd_ref.where("code NOT IN ('', ' ')").select(
-        "tumor_group", strip_dots("code").alias("code")
-    )
-    codes = in_scope(catalogued(catalog, "ICD10").join(listed, "code"), scope)
-    return codes.selectExpr("tumor_group", "code AS diagnosis_code", *DESCRIPTIONS).distinct()
+def drug_codes(brand_rows: DataFrame) -> DataFrame:
+    """The different drug codes in `brand_catalog`, with generic and brand name."""
+    names = ["lower(level3) AS generic_name", "lower(level4) AS brand_name"]
+    drugs = brand_rows.where("code_system = 'NDC'")
+    return drugs.selectExpr("tumor_group", "code AS ndc_code", *names).distinct()
+
+
+def procedure_codes(brand_rows: DataFrame) -> DataFrame:
+    """The different procedure codes in `brand_catalog`, with their descriptions."""
+    procedures = brand_rows.where("code_system = 'HCPCS'")
+    return procedures.selectExpr("tumor_group", "code AS procedure_code", *DESCRIPTIONS).distinct()
+
+
+def diagnosis_codes(diagnosis_rows: DataFrame) -> DataFrame:
+    """The different codes in `diagnosis_catalog`, once for each wording."""
+    worded = diagnosis_rows.selectExpr("tumor_group", "code AS diagnosis_code", *DESCRIPTIONS)
+    return worded.distinct()
 
 
-def evidence_codes(drugs: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Stack the three tumor code lists as different (`source`, `code`, `tumor_group`)."""
-    return union_all(
-        [
-            drugs.selectExpr("'RX' AS source", "ndc_code AS code", "tumor_group"),
-            diagnoses.selectExpr("'MX' AS source", "diagnosis_code AS code", "tumor_group"),
-            procedures.selectExpr("'PX' AS source", "procedure_code AS code", "tumor_group"),
-        ]
-    ).distinct()
+def evidence_codes(brand_rows: DataFrame, diagnosis_rows: DataFrame) -> DataFrame:
+    """Every code that makes a patient a member of a tumor's cohort, once per tumor."""
+    columns = [*CODE, "tumor_group"]
+    return brand_rows.select(*columns).unionByName(diagnosis_rows.select(*columns)).distinct()
 
 
 def supply_reference(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Default supply and grace days for every brand and generic name ever catalogued."""
-    names = catalogued(catalog, "NDC").selectExpr(
+    names = catalog.where("code_system = 'NDC'").selectExpr(
         "explode(array(lower(level4), lower(level3))) AS product_name"
     )
     return names.distinct().withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.functions.codes import strip_dots
+from therapyflow.operators.codes import CODE
 from therapyflow.operators.frames import union_all
 from therapyflow.operators.skew import broadcast_if_small, salted_join
 from therapyflow.sources.schemas import CLAIM_FIELDS
@@ -20,12 +21,16 @@ def evidence(claims: DataFrame, codes: DataFrame) -> DataFrame:
     offered = claims.selectExpr(
         "hvid",
         "date_service",
-        "if(source = 'RX', ndc_code, NULL) AS RX",
-        "if(source = 'MX', diagnosis_code, NULL) AS MX",
-        "if(source = 'MX', procedure_code, NULL) AS PX",
-    ).unpivot(["hvid", "date_service"], ["RX", "MX", "PX"], "source", "code")
-    found = offered.join(broadcast_if_small(codes), ["source", "code"])
-    return found.select(*COHORT_KEY, "date_service")
+        "if(source = 'RX', ndc_code, NULL) AS NDC",
+        "if(source = 'MX', diagnosis_code, NULL) AS ICD10",
+        "if(source = 'MX', procedure_code, NULL) AS HCPCS",
+    ).unpivot(["hvid", "date_service"], ["NDC", "ICD10", "HCPCS"], *CODE)
+    return offered.join(broadcast_if_small(codes), CODE).selectExpr(
+        "hvid",
+        "tumor_group",
+        "CASE code_system WHEN 'NDC' THEN 'RX' WHEN 'ICD10' THEN 'MX' ELSE 'PX' END AS source",
+        "date_service",
+    )
 
 
 def select_patients(evidence_rows: DataFrame) -> DataFrame:
@@ -93,7 +98,10 @@ def attrition(
             patients.selectExpr("tumor", "hvid", "true AS indicated"),
             runs.selectExpr("tumor", "hvid", "true AS treated", "long_enough AS with_regimen"),
             labelled.selectExpr(
-                "tumor", "hvid", "lot IS NOT NULL AS with_match", "match_tag = 'match' AS with_label"
+                "tumor",
+                "hvid",
+                "lot IS NOT NULL AS with_match",
+                "match_tag = 'match' AS with_label",
             ),
         ]
     )

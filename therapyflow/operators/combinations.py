@@ -35,7 +35,8 @@ def frequent_combinations(
     FP-growth does not fit, as it would count runs where patients are to be counted.
     """
     baskets = runs.where("long_enough").selectExpr("tumor", "hvid", "products AS rest").distinct()
-    candidates = materialize(baskets, "baskets").selectExpr("*", "array()::array<string> AS products")
+    empty_set = F.array().cast("array<string>")
+    candidates = materialize(baskets, "baskets").withColumn("products", empty_set)
     totals = _count_patients(candidates).selectExpr("tumor", "patients AS treated")
     totals = broadcast_if_small(materialize(totals, "treated"))
     is_frequent = f"patients >= {min_patients} AND 100 * patients >= {min_percent} * treated"

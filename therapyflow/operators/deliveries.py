@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from therapyflow.functions.codes import is_drug_code, standard_code
+from therapyflow.functions.codes import is_drug_code
 from therapyflow.functions.numbers import supply_days
 from therapyflow.operators.claims import live
-from therapyflow.operators.codes import catalogued
+from therapyflow.operators.codes import CODE, standardized
 from therapyflow.operators.frames import union_all
-from therapyflow.operators.skew import broadcast_if_small, salted_join
+from therapyflow.operators.skew import broadcast_if_small, materialize_if_large, salted_join
 
 CLAIM = ["source", "claim_id"]
-CODE_COLUMNS = {"NDC": "ndc_code", "HCPCS": "procedure_code", "ICD10": "diagnosis_code"}
+CODE_SYSTEMS = {"ndc_code": "NDC", "procedure_code": "HCPCS", "diagnosis_code": "ICD10"}
 
 # Earlier dates of service are the supplier's placeholders.
 FIRST_PLAUSIBLE_YEAR = 1901
@@ -57,31 +57,20 @@ def unmapped_codes(
     claims: DataFrame, catalog: DataFrame, code_lists: DataFrame, batch: str | None
 ) -> DataFrame:
     """The codes in claims that the delivery's catalogue lacks, and where else they are known."""
-
-    def standardized(codes: DataFrame) -> DataFrame:
-        return union_all([catalogued(codes, system) for system in CODE_COLUMNS])
-
-    key = ["code_system", "code"]
     batch_id = F.col("pt_batch_id")
-    mentions = union_all(
-        [
-            standardized(catalog).select(
-                *key, (batch_id == batch).alias("current"), (batch_id < batch).alias("older")
-            ),
-            standardized(code_lists).selectExpr(*key, "true AS listed"),
-        ]
+    catalogued = catalog.select(
+        *CODE, (batch_id == batch).alias("current"), (batch_id < batch).alias("older")
     )
-    known = mentions.groupBy(*key).agg(
+    mentions = standardized(union_all([catalogued, code_lists.selectExpr(*CODE, "true AS listed")]))
+    known = mentions.groupBy(*CODE).agg(
         *[F.bool_or(flag).alias(flag) for flag in ("current", "older", "listed")]
     )
-    used = claims.select(
-        "hvid", *[standard_code(system, name).alias(system) for system, name in CODE_COLUMNS.items()]
-    ).unpivot("hvid", list(CODE_COLUMNS), *key)
+    used = claims.withColumnsRenamed(CODE_SYSTEMS).unpivot("hvid", [*CODE_SYSTEMS.values()], *CODE)
     return (
-        used.where("code IS NOT NULL")
-        .join(broadcast_if_small(known), key, "left")
+        standardized(used.where("code IS NOT NULL"))
+        .join(broadcast_if_small(known), CODE, "left")
         .where("current IS NOT TRUE")
-        .groupBy(*key)
+        .groupBy(*CODE)
         .agg(
             F.expr("count(*) AS claim_rows"),
             F.expr("count(DISTINCT hvid) AS patients"),
@@ -127,7 +116,8 @@ def batch_changes(feeds: DataFrame, old_batch: str | None, new_batch: str | None
 
 def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Replace the stored rows of each claim in the delivery by its live rows there, if any."""
-    untouched = salted_join(stored, delivery.select(*CLAIM).distinct(), CLAIM, "left_anti")
+    resent = materialize_if_large(delivery.select(*CLAIM).distinct(), "resent-claims")
+    untouched = salted_join(stored, resent, CLAIM, "left_anti")
     return untouched.unionByName(live(delivery).select(*stored.columns).distinct())
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COURSE = ["hvid", "product", "tumor"]
+PATIENT = ["hvid", "tumor"]
+COURSE = [*PATIENT, "product"]
 
 
 def adjacent_episodes(days: DataFrame) -> DataFrame:

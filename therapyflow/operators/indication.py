@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.codes import strip_dots
 from therapyflow.operators.claims import in_batch
-from therapyflow.operators.codes import DESCRIPTIONS, catalogued
+from therapyflow.operators.codes import DESCRIPTIONS
 from therapyflow.operators.skew import broadcast_if_small
 from therapyflow.rules import DEFAULT_RULES, Rules
 
 
 def diagnosis_wordings(catalog: DataFrame, batch: str | None) -> DataFrame:
     """The lower-cased descriptions of each diagnosis code in one delivery, with any repeats."""
-    return catalogued(in_batch(catalog, batch), "ICD10").selectExpr(
-        "code AS diagnosis_code", *[f"lower({name}) AS {name}" for name in DESCRIPTIONS]
-    )
+    diagnoses = in_batch(catalog, batch).where("code_system = 'ICD10'")
+    lowered = [F.lower(name).alias(name) for name in DESCRIPTIONS]
+    return diagnoses.select(strip_dots("code").alias("diagnosis_code"), *lowered)
 
 
 def _descriptions(wordings: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def assign_indication(
     Diagnoses are ordered by date, priority, code and tumor, nulls first. Only patient-level rows
     meet the cohort, so the claims are never copied per tumor.
     """
-    members = cohort.selectExpr("hvid", "tumor_group AS tumor")
+    memberships = cohort.groupBy("hvid").agg(F.collect_set("tumor_group").alias("cohorts"))
     first = _first_diagnosis(claims, primary, ["hvid"], rules)
-    return first.join(members, ["hvid", "tumor"], "left_semi")
+    return first.join(memberships, "hvid").where("array_contains(cohorts, tumor)").drop("cohorts")
 
 
 def assign_indication_within_cohort(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.numbers import finite
 from therapyflow.operators.frames import union_all
-from therapyflow.operators.skew import materialize_if_large, salted_join
+from therapyflow.operators.skew import materialize_if_large, salted_join, spread_by
 from therapyflow.rules import DEFAULT_RULES, EntrantProfile, Rules
 from therapyflow.sources.schemas import ENTRY, MARKET
 
@@ -176,6 +176,16 @@ def entry_shares(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def latest_shares(shares: DataFrame) -> DataFrame:
+    """Each entry's target share now, next to the one that it entered with."""
+    return shares.groupBy(*ENTRY, "entry_order").agg(
+        F.min("change_date").alias("approval_date"),
+        F.min_by("market_share", "change_date").alias("entry_share"),
+        F.max("change_date").alias("last_change_date"),
+        F.max_by("market_share", "change_date").alias("market_share"),
+    )
+
+
 def share_change_log(shares: DataFrame, proportions: DataFrame) -> DataFrame:
     """Every date on which an entry's target or incidence weight changes, with both values."""
     changes = union_all(
@@ -187,7 +197,7 @@ def share_change_log(shares: DataFrame, proportions: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*ENTRY).orderBy("change_date")
     return (
-        changes.repartition(*ENTRY)
+        spread_by(changes, ENTRY)
         .groupBy(*ENTRY, "change_date")
         .agg(F.max("target").alias("target"), F.max("weight").alias("weight"))
         .select(

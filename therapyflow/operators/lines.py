@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapyflow.functions.regimens import line_tag
+from therapyflow.operators.episodes import PATIENT
 from therapyflow.operators.skew import broadcast_if_small
 
 RUN = ["tumor", "hvid", "regimen_start", "regimen", "regimen_days"]
@@ -16,7 +17,7 @@ def number_lines(matches: DataFrame, scope: DataFrame) -> DataFrame:
     A line opens on a complete switch, or when a product is added to a regimen that had lasted the
     tumor's `new_lot_days`. Unmatched runs are skipped and get no line.
     """
-    in_order = Window.partitionBy("hvid", "matched").orderBy("regimen_start")
+    in_order = Window.partitionBy(*PATIENT, "matched").orderBy("regimen_start")
     settled = scope.selectExpr("tumor_group AS tumor", "new_lot_days")
     opens_line = F.expr(
         """CASE WHEN NOT matched THEN NULL
@@ -66,7 +67,7 @@ def regimen_table(labelled: DataFrame) -> DataFrame:
 
 def patient_lines(lines: DataFrame) -> DataFrame:
     """One row per patient and line: its dates, opening regimen, treated days and successor."""
-    following = F.lead("line_start").over(Window.partitionBy("hvid").orderBy("lot"))
+    following = F.lead("line_start").over(Window.partitionBy(*PATIENT).orderBy("lot"))
     return (
         lines.where("lot IS NOT NULL")
         .groupBy("tumor", "hvid", "lot", "lot_tag")

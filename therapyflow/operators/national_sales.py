@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from therapyflow.functions.dates import quarter_first, year_first
+from therapyflow.functions.dates import year_first
 from therapyflow.functions.numbers import decimal_amount, formatted_amount
 from therapyflow.operators.frames import union_all
 from therapyflow.operators.skew import salted_join
@@ -73,11 +73,12 @@ def brand_sales(national: DataFrame) -> DataFrame:
     )
 
 
-def historical_sales(allocation: DataFrame, brands: DataFrame) -> DataFrame:
+def historical_sales(allocation: DataFrame, sales: DataFrame) -> DataFrame:
     """Apply the modelled fractions of `uptake.quarter_allocation` to each brand's sales."""
-    totals = brands.select("analog", quarter_first("calendar_quarter").alias("quarter"), "tot_sales")
-    keyed = allocation.withColumn("analog", F.lower("analog_brand_name"))
-    return salted_join(keyed, totals, ["analog", "quarter"], "left").selectExpr(
+    keyed = allocation.withColumns(
+        {"analog": F.lower("analog_brand_name"), "calendar_quarter": year_first("quarter")}
+    )
+    return salted_join(keyed, sales, ["analog", "calendar_quarter"], "left").selectExpr(
         *allocation.drop("total_share", "final_allocation").columns,
         "final_allocation * tot_sales AS sales_final",
     )

@@ -81,9 +81,8 @@ def grace_period_sensitivity(
     episode under the grace periods shorter than its gap to that reach; under the others it adds
     only the days by which it extends the reach.
     """
-    earlier = (
-        Window.partitionBy(*COURSE).orderBy("date_service").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy(*COURSE).orderBy("date_service")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max(F.date_add("date_service", F.col("days_supply"))).over(earlier)
     outcomes = ", ".join(
         f"""named_struct(

@@ -131,7 +131,7 @@ def split_totals(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def reconcile_sales(allocated: DataFrame, sales: DataFrame) -> DataFrame:
-    """Compare allocated with national sales in every quarter of the brands that have allocations."""
+    """Compare allocated with national sales per quarter, for the brands that have allocations."""
     both = union_all([allocated.select(*BRAND_QUARTER, "origin", "sales"), sales])
     quarters = both.groupBy(*BRAND_QUARTER).agg(
         F.expr("sum(tot_sales) AS national_sales"),

@@ -1,6 +1,6 @@
 """Runs of an unchanged set of products, found from episode boundaries without listing the days.
 
-Every window and grouping here starts with the patient, so input that is partitioned by `hvid` goes
+Every window and grouping here starts with the patient, so input that is partitioned by patient goes
 through without a shuffle.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.dates import month_number, month_start
 from therapyflow.functions.regimens import regimen_name
-from therapyflow.operators.episodes import COURSE, merge_overlaps
+from therapyflow.operators.episodes import COURSE, PATIENT, merge_overlaps
 from therapyflow.operators.skew import broadcast_if_small
 from therapyflow.rules import DEFAULT_RULES, Rules
 
@@ -23,19 +23,18 @@ def _product_sets(episodes: DataFrame, extra_days: int) -> DataFrame:
         *COURSE, "posexplode(array(episode_start, episode_end)) AS (stops, day)"
     )
     numbered = boundaries.withColumn(
-        "change_no", F.dense_rank().over(Window.partitionBy("hvid").orderBy("day"))
+        "change_no", F.dense_rank().over(Window.partitionBy(*PATIENT).orderBy("day"))
     ).withColumn(
-        "stop_no", F.lead("change_no").over(Window.partitionBy("hvid", "product").orderBy("day"))
+        "stop_no", F.lead("change_no").over(Window.partitionBy(*COURSE).orderBy("day"))
     )
     # A product is listed under each change from its start to its stop; a stop only brings its day.
     in_use = numbered.selectExpr(
-        "hvid",
-        "tumor",
+        *PATIENT,
         "day",
         "if(stops = 1, NULL, product) AS product",
         "explode(sequence(change_no, if(stops = 1, change_no, stop_no - 1))) AS change_no",
     )
-    return in_use.groupBy("hvid", "change_no", "tumor").agg(
+    return in_use.groupBy(*PATIENT, "change_no").agg(
         F.expr("max(day) AS regimen_start"), F.expr("sort_array(collect_list(product)) AS products")
     )
 
@@ -45,7 +44,7 @@ def regimen_runs(episodes: DataFrame, scope: DataFrame, rules: Rules = DEFAULT_R
 
     `long_enough` marks the runs that reach the tumor's minimum length; without one, none does.
     """
-    in_order = Window.partitionBy("hvid").orderBy("regimen_start")
+    in_order = Window.partitionBy(*PATIENT).orderBy("regimen_start")
     length = F.datediff(F.lead("regimen_start").over(in_order), "regimen_start")
     minimum = scope.selectExpr("tumor_group AS tumor", "min_reg_len")
     return (

@@ -43,6 +43,17 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Partition by `keys` ahead of work that is heavy for the size of its input.
+
+    The number of partitions is fixed, since adaptive execution would merge them by their bytes.
+    """
+    partitions = _shuffle_partitions(rows)
+    if _reads_at_most(rows, SINGLE_TASK_BYTES):
+        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
+
+
 def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     """A predicate for the keys that alone would fill half a shuffle partition, if there are any.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from therapyflow.functions.dates import month_number, month_start, quarter_first, quarter_label
 from therapyflow.functions.numbers import finite
 from therapyflow.operators.launches import TARGET
-from therapyflow.operators.skew import broadcast_if_small, with_group_aggregates
+from therapyflow.operators.skew import broadcast_if_small, spread_by, with_group_aggregates
 from therapyflow.sources.schemas import CURVE_POINTS, ENTRY, MARKET
 
 CURVE = ["uptake_curve", "time_to_peak"]
@@ -71,7 +71,8 @@ def share_transitions(log: DataFrame, axis: MonthAxis) -> DataFrame:
     """
     in_order = Window.partitionBy(*ENTRY).orderBy("change_date")
     return (
-        log.withColumn("month_tag", month_number("change_date") - axis.base)
+        spread_by(log, ENTRY)
+        .withColumn("month_tag", month_number("change_date") - axis.base)
         .withColumns(
             {
                 "change_no": F.row_number().over(in_order),

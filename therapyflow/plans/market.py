@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from therapyflow.operators import launches, national_sales, reports, uptake
 from therapyflow.operators.skew import materialize_if_large
 from therapyflow.plans.base import Plan
+from therapyflow.sources.scratch import materialize
 
 
 class MarketPlan(Plan):
-    """The market model for the years before claims. Most results read `entries` several times."""
+    """The market model for the years before claims."""
 
     @cached_property
     def national_sales(self) -> DataFrame:
@@ -28,7 +29,9 @@ class MarketPlan(Plan):
 
     @cached_property
     def entries(self) -> DataFrame:
-        return launches.launch_entries(self.inputs["launches"], self.inputs["incidence"], self.rules)
+        """Always stored, because every part of the model reads it."""
+        approvals, incidence = self.inputs["launches"], self.inputs["incidence"]
+        return materialize(launches.launch_entries(approvals, incidence, self.rules), "entries")
 
     @cached_property
     def epi_proportions(self) -> DataFrame:

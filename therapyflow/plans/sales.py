@@ -1,9 +1,11 @@
 """From regimens, national sales and their historical split to the final sales table."""
 
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.operators import allocation, reports
 from therapyflow.plans.market import MarketPlan
 from therapyflow.plans.treatment import TreatmentPlan
@@ -12,6 +14,12 @@ from therapyflow.plans.treatment import TreatmentPlan
 class SalesPlan(TreatmentPlan, MarketPlan):
     """The whole study: treatment analysis and market model, and the allocation that joins them."""
 
+    def keep_branches(self) -> Self:
+        """Compute the three independent inputs of the allocation side by side, and store them."""
+        branches = ["regimen_table", "quarter_allocation", "national_sales"]
+        side_by_side(self.inputs.spark, [partial(self.keep, branch) for branch in branches])
+        return self
+
     @cached_property
     def treatment_days(self) -> DataFrame:
         return allocation.treatment_days(self.regimen_table, self.brands, self.rules)

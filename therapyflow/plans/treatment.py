@@ -15,7 +15,7 @@ from therapyflow.operators import (
     products,
     regimens,
 )
-from therapyflow.operators.skew import materialize_if_large, salted_join
+from therapyflow.operators.skew import materialize_if_large, salted_join, spread_by
 from therapyflow.plans.base import Plan
 
 
@@ -38,29 +38,25 @@ class TreatmentPlan(Plan):
 
     @cached_property
     def brands(self) -> DataFrame:
-        return codes.tumor_brands(self.inputs["analog_ref"], self.inputs["tumor_scope"])
+        return codes.tumor_brands(self.inputs["analog_ref"])
 
     @cached_property
-    def drug_codes(self) -> DataFrame:
-        return codes.drug_codes(
-            self.inputs["ndc_ref"], self.inputs["code_catalog"], self.brands, self.inputs.batch
+    def brand_catalog(self) -> DataFrame:
+        inputs = self.inputs
+        code_lists = inputs["ndc_ref"].unionByName(inputs["hcpcs_ref"])
+        return codes.brand_catalog(
+            code_lists, inputs["code_catalog"], self.brands, inputs["tumor_scope"], inputs.batch
         )
 
     @cached_property
-    def diagnosis_codes(self) -> DataFrame:
-        return codes.diagnosis_codes(
+    def diagnosis_catalog(self) -> DataFrame:
+        return codes.diagnosis_catalog(
             self.inputs["icd_ref"], self.inputs["code_catalog"], self.inputs["tumor_scope"]
         )
 
-    @cached_property
-    def procedure_codes(self) -> DataFrame:
-        return codes.procedure_codes(
-            self.inputs["hcpcs_ref"], self.inputs["code_catalog"], self.brands, self.inputs.batch
-        )
-
     @cached_property
     def evidence_codes(self) -> DataFrame:
-        return codes.evidence_codes(self.drug_codes, self.diagnosis_codes, self.procedure_codes)
+        return codes.evidence_codes(self.brand_catalog, self.diagnosis_catalog)
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -115,8 +111,9 @@ class TreatmentPlan(Plan):
     @cached_property
     def service_days(self) -> DataFrame:
         days = products.service_days(self.covered_claims, self.patient_key)
-        indicated = days.join(self.patients.select("hvid", "tumor"), self.patient_key)
-        return indicated.repartition("hvid")
+        # The patients are brought to the days' partitions, where each adds one narrow row.
+        patients = self.patients.select("hvid", "tumor").hint("shuffle_hash")
+        return spread_by(days, self.patient_key).join(patients, self.patient_key)
 
     @cached_property
     def merged_episodes(self) -> DataFrame:
@@ -162,7 +159,7 @@ class TreatmentPlan(Plan):
 
 
 class CohortClaimsPlan(TreatmentPlan):
-    """The same analysis from a given `cohort_claims` table, which has a copy of a claim per tumor."""
+    """The same analysis from a given `cohort_claims` table, which has each claim once per tumor."""
 
     patient_key = ["hvid", "tumor"]
 

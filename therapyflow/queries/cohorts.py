@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.treatment import append_cohort, backfill_cohort, select_claims
-from therapyflow.operators import cohort, quality, sketches
+from therapyflow.operators import codes, cohort, quality, sketches
 from therapyflow.plans import TreatmentPlan
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
@@ -11,17 +11,17 @@ from therapyflow.sources.warehouse import Warehouse
 
 def tumor_drug_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug codes of each tumor's brands, with the catalogue's generic and brand name."""
-    return TreatmentPlan(Inputs(spark, data_dir)).drug_codes
+    return codes.drug_codes(TreatmentPlan(Inputs(spark, data_dir)).brand_catalog)
 
 
 def tumor_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis codes of each tumor, with every wording that the catalogue has had."""
-    return TreatmentPlan(Inputs(spark, data_dir)).diagnosis_codes
+    return codes.diagnosis_codes(TreatmentPlan(Inputs(spark, data_dir)).diagnosis_catalog)
 
 
 def tumor_procedure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedure codes under which each tumor's brands are billed."""
-    return TreatmentPlan(Inputs(spark, data_dir)).procedure_codes
+    return codes.procedure_codes(TreatmentPlan(Inputs(spark, data_dir)).brand_catalog)
 
 
 def supply_reference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regimen_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the previous delivery's patient regimens, merge in the current one, list the changes."""
+    """What changes when the current delivery is merged into the previous one's patient regimens."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     previous, current = _last_two_batches(inputs)
     if previous is not None:

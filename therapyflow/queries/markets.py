@@ -8,13 +8,10 @@ from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
 
 
-def _market_model(spark: SparkSession, data_dir: str) -> MarketPlan:
-    return MarketPlan(Inputs(spark, data_dir)).keep("entries")
-
-
 def launch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first approval of each brand in each market, with the market's incidence."""
-    return MarketPlan(Inputs(spark, data_dir)).entries
+    inputs = Inputs(spark, data_dir)
+    return launches.launch_entries(inputs["launches"], inputs["incidence"])
 
 
 def launch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,24 +21,28 @@ def launch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epi_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each of a brand's markets by incidence, anew at each approval of the brand."""
-    return _market_model(spark, data_dir).epi_proportions
+    return MarketPlan(Inputs(spark, data_dir)).epi_proportions
 
 
 def entry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target shares as brands enter a market in turn and take share by their efficacy."""
-    return _market_model(spark, data_dir).entry_shares
+    return MarketPlan(Inputs(spark, data_dir)).entry_shares
+
+
+def latest_entry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each market stands after its last entrant, and what each entry began with."""
+    return launches.latest_shares(entry_shares(spark, data_dir))
 
 
 def share_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every date on which an entry's target share or weight changes, with both values."""
-    return Warehouse.temporary(spark).replace(
-        "share_change_log", _market_model(spark, data_dir).change_log
-    )
+    log = MarketPlan(Inputs(spark, data_dir)).change_log
+    return Warehouse.temporary(spark).replace("share_change_log", log)
 
 
 def share_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change on the month axis, with the start and peak month of its uptake curve."""
-    return _market_model(spark, data_dir).transitions
+    return MarketPlan(Inputs(spark, data_dir)).transitions
 
 
 def stretched_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +52,18 @@ def stretched_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each entry's share in every month as it moves towards its target."""
-    return Warehouse.temporary(spark).replace(
-        "monthly_uptake", _market_model(spark, data_dir).monthly_uptake
-    )
+    months = MarketPlan(Inputs(spark, data_dir)).monthly_uptake
+    return Warehouse.temporary(spark).replace("monthly_uptake", months)
 
 
 def quarter_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's fraction of its brand's sales, quarter by quarter."""
-    return _market_model(spark, data_dir).quarter_allocation
+    return MarketPlan(Inputs(spark, data_dir)).quarter_allocation
 
 
 def order_of_entry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of market sales that first, second and later entrants hold, by competitors."""
-    plan = _market_model(spark, data_dir)
+    plan = MarketPlan(Inputs(spark, data_dir))
     return reports.order_of_entry_shares(plan.market_sales_shares, plan.entry_shares)
 
 

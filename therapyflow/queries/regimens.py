@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.treatment import append_cohort, build_regimens, select_claims
-from therapyflow.operators import combinations, journeys, regimens, sketches
+from therapyflow.operators import audits, combinations, journeys, regimens, sketches
 from therapyflow.plans import TreatmentPlan
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
@@ -26,6 +26,12 @@ def merged_drug_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return TreatmentPlan(Inputs(spark, data_dir)).merged_episodes
 
 
+def episode_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the standard episode rule overstates the days of true cover, per product."""
+    plan = TreatmentPlan(Inputs(spark, data_dir)).keep("service_days")
+    return audits.episode_rule_impact(plan.episodes, plan.merged_episodes)
+
+
 def daily_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of products that each patient is on, for every treated day."""
     return regimens.daily_regimens(TreatmentPlan(Inputs(spark, data_dir)).runs)

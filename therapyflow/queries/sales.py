@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.exports import export_pivot, export_sales
-from therapyflow.operators import allocation, quality, reports
+from therapyflow.operators import allocation, audits, quality, reports
 from therapyflow.operators.frames import union_all
 from therapyflow.plans import SalesPlan
 from therapyflow.sources.inputs import Inputs
@@ -11,13 +11,12 @@ from therapyflow.sources.warehouse import Warehouse
 
 
 def _study(spark: SparkSession, data_dir: str) -> SalesPlan:
-    return SalesPlan(Inputs(spark, data_dir)).keep("national_sales", "regimen_table", "entries")
+    return SalesPlan(Inputs(spark, data_dir)).keep_branches()
 
 
 def _stored_study(spark: SparkSession, data_dir: str) -> Warehouse:
-    plan, warehouse = SalesPlan(Inputs(spark, data_dir)), Warehouse.temporary(spark)
-    plan.national_sales = warehouse.replace("national_sales", plan.national_sales)
-    warehouse.replace("final_sales", plan.keep("regimen_table", "entries").final_sales)
+    plan, warehouse = _study(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.replace_all(national_sales=plan.national_sales, final_sales=plan.final_sales)
     return warehouse
 
 
@@ -117,3 +116,14 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocated against national sales, to find sales that are left out or counted twice."""
     plan = _study(spark, data_dir)
     return quality.reconcile_sales(plan.split_sales, plan.brand_sales)
+
+
+def misread_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where dropping minus signs and decimal points inflates the long extract's sales."""
+    return audits.misread_amounts(Inputs(spark, data_dir)["sales_long"])
+
+
+def repeated_history_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical sales that are booked once for each tumor that shares their biomarker."""
+    plan = SalesPlan(Inputs(spark, data_dir))
+    return audits.repeated_history(plan.historical_sales, plan.inputs["analog_ref"])

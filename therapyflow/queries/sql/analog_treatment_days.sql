@@ -6,5 +6,6 @@ SELECT b.brand AS analog, year(regimen_start) || ' Q' || quarter(regimen_start)
        biomarker, patient_segment, analog_molecule_name,
        sum(regimen_days + 1)::BIGINT AS regimen_days
 FROM regimen_output r
-JOIN tumor_brands b ON b.tumor_group = r.tumor AND list_contains(string_split(regimen, '-'), b.brand)
+JOIN tumor_brands b
+    ON b.tumor_group = r.tumor AND list_contains(string_split(regimen, '-'), b.brand)
 GROUP BY ALL

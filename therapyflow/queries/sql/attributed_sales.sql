@@ -1,7 +1,9 @@
 -- Sales rows with route and mechanism.
 SELECT s.*,
        (
-           SELECT min(route_of_administration) FROM analogs WHERE lower(analog_brand_name) = s.analog
+           SELECT min(route_of_administration)
+           FROM analogs
+           WHERE lower(analog_brand_name) = s.analog
        ) AS route_of_administration,
        (
            SELECT min(class_of_moa)

@@ -10,7 +10,8 @@ WITH shared AS (
 )
 SELECT s.* REPLACE (
            array_to_string(
-               [upper(word[1]) || lower(word[2:]) FOR word IN string_split(mono_doublet_triplet, ' ')],
+               [upper(word[1]) || lower(word[2:])
+                FOR word IN string_split(mono_doublet_triplet, ' ')],
                ' '
            ) AS mono_doublet_triplet
        ),

@@ -1,6 +1,7 @@
 -- Lines of therapy over each patient's matched runs.
 WITH compared AS (
-    SELECT *, lag(approved) OVER in_order AS earlier, lag(regimen_days) OVER in_order AS earlier_days
+    SELECT *, lag(approved) OVER in_order AS earlier,
+           lag(regimen_days) OVER in_order AS earlier_days
     FROM matched_runs JOIN tumor_scope ON tumor_group = tumor
     WHERE approved IS NOT NULL
     WINDOW in_order AS (PARTITION BY hvid ORDER BY regimen_start)

@@ -1,7 +1,8 @@
 -- Peak shares and the time taken to reach them.
 WITH shares AS (
     SELECT *, max(market_share) OVER (PARTITION BY analog, regimen, biomarker, lot_tag) AS peak,
-           market_share >= peak - 1e-9 AS at_peak, year::INT * 4 + calendar_quarter[7]::INT AS number
+           market_share >= peak - 1e-9 AS at_peak,
+           year::INT * 4 + calendar_quarter[7]::INT AS number
     FROM sales_export
     WHERE regimen IS NOT NULL AND lot_tag IS NOT NULL AND market_share > 0
 )

@@ -43,9 +43,8 @@ class Inputs:
 
     def using(self, batch: str | None = None, **frames: DataFrame) -> "Inputs":
         """The same inputs as of another delivery, or with some of them replaced."""
-        return Inputs(
-            self.spark, self._tables, self._files, self._frames | frames, batch or self._batch
-        )
+        batch = self._batch if batch is None else batch
+        return Inputs(self.spark, self._tables, self._files, self._frames | frames, batch)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

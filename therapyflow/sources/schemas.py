@@ -1,5 +1,6 @@
 """Declared schemas of all inputs and stored tables. Nothing is inferred from the data."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -22,6 +23,11 @@ def columns(names: str | list[str], **types: DataType) -> StructType:
     return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Take a schema's columns, by name and with its types. A missing column is an error."""
+    return rows.selectExpr(*schema.names).to(schema)
+
+
 MARKET = ["indication", "line_of_therapy_approved", "patient_segment"]
 ENTRY = ["analog_brand_name", *MARKET]
 CURVE_POINTS = [f"p{point:02d}" for point in range(14)]

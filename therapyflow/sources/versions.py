@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from therapyflow.sources.files import Location
+from therapyflow.sources.schemas import conform
 
 VERSION = "version_key"
 COMMIT_NOTE = "_commit.json"
@@ -76,7 +77,7 @@ class VersionedTable:
         return self.location / f"{VERSION}={version}"
 
     def _write(self, version: int, rows: DataFrame) -> None:
-        rows.to(self.schema).write.parquet(str(self._folder(version)), mode="overwrite")
+        conform(rows, self.schema).write.parquet(str(self._folder(version)), mode="overwrite")
 
     def _commit(self, version: int, note: dict) -> None:
         (self._folder(version) / COMMIT_NOTE).write_note(note)

@@ -1,7 +1,10 @@
 """The output location of a study: one Parquet folder per table, and the CSV exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.sources import schemas
 from therapyflow.sources.files import Location
 from therapyflow.sources.scratch import scratch_folder
@@ -25,9 +28,14 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace its content, and return it as stored."""
-        rows.to(schemas.TABLES[name]).write.parquet(str(self.root / name), mode="overwrite")
+        rows = schemas.conform(rows, schemas.TABLES[name])
+        rows.write.parquet(str(self.root / name), mode="overwrite")
         return self.read(name)
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables, none of which reads another, side by side."""
+        side_by_side(self.spark, [partial(self.replace, *table) for table in tables.items()])
+
     def create(self, name: str) -> None:
         """Create the table without rows, unless it exists."""
         if not (self.root / name).exists():

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each starts a query and uses the same operators as its batch counterpart.
+"""The streaming jobs. All are called alike, start a query and share their operators with batch.
 
 Claims and sales come months or years late and must all count, so there are no watermarks. No result
 depends on the order of the rows or on how they are cut into increments.
@@ -13,6 +13,7 @@ from therapyflow.plans import TreatmentPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
+from therapyflow.streaming.landing import Landing
 from therapyflow.streaming.upserts import UpsertTable
 
 LIVE_KEYS = {
@@ -29,19 +30,15 @@ def live_table(warehouse: Warehouse, name: str) -> UpsertTable:
 
 
 def follow_cohort(
-    medical: DataFrame,
-    pharmacy: DataFrame,
-    inputs: Inputs,
-    warehouse: Warehouse,
-    interval: str | None = None,
+    landing: Landing, inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep `live_cohort`: the amount and dates of evidence per patient, tumor and source.
 
     The delivery and the code lists are those of `inputs` when the query starts.
     """
     table = live_table(warehouse, "live_cohort")
-    codes = TreatmentPlan(inputs).keep("evidence_codes").evidence_codes
-    current = claims.live_claims(claims.stack_feeds(medical, pharmacy), inputs.batch)
+    codes = TreatmentPlan(inputs, rules).keep("evidence_codes").evidence_codes
+    current = claims.live_claims(landing.feeds(), inputs.batch)
     totals = (
         cohort.evidence(current.where("hvid IS NOT NULL"), codes)
         .groupBy(*table.keys)
@@ -51,22 +48,18 @@ def follow_cohort(
             F.max("date_service").alias("last_date"),
         )
     )
-    return table.follow(totals, interval=interval)
+    return table.follow(totals, interval=landing.interval)
 
 
 def follow_monthly_claims(
-    medical: DataFrame,
-    pharmacy: DataFrame,
-    inputs: Inputs,
-    warehouse: Warehouse,
-    interval: str | None = None,
+    landing: Landing, inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep `live_monthly_claims`: different claims per delivery, feed, product and service month.
 
-    The claims already seen are streaming state, spread by claim, so a popular product is no hot key.
+    The claims already seen are streaming state, spread by claim, so no product is a hot key.
     """
     table = live_table(warehouse, "live_monthly_claims")
-    rows = claims.live(claims.stack_feeds(medical, pharmacy))
+    rows = claims.live(landing.feeds())
     counts = (
         products.name_products(rows, inputs["ndc_ref"], inputs["hcpcs_ref"])
         .withColumn("month_start", F.trunc("date_service", "month"))
@@ -75,15 +68,11 @@ def follow_monthly_claims(
         .groupBy(*table.keys)
         .agg(F.count("*").alias("claims"))
     )
-    return table.follow(counts, interval=interval)
+    return table.follow(counts, interval=landing.interval)
 
 
 def follow_episodes(
-    pharmacy: DataFrame,
-    inputs: Inputs,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    interval: str | None = None,
+    landing: Landing, inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep `live_episodes`: every patient's merged episodes of each product, from pharmacy fills.
 
@@ -91,7 +80,8 @@ def follow_episodes(
     the stored episodes of their patient and product, and the result replaces these.
     """
     table = live_table(warehouse, "live_episodes")
-    fills = claims.live(claims.in_batch(pharmacy, inputs.batch)).where("hvid IS NOT NULL")
+    current = claims.in_batch(landing.stream("pharmacy_claims"), inputs.batch)
+    fills = claims.live(current).where("hvid IS NOT NULL")
     named = products.name_products(fills, inputs["ndc_ref"], inputs["hcpcs_ref"])
     covered = products.with_cover(named, inputs.get("dos_ref"), rules)
 
@@ -101,19 +91,16 @@ def follow_episodes(
         return episodes.merge_overlaps(both, table.keys, F.sum("claim_rows").alias("claim_rows"))
 
     needed = covered.select(*table.keys, "date_service", "days_supply", "svc_end")
-    return table.follow(needed, merge_with_stored, interval)
+    return table.follow(needed, merge_with_stored, landing.interval)
 
 
 def follow_national_sales(
-    sales: DataFrame,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    interval: str | None = None,
+    landing: Landing, inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep `live_national_sales`: the long extract's sales and rows per product and quarter."""
     table = live_table(warehouse, "live_national_sales")
     totals = (
-        national_sales.long_amounts(sales, rules)
+        national_sales.long_amounts(landing.stream("sales_long"), rules)
         .groupBy(*table.keys)
         .agg(
             F.expr("sum(amount) AS sales"),
@@ -121,4 +108,4 @@ def follow_national_sales(
             F.expr("count_if(amount IS NULL) AS unreadable_rows"),
         )
     )
-    return table.follow(totals, interval=interval)
+    return table.follow(totals, interval=landing.interval)

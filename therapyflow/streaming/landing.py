@@ -1,15 +1,32 @@
-"""Folders in which files arrive, as streams."""
+"""The place where files arrive, as streams."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from therapyflow.operators.claims import stack_feeds
 from therapyflow.sources import schemas
 
 
-def arriving(
-    spark: SparkSession, name: str, folder: str, files_per_increment: int | None = None
-) -> DataFrame:
-    """The Parquet files of the input `name`, such as 'pharmacy_claims', as they appear."""
-    reader = spark.readStream.schema(schemas.INPUTS[name])
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(str(folder))
+@dataclass(frozen=True)
+class Landing:
+    """A folder with one subfolder of Parquet files per input, such as `pharmacy_claims`.
+
+    With an `interval` such as '5 minutes' a job keeps watching it; without one the job takes in
+    what has arrived and ends.
+    """
+
+    spark: SparkSession
+    folder: str
+    files_per_increment: int | None = None
+    interval: str | None = None
+
+    def stream(self, name: str) -> DataFrame:
+        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+        if self.files_per_increment:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_increment)
+        return reader.parquet(f"{self.folder}/{name}")
+
+    def feeds(self) -> DataFrame:
+        """Both claim feeds as one stream."""
+        return stack_feeds(self.stream("medical_claims"), self.stream("pharmacy_claims"))
