@@ -33,19 +33,21 @@ def test_cohort_scans_are_filtered_and_pruned(spark, data_dir, explain):
         assert "claim_id" not in scan
 
 
-def test_no_patient_shuffle_between_service_days_and_lines(spark, data_dir, explain):
+def test_no_patient_shuffle_between_episodes_and_lines(spark, data_dir, explain):
     plan = TreatmentPlan(Inputs(spark, data_dir))
     before, after = (
         [keys for keys in shuffle_keys(explain(rows)) if "hvid" in keys]
-        for rows in (plan.service_days, plan.patient_lines)
+        for rows in (plan.episodes, plan.patient_lines)
     )
-    assert ["hvid", "product", "date_service"] in before
+    assert before[:3] == [["hvid"], ["hvid", "product"], ["hvid", "product", "date_service"]]
     assert after == before
 
 
-def test_months_are_made_after_the_only_shuffle_by_entry(spark, data_dir, explain):
-    shuffles = shuffle_keys(explain(MarketPlan(Inputs(spark, data_dir)).quarter_allocation))
-    assert sum({"analog_brand_name", "indication"} <= set(keys) for keys in shuffles) == 1
+def test_monthly_rows_are_never_shuffled(spark, data_dir, explain):
+    plan = explain(MarketPlan(Inputs(spark, data_dir)).quarter_allocation, "formatted")
+    shuffles = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+    assert any("change_date" in shuffle for shuffle in shuffles)
+    assert not any("month" in shuffle for shuffle in shuffles)
 
 
 def test_whole_study_needs_no_python_and_no_cross_join(spark, data_dir, explain):

@@ -20,9 +20,13 @@ def scope(spark):
 
 
 def service_days(spark, *fills):
-    schema = "hvid string, product string, date_service date, days_supply string, tumor string"
-    named = frame(spark, schema, [(*fill, "t") for fill in fills])
-    return products.service_days(products.with_cover(named), episodes.PATIENT)
+    schema = "hvid string, product string, date_service date, days_supply string"
+    return products.service_days(products.with_cover(frame(spark, schema, fills)))
+
+
+def runs_of(episode_rows, scope, **rules):
+    periods = episodes.periods_of_use(episode_rows, Rules(**rules))
+    return regimens.regimen_runs(periods.selectExpr("*", "'t' AS tumor"), scope)
 
 
 def runs(spark, *rows):
@@ -78,7 +82,7 @@ def test_short_claim_inside_a_long_one_breaks_only_adjacent_episodes(spark):
 def test_runs_follow_changes_and_gaps(spark, scope):
     fills = [("p", "a", day, "30") for day in ("2020-01-01", "2020-02-15", "2020-09-01")]
     days = service_days(spark, *fills, ("p", "b", "2020-01-20", "10"))
-    found = regimens.regimen_runs(episodes.adjacent_episodes(days), scope)
+    found = runs_of(episodes.adjacent_episodes(days), scope)
     assert values(found, "run_no", "regimen_start", "regimen", "regimen_days", "long_enough") == [
         (1, "2020-01-01", "a", 19, False),
         (2, "2020-01-20", "a-b", 42, True),
@@ -106,10 +110,10 @@ def test_runs_equal_a_walk_over_all_days(spark, scope, extra_days):
             before = today
     rows = frame(
         spark,
-        "tumor string, hvid string, product string, episode_start date, episode_end date",
-        [("t", p, n, day_zero + timedelta(a), day_zero + timedelta(b)) for p, n, a, b in covers],
+        "hvid string, product string, episode_start date, episode_end date",
+        [(p, n, day_zero + timedelta(a), day_zero + timedelta(b)) for p, n, a, b in covers],
     )
-    found = regimens.regimen_runs(rows, scope, Rules(extra_days=extra_days))
+    found = runs_of(rows, scope, extra_days=extra_days)
     columns = ["hvid", "regimen_start", "products", "regimen_days"]
     assert values(found, *columns) == [tuple(run) for run in wanted]
 

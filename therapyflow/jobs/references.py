@@ -1,7 +1,6 @@
 """The set-up job."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from therapyflow.operators.frames import union_all
 from therapyflow.plans import TreatmentPlan
@@ -32,28 +31,20 @@ def load_references(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT
 
 
 def with_stored_references(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """Prefer the reference tables of the warehouse, as far as they have been loaded."""
+    """Prefer the warehouse's reference tables, as far as they have been loaded."""
     stored = REFERENCE_KEYS.keys() & warehouse.root.names()
     return inputs.using(**{name: warehouse.read(name) for name in stored}) if stored else inputs
 
 
 def summarize_references(warehouse: Warehouse) -> DataFrame:
     """Rows, different rows and different keys of each stored reference table."""
-    rows = union_all(
-        [
-            warehouse.read(name).selectExpr(
-                f"'{name}' AS table_name", "to_json(struct(*)) AS content", f"{key} AS key"
-            )
-            for name, key in REFERENCE_KEYS.items()
-        ]
-    )
-    names = warehouse.spark.range(1).select(F.explode(F.lit([*REFERENCE_KEYS])).alias("table_name"))
-    return (
-        union_all([rows, names])
-        .groupBy("table_name")
-        .agg(
-            F.count("content").alias("row_count"),
-            F.count_distinct("content").alias("distinct_rows"),
-            F.count_distinct("key").alias("distinct_keys"),
+    sizes = [
+        warehouse.read(name).selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            "count(DISTINCT struct(*)) AS distinct_rows",
+            f"count(DISTINCT {key}) AS distinct_keys",
         )
-    )
+        for name, key in REFERENCE_KEYS.items()
+    ]
+    return union_all(sizes)

@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.operators.allocation import biomarker_tumors
-from therapyflow.operators.episodes import COURSE, merge_overlaps
+from therapyflow.operators.episodes import (
+    COURSE,
+    adjacent_episodes,
+    merge_overlaps,
+    merged_episodes,
+)
 from therapyflow.operators.frames import union_all
 from therapyflow.operators.national_sales import long_amounts
 from therapyflow.operators.skew import broadcast_if_small
 from therapyflow.rules import DEFAULT_RULES
 
 
-def episode_rule_impact(adjacent: DataFrame, merged: DataFrame) -> DataFrame:
+def episode_rule_impact(days: DataFrame, patients: DataFrame) -> DataFrame:
     """The patient days on each product under both episode rules, and their ratio."""
-    days = "datediff(episode_end, episode_start) + 1"
+    length = "datediff(episode_end, episode_start) + 1"
     both = union_all(
         [
-            merge_overlaps(adjacent, COURSE).selectExpr("tumor", "product", f"{days} AS adjacent"),
-            merged.selectExpr("tumor", "product", f"{days} AS merged"),
+            merge_overlaps(adjacent_episodes(days)).selectExpr(*COURSE, f"{length} AS adjacent"),
+            merged_episodes(days).selectExpr(*COURSE, f"{length} AS merged"),
         ]
     )
-    return both.groupBy("tumor", "product").agg(
+    indicated = both.join(patients, "hvid")
+    return indicated.groupBy("tumor", "product").agg(
         F.expr("sum(adjacent) AS adjacent_days"),
         F.expr("sum(merged) AS merged_days"),
         F.expr("sum(adjacent) / sum(merged) AS day_ratio"),

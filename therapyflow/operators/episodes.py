@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATIENT = ["hvid", "tumor"]
-COURSE = [*PATIENT, "product"]
+from therapyflow.rules import DEFAULT_RULES, Rules
+
+# A course is all of one patient's use of one product.
+COURSE = ["hvid", "product"]
 
 
 def adjacent_episodes(days: DataFrame) -> DataFrame:
@@ -29,9 +31,7 @@ def adjacent_episodes(days: DataFrame) -> DataFrame:
         edges.withColumn("next", following)
         .where("opens")
         .selectExpr(
-            "tumor",
-            "hvid",
-            "product",
+            *COURSE,
             "date_service AS episode_start",
             """CASE WHEN NOT closes THEN next.last_end
                     WHEN claim_rows = 1 THEN coalesce(next.first_end, last_end)
@@ -41,35 +41,45 @@ def adjacent_episodes(days: DataFrame) -> DataFrame:
     )
 
 
-def merge_overlaps(episodes: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """Join the episodes of a key that share a day, directly or through others."""
-    in_order = Window.partitionBy(*keys).orderBy("episode_start")
+def merge_overlaps(episodes: DataFrame, *aggregates: Column) -> DataFrame:
+    """Join the episodes of a course that share a day, directly or through others."""
+    in_order = Window.partitionBy(*COURSE).orderBy("episode_start")
     reach = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening_day = F.expr("if(episode_start <= reach, NULL, episode_start)")
     return (
         episodes.withColumn("reach", reach)
         .withColumn("episode_start", F.max(opening_day).over(in_order))
-        .groupBy(*keys, "episode_start")
+        .groupBy(*COURSE, "episode_start")
         .agg(F.max("episode_end").alias("episode_end"), *aggregates)
     )
 
 
-def day_covers(days: DataFrame, keys: list[str]) -> DataFrame:
-    """Each day of service as an episode of its own, ready for `merge_overlaps`."""
-    return days.selectExpr(
-        *keys, "date_service AS episode_start", "last_end AS episode_end", "claim_rows"
-    )
-
+def merged_episodes(days: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """True periods of continuous cover: the episodes of a course never overlap.
 
-def merged_episodes(days: DataFrame) -> DataFrame:
-    """True periods of continuous cover: a patient's episodes of a product never overlap."""
-    rows = F.sum("claim_rows").alias("claim_rows")
-    return merge_overlaps(day_covers(days, COURSE), COURSE, rows).selectExpr(
-        "tumor",
-        "hvid",
-        "product",
+    An episode stands for all its claims, so new days can be merged into an `earlier` result.
+    """
+    covers = days.selectExpr(
+        *COURSE, "date_service AS episode_start", "last_end AS episode_end", "claim_rows"
+    )
+    if earlier is not None:
+        covers = covers.unionByName(earlier.select(*covers.columns))
+    return merge_overlaps(covers, F.sum("claim_rows").alias("claim_rows")).selectExpr(
+        *COURSE,
         "episode_start",
         "episode_end",
         "datediff(episode_end, episode_start) + 1 AS episode_days",
         "claim_rows",
     )
+
+
+def periods_of_use(episodes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The day on which each use of a product `starts` and the first day without it (`stops`).
+
+    Episodes get their extra days, and those that then overlap or merely touch become one period, so
+    every start and stop really changes the patient's regimen.
+    """
+    open_ended = episodes.withColumn("episode_end", F.date_add("episode_end", rules.extra_days + 1))
+    return merge_overlaps(open_ended).selectExpr(
+        *COURSE, "episode_start AS starts", "episode_end AS stops"
+    )

@@ -7,7 +7,6 @@ the values are numbers of days, so a group's state is bounded by the calendar.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from therapyflow.operators.episodes import PATIENT
 from therapyflow.operators.regimens import split_by_period
 from therapyflow.operators.skew import salted_join, with_group_aggregates, with_heavier_rows
 from therapyflow.sources.scratch import materialize
@@ -35,7 +34,7 @@ def unmatched_regimens(matches: DataFrame) -> DataFrame:
 
 def treatment_sequences(patient_lines: DataFrame) -> DataFrame:
     """Count and rank the paths from first to last line, such as 'a > b-c'."""
-    steps = patient_lines.groupBy(*PATIENT).agg(
+    steps = patient_lines.groupBy("hvid", "tumor").agg(
         F.expr("sort_array(collect_list(struct(lot, first_regimen))).first_regimen AS steps")
     )
     paths = steps.groupBy(
@@ -52,7 +51,7 @@ def treatment_sequences(patient_lines: DataFrame) -> DataFrame:
 
 def with_next_regimen(patient_lines: DataFrame) -> DataFrame:
     """Add `next_regimen`, which opens the patient's following line."""
-    following = F.lead("first_regimen").over(Window.partitionBy(*PATIENT).orderBy("lot"))
+    following = F.lead("first_regimen").over(Window.partitionBy("hvid").orderBy("lot"))
     return patient_lines.withColumn("next_regimen", following)
 
 

@@ -82,7 +82,7 @@ def _with_timeline(entries: DataFrame, dates: DataFrame, keys: list[str]) -> Dat
     """Add `timeline`: the rows of `dates` for the entry's key from its approval on, in order."""
     element = F.struct("change_date", *dates.drop("change_date", *keys).columns)
     timelines = dates.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("timeline"))
-    return salted_join(entries, timelines, keys).withColumn(
+    return salted_join(spread_by(entries, ENTRY), timelines, keys).withColumn(
         "timeline", F.expr("filter(timeline, it -> it.change_date >= approval_date)")
     )
 

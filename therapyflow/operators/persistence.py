@@ -73,7 +73,7 @@ def monthly_flow(episodes: DataFrame) -> DataFrame:
 
 
 def grace_period_sensitivity(
-    days: DataFrame, grace_periods: tuple[int, ...] = GRACE_PERIODS
+    days: DataFrame, patients: DataFrame, grace_periods: tuple[int, ...] = GRACE_PERIODS
 ) -> DataFrame:
     """Number and length of merged episodes under several grace periods, in a single pass.
 
@@ -93,17 +93,19 @@ def grace_period_sensitivity(
                                        days_supply + {grace} + 1)))"""
         for grace in grace_periods
     )
-    return (
+    courses = (
         days.withColumn("gap", F.datediff("date_service", reach))
-        .groupBy(*PRODUCT)
-        .agg(F.expr("count_if(gap IS NULL) AS patients"), F.expr(f"array({outcomes}) AS outcomes"))
-        .selectExpr(*PRODUCT, "patients", "inline(outcomes)")
-        .selectExpr(
-            *PRODUCT,
-            "grace_period",
-            "patients",
-            "episodes",
-            "covered_days",
-            "covered_days / episodes AS mean_episode_days",
+        .groupBy(*COURSE)
+        .agg(F.expr(f"array({outcomes}) AS outcomes"))
+    )
+    return (
+        courses.join(patients, "hvid")
+        .selectExpr(*PRODUCT, "inline(outcomes)")
+        .groupBy(*PRODUCT, "grace_period")
+        .agg(
+            F.expr("count(*) AS patients"),
+            F.expr("sum(episodes) AS episodes"),
+            F.expr("sum(covered_days) AS covered_days"),
+            F.expr("sum(covered_days) / sum(episodes) AS mean_episode_days"),
         )
     )

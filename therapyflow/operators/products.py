@@ -63,14 +63,14 @@ def with_cover(
     )
 
 
-def service_days(covered: DataFrame, keys: list[str]) -> DataFrame:
-    """Condense product claims to one row per patient (`keys`), product and day of service.
+def service_days(covered: DataFrame, *other_keys: str) -> DataFrame:
+    """Condense product claims to one row per patient, product and day of service.
 
-    This is all that episodes need, and it is what makes the later per-patient windows safe: however
-    many claims a catch-all token has, its rows from here on are bounded by the product list times
-    the calendar, and they get there through map-side aggregation spread by product and day.
+    This is all that episodes need, and it is what makes their windows safe: however many claims a
+    catch-all token has for a product, its rows from here on are bounded by the calendar, and they
+    get there through map-side aggregation spread by product and day.
     """
-    return covered.groupBy(*keys, "product", "date_service").agg(
+    return covered.groupBy("hvid", "product", "date_service", *other_keys).agg(
         F.expr("min(svc_end) AS first_end"),
         F.expr("max(svc_end) AS last_end"),
         F.expr("max(days_supply) AS days_supply"),

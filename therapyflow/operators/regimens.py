@@ -9,46 +9,43 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.dates import month_number, month_start
 from therapyflow.functions.regimens import regimen_name
-from therapyflow.operators.episodes import COURSE, PATIENT, merge_overlaps
+from therapyflow.operators.episodes import COURSE
 from therapyflow.operators.skew import broadcast_if_small
-from therapyflow.rules import DEFAULT_RULES, Rules
 
 
-def _product_sets(episodes: DataFrame, extra_days: int) -> DataFrame:
+def _product_sets(periods: DataFrame) -> DataFrame:
     """The days on which a patient's set of products changes, with the new, possibly empty, set."""
-    # With ends moved to the first uncovered day, episodes that merely touch are merged too, and
-    # every remaining boundary is a real change.
-    open_ended = episodes.withColumn("episode_end", F.date_add("episode_end", extra_days + 1))
-    boundaries = merge_overlaps(open_ended, COURSE).selectExpr(
-        *COURSE, "posexplode(array(episode_start, episode_end)) AS (stops, day)"
-    )
-    numbered = boundaries.withColumn(
-        "change_no", F.dense_rank().over(Window.partitionBy(*PATIENT).orderBy("day"))
-    ).withColumn(
-        "stop_no", F.lead("change_no").over(Window.partitionBy(*COURSE).orderBy("day"))
+    patient = Window.partitionBy("hvid").orderBy("day")
+    course = Window.partitionBy(*COURSE).orderBy("day")
+    boundaries = (
+        periods.selectExpr("tumor", *COURSE, "posexplode(array(starts, stops)) AS (is_stop, day)")
+        .withColumn("change_no", F.dense_rank().over(patient))
+        .withColumn("stop_no", F.lead("change_no").over(course))
     )
     # A product is listed under each change from its start to its stop; a stop only brings its day.
-    in_use = numbered.selectExpr(
-        *PATIENT,
+    in_use = boundaries.selectExpr(
+        "tumor",
+        "hvid",
         "day",
-        "if(stops = 1, NULL, product) AS product",
-        "explode(sequence(change_no, if(stops = 1, change_no, stop_no - 1))) AS change_no",
+        "if(is_stop = 1, NULL, product) AS product",
+        "explode(sequence(change_no, if(is_stop = 1, change_no, stop_no - 1))) AS change_no",
     )
-    return in_use.groupBy(*PATIENT, "change_no").agg(
+    return in_use.groupBy("hvid", "change_no", "tumor").agg(
         F.expr("max(day) AS regimen_start"), F.expr("sort_array(collect_list(product)) AS products")
     )
 
 
-def regimen_runs(episodes: DataFrame, scope: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def regimen_runs(periods: DataFrame, scope: DataFrame) -> DataFrame:
     """The longest stretches of consecutive days on which a patient has the same `products`.
 
-    `long_enough` marks the runs that reach the tumor's minimum length; without one, none does.
+    `periods` are those of `episodes.periods_of_use`, with the patient's `tumor`. `long_enough`
+    marks the runs that reach the tumor's minimum length; without one, none does.
     """
-    in_order = Window.partitionBy(*PATIENT).orderBy("regimen_start")
+    in_order = Window.partitionBy("hvid").orderBy("regimen_start")
     length = F.datediff(F.lead("regimen_start").over(in_order), "regimen_start")
     minimum = scope.selectExpr("tumor_group AS tumor", "min_reg_len")
     return (
-        _product_sets(episodes, rules.extra_days)
+        _product_sets(periods)
         .withColumn("regimen_days", length)
         .where("size(products) > 0")
         .withColumn("run_no", F.row_number().over(in_order))

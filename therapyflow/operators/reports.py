@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.dates import quarter_label, quarter_number
 from therapyflow.operators.allocation import BRAND_IN_MARKET
-from therapyflow.operators.skew import with_group_aggregates
+from therapyflow.operators.skew import spread_by, with_group_aggregates
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.schemas import ENTRY, MARKET, SALES_EXPORT
 
@@ -37,9 +37,9 @@ def unpivot_quarters(pivoted: DataFrame, value: str) -> DataFrame:
     """Turn the result of `pivot_quarters` back into one row per filled cell."""
     quarters = pivoted.columns[len(PIVOT_KEY) :]
     cells = ", ".join(f"'{quarter}', `{quarter}`" for quarter in quarters)
-    return pivoted.selectExpr(
-        *PIVOT_KEY, f"explode(map({cells})::map<string, double>) AS (calendar_quarter, {value})"
-    ).where(f"{value} IS NOT NULL")
+    long_form = f"explode(map({cells})::map<string, double>) AS (calendar_quarter, {value})"
+    lines = spread_by(pivoted, PIVOT_KEY)
+    return lines.selectExpr(*PIVOT_KEY, long_form).where(f"{value} IS NOT NULL")
 
 
 def peak_share_benchmarks(exported: DataFrame) -> DataFrame:

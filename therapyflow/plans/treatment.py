@@ -22,12 +22,11 @@ from therapyflow.plans.base import Plan
 class TreatmentPlan(Plan):
     """The treatment analysis of one delivery, straight from the feeds.
 
-    Claims only meet code lists and are aggregated before they move. The days of service are then
-    partitioned by patient once, which carries them all the way to the lines of therapy.
+    Claims only meet code lists and are aggregated before they move. Episodes are formed per
+    patient and product, and only they are brought together by patient. That partitioning lasts
+    all the way to the lines of therapy.
     """
 
-    patient_key = ["hvid"]
-
     @cached_property
     def feeds(self) -> DataFrame:
         return claims.stack_feeds(self.inputs["medical_claims"], self.inputs["pharmacy_claims"])
@@ -105,29 +104,25 @@ class TreatmentPlan(Plan):
 
     @cached_property
     def product_claims(self) -> DataFrame:
-        patients = materialize_if_large(self.patients.select("hvid", "tumor"), "patients")
-        return salted_join(self.covered_claims, patients, self.patient_key)
+        return salted_join(self.covered_claims, self._stored_tumors(), ["hvid"])
 
     @cached_property
     def service_days(self) -> DataFrame:
-        days = products.service_days(self.covered_claims, self.patient_key)
-        # The patients are brought to the days' partitions, where each adds one narrow row.
-        patients = self.patients.select("hvid", "tumor").hint("shuffle_hash")
-        return spread_by(days, self.patient_key).join(patients, self.patient_key)
+        """Of all patients, indicated or not."""
+        return spread_by(products.service_days(self.covered_claims), episodes.COURSE)
 
     @cached_property
-    def merged_episodes(self) -> DataFrame:
-        return episodes.merged_episodes(self.service_days)
+    def episodes(self) -> DataFrame:
+        return self._of_indicated(self._episodes_by(self.rules.episode_rule))
 
     @cached_property
-    def episodes(self) -> DataFrame:
-        if self.rules.episode_rule == "merged":
-            return self.merged_episodes
-        return episodes.adjacent_episodes(self.service_days)
+    def merged_episodes(self) -> DataFrame:
+        return self._of_indicated(self._episodes_by("merged"))
 
     @cached_property
     def runs(self) -> DataFrame:
-        return regimens.regimen_runs(self.episodes, self.inputs["tumor_scope"], self.rules)
+        periods = episodes.periods_of_use(self._episodes_by(self.rules.episode_rule), self.rules)
+        return regimens.regimen_runs(self._of_indicated(periods), self.inputs["tumor_scope"])
 
     @cached_property
     def approvals(self) -> DataFrame:
@@ -157,12 +152,23 @@ class TreatmentPlan(Plan):
     def regimen_table(self) -> DataFrame:
         return lines.regimen_table(self.labelled_runs)
 
+    def _stored_tumors(self) -> DataFrame:
+        return materialize_if_large(self.patients.select("hvid", "tumor"), "patients")
+
+    def _episodes_by(self, rule: str) -> DataFrame:
+        form = episodes.merged_episodes if rule == "merged" else episodes.adjacent_episodes
+        return form(self.service_days)
+
+    def _of_indicated(self, rows: DataFrame) -> DataFrame:
+        """The rows of indicated patients, with their `tumor` in front, partitioned by patient."""
+        # The patients are brought to these partitions, where each adds one narrow row.
+        tumors = self.patients.select("hvid", "tumor").hint("shuffle_hash")
+        return spread_by(rows, ["hvid"]).join(tumors, "hvid").selectExpr("tumor", *rows.columns)
+
 
 class CohortClaimsPlan(TreatmentPlan):
     """The same analysis from a given `cohort_claims` table, which has each claim once per tumor."""
 
-    patient_key = ["hvid", "tumor"]
-
     @cached_property
     def claims(self) -> DataFrame:
         return self.cohort_claims.withColumnRenamed("tumor_group", "tumor")
@@ -172,3 +178,13 @@ class CohortClaimsPlan(TreatmentPlan):
         return indication.assign_indication_within_cohort(
             self.cohort_claims, self.primary_diagnoses, self.rules
         )
+
+    @cached_property
+    def product_claims(self) -> DataFrame:
+        return salted_join(self.covered_claims, self._stored_tumors(), ["hvid", "tumor"])
+
+    @cached_property
+    def service_days(self) -> DataFrame:
+        """Each copy of a patient's claims gives the same days, and one of them is kept."""
+        copies = products.service_days(self.covered_claims, "tumor").drop("tumor")
+        return spread_by(copies, episodes.COURSE).distinct()

@@ -50,4 +50,5 @@ def new_patient_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grace_period_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How number and length of episodes depend on the grace period, to tune it per product."""
-    return persistence.grace_period_sensitivity(TreatmentPlan(Inputs(spark, data_dir)).service_days)
+    plan = TreatmentPlan(Inputs(spark, data_dir))
+    return persistence.grace_period_sensitivity(plan.service_days, plan.patients)

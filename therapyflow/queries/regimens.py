@@ -29,7 +29,7 @@ def merged_drug_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the standard episode rule overstates the days of true cover, per product."""
     plan = TreatmentPlan(Inputs(spark, data_dir)).keep("service_days")
-    return audits.episode_rule_impact(plan.episodes, plan.merged_episodes)
+    return audits.episode_rule_impact(plan.service_days, plan.patients)
 
 
 def daily_regimens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from therapyflow.streaming.upserts import UpsertTable
 LIVE_KEYS = {
     "live_cohort": cohort.COHORT_KEY,
     "live_monthly_claims": ["pt_batch_id", "source", "product", "month_start"],
-    "live_episodes": ["hvid", "product"],
+    "live_episodes": episodes.COURSE,
     "live_national_sales": ["product", "calendar_quarter"],
 }
 
@@ -86,9 +86,8 @@ def follow_episodes(
     covered = products.with_cover(named, inputs.get("dos_ref"), rules)
 
     def merge_with_stored(increment: DataFrame) -> DataFrame:
-        new = episodes.day_covers(products.service_days(increment, ["hvid"]), table.keys)
-        both = new.unionByName(table.read(only_keys=new))
-        return episodes.merge_overlaps(both, table.keys, F.sum("claim_rows").alias("claim_rows"))
+        days = products.service_days(increment)
+        return episodes.merged_episodes(days, earlier=table.read(only_keys=days))
 
     needed = covered.select(*table.keys, "date_service", "days_supply", "svc_end")
     return table.follow(needed, merge_with_stored, landing.interval)
