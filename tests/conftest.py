@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -28,14 +29,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def configure(spark):
+    """A function that changes a session setting until the test ends."""
+    with ExitStack() as undo:
+
+        def change(setting: str, value: str) -> None:
+            undo.callback(spark.conf.unset, setting)
+            spark.conf.set(setting, value)
+
+        yield change
+
+
+@pytest.fixture
+def as_if_large(configure):
     """Treat every input as too large to broadcast or to leave to one task."""
-    settings = [BROADCAST_BYTES[0], SINGLE_TASK_BYTES[0], "spark.sql.autoBroadcastJoinThreshold"]
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    for setting in (BROADCAST_BYTES, SINGLE_TASK_BYTES, "spark.sql.autoBroadcastJoinThreshold"):
+        configure(setting, "-1")
 
 
 @pytest.fixture

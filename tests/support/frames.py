@@ -24,7 +24,7 @@ def frame(spark: SparkSession, schema: str | StructType, rows: list) -> DataFram
 
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
     """Rows of one of the library's inputs or stored tables."""
-    return frame(spark, (schemas.INPUTS | schemas.TABLES)[name], rows)
+    return frame(spark, (schemas.INPUTS | schemas.TABLES | schemas.VERSIONED_TABLES)[name], rows)
 
 
 def _order(row: tuple) -> list:

@@ -33,7 +33,8 @@ def test_cohort_scans_are_filtered_and_pruned(spark, data_dir, explain):
         assert "claim_id" not in scan
 
 
-def test_no_patient_shuffle_between_episodes_and_lines(spark, data_dir, explain):
+def test_no_patient_shuffle_between_episodes_and_lines(spark, data_dir, explain, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = TreatmentPlan(Inputs(spark, data_dir))
     before, after = (
         [keys for keys in shuffle_keys(explain(rows)) if "hvid" in keys]
@@ -47,7 +48,7 @@ def test_monthly_rows_are_never_shuffled(spark, data_dir, explain):
     plan = explain(MarketPlan(Inputs(spark, data_dir)).quarter_allocation, "formatted")
     shuffles = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
     assert any("change_date" in shuffle for shuffle in shuffles)
-    assert not any("month" in shuffle for shuffle in shuffles)
+    assert not any(re.search("month_(number|start)", shuffle) for shuffle in shuffles)
 
 
 def test_whole_study_needs_no_python_and_no_cross_join(spark, data_dir, explain):

@@ -30,13 +30,10 @@ def test_salted_join_equals_plain_join(rows, lookup, as_if_large, how):
     assert_same(skew.salted_join(rows, lookup, ["key"], how), rows.join(lookup, ["key"], how))
 
 
-def test_salted_join_spreads_copies_of_a_hot_row(spark, rows, lookup, as_if_large):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = skew.salted_join(rows, lookup, ["key"], "left_semi")
-        hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0)")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_salted_join_spreads_copies_of_a_hot_row(rows, lookup, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    joined = skew.salted_join(rows, lookup, ["key"], "left_semi")
+    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0)")).collect()
     assert max(count for _, count in hot_rows) < ROWS / 3 / 2
 
 
@@ -61,9 +58,10 @@ def test_heavier_rows_give_the_rank(rows, as_if_large):
     assert_same(skew.with_heavier_rows(keyed, "key", "weight"), wanted)
 
 
-def test_only_lookups_of_known_small_size_are_broadcast(spark, lookup):
-    huge = spark.range(10**10).where("id < 5")
-    unknown = spark.sparkContext.parallelize([(1,)]).toDF("key long")
-    assert skew.broadcast_if_small(lookup) is not lookup
-    assert skew.broadcast_if_small(huge) is huge
-    assert skew.broadcast_if_small(unknown) is unknown
+@pytest.mark.parametrize("keys, is_broadcast", [(5, True), (100_000, False)])
+def test_lookup_is_broadcast_by_its_own_size(spark, configure, capsys, keys, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(skew.BROADCAST_BYTES, "50000")
+    lookup = spark.range(100_000).selectExpr(f"xxhash64(id % {keys}) AS id").distinct()
+    spark.range(10).join(skew.broadcast_if_small(lookup), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

@@ -11,6 +11,7 @@ from tests.support.stops import stopping_before
 from therapyflow import Inputs
 from therapyflow.cli import STREAMS, main
 from therapyflow.sources import schemas
+from therapyflow.sources.versions import VersionedTable
 from therapyflow.streaming import jobs
 from therapyflow.streaming.landing import Landing
 from therapyflow.streaming.upserts import UpsertTable
@@ -65,11 +66,14 @@ def test_changes_are_folded_into_a_full_version(spark, warehouse, tmp_path):
     for part, product in enumerate(["a", None, "a", None]):
         land(tmp_path, "sales_long", part, [{"product": product, "calendar_quarter": "q"}])
     keys = ["product", "calendar_quarter"]
-    counts = Landing(spark, str(tmp_path), 1).stream("sales_long").groupBy(*keys).count()
-    upserts = UpsertTable(warehouse.versioned("national_sales"), keys, compact_after=2)
-    upserts.follow(counts.withColumnRenamed("count", "sales")).awaitTermination()
+    landing = Landing(spark, str(tmp_path), 1, state_partitions=2)
+    counts = landing.stream("sales_long").groupBy(*keys).count()
+    versions = VersionedTable(warehouse.root / "counts", counts.schema)
+    upserts = UpsertTable(versions, keys, compact_after=2)
+    landing.start(upserts.writer(counts)).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert any(upserts.table.note(version)["full"] for version in upserts.table.versions())
-    assert values(upserts.read()) == [(None, "q", 2.0), ("a", "q", 2.0)]
+    assert values(upserts.read()) == [(None, "q", 2), ("a", "q", 2)]
     upserts.compact()
     assert values(upserts.table.latest()) == values(upserts.read())
 

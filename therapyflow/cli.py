@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder with a subfolder per input")
     follow.add_argument("--files-per-increment", type=int)
     follow.add_argument("--interval", help="keep running, e.g. every '5 minutes'")
+    follow.add_argument("--state-partitions", type=int, help="fixed at the first start")
     follow.set_defaults(command=_follow)
 
     query = commands.add_parser("query", help="compute one result")
@@ -95,7 +96,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    landing = Landing(spark, options.landing, options.files_per_increment, options.interval)
+    pace = (options.files_per_increment, options.interval, options.state_partitions)
+    landing = Landing(spark, options.landing, *pace)
     STREAMS[options.stream](landing, *_study(spark, options)).awaitTermination()
 
 

@@ -72,7 +72,7 @@ def _nearby_candidates(ordered: DataFrame, count: int, block: int) -> DataFrame:
 
 
 def nearest_shapes(
-    shapes: DataFrame, count: int = 5, curves: int = 8, block: int = 512, task_rows: int = 50_000
+    shapes: DataFrame, count: int = 5, curves: int = 8, block: int = 256, task_rows: int = 50_000
 ) -> DataFrame:
     """The `count` most similar other brands of each brand. `shapes` should be stored."""
     tasks = max(math.ceil(shapes.count() * curves / task_rows), 1)

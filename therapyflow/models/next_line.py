@@ -66,7 +66,7 @@ def score_next_line_risk(
         return examples.selectExpr("hvid", "tumor", "role", "label", "double(NULL) AS risk")
     stages = [
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=FEATURE_SLOTS),
-        LogisticRegression(family="binomial", regParam=0.01, standardization=False, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=0.01, standardization=False, tol=1e-3),
     ]
     scored = Pipeline(stages=stages).fit(training).transform(examples)
     risk = vector_to_array("probability")[1].alias("risk")

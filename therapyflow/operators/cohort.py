@@ -1,6 +1,6 @@
 """The patients of each tumor, and their claims. All tumors are handled in one pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.functions.codes import strip_dots
@@ -50,24 +50,19 @@ def cohort_claims(claims: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def version_changes(versions: DataFrame, last_version: int) -> DataFrame:
     """The patients whose evidence for a tumor differs from that in the version before."""
+    # Each row is the new side of its own version and the old side of the next one.
     sides = versions.where("hvid IS NOT NULL").selectExpr(
-        "hvid",
-        "tumor_group",
-        "source",
-        "posexplode(array(version_key, version_key + 1)) AS (age, version_key)",
+        *COHORT_KEY, "posexplode(array(version_key, version_key + 1)) AS (age, version_key)"
     )
 
-    def sources(age: int) -> str:
-        found = ", ".join(
-            f"if(bool_or(age = {age} AND source = '{source}'), '{source}', NULL)"
-            for source in ("MX", "PX", "RX")
-        )
-        return f"nullif(concat_ws('+', {found}), '')"
+    def sources(age: int) -> Column:
+        found = F.collect_set(F.when(F.col("age") == age, F.col("source")))
+        return F.nullif(F.array_join(F.sort_array(found), "+"), F.lit(""))
 
     compared = (
         sides.where(F.col("version_key").between(2, last_version))
         .groupBy("version_key", "hvid", "tumor_group")
-        .agg(F.expr(sources(1)).alias("old_sources"), F.expr(sources(0)).alias("new_sources"))
+        .agg(sources(1).alias("old_sources"), sources(0).alias("new_sources"))
     )
     return compared.where("old_sources IS DISTINCT FROM new_sources").selectExpr(
         "version_key",

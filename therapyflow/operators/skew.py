@@ -10,48 +10,67 @@ from pyspark.sql import functions as F
 
 from therapyflow.sources.scratch import materialize
 
-BROADCAST_BYTES = ("spark.therapyflow.broadcastBytes", 10 * 2**20)
-SINGLE_TASK_BYTES = ("spark.therapyflow.singleTaskBytes", 32 * 2**20)
+# Session settings for the two size limits, with their defaults.
+BROADCAST_BYTES = "spark.therapyflow.broadcastBytes"
+SINGLE_TASK_BYTES = "spark.therapyflow.singleTaskBytes"
+DEFAULT_LIMITS = {BROADCAST_BYTES: 10 * 2**20, SINGLE_TASK_BYTES: 32 * 2**20}
 
 # Keys beyond the heaviest ones hold under 0.2 % of the rows each. They take the plain path.
 MAX_HOT_KEYS = 512
 
 
-def _reads_at_most(rows: DataFrame, limit: tuple[str, int]) -> bool:
-    """Whether all that `rows` reads is within a size setting. Unknown sizes count as huge."""
-    setting, default = limit
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that `rows` reads, without running it. Unknown sizes count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return size <= int(rows.sparkSession.conf.get(setting, str(default)))
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+
+
+def _reads_at_most(rows: DataFrame, setting: str) -> bool:
+    return _input_bytes(rows) <= _limit(rows, setting)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
+def _sized(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """A lookup and whether it may be broadcast. One made from large inputs is stored to tell."""
+    if _reads_at_most(lookup, BROADCAST_BYTES):
+        return lookup, True
+    stored = materialize(lookup, "lookup")
+    return stored, _reads_at_most(stored, BROADCAST_BYTES)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup made from small files; beyond the limit Spark chooses the join.
+    """Broadcast a lookup within the size limit; a larger one gets Spark's adaptive shuffle join.
 
     Spark's own estimate multiplies the sizes of joined tables. Without this hint it would shuffle
     the claims to meet a few thousand codes.
     """
-    return F.broadcast(lookup) if _reads_at_most(lookup, BROADCAST_BYTES) else lookup
+    lookup, is_small = _sized(lookup)
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
-    """Store derived rows that are about to be searched for hot keys, to derive them only once."""
+    """Store rows that come from a large input and will be read more than once."""
     return rows if _reads_at_most(rows, SINGLE_TASK_BYTES) else materialize(rows, label)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Partition by `keys` ahead of work that is heavy for the size of its input.
 
-    The number of partitions is fixed, since adaptive execution would merge them by their bytes.
+    Adaptive execution would merge such partitions by their bytes, so their number is fixed: one
+    per core, or more for a large input, up to the session's shuffle partitions.
     """
-    partitions = _shuffle_partitions(rows)
-    if _reads_at_most(rows, SINGLE_TASK_BYTES):
-        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    by_size = _input_bytes(rows) // max(_limit(rows, SINGLE_TASK_BYTES), 1)
+    return rows.repartition(min(max(cores, by_size), _shuffle_partitions(rows)), *keys)
 
 
 def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
@@ -76,9 +95,11 @@ def salted_join(
     """Join `rows`, whose keys may be hot, to a `lookup` of any size with few rows per key.
 
     The rows of a hot key are dealt over all partitions, and only that key's lookup rows are copied
-    to each. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    to each. Finding the hot keys takes one more pass over the keys of `rows`; a small lookup is
+    simply broadcast. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if _reads_at_most(lookup, BROADCAST_BYTES):
+    lookup, is_small = _sized(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
@@ -122,4 +143,4 @@ def with_heavier_rows(rows: DataFrame, group: str, weight: str) -> DataFrame:
     ranked = histogram.select(
         group, weight, (F.sum("count").over(heavier) - F.col("count")).alias("heavier_rows")
     )
-    return salted_join(rows, materialize_if_large(ranked, "ranks"), [group, weight])
+    return salted_join(rows, ranked, [group, weight])

@@ -15,7 +15,7 @@ from therapyflow.operators import (
     products,
     regimens,
 )
-from therapyflow.operators.skew import materialize_if_large, salted_join, spread_by
+from therapyflow.operators.skew import salted_join, spread_by
 from therapyflow.plans.base import Plan
 
 
@@ -67,7 +67,7 @@ class TreatmentPlan(Plan):
 
     @cached_property
     def cohort_claims(self) -> DataFrame:
-        return cohort.cohort_claims(self.claims, materialize_if_large(self.cohort, "cohort"))
+        return cohort.cohort_claims(self.claims, self.cohort)
 
     @cached_property
     def wordings(self) -> DataFrame:
@@ -104,7 +104,7 @@ class TreatmentPlan(Plan):
 
     @cached_property
     def product_claims(self) -> DataFrame:
-        return salted_join(self.covered_claims, self._stored_tumors(), ["hvid"])
+        return salted_join(self.covered_claims, self._tumors(), ["hvid"])
 
     @cached_property
     def service_days(self) -> DataFrame:
@@ -152,8 +152,8 @@ class TreatmentPlan(Plan):
     def regimen_table(self) -> DataFrame:
         return lines.regimen_table(self.labelled_runs)
 
-    def _stored_tumors(self) -> DataFrame:
-        return materialize_if_large(self.patients.select("hvid", "tumor"), "patients")
+    def _tumors(self) -> DataFrame:
+        return self.patients.select("hvid", "tumor")
 
     def _episodes_by(self, rule: str) -> DataFrame:
         form = episodes.merged_episodes if rule == "merged" else episodes.adjacent_episodes
@@ -161,9 +161,8 @@ class TreatmentPlan(Plan):
 
     def _of_indicated(self, rows: DataFrame) -> DataFrame:
         """The rows of indicated patients, with their `tumor` in front, partitioned by patient."""
-        # The patients are brought to these partitions, where each adds one narrow row.
-        tumors = self.patients.select("hvid", "tumor").hint("shuffle_hash")
-        return spread_by(rows, ["hvid"]).join(tumors, "hvid").selectExpr("tumor", *rows.columns)
+        indicated = rows.join(self._tumors(), "hvid")
+        return spread_by(indicated, ["hvid"]).selectExpr("tumor", *rows.columns)
 
 
 class CohortClaimsPlan(TreatmentPlan):
@@ -181,7 +180,7 @@ class CohortClaimsPlan(TreatmentPlan):
 
     @cached_property
     def product_claims(self) -> DataFrame:
-        return salted_join(self.covered_claims, self._stored_tumors(), ["hvid", "tumor"])
+        return salted_join(self.covered_claims, self._tumors(), ["hvid", "tumor"])
 
     @cached_property
     def service_days(self) -> DataFrame:

@@ -18,8 +18,11 @@ class EntrantProfile(NamedTuple):
 # What entrants achieve: the first of a market, then later ones by efficacy against their
 # predecessor. Any other efficacy, a missing one too, counts as comparable.
 FIRST_ENTRANT = EntrantProfile(1.0, 1, 1)
-ENTRANTS_BY_EFFICACY = {"Better": EntrantProfile(0.4, 7, 2), "Lower": EntrantProfile(0.1, 4, 4)}
-COMPARABLE_ENTRANT = EntrantProfile(0.25, 5, 3)
+ENTRANTS_BY_EFFICACY = {
+    "Better": EntrantProfile(0.4, 7, 2),
+    "Comparable": EntrantProfile(0.25, 5, 3),
+    "Lower": EntrantProfile(0.1, 4, 4),
+}
 
 # Treatments that may accompany an approved regimen, in the order in which they are discounted.
 SUPPORTIVE_PRODUCTS = ("dexamethasone", "chemo", "radiation therapy", "ai")
@@ -58,7 +61,7 @@ class Rules:
     entrants_by_efficacy: dict[str, EntrantProfile] = field(
         default_factory=ENTRANTS_BY_EFFICACY.copy
     )
-    other_entrant: EntrantProfile = COMPARABLE_ENTRANT
+    other_entrant: EntrantProfile = ENTRANTS_BY_EFFICACY["Comparable"]
     uptake_until: date | None = None
 
     last_wide_quarter: str = "2017 Q2"

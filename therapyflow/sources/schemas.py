@@ -99,13 +99,11 @@ CLAIM_FIELDS = (
 ).split()
 
 TABLES = REFERENCE_TABLES | {
-    "cohort": columns("hvid tumor_group source pt_batch_id"),
     "cohort_claims": columns([*CLAIM_FIELDS, "tumor_group", "source"], date_service=DATE),
     "accepted_claims": columns([*CLAIM_FIELDS, "source", "pt_batch_id"], date_service=DATE),
     "quarantined_claims": columns(
         [*CLAIM_FIELDS, "source", "pt_batch_id", "reasons"], date_service=DATE
     ),
-    "standing_claims": columns(["source", *CLAIM_FIELDS, "pt_batch_id"], date_service=DATE),
     "regimens": columns(
         "tumor regimen yr_mnth lot regimen_start biomarker patient_segment analog_molecule_name "
         "regimen_days",
@@ -113,13 +111,6 @@ TABLES = REFERENCE_TABLES | {
         regimen_start=DATE,
         regimen_days=LONG,
     ),
-    "patient_regimens": columns(
-        "tumor hvid regimen_start regimen regimen_days lot lot_tag biomarker patient_segment "
-        "analog_molecule_name match_tag",
-        regimen_start=DATE,
-        regimen_days=INT,
-        lot=INT,
-    ),
     "national_sales": columns("product calendar_quarter sales", sales=DOUBLE),
     "share_change_log": columns(
         [*ENTRY, "change_date", "market_share", "uptake_curve", "time_to_peak"]
@@ -164,6 +155,18 @@ TABLES = REFERENCE_TABLES | {
         cluster_size=LONG,
         mean_shape=ArrayType(DOUBLE),
     ),
+}
+
+VERSIONED_TABLES = {
+    "cohort": columns("hvid tumor_group source pt_batch_id"),
+    "standing_claims": columns(["source", *CLAIM_FIELDS, "pt_batch_id"], date_service=DATE),
+    "patient_regimens": columns(
+        "tumor hvid regimen_start regimen regimen_days lot lot_tag biomarker patient_segment "
+        "analog_molecule_name match_tag",
+        regimen_start=DATE,
+        regimen_days=INT,
+        lot=INT,
+    ),
     "live_cohort": columns(
         "hvid tumor_group source evidence_rows first_date last_date",
         evidence_rows=LONG,

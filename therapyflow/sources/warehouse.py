@@ -12,7 +12,7 @@ from therapyflow.sources.versions import VersionedTable
 
 
 class Warehouse:
-    """The tables of `schemas.TABLES` below one root. Columns are matched by name when written."""
+    """The tables declared in `schemas`, below one root. Columns are written by name."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -42,7 +42,7 @@ class Warehouse:
             self.replace(name, self.spark.createDataFrame([], schemas.TABLES[name]).limit(0))
 
     def versioned(self, name: str) -> VersionedTable:
-        return VersionedTable(self.root / name, schemas.TABLES[name])
+        return VersionedTable(self.root / name, schemas.VERSIONED_TABLES[name])
 
     def export_path(self, name: str) -> str:
         return str(self.root / "exports" / name)

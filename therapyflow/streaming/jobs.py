@@ -48,7 +48,7 @@ def follow_cohort(
             F.max("date_service").alias("last_date"),
         )
     )
-    return table.follow(totals, interval=landing.interval)
+    return landing.start(table.writer(totals))
 
 
 def follow_monthly_claims(
@@ -68,7 +68,7 @@ def follow_monthly_claims(
         .groupBy(*table.keys)
         .agg(F.count("*").alias("claims"))
     )
-    return table.follow(counts, interval=landing.interval)
+    return landing.start(table.writer(counts))
 
 
 def follow_episodes(
@@ -90,7 +90,7 @@ def follow_episodes(
         return episodes.merged_episodes(days, earlier=table.read(only_keys=days))
 
     needed = covered.select(*table.keys, "date_service", "days_supply", "svc_end")
-    return table.follow(needed, merge_with_stored, landing.interval)
+    return landing.start(table.writer(needed, merge_with_stored))
 
 
 def follow_national_sales(
@@ -107,4 +107,4 @@ def follow_national_sales(
             F.expr("count_if(amount IS NULL) AS unreadable_rows"),
         )
     )
-    return table.follow(totals, interval=landing.interval)
+    return landing.start(table.writer(totals))

@@ -1,25 +1,30 @@
-"""The place where files arrive, as streams."""
+"""The place where files arrive, and how they are taken in."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from therapyflow.operators.claims import stack_feeds
 from therapyflow.sources import schemas
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder with one subfolder of Parquet files per input, such as `pharmacy_claims`.
 
     With an `interval` such as '5 minutes' a job keeps watching it; without one the job takes in
-    what has arrived and ends.
+    what has arrived and ends. `state_partitions` defaults to the session's shuffle partitions. It
+    is fixed at a job's first start, and every partition costs a commit per increment.
     """
 
     spark: SparkSession
     folder: str
     files_per_increment: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.INPUTS[name])
@@ -30,3 +35,13 @@ class Landing:
     def feeds(self) -> DataFrame:
         """Both claim feeds as one stream."""
         return stack_feeds(self.stream("medical_claims"), self.stream("pharmacy_claims"))
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query. It copies the session's settings at this moment, so these are put back."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, str(self.state_partitions or usual))
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from therapyflow.sources.versions import VERSION, VersionedTable
 
@@ -32,16 +32,12 @@ class UpsertTable:
             rows = rows.withColumn("newest", newest).where(f"{VERSION} = newest")
         return rows.select(*self.table.schema.names)
 
-    def follow(
-        self,
-        stream: DataFrame,
-        to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        interval: str | None = None,
-    ) -> StreamingQuery:
-        """Upsert `to_rows` of each micro-batch of `stream`.
+    def writer(
+        self, stream: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataStreamWriter:
+        """A writer that upserts `to_rows` of each micro-batch of `stream`.
 
-        With an `interval` such as '5 minutes' the query runs on; without one it ends when it has
-        caught up. Its checkpoint lives inside the table, so the two cannot get out of step.
+        Its checkpoint lives inside the table, so the two cannot get out of step.
         """
 
         def upsert(increment: DataFrame, number: int) -> None:
@@ -53,13 +49,10 @@ class UpsertTable:
             if len(self._versions_in_force()) > self.compact_after:
                 self.compact()
 
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", str(self.table.location / "_checkpoint"))
             .foreachBatch(upsert)
-            .trigger(**trigger)
-            .start()
         )
 
     def compact(self) -> None:
