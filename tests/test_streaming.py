@@ -68,8 +68,8 @@ def test_changes_are_folded_into_a_full_version(spark, warehouse, tmp_path):
     keys = ["product", "calendar_quarter"]
     landing = Landing(spark, str(tmp_path), 1, state_partitions=2)
     counts = landing.stream("sales_long").groupBy(*keys).count()
-    versions = VersionedTable(warehouse.root / "counts", counts.schema)
-    upserts = UpsertTable(versions, keys, compact_after=2)
+    schema = schemas.columns([*keys, "count"], count=schemas.LONG)
+    upserts = UpsertTable(VersionedTable(warehouse.root / "counts", schema), keys, compact_after=2)
     landing.start(upserts.writer(counts)).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert any(upserts.table.note(version)["full"] for version in upserts.table.versions())

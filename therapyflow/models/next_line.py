@@ -22,10 +22,11 @@ FEATURE_SLOTS = 2**11
 
 
 def _with_features(first_lines: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Add what the claims up to the start of the line say. They are condensed per day first."""
-    spread = "diagnosis_tumor IS NOT NULL AND contains(short_description, 'secondary')"
-    visits = diagnoses.groupBy(F.col("hvid").alias("patient"), "date_service").agg(
-        F.expr(f"bool_or({spread}) AS shows_spread")
+    """Add what cancer diagnoses up to the start of the line say, condensed per day first."""
+    visits = (
+        diagnoses.where("diagnosis_tumor IS NOT NULL")
+        .groupBy(F.col("hvid").alias("patient"), "date_service")
+        .agg(F.expr("bool_or(contains(short_description, 'secondary')) AS shows_spread"))
     )
     return (
         first_lines.join(visits, F.expr("hvid = patient AND date_service <= line_start"), "left")

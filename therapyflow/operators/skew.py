@@ -17,6 +17,8 @@ DEFAULT_LIMITS = {BROADCAST_BYTES: 10 * 2**20, SINGLE_TASK_BYTES: 32 * 2**20}
 
 # Keys beyond the heaviest ones hold under 0.2 % of the rows each. They take the plain path.
 MAX_HOT_KEYS = 512
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -104,7 +106,7 @@ def salted_join(
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)
-    salts = _shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
     # The partition id separates exact copies. Unlike a random salt, it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -1,5 +1,6 @@
 """An exactly-once sink that replaces rows by key, at a cost that follows the size of the change."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from therapyflow.sources.versions import VERSION, VersionedTable
 
+ROWS_PER_FILE = 200_000
+
 
 class UpsertTable:
     """A versioned table in which a version holds either all rows or those of the changed keys.
@@ -41,11 +44,16 @@ class UpsertTable:
         """
 
         def upsert(increment: DataFrame, number: int) -> None:
-            if number <= self.table.latest_note().get("increment", -1):
-                # Stored before a stop. It is still run, so that the stream commits its state.
-                increment.write.format("noop").mode("overwrite").save()
-                return
-            self.table.append(to_rows(increment), {"increment": number, "full": False})
+            increment.persist()
+            try:
+                # Counting runs even an increment that was stored before a stop, so that the stream
+                # commits its state. It also tells the planner how small the increment is.
+                files = math.ceil(increment.count() / ROWS_PER_FILE)
+                if files and number > self.table.latest_note().get("increment", -1):
+                    rows = to_rows(increment).coalesce(files)
+                    self.table.append(rows, {"increment": number, "full": False})
+            finally:
+                increment.unpersist()
             if len(self._versions_in_force()) > self.compact_after:
                 self.compact()
 
