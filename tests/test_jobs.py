@@ -168,6 +168,7 @@ def test_regimen_merge_reports_and_applies_all_changes(inputs, warehouse, odd_ex
         deliveries.merge_regimens(inputs, warehouse)
     assert Counter(deliveries.merge_regimens(inputs, warehouse).collect()) == Counter(wanted)
     assert deliveries.merge_regimens(inputs, warehouse).isEmpty()
+    assert Counter(warehouse.read("patient_regimen_changes").collect()) == Counter(wanted)
     assert_same(warehouse.versioned("patient_regimens").latest(), odd_expected["labelled_regimens"])
 
 

@@ -62,6 +62,14 @@ def test_late_fill_bridges_two_episodes_and_a_replay_is_not_counted(
     assert follow("2020-02-15") == [("2020-01-01", "2020-05-31", 3)]
 
 
+def test_stream_does_not_go_on_with_another_delivery(spark, odd_dir, warehouse, tmp_path):
+    land(tmp_path, "pharmacy_claims", 0, [])
+    landing, inputs = Landing(spark, str(tmp_path)), Inputs(spark, odd_dir)
+    jobs.follow_episodes(landing, inputs.using("first"), warehouse).awaitTermination()
+    with pytest.raises(ValueError, match="follows delivery first"):
+        jobs.follow_episodes(landing, inputs.using("second"), warehouse)
+
+
 def test_changes_are_folded_into_a_full_version(spark, warehouse, tmp_path):
     for part, product in enumerate(["a", None, "a", None]):
         land(tmp_path, "sales_long", part, [{"product": product, "calendar_quarter": "q"}])

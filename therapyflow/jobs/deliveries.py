@@ -49,17 +49,16 @@ def merge_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def merge_regimens(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bring the patient-level regimen table up to the current delivery and report the changes.
 
-    The merged table is published as a new version, so a stopped merge leaves the old one in force
-    and can simply be run again.
+    The merged table is published last and as a new version, so a stopped merge leaves the old one
+    in force and can simply be run again. `patient_regimen_changes` keeps the report of the last
+    merge that changed anything.
     """
     table = warehouse.versioned("patient_regimens")
     inputs = with_stored_references(inputs, warehouse)
     stored = table.latest()
     changes = deliveries.row_changes(stored, TreatmentPlan(inputs, rules).labelled_runs, RUN_KEY)
     changes = materialize(changes, "regimen-changes")
-    if not changes.isEmpty():
-        table.append(deliveries.apply_changes(stored, changes, RUN_KEY), {"batch": inputs.batch})
-    return changes.selectExpr(
+    report = changes.selectExpr(
         *RUN_KEY,
         "action",
         "old.regimen AS old_regimen",
@@ -69,3 +68,7 @@ def merge_regimens(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_
         "new.regimen_days AS new_days",
         "new.lot AS new_lot",
     )
+    if not changes.isEmpty():
+        warehouse.replace("patient_regimen_changes", report)
+        table.append(deliveries.apply_changes(stored, changes, RUN_KEY), {"batch": inputs.batch})
+    return report

@@ -11,9 +11,7 @@ from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
 
 
-def append_cohort(
-    inputs: Inputs, warehouse: Warehouse, run_name: str | None = None
-) -> int | None:
+def append_cohort(inputs: Inputs, warehouse: Warehouse, run_name: str | None = None) -> int | None:
     """Append the current delivery's cohort as the next version and return that version.
 
     Nothing is appended, and None is returned, if nobody is selected. A named run appends at most

@@ -111,6 +111,11 @@ TABLES = REFERENCE_TABLES | {
         regimen_start=DATE,
         regimen_days=LONG,
     ),
+    "patient_regimen_changes": columns(
+        "hvid regimen_start action old_regimen old_days old_lot new_regimen new_days new_lot",
+        regimen_start=DATE,
+        **dict.fromkeys(["old_days", "old_lot", "new_days", "new_lot"], INT),
+    ),
     "national_sales": columns("product calendar_quarter sales", sales=DOUBLE),
     "share_change_log": columns(
         [*ENTRY, "change_date", "market_share", "uptake_curve", "time_to_peak"]

@@ -29,6 +29,19 @@ def live_table(warehouse: Warehouse, name: str) -> UpsertTable:
     return UpsertTable(warehouse.versioned(name), LIVE_KEYS[name])
 
 
+def _delivery_of(live: UpsertTable, inputs: Inputs) -> str | None:
+    """The current delivery, provided that the table has followed no other.
+
+    Each delivery resends all history, so going on with a later one would count it twice.
+    """
+    note = live.table.location / "_delivery.json"
+    if not note.exists():
+        note.write_note({"batch": inputs.batch})
+    elif (followed := note.read_note()["batch"]) != inputs.batch:
+        raise ValueError(f"{live.table.location} follows delivery {followed}, not {inputs.batch}")
+    return inputs.batch
+
+
 def follow_cohort(
     landing: Landing, inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
@@ -38,7 +51,7 @@ def follow_cohort(
     """
     table = live_table(warehouse, "live_cohort")
     codes = TreatmentPlan(inputs, rules).keep("evidence_codes").evidence_codes
-    current = claims.live_claims(landing.feeds(), inputs.batch)
+    current = claims.live_claims(landing.feeds(), _delivery_of(table, inputs))
     totals = (
         cohort.evidence(current.where("hvid IS NOT NULL"), codes)
         .groupBy(*table.keys)
@@ -80,7 +93,7 @@ def follow_episodes(
     the stored episodes of their patient and product, and the result replaces these.
     """
     table = live_table(warehouse, "live_episodes")
-    current = claims.in_batch(landing.stream("pharmacy_claims"), inputs.batch)
+    current = claims.in_batch(landing.stream("pharmacy_claims"), _delivery_of(table, inputs))
     fills = claims.live(current).where("hvid IS NOT NULL")
     named = products.name_products(fills, inputs["ndc_ref"], inputs["hcpcs_ref"])
     covered = products.with_cover(named, inputs.get("dos_ref"), rules)
