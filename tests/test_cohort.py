@@ -7,6 +7,7 @@ from therapyflow import Rules
 from therapyflow.operators import cohort, indication, products
 
 COHORT = "hvid string, tumor_group string, source string"
+CODES = "code_system string, code string, tumor_group string"
 
 
 def claims(spark, *rows):
@@ -16,8 +17,7 @@ def claims(spark, *rows):
 
 def test_each_feed_offers_its_own_codes_exactly_as_delivered(spark):
     listed = [("NDC", "01", "lung"), ("NDC", "01", "skin"), ("ICD10", "C1", "lung")]
-    schema = "code_system string, code string, tumor_group string"
-    codes = frame(spark, schema, [*listed, ("HCPCS", "J", "skin")])
+    codes = frame(spark, CODES, [*listed, ("HCPCS", "J", "skin")])
     all_codes = {"ndc_code": "01", "diagnosis_code": "C1", "procedure_code": "J"}
     rows = claims(
         spark,
@@ -68,12 +68,13 @@ def test_earliest_primary_diagnosis_decides(spark, numeric, tumor):
         {"diagnosis_code": "S.1", "diagnosis_priority": "10"},
         {"hvid": "undated", "diagnosis_code": "L1"},
         {"hvid": "undated", "diagnosis_code": "S1", "date_service": None},
-        {"hvid": "elsewhere", "diagnosis_code": "L1"},
+        {"hvid": "elsewhere", "diagnosis_code": "L.1"},
+        {"hvid": "elsewhere", "diagnosis_code": "S2"},
+        {"hvid": None, "diagnosis_code": "L1"},
     )
-    members = [(p, t, "MX") for p in ("p", "undated") for t in ("lung", "skin")]
-    members = frame(spark, COHORT, [*members, ("elsewhere", "skin", "RX")])
-    primary = indication.primary_diagnoses(icd_ref, wordings)
-    found = indication.assign_indication(rows, members, primary, Rules(numeric_priority=numeric))
+    evidence = [("ICD10", "L1", "lung"), ("ICD10", "S1", "skin"), ("ICD10", "S2", "skin")]
+    codes, primary = frame(spark, CODES, evidence), indication.primary_diagnoses(icd_ref, wordings)
+    found = indication.assign_indication(rows, codes, primary, Rules(numeric_priority=numeric))
     assert values(found, "hvid", "tumor") == [("p", tumor), ("undated", "skin")]
 
 

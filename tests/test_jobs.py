@@ -15,6 +15,7 @@ from therapyflow.cli import main
 from therapyflow.jobs import deliveries, references, sales, treatment
 from therapyflow.jobs.refresh import Run, refresh
 from therapyflow.operators.quality import DuplicateKeyError
+from therapyflow.queries.deliveries import regimen_refresh_merge
 
 PARQUET_INPUTS = ["medical_claims", "pharmacy_claims", "code_catalog", "tumor_scope"]
 
@@ -146,7 +147,9 @@ def test_quarantine_and_accepted_rows_make_up_the_delivery(inputs, warehouse, od
     assert_same(together, odd_expected["current_claims"])
 
 
-def test_regimen_merge_reports_and_applies_all_changes(inputs, warehouse, odd_expected, tmp_path):
+def test_regimen_merge_reports_and_applies_all_changes(
+    inputs, warehouse, odd_dir, odd_expected, tmp_path
+):
     tables = odd_tables()
     fills = [row for row in tables["pharmacy_claims"] if row["pt_batch_id"] != BATCHES[-1]]
     earlier = PlainSql(write_tables(tmp_path / "earlier", tables | {"pharmacy_claims": fills}))
@@ -162,6 +165,7 @@ def test_regimen_merge_reports_and_applies_all_changes(inputs, warehouse, odd_ex
             details = [side.get(c) for side in sides for c in ("regimen", "regimen_days", "lot")]
             wanted.append((*key, action, *details))
     assert {change[2] for change in wanted} == {"insert", "update", "delete"}
+    assert Counter(regimen_refresh_merge(inputs.spark, odd_dir).collect()) == Counter(wanted)
 
     deliveries.merge_regimens(inputs.using(BATCHES[-2]), warehouse)
     with stopping_before("version_key=2/_commit.json"), pytest.raises(Stopped):

@@ -55,11 +55,16 @@ def test_few_shapes_are_all_neighbours_and_have_a_cluster_each(spark, count):
     assert shapes.cluster_shapes(rows).select("cluster_no").distinct().count() == count
 
 
-def test_neighbours_among_real_sales_are_exact(spark, data_dir, expected):
+@pytest.fixture(scope="module")
+def observed_shapes(expected):
     aligned = expected["launch_aligned_sales"].to_pandas()
     series = aligned.pivot(index="analog", columns="quarter_no", values="sales")
     series = series.loc[:, :11].dropna()
-    points = series.div(series.max(axis=1), axis=0)
+    return series.div(series.max(axis=1), axis=0)
+
+
+def test_neighbours_among_observed_shapes_are_exact(spark, data_dir, observed_shapes):
+    points = observed_shapes
     wanted = [
         (analog, rank, approx(distance))
         for analog, point in points.iterrows()
@@ -83,6 +88,20 @@ def test_planted_clusters_are_recovered(spark):
         np.testing.assert_allclose(cluster.distance, distances)
 
 
+def test_clusters_of_observed_shapes_are_about_as_tight_as_any(spark, data_dir, observed_shapes):
+    points, chance, least = observed_shapes.to_numpy(), np.random.default_rng(7), np.inf
+    for _ in range(300):
+        centres = chance.choice(points, 10, replace=False)
+        for _ in range(10):
+            squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+            nearest = squares.argmin(axis=1)
+            centres = np.array([points[nearest == centre].mean(axis=0) for centre in set(nearest)])
+        least = min(least, squares.min(axis=1).sum())
+    found = predictions.uptake_shape_clusters(spark, data_dir).toPandas()
+    assert sorted(found.analog) == list(observed_shapes.index)
+    assert (found.distance**2).sum() < 1.25 * least
+
+
 def quarterly_sales(spark, **products):
     rows = [
         (product, f"{2020 + index // 4} Q{index % 4 + 1}", float(sales))

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.support.frames import assert_same
 from therapyflow import Inputs, Rules
-from therapyflow.plans import MarketPlan, SalesPlan, TreatmentPlan
+from therapyflow.concurrency import side_by_side
+from therapyflow.plans import CohortClaimsPlan, MarketPlan, SalesPlan, TreatmentPlan
 
 
 @pytest.fixture
@@ -56,6 +58,34 @@ def test_whole_study_needs_no_python_and_no_cross_join(spark, data_dir, explain)
     assert not re.search("Python|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_changed_rules_reach_the_operators(spark, odd_dir, odd_expected):
+    plan = TreatmentPlan(Inputs(spark, odd_dir), Rules(episode_rule="merged", grace_period=60))
+    wanted = odd_expected.query(
+        "SELECT * EXCLUDE (grace_period) FROM episodes_by_grace_period WHERE grace_period = 60",
+        "episodes_by_grace_period",
+    )
+    assert_same(plan.episodes, wanted)
+
+
+def test_copied_claims_are_not_counted_per_tumor(spark, odd_dir, odd_expected):
+    copies = spark.createDataFrame(odd_expected["claims_selection"])
+    plan = CohortClaimsPlan(Inputs(spark, odd_dir), cohort_claims=copies)
+    assert_same(plan.episodes, odd_expected["drug_episodes"])
+    assert plan.product_claims.count() == odd_expected["product_claims"].num_rows
+
+
+def test_actions_side_by_side_share_the_job_group_and_pass_on_errors(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "study")
+    try:
+        groups = side_by_side(spark, [lambda: context.getLocalProperty("spark.jobGroup.id")] * 2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["study", "study"]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, [lambda: 1, lambda: 1 / 0])
+
+
 def test_given_results_must_exist(spark, data_dir):
     with pytest.raises(TypeError, match="regimen_tabel"):
         SalesPlan(Inputs(spark, data_dir), regimen_tabel=spark.range(1))

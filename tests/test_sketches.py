@@ -36,12 +36,12 @@ def test_patients_of_several_quarters_count_once_in_their_year(spark):
     assert estimates == approx(quarters | {"2020": 150_000, "all": 150_000}, rel=0.03)
 
 
-def test_regimen_durations_have_the_right_ranks(spark, data_dir, expected):
+def test_regimen_durations_have_the_right_ranks(spark, odd_dir, odd_expected):
     lengths = {}
-    for run in expected["line_of_therapy"].to_pylist():
+    for run in odd_expected["line_of_therapy"].to_pylist():
         key = (run["tumor"], run["lot_tag"], run["regimen"])
         lengths.setdefault(key, []).append(run["regimen_days"])
-    found = regimens.approx_regimen_durations(spark, data_dir).collect()
+    found = regimens.approx_regimen_durations(spark, odd_dir).collect()
     assert {row[:3]: row.runs for row in found} == {key: len(days) for key, days in lengths.items()}
     for row in found:
         days = lengths[row[:3]]

@@ -11,21 +11,28 @@ from therapyflow.sources.schemas import CLAIM_FIELDS
 
 COHORT_KEY = ["hvid", "tumor_group", "source"]
 
+# The code that a claim row offers as evidence in each system. It is compared as delivered.
+EVIDENCE = {
+    "NDC": "if(source = 'RX', ndc_code, NULL)",
+    "ICD10": "if(source = 'MX', diagnosis_code, NULL)",
+    "HCPCS": "if(source = 'MX', procedure_code, NULL)",
+}
+
+
+def match_codes(claims: DataFrame, codes: DataFrame, offered: dict[str, str]) -> DataFrame:
+    """Join claims to `codes` by the code `offered` for each system, reading the claims once."""
+    details = ["hvid", "date_service", "diagnosis_priority"]
+    wide = claims.selectExpr(*details, *[f"{code} AS {system}" for system, code in offered.items()])
+    return wide.unpivot(details, list(offered), *CODE).join(broadcast_if_small(codes), CODE)
+
 
 def evidence(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """One row for each tumor that a claim row points to, by each kind of evidence (`source`).
 
     'RX' is the drug of a pharmacy row; 'MX' and 'PX' are the diagnosis and the procedure of a
-    medical row. Claim codes are compared as delivered. This works on streams too.
+    medical row. This works on streams too.
     """
-    offered = claims.selectExpr(
-        "hvid",
-        "date_service",
-        "if(source = 'RX', ndc_code, NULL) AS NDC",
-        "if(source = 'MX', diagnosis_code, NULL) AS ICD10",
-        "if(source = 'MX', procedure_code, NULL) AS HCPCS",
-    ).unpivot(["hvid", "date_service"], ["NDC", "ICD10", "HCPCS"], *CODE)
-    return offered.join(broadcast_if_small(codes), CODE).selectExpr(
+    return match_codes(claims, codes, EVIDENCE).selectExpr(
         "hvid",
         "tumor_group",
         "CASE code_system WHEN 'NDC' THEN 'RX' WHEN 'ICD10' THEN 'MX' ELSE 'PX' END AS source",

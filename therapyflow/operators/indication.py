@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from therapyflow.functions.codes import strip_dots
 from therapyflow.operators.claims import in_batch
 from therapyflow.operators.codes import DESCRIPTIONS
+from therapyflow.operators.cohort import EVIDENCE, match_codes
+from therapyflow.operators.frames import union_all
 from therapyflow.operators.skew import broadcast_if_small
 from therapyflow.rules import DEFAULT_RULES, Rules
 
+PRIORITY = "diagnosis_priority"
+
 
 def diagnosis_wordings(catalog: DataFrame, batch: str | None) -> DataFrame:
     """The lower-cased descriptions of each diagnosis code in one delivery, with any repeats."""
@@ -44,44 +48,49 @@ def primary_diagnoses(icd_ref: DataFrame, wordings: DataFrame) -> DataFrame:
     return primary.join(tumors, "diagnosis_code").select("diagnosis_code", "diagnosis_tumor")
 
 
-def _first_diagnosis(
-    claims: DataFrame, primary: DataFrame, keys: list[str], rules: Rules
-) -> DataFrame:
-    """Take a minimum where a ranking would do, so that a patient's rows shrink before a shuffle."""
-    priority = F.col("diagnosis_priority")
+def _indicated_patients(findings: DataFrame, rules: Rules) -> DataFrame:
+    """The patients who are in the cohort of their first tumor, with that diagnosis.
+
+    A finding names a cohort of the patient (`tumor_group`), a primary diagnosis, or both. Diagnoses
+    are ordered by date, priority, code and tumor, nulls first. Taking minimums instead of ranking
+    lets a patient's rows shrink before each shuffle.
+    """
     if rules.numeric_priority:
-        priority = priority.try_cast("int")
-    order = F.struct("date_service", priority, "diagnosis_code", "diagnosis_tumor")
+        findings = findings.withColumn(PRIORITY, F.col(PRIORITY).try_cast("int"))
+    diagnosis = [PRIORITY, "diagnosis_code", "diagnosis_tumor"]
+    dated = F.when(F.col("diagnosis_code").isNotNull(), F.struct("since", *diagnosis))
     return (
-        claims.withColumn("diagnosis_code", strip_dots("diagnosis_code"))
-        .join(broadcast_if_small(primary), "diagnosis_code")
-        .groupBy(*keys)
-        .agg(F.min(order).alias("first"))
+        findings.groupBy("hvid", "tumor_group", *diagnosis)
+        .agg(F.expr("if(bool_or(date_service IS NULL), NULL, min(date_service)) AS since"))
+        .groupBy("hvid")
+        .agg(F.min(dated).alias("first"), F.collect_set("tumor_group").alias("cohorts"))
+        .where("hvid IS NOT NULL AND array_contains(cohorts, first.diagnosis_tumor)")
         .selectExpr(
-            *keys,
+            "hvid",
             "first.diagnosis_tumor AS tumor",
-            "first.date_service AS diagnosis_date",
+            "first.since AS diagnosis_date",
             "first.diagnosis_code",
         )
     )
 
 
 def assign_indication(
-    claims: DataFrame, cohort: DataFrame, primary: DataFrame, rules: Rules = DEFAULT_RULES
+    claims: DataFrame, evidence_codes: DataFrame, primary: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The patients who are in the cohort of their first tumor, with that diagnosis.
-
-    Diagnoses are ordered by date, priority, code and tumor, nulls first. Only patient-level rows
-    meet the cohort, so the claims are never copied per tumor.
-    """
-    memberships = cohort.groupBy("hvid").agg(F.collect_set("tumor_group").alias("cohorts"))
-    first = _first_diagnosis(claims, primary, ["hvid"], rules)
-    return first.join(memberships, "hvid").where("array_contains(cohorts, tumor)").drop("cohorts")
+    """Each patient's tumor, finding cohorts and diagnoses in the same pass over the claims."""
+    origins = primary.selectExpr(
+        "'origin' AS code_system", "diagnosis_code AS code", "diagnosis_code", "diagnosis_tumor"
+    )
+    offered = EVIDENCE | {"origin": "replace(diagnosis_code, '.')"}
+    findings = match_codes(claims, union_all([evidence_codes, origins]), offered)
+    # Evidence has no use for a priority, which would only keep its rows from being merged.
+    priority = F.expr(f"if(code_system = 'origin', {PRIORITY}, NULL)")
+    return _indicated_patients(findings.withColumn(PRIORITY, priority), rules)
 
 
 def assign_indication_within_cohort(
     cohort_claims: DataFrame, primary: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Like `assign_indication`, for claims that are already tagged with their cohort's tumor."""
-    first = _first_diagnosis(cohort_claims, primary, ["hvid", "tumor_group"], rules)
-    return first.where("tumor = tumor_group").drop("tumor_group")
+    """Each patient's tumor, from claims that are already tagged with their cohort's tumor."""
+    findings = cohort_claims.join(broadcast_if_small(primary), "diagnosis_code")
+    return _indicated_patients(findings, rules)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from therapyflow.functions.dates import month_number, month_start
 from therapyflow.functions.regimens import regimen_name
 from therapyflow.operators.episodes import COURSE
-from therapyflow.operators.skew import broadcast_if_small
+from therapyflow.operators.skew import broadcast_if_small, spread_by
 
 
 def _product_sets(periods: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def regimen_runs(periods: DataFrame, scope: DataFrame) -> DataFrame:
 
 def daily_regimens(runs: DataFrame) -> DataFrame:
     """One row per patient and treated day. The days are made last, so they are never shuffled."""
-    days = runs.selectExpr("*", "explode(sequence(0, regimen_days - 1)) AS day_no")
+    spread = spread_by(runs, ["hvid", "regimen_start"])
+    days = spread.selectExpr("*", "explode(sequence(0, regimen_days - 1)) AS day_no")
     return days.selectExpr(
         "tumor",
         "hvid",

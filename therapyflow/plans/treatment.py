@@ -84,7 +84,7 @@ class TreatmentPlan(Plan):
     @cached_property
     def patients(self) -> DataFrame:
         return indication.assign_indication(
-            self.claims, self.cohort, self.primary_diagnoses, self.rules
+            self.claims, self.evidence_codes, self.primary_diagnoses, self.rules
         )
 
     @cached_property
@@ -161,8 +161,8 @@ class TreatmentPlan(Plan):
 
     def _of_indicated(self, rows: DataFrame) -> DataFrame:
         """The rows of indicated patients, with their `tumor` in front, partitioned by patient."""
-        indicated = rows.join(self._tumors(), "hvid")
-        return spread_by(indicated, ["hvid"]).selectExpr("tumor", *rows.columns)
+        # Both sides grow with the patients, and the later steps need this shuffle anyway.
+        return rows.join(self._tumors().hint("merge"), "hvid").selectExpr("tumor", *rows.columns)
 
 
 class CohortClaimsPlan(TreatmentPlan):

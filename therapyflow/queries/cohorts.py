@@ -74,7 +74,7 @@ def patient_indication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tumor's patients at every stage from selection to a labelled regimen."""
-    plan = TreatmentPlan(Inputs(spark, data_dir)).keep("cohort", "patients", "runs")
+    plan = TreatmentPlan(Inputs(spark, data_dir)).keep("patients", "runs")
     return cohort.attrition(
         plan.inputs["tumor_scope"], plan.cohort, plan.patients, plan.runs, plan.labelled_runs
     )

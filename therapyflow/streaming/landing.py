@@ -39,9 +39,12 @@ class Landing:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It copies the session's settings at this moment, so these are put back."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.trigger(**trigger)
         usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, str(self.state_partitions or usual))
+        if self.state_partitions in (None, int(usual)):
+            return writer.start()
+        self.spark.conf.set(SHUFFLE_PARTITIONS, str(self.state_partitions))
         try:
-            return writer.trigger(**trigger).start()
+            return writer.start()
         finally:
             self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
