@@ -14,6 +14,7 @@ from therapyflow.models.peak_share import predict_peak_shares
 from therapyflow.models.remaining_therapy import expected_remaining_therapy
 from therapyflow.plans import MarketPlan
 from therapyflow.queries import predictions
+from therapyflow.sources.schemas import ENTRY, MARKET
 
 
 @pytest.fixture(scope="module")
@@ -194,6 +195,23 @@ def test_peak_share_model_learns_nothing_from_later_approvals(spark, odd_dir):
     assert set(values(untrained, "role", "predicted")) == {("test", None)}
 
 
+@pytest.mark.parametrize("peaks", [[0.4], [0.4, 0.4], [0.2, 0.6]])
+def test_peak_share_model_falls_back_on_the_mean_if_all_entries_look_alike(spark, peaks):
+    entries = frame(spark, "analog_brand_name string, sales_share double", list(zip("ab", peaks)))
+    entries = entries.selectExpr("*", *[f"'m' AS {name}" for name in MARKET])
+
+    def known(*columns):
+        return entries.selectExpr(*ENTRY, "DATE '2000-01-01' AS change_date", *columns)
+
+    found = predict_peak_shares(
+        known("DATE '2000-01-01' AS approval_date"),
+        known("1 AS entry_order", "1D AS market_share"),
+        known("double(NULL) AS epi_proportion"),
+        entries,
+    )
+    assert values(found, "predicted") == [(approx(0.4),)] * len(peaks)
+
+
 def test_classifier_beats_the_commonest_tumor(spark, large_dir):
     found = predictions.tumor_classifier(spark, large_dir).toPandas()
     train, test = found[found.role == "train"], found[found.role == "test"]
@@ -241,3 +259,5 @@ def test_risk_uses_no_diagnosis_after_the_start_of_the_line(spark, spread_day, t
     stayed, advanced = values(next_line.score_next_line_risk(lines, diagnoses), "label", "risk")
     assert (stayed[0], advanced[0]) == (0, 1)
     assert (advanced[1] > stayed[1]) == tells
+    nobody_advanced = next_line.score_next_line_risk(lines.where("hvid = 'q'"), diagnoses)
+    assert values(nobody_advanced, "risk") == [(0.0,)]

@@ -1,10 +1,13 @@
 """Uptake as observed: how each brand's sales rose after launch. Input is launch-aligned sales."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.operators.skew import broadcast_if_small
 
 SHAPE_QUARTERS = 12
@@ -52,20 +55,15 @@ def sales_shapes(aligned: DataFrame) -> DataFrame:
     )
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int = 10, attempts: int = 2) -> DataFrame:
+def cluster_shapes(shapes: DataFrame, clusters: int = 10, attempts: int = 5) -> DataFrame:
     """Add `cluster_no` by k-means, from the best of several starts. `shapes` should be stored."""
     if shapes.isEmpty():
-        return shapes.withColumn("cluster_no", F.lit(1))
+        return shapes.withColumn("cluster_no", F.lit(None).cast("int"))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    # Equal shapes become one weighted point, so that they cannot take up several starting centres.
-    weighted = (
-        shapes.groupBy("shape")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("features", array_to_vector("shape"))
-    )
-    # The block solver fails when there are fewer different points than clusters.
-    k_means = KMeans(k=clusters, weightCol="weight", solver="row")
-    models = [k_means.setSeed(seed).fit(weighted) for seed in range(attempts)]
+    # Copies stay separate rows, since the choice of starting centres would ignore weights. The
+    # block solver is avoided because it fails with fewer different points than clusters.
+    starts = [KMeans(k=clusters, solver="row", seed=seed) for seed in range(attempts)]
+    models = side_by_side(shapes.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
     return best.transform(points).selectExpr(*shapes.columns, "prediction + 1 AS cluster_no")
 
