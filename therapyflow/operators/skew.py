@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from therapyflow.sources.scratch import materialize
 
-# Session settings for the two size limits, with their defaults.
+# Session settings for the size limits, with their defaults.
 BROADCAST_BYTES = "spark.therapyflow.broadcastBytes"
 SINGLE_TASK_BYTES = "spark.therapyflow.singleTaskBytes"
-DEFAULT_LIMITS = {BROADCAST_BYTES: 10 * 2**20, SINGLE_TASK_BYTES: 32 * 2**20}
+PARTITION_BYTES = "spark.therapyflow.partitionBytes"
+DEFAULT_LIMITS = {
+    BROADCAST_BYTES: 10 * 2**20,
+    SINGLE_TASK_BYTES: 32 * 2**20,
+    PARTITION_BYTES: 128 * 2**20,
+}
+# What Spark reports for an input that it cannot measure.
+UNKNOWN_BYTES = 2**63 - 1
 
 # Keys beyond the heaviest ones hold under 0.2 % of the rows each. They take the plain path.
 MAX_HOT_KEYS = 512
@@ -35,7 +42,7 @@ def _reads_at_most(rows: DataFrame, setting: str) -> bool:
     return _input_bytes(rows) <= _limit(rows, setting)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
@@ -64,15 +71,21 @@ def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     return rows if _reads_at_most(rows, SINGLE_TASK_BYTES) else materialize(rows, label)
 
 
+def task_count(rows: DataFrame) -> int:
+    """One task per core, or as many as keep each to `PARTITION_BYTES` of the stored input."""
+    size = _input_bytes(rows)
+    if size >= UNKNOWN_BYTES:
+        return shuffle_partitions(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, size // _limit(rows, PARTITION_BYTES))
+
+
 def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Partition by `keys` ahead of work that is heavy for the size of its input.
 
-    Adaptive execution would merge such partitions by their bytes, so their number is fixed: one
-    per core, or more for a large input, up to the session's shuffle partitions.
+    Adaptive execution would merge such partitions by their bytes, so their number is fixed.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    by_size = _input_bytes(rows) // max(_limit(rows, SINGLE_TASK_BYTES), 1)
-    return rows.repartition(min(max(cores, by_size), _shuffle_partitions(rows)), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
@@ -86,7 +99,7 @@ def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     key_hash = F.xxhash64(*keys)
     heaviest = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
     total, candidates = rows.agg(F.count("*"), heaviest).first()
-    threshold = total / (2 * _shuffle_partitions(rows))
+    threshold = total / (2 * shuffle_partitions(rows))
     hot = [hashed for hashed, count in candidates if count > threshold]
     return key_hash.isin(hot) if hot else None
 
@@ -106,7 +119,7 @@ def salted_join(
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)
-    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     # The partition id separates exact copies. Unlike a random salt, it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

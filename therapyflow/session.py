@@ -1,7 +1,20 @@
-"""The Spark session of the command line. The library itself runs in any session."""
+"""The Spark session of the command line.
 
+The library runs in any classic session. It does not run over Spark Connect, because it asks the
+JVM for file listings and for the sizes of inputs.
+"""
+
+import io
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZipFile
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from therapyflow.sources.files import TemporaryFolder
+from therapyflow.sources.scratch import scratch_root
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +32,25 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHIPPED: WeakSet[SparkContext] = WeakSet()
+
 
 def start_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and `spark.checkpoint.dir` are left to the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, unless it came to Spark as an archive."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _SHIPPED or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    target = TemporaryFolder(scratch_root(spark), "therapyflow-code") / "therapyflow-code.zip"
+    target.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(target.uri())
+    _SHIPPED.add(spark.sparkContext)

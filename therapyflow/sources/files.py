@@ -23,6 +23,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -44,21 +49,31 @@ class Location:
             stream.close()
 
     def write_note(self, note: dict) -> None:
-        """Create a small JSON file that appears either whole or not at all."""
+        self.write_bytes(json.dumps(note).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears either whole or not at all."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
-    def new_temporary_folder(self, label: str) -> "Location":
-        """Make a uniquely named subfolder that goes away when the Spark application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = folder._resolve()
+
+class TemporaryFolder(Location):
+    """A new, uniquely named subfolder that goes away when the Spark application ends."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        file_system, path = self._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-        return folder
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

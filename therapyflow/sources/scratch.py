@@ -1,20 +1,33 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from therapyflow.sources.files import Location
+from therapyflow.sources.files import Location, TemporaryFolder
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """Make a new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+
+def scratch_root(spark: SparkSession) -> Location:
+    """The cluster's `spark.checkpoint.dir`. Only a session on one machine may go without it."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return Location(spark, root).new_temporary_folder(f"therapyflow-{label}")
+    return Location(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """Make a new folder that lasts until the current `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(scratch_root(spark), f"therapyflow-{label}")
+    _SCOPE.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -27,3 +40,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = str(scratch_folder(spark, label))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    DataFrames built inside cannot be used afterwards. The block is given a `materialize` for
+    results that must outlast it.
+    """
+    outside = copy_context()
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
