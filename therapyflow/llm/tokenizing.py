@@ -19,12 +19,13 @@ from therapyflow.llm.documents import plain_documents
 from therapyflow.llm.text import Runs, hash_words, split_words
 
 # A Python worker remembers the ids of words up to this size, and then starts afresh.
-MEMO_BYTES = 64 * 2**20
+MEMO_BYTES = 96 * 2**20
 MEMO_SLOTS = 2**23
 # The library's result for a text is hundreds of bytes per token, so few are held at a time.
-TEXTS_PER_CALL = 2048
-# Words and all six kinds of white space, to tell whether a tokenizer looks across them.
-PROBE = " It's a\ttest, e\u0301 \u0301x:\n\n12 34\x0b\u03a3 \u4e2d\x0c\u6587 ... !\r\nNew  York "
+TEXTS_PER_CALL = 16
+WORDS_PER_TEXT = 32
+# Tells whether a tokenizer looks across white space, or from a letter to a stop or comma.
+PROBE = " It's a\ttest, e\u0301 \u0301x.:\n\n12 3\x0b\u03a3 \u4e2d\x0c\u6587 so... !\r\nNew  York. "
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -39,15 +40,33 @@ def _flat(ids: pa.ListArray) -> tuple[np.ndarray, Runs]:
     return ids.flatten().to_numpy(), Runs.of_sizes(pc.list_value_length(ids).to_numpy())
 
 
+def _split_units(batch: pa.Array) -> tuple[pa.StringArray, Runs]:
+    """The words of all texts, also cut where a stop or a comma follows a letter from a to z."""
+    words, texts = split_words(batch)
+    bounds = Runs.of_sizes(pc.binary_length(words).to_numpy()).bounds
+    content = words.buffers()[2]
+    codes = np.frombuffer(content, np.uint8, bounds[-1])
+    is_bound = np.zeros(len(codes) + 1, bool)
+    is_letter = (codes >= ord("a")) & (codes <= ord("z"))
+    is_bound[1:-1] = is_letter[:-1] & ((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
+    is_bound[bounds] = True
+    cuts = np.flatnonzero(is_bound).astype(np.int32)
+    units = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return units, Runs(cuts.searchsorted(bounds[texts.bounds]))
+
+
 class _WordMemo:
     """Encodes texts word by word, and gives the tokenizer only words that it has not met."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab().items() if suffix else []
+        self._word_ends = np.array([id_ for token, id_ in vocabulary if token.endswith(suffix)])
         self._forget()
 
     def __call__(self, batch: pa.Array) -> tuple[np.ndarray, Runs]:
-        words, texts = split_words(batch)
+        words, texts = _split_units(batch)
         words = words.dictionary_encode()
         rows = self._rows(words.dictionary)
         ids, per_word = _flat(self._ids.take(rows).take(words.indices))
@@ -64,12 +83,24 @@ class _WordMemo:
         slots = hash_words(words) % MEMO_SLOTS
         rows = self._row_in_slot[slots]
         unknown = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
-        rows[unknown] = len(self._words) + np.arange(len(unknown))
-        self._row_in_slot[slots] = rows
-        self._words = pa.concat_arrays([self._words, words.take(unknown)])
-        self._ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, words.take(unknown))])
+        is_plain = np.asarray(pc.utf8_is_alpha(words.take(unknown)))
+        unknown = np.concatenate([unknown[is_plain], unknown[~is_plain]])
+        new, plain = words.take(unknown), is_plain.sum()
+        ids = [self._encode_together(new[:plain]), _encode(self._tokenizer, new[plain:])]
+        rows[unknown] = self._row_in_slot[slots[unknown]] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *ids])
         return rows
 
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters as texts of many, if each then has one token that ends it."""
+        texts = Runs(np.append(np.arange(0, len(words), WORDS_PER_TEXT), len(words)))
+        ids, _ = _flat(_encode(self._tokenizer, pc.binary_join(texts.lists(words), " ")))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(words):
+            return _encode(self._tokenizer, words)
+        return Runs(np.append(0, ends)).lists(ids)
+
 
 @lru_cache(maxsize=1)
 def _batch_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, Runs]]:
