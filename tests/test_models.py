@@ -89,18 +89,46 @@ def test_planted_clusters_are_recovered(spark):
         np.testing.assert_allclose(cluster.distance, distances)
 
 
-def test_clusters_of_observed_shapes_are_about_as_tight_as_any(spark, data_dir, observed_shapes):
-    points, chance, least = observed_shapes.to_numpy(), np.random.default_rng(7), np.inf
+def least_cost(points, clusters):
+    """The sum of squared distances of the best of many k-means runs."""
+    chance, least = np.random.default_rng(7), np.inf
     for _ in range(300):
-        centres = chance.choice(points, 10, replace=False)
+        centres = chance.choice(points, clusters, replace=False)
         for _ in range(10):
             squares = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = squares.argmin(axis=1)
             centres = np.array([points[nearest == centre].mean(axis=0) for centre in set(nearest)])
         least = min(least, squares.min(axis=1).sum())
+    return least
+
+
+def test_clusters_of_observed_shapes_are_about_as_tight_as_any(spark, data_dir, observed_shapes):
     found = predictions.uptake_shape_clusters(spark, data_dir).toPandas()
     assert sorted(found.analog) == list(observed_shapes.index)
-    assert (found.distance**2).sum() < 1.25 * least
+    assert (found.distance**2).sum() < 1.25 * least_cost(observed_shapes.to_numpy(), 10)
+
+
+@pytest.mark.parametrize("kind", ["observed", "s-curves"])
+def test_far_off_shapes_leave_no_cluster_unused(spark, observed_shapes, kind):
+    if kind == "observed":
+        usual, far_off = observed_shapes.to_numpy(), np.ones((2, 12))
+        far_off[:, 5] = -50, -2000
+    else:
+        middles, widths = np.random.default_rng(8).uniform([2, 0.5], [9, 3], (200, 2)).T[..., None]
+        usual, far_off = np.split(1 / (1 + np.exp((middles - np.arange(12)) / widths)), [198])
+        far_off[:, 5] = -20, -500
+    usual = np.concatenate([usual[:10], usual])
+    clustered = shapes.cluster_shapes(shape_frame(spark, np.concatenate([usual, far_off])))
+    found = shapes.cluster_members(clustered, shapes.cluster_means(clustered)).toPandas()
+    numbers = found.set_index(found.analog.astype(int)).sort_index().cluster_no.tolist()
+    assert set(numbers) == set(range(1, 11)) and numbers[:10] == numbers[10:20]
+    assert (found.distance**2).sum() < 1.25 * least_cost(usual, 8)
+
+
+def test_missing_clusters_are_made_by_splitting(spark):
+    points = np.repeat(np.eye(12)[:4] * [[1], [2], [3], [4]], 5, axis=0)
+    centres = shapes._completed(shape_frame(spark, points), [[0.0] * 12, [99.0] * 12], 10)
+    assert sorted(centres) == np.unique(points, axis=0).tolist()
 
 
 def quarterly_sales(spark, **products):
@@ -138,6 +166,18 @@ def test_forecast_continues_a_trend_into_the_future(spark):
     assert values(found, "calendar_quarter", "forecast") == [("2022 Q1", approx(0.9**8, rel=0.01))]
 
 
+def test_old_figures_count_and_the_growth_limit_can_be_changed(spark):
+    recent = [100, 131, 92, 118, 97, 125, 88, 109, 135, 94, 121, 103]
+    histories = {"rose": [1] * 12 + recent, "fell": [10_000] * 12 + recent}
+    sales = quarterly_sales(spark, **histories, doubling=[2**quarter for quarter in range(24)])
+    usual, free = (
+        dict(values(forecast.forecast_sales(sales, 0, 1, trend), "product", "forecast"))
+        for trend in (forecast.Trend(), forecast.Trend(max_growth=float("inf")))
+    )
+    assert usual["rose"] > usual["fell"]
+    assert usual["doubling"] < free["doubling"] == approx(2 ** (23 + 0.95))
+
+
 def test_forecast_beats_the_latest_figure(spark, large_dir):
     found = predictions.sales_forecast(spark, large_dir).toPandas()
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()

@@ -1,48 +1,77 @@
-"""Sales forecasts from a damped exponential trend, fitted to each product by medians.
+"""Sales forecasts from a damped exponential trend, fitted to each product by weighted medians.
 
 Extracts contain spikes and holes: an amount misread by a factor of 100, a pack that was not
-reported. The Theil-Sen estimator, the median of the slopes between two figures, ignores them. A
+reported. A median of the slopes between figures, as in the Theil-Sen estimator, ignores them.
+Products rise, plateau and decline, so every figure counts but its weight falls with its age. A
 product's figures are bounded by the calendar, so the fit is an array expression on one row.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.functions.dates import numbered_quarter, quarter_number
 
 HORIZON = 4
-# Products rise, plateau and decline, so the trend and the level come from their latest figures.
-TREND_FIGURES = 10
-LEVEL_FIGURES = 6
-DAMPING = 0.95
-# Growth per quarter, on the log scale, beyond which no trend is projected.
-MAX_GROWTH = 0.5
-
-
-def _median(values: str) -> str:
-    """The median of a sorted array; null if it is empty."""
-    low, high = f"(size({values}) - 1) div 2", f"size({values}) div 2"
-    return f"(get({values}, int({low})) + get({values}, int({high}))) / 2"
-
-
-def _fit_trend(products: DataFrame) -> DataFrame:
-    """Fit `history` on the log scale: `growth` per quarter and `level` in quarter `latest`."""
-    recent = f"""transform(slice(filter(history, it -> it.sales > 0), 1, {TREND_FIGURES}),
-                           it -> named_struct('t', it.t, 'y', ln(it.sales)))"""
-    slopes = """flatten(transform(recent, (a, i) ->
-                    transform(slice(recent, 1, i), b -> (a.y - b.y) / (a.t - b.t))))"""
-    levels = f"transform(slice(recent, 1, {LEVEL_FIGURES}), it -> it.y + growth * (latest - it.t))"
-    growth = f"greatest(least(coalesce({_median('slopes')}, 0), {MAX_GROWTH}), -{MAX_GROWTH})"
+
+
+@dataclass(frozen=True)
+class Trend:
+    """The parameters of the fit.
+
+    Attributes:
+        half_life: The quarters after which a figure has half its weight.
+        damping: The part of the growth that carries on from each quarter to the next; below 1.
+        max_growth: Growth or decline per quarter, on the log scale, beyond which none is projected.
+    """
+
+    half_life: float = 3.0
+    damping: float = 0.95
+    max_growth: float = 0.5
+
+
+def _weighted_median(items: str) -> str:
+    """The least `value` that has half the `weight` of an array at or below it; null if empty."""
+    half = f"aggregate({items}, 0D, (total, it) -> total + it.weight) / 2"
+    return f"""aggregate(
+        sort_array({items}),
+        named_struct('missing', {half}, 'value', double(NULL)),
+        (seen, it) -> if(seen.missing <= 0, seen,
+                         named_struct('missing', seen.missing - it.weight, 'value', it.value)),
+        seen -> seen.value)"""
+
+
+def _fit_trend(products: DataFrame, trend: Trend) -> DataFrame:
+    """Fit the positive `history` on the log scale: `growth`, and `level` in quarter `latest`.
+
+    Each figure gives a slope with the 1st, 2nd, 4th, 8th and so on before it. A slope's weight also
+    grows with its span, over which noise matters less.
+    """
+    points = "transform(positive, it -> named_struct('age', latest - it.t, 'y', ln(it.sales)))"
+    lags = "transform(sequence(0, int(log2(size(points) + 1))), power -> shiftleft(1, power))"
+    slopes = f"""flatten(transform({lags}, lag ->
+        transform(slice(points, lag + 1, size(points)), (old, i) -> named_struct(
+            'value', (points[i].y - old.y) / (old.age - points[i].age),
+            'weight', (old.age - points[i].age)
+                      * pow(0.5D, (old.age + points[i].age) / 2 / {trend.half_life}D)))))"""
+    levels = f"""transform(points, it -> named_struct(
+        'value', it.y + growth * it.age, 'weight', pow(0.5D, it.age / {trend.half_life}D)))"""
+    fitted, limit = F.zeroifnull(F.expr(_weighted_median("slopes"))), F.lit(trend.max_growth)
     return (
-        products.withColumn("recent", F.expr(recent))
-        .selectExpr("*", f"sort_array({slopes}) AS slopes", "get(recent, 0).t AS latest")
-        .withColumn("growth", F.expr(growth))
-        .withColumn("levels", F.expr(f"sort_array({levels})"))
-        .withColumn("level", F.expr(_median("levels")))
+        products.withColumn("positive", F.expr("filter(history, it -> it.sales > 0)"))
+        .withColumn("latest", F.expr("get(positive, 0).t"))
+        .withColumn("points", F.expr(points))
+        .withColumn("slopes", F.expr(slopes))
+        .withColumn("growth", F.greatest(F.least(fitted, limit), -limit))
+        .withColumn("levels", F.expr(levels))
+        .withColumn("level", F.expr(_weighted_median("levels")))
     )
 
 
-def forecast_sales(sales: DataFrame, held_out: int = HORIZON, horizon: int = HORIZON) -> DataFrame:
+def forecast_sales(
+    sales: DataFrame, held_out: int = HORIZON, horizon: int = HORIZON, trend: Trend = Trend()
+) -> DataFrame:
     """Forecast `national_sales.brand_sales`, which should be stored, for `horizon` quarters.
 
     The last `held_out` quarters of the data are hidden from the model and reported as `actual`;
@@ -61,9 +90,10 @@ def forecast_sales(sales: DataFrame, held_out: int = HORIZON, horizon: int = HOR
         )
         .where("size(history) > 0")
     )
-    damped_quarters = f"{DAMPING}D * (1 - pow({DAMPING}D, horizon - latest)) / (1 - {DAMPING}D)"
+    damping = f"{trend.damping}D"
+    damped_quarters = f"{damping} * (1 - pow({damping}, horizon - latest)) / (1 - {damping})"
     return (
-        _fit_trend(series)
+        _fit_trend(series, trend)
         .withColumn("baseline", F.expr("history[0].sales"))
         .withColumn("horizon", F.expr(f"explode(sequence(1, {horizon}))"))
         .withColumn("calendar_quarter", numbered_quarter(last_seen + F.col("horizon")))

@@ -1,10 +1,11 @@
 """Uptake as observed: how each brand's sales rose after launch. Input is launch-aligned sales."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapyflow.concurrency import side_by_side
@@ -15,6 +16,9 @@ FIT_QUARTERS = 16
 MIN_FIT_POINTS = 4
 # Errors closer than this count as equal.
 ERROR_TOLERANCE = 1e-9
+# Clusters are settled once a step lowers their cost by less than this part.
+SETTLED = 0.001
+MAX_STEPS = 100
 
 
 def fit_uptake_curves(aligned: DataFrame, stretched: DataFrame) -> DataFrame:
@@ -55,33 +59,78 @@ def sales_shapes(aligned: DataFrame) -> DataFrame:
     )
 
 
+def _squared_distance(centre: Column | str) -> Column:
+    squares = F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _mean_shape() -> Column:
+    return F.array(*[F.avg(F.col("shape")[quarter]) for quarter in range(SHAPE_QUARTERS)])
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The `cluster_no` of the closest centre, and the squared distance from it as `cost`."""
+
+    def option(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("cost"), (index + 1).alias("cluster_no"))
+
+    return F.array_min(F.transform(F.lit(centres), option))
+
+
+def _completed(shapes: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Go on with k-means steps, and split the costliest cluster while there are too few.
+
+    Far-off shapes attract all of Spark's starting centres, so that it may end with fewer.
+    """
+    member = F.struct("nearest.cost", "shape")
+    cost_before = math.inf
+    for _ in range(MAX_STEPS):
+        groups = shapes.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster_no")
+        found = groups.agg(
+            F.sum("nearest.cost").alias("cost"),
+            _mean_shape().alias("mean"),
+            F.array_distinct(F.array(F.min(member).shape, F.max(member).shape)).alias("ends"),
+        )
+        found = sorted(found.collect())
+        cost = sum(cluster.cost for cluster in found)
+        divisible = [cluster for cluster in found if len(cluster.ends) > 1]
+        if divisible and len(found) < clusters:
+            split = max(divisible, key=lambda cluster: cluster.cost)
+            centres = [cluster.mean for cluster in found if cluster is not split] + split.ends
+            cost_before = math.inf
+        elif cost < (1 - SETTLED) * cost_before:
+            centres, cost_before = [cluster.mean for cluster in found], cost
+        else:
+            break
+    return centres
+
+
 def cluster_shapes(shapes: DataFrame, clusters: int = 10, attempts: int = 5) -> DataFrame:
-    """Add `cluster_no` by k-means, from the best of several starts. `shapes` should be stored."""
+    """Add `cluster_no` by k-means, from the best of several starts. `shapes` should be stored.
+
+    All `clusters` are used if there are that many different shapes. Equal shapes stay together.
+    """
     if shapes.isEmpty():
         return shapes.withColumn("cluster_no", F.lit(None).cast("int"))
     points = shapes.withColumn("features", array_to_vector("shape"))
     # Copies stay separate rows, since the choice of starting centres would ignore weights. The
     # block solver is avoided because it fails with fewer different points than clusters.
-    starts = [KMeans(k=clusters, solver="row", seed=seed) for seed in range(attempts)]
+    starts = [KMeans(k=clusters, initSteps=5, solver="row", seed=seed) for seed in range(attempts)]
     models = side_by_side(shapes.sparkSession, [partial(start.fit, points) for start in starts])
-    best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
-    return best.transform(points).selectExpr(*shapes.columns, "prediction + 1 AS cluster_no")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = _completed(shapes, [centre.tolist() for centre in best.clusterCenters()], clusters)
+    return shapes.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
     """The size and `mean_shape` of each cluster: a set of uptake curves learnt from the data."""
-    averages = ", ".join(f"avg(shape[{quarter}])" for quarter in range(SHAPE_QUARTERS))
     return clustered.groupBy("cluster_no").agg(
-        F.expr("count(*) AS cluster_size"), F.expr(f"array({averages}) AS mean_shape")
+        F.count("*").alias("cluster_size"), _mean_shape().alias("mean_shape")
     )
 
 
 def cluster_members(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Each brand's cluster, with its Euclidean distance from the cluster's mean shape."""
-    squares = "zip_with(shape, mean_shape, (a, b) -> (a - b) * (a - b))"
-    return clustered.join(broadcast_if_small(means), "cluster_no").selectExpr(
-        "analog",
-        "cluster_no",
-        "cluster_size",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
-    )
+    distance = F.sqrt(_squared_distance("mean_shape")).alias("distance")
+    joined = clustered.join(broadcast_if_small(means), "cluster_no")
+    return joined.select("analog", "cluster_no", "cluster_size", distance)
