@@ -1,7 +1,5 @@
 """National sales per product and quarter, from extracts in wide and long layouts."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,48 +8,82 @@ from therapyflow.functions.numbers import decimal_amount, formatted_amount
 from therapyflow.operators.frames import union_all
 from therapyflow.operators.skew import salted_join
 from therapyflow.rules import DEFAULT_RULES, Rules
+from therapyflow.sources.schemas import column_quarter
 
 COUNTRY = "US"
-
-# The names of the wide extracts' amount columns: by the quarter's last month, or by its number.
-MONTH_COLUMN = re.compile(r"sales_usd_mnf_(03|06|09|12)_([0-9]{4})", re.IGNORECASE)
-QUARTER_COLUMN = re.compile(r"usd_mnf_q([1-4])_([0-9]{4})", re.IGNORECASE)
-
-
-def column_quarter(name: str) -> str | None:
-    """The quarter, as '2017 Q3', whose sales a wide column holds; None for other columns."""
-    if match := MONTH_COLUMN.fullmatch(name):
-        return f"{match[2]} Q{int(match[1]) // 3}"
-    if match := QUARTER_COLUMN.fullmatch(name):
-        return f"{match[2]} Q{match[1]}"
-    return None
-
-
-def wide_amounts(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row (`product`, `calendar_quarter`, `amount`) per filled cell of a wide extract."""
-    quarters = {name: column_quarter(name) for name in extract.columns}
-    used = {name: q for name, q in quarters.items() if q and q <= rules.last_wide_quarter}
-    cells = ", ".join(used)
-    labels = ", ".join(f"'{quarter}'" for quarter in used.values())
+# The wide columns of the quarters that the long extract covers too.
+OVERLAP_COLUMNS = (
+    "usd_mnf_q3_2017",
+    "usd_mnf_q4_2017",
+    "usd_mnf_q1_2018",
+    "usd_mnf_q2_2018",
+    "usd_mnf_q3_2018",
+    "usd_mnf_q4_2018",
+)
+
+
+def _cell_amounts(extract: DataFrame, columns: list[str], *others: str) -> DataFrame:
+    cells = f"posexplode(array({', '.join(columns)})::array<string>) AS (position, cell)"
+    labels = ", ".join(f"'{column_quarter(name)}'" for name in columns)
     return (
         extract.where(F.col("country") == COUNTRY)
-        .selectExpr("product", f"posexplode(array({cells})::array<string>) AS (position, cell)")
+        .selectExpr("product", cells, *others)
         .where("cell IS NOT NULL")
         .select(
             "product",
             F.expr(f"get(array({labels})::array<string>, position) AS calendar_quarter"),
             decimal_amount("cell").alias("amount"),
+            *others,
         )
     )
 
 
-def long_amounts(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def wide_amounts(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row (`product`, `calendar_quarter`, `amount`) per filled cell of a wide extract."""
+    quarters = {name: column_quarter(name) for name in extract.columns}
+    used = [name for name, q in quarters.items() if q and q <= rules.last_wide_quarter]
+    return _cell_amounts(extract, used)
+
+
+def long_amounts(extract: DataFrame, rules: Rules = DEFAULT_RULES, *others: str) -> DataFrame:
     """The long extract's rows that name a real quarter, in that layout. Works on streams too."""
     is_quarter = F.col("calendar_quarter").rlike(r"^Q[1-4] [0-9]{4}\z")
     return extract.where((F.col("country") == COUNTRY) & is_quarter).select(
         "product",
         year_first("calendar_quarter").alias("calendar_quarter"),
         formatted_amount("usd_mnf", rules.signed_amounts).alias("amount"),
+        *others,
+    )
+
+
+def extract_overlap(
+    wide_extracts: list[DataFrame],
+    long_extract: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    columns: tuple[str, ...] = OVERLAP_COLUMNS,
+) -> DataFrame:
+    """Both layouts' sales in the quarters of the wide `columns`, and the packs that one lacks."""
+    parts = [(rows, [name for name in columns if name in rows.columns]) for rows in wide_extracts]
+    parts = [(rows, found) for rows, found in parts if found]
+    absent = set(columns).difference(*(found for _, found in parts))
+    absent |= {"pack_id" for rows, _ in parts if "pack_id" not in rows.columns}
+    if absent:
+        raise ValueError(f"the wide sales extracts lack the columns {sorted(absent)}")
+    wide = union_all([_cell_amounts(rows, found, "pack_id") for rows, found in parts])
+    in_overlap = F.col("calendar_quarter").isin([column_quarter(name) for name in columns])
+    long = long_amounts(long_extract, rules, "pack_id").where(in_overlap)
+    packs = (
+        union_all([wide.selectExpr("*", "amount AS wide"), long.selectExpr("*", "amount AS long")])
+        .where("amount IS NOT NULL")
+        .groupBy(F.lower("product").alias("product"), "calendar_quarter", "pack_id")
+        .agg(F.sum("wide").alias("wide"), F.sum("long").alias("long"))
+    )
+    return packs.groupBy("product", "calendar_quarter").agg(
+        F.expr("sum(wide) AS wide_sales"),
+        F.expr("sum(long) AS long_sales"),
+        F.expr("try_divide(sum(long), sum(wide)) AS ratio"),
+        F.expr("count(pack_id) FILTER (WHERE long IS NULL) AS wide_only_packs"),
+        F.expr("count(pack_id) FILTER (WHERE wide IS NULL) AS long_only_packs"),
     )
 
 

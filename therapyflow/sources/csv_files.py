@@ -4,8 +4,15 @@ The dialect is RFC 4180 with a header. An empty field is null and a quoted empty
 text. Blanks, commas, quotes and line breaks inside values are preserved.
 """
 
+import csv
+import io
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from therapyflow.sources.files import Location
 
 DIALECT = {
     "header": True,
@@ -15,26 +22,70 @@ DIALECT = {
 }
 # With its default null marker Spark also reads "" as null. This marker is made of Unicode
 # noncharacters, so that no real value equals it and only unquoted empty fields become null.
-READ_OPTIONS = DIALECT | {"multiLine": True, "nullValue": "\ufdd0null\ufdd0"}
+READ_OPTIONS = DIALECT | {"nullValue": "\ufdd0null\ufdd0", "mode": "FAILFAST"}
+MAX_HEADER_BYTES = 2**16
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or a folder of files; a wrong header or an ill-typed value is an error."""
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
-    return reader.csv(str(path), enforceSchema=False, mode="FAILFAST")
+def column_name(heading: str) -> str:
+    """The name that a heading stands for: 'USD MNF ' is `usd_mnf`."""
+    return "_".join(heading.lower().split())
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a file, or of the first file of a folder."""
-    return spark.read.options(**READ_OPTIONS).csv(str(path)).columns
+    """The headings, as written, of a file or of the first file below a folder."""
+    file = Location(spark, path)
+    while not file.is_file():
+        if not (names := file.names()):
+            raise FileNotFoundError(f"{file} holds no CSV file")
+        file = file / names[0]
+    text = file.head(MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    return next(filter(None, csv.reader(io.StringIO(text, newline=""))), [])
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Read the columns of `schema` from a file, or from a folder of files with one header.
+
+    Columns are found by `column_name`, in any order, and others are ignored. One that is ambiguous,
+    or absent and not `optional`, is an error, and so is an ill-typed value.
+
+    A file whose values may hold `line_breaks` can only be read from its start, by one task. Any
+    other is read by many, and a line break in a value is then an error.
+    """
+    headings = read_header(spark, path)
+    names = [column_name(heading) for heading in headings]
+    absent = [name for name in schema.names if name not in names and name not in optional]
+    ambiguous = [name for name in schema.names if names.count(name) > 1]
+    if absent or ambiguous:
+        problem = f"lacks the columns {absent}" if absent else f"repeats the columns {ambiguous}"
+        raise ValueError(f"{path} {problem}")
+
+    types = {field.name: field.dataType for field in schema}
+    layout = StructType()
+    for place, (heading, name) in enumerate(zip(headings, names)):
+        label = heading if name and name not in names[:place] else f"_{place}"
+        layout.add(label, types.get(name, StringType()))
+    reader = spark.read.schema(layout).options(**READ_OPTIONS, multiLine=line_breaks)
+    # Unless the schema is enforced, Spark checks the header of each further file against it.
+    rows = reader.csv(str(path), enforceSchema=Location(spark, path).is_file())
+    rows = rows.toDF(*[name if name in types else f"_{place}" for place, name in enumerate(names)])
+    if not line_breaks:
+        # This keeps filters and pruning out of the parser, where they would hide a broken line.
+        rows = rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.to(schema.toNullable())
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the folder `path` by `rows` as CSV.
+    """Replace the folder `path` by `rows` as CSV. If writing fails, it stays as it was.
 
     A single file can only have one writer. The shuffle in front of it keeps all other work
     parallel, but it is meant for reports and not for claim-level data.
     """
     if single_file:
         rows = rows.repartition(1)
-    rows.write.options(**DIALECT).csv(str(path), mode="overwrite")
+    Location(rows.sparkSession, path).publish(rows.write.options(**DIALECT).csv)

@@ -2,9 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+COMMIT_NOTE = "_commit.json"
+# The folder, beside a table, for content that was replaced or never finished. Nothing reads it.
+SUPERSEDED = "_superseded"
+
 
 class Location:
     """A path on local disk, HDFS or an object store."""
@@ -23,8 +28,13 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, so that it means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def uri(self) -> str:
-        """The path with its scheme, so that it means the same on every machine."""
+        """The qualified path with special characters escaped."""
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toString()
 
@@ -32,6 +42,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The visible entries of a folder; none if it does not exist."""
         file_system, path = self._resolve()
@@ -40,6 +54,17 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its name calls for that."""
+        file_system, path = self._resolve()
+        compression = self.spark._jvm.org.apache.hadoop.io.compress
+        codec = compression.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+        stream = file_system.open(path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def read_note(self) -> dict:
         file_system, path = self._resolve()
         stream = file_system.open(path)
@@ -63,6 +88,28 @@ class Location:
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def publish(self, write: Callable[[str], None]) -> None:
+        """Replace this folder by a new one that `write` fills. If that fails, nothing changes."""
+        draft = self._aside()
+        write(str(draft))
+        self.set_aside()
+        draft._move_to(self)
+
+    def set_aside(self) -> None:
+        """Make room for a new folder of this name, without deleting what is there."""
+        if self.exists():
+            self._move_to(self._aside())
+
+    def _aside(self) -> "Location":
+        folder, separator, name = self.path.rpartition("/")
+        return Location(self.spark, f"{folder}{separator}{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+
+    def _move_to(self, target: "Location") -> None:
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if not file_system.rename(path, new_path):
+            raise OSError(f"could not move {self} to {target}")
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named subfolder that goes away when the Spark application ends."""

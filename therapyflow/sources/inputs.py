@@ -1,15 +1,20 @@
 """Access to all inputs by name, wherever they are kept."""
 
+from collections.abc import Iterator
+from copy import copy
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from therapyflow.sources import schemas
-from therapyflow.sources.csv_files import read_csv, read_header
+from therapyflow.sources import fingerprints, schemas
+from therapyflow.sources.csv_files import column_name, read_csv, read_header
 from therapyflow.sources.files import Location
 
 CODE_LISTS = {"NDC": "ndc_ref", "HCPCS": "hcpcs_ref", "ICD10": "icd_ref"}
+FEEDS = ("medical_claims", "pharmacy_claims")
+BATCH_FOLDER = "pt_batch_id="
 
 
 class Inputs:
@@ -25,6 +30,9 @@ class Inputs:
     In Parquet the three code lists are stacked as `code_ref`, and `analogs` and `launches` also
     serve as the route and mechanism lists. Wide sales extracts in CSV are the entries of
     `<files_dir>/sales_wide/`. `batch` pins a delivery other than the latest.
+
+    Values in CSV lists may hold line breaks. Sales extracts are large and are read by many tasks,
+    so theirs may not, unless `multiline_sales` gives that up.
     """
 
     def __init__(
@@ -34,22 +42,31 @@ class Inputs:
         files_dir: str | None = None,
         frames: dict[str, DataFrame] | None = None,
         batch: str | None = None,
+        multiline_sales: bool = False,
     ) -> None:
         self.spark = spark
         self._tables = Location(spark, tables_dir)
         self._files = Location(spark, files_dir) if files_dir else None
         self._frames = dict(frames or {})
+        self._opened: dict[str, DataFrame] = {}
         self._batch = batch
+        self._multiline_sales = multiline_sales
 
     def using(self, batch: str | None = None, **frames: DataFrame) -> "Inputs":
         """The same inputs as of another delivery, or with some of them replaced."""
-        batch = self._batch if batch is None else batch
-        return Inputs(self.spark, self._tables, self._files, self._frames | frames, batch)
+        changed = copy(self)
+        changed._frames = self._frames | frames
+        changed._batch = self._batch if batch is None else batch
+        return changed
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._read(name)
-        return self._frames[name]
+        if name in self._frames:
+            return self._frames[name]
+        if f"{name}.csv" not in self._file_names and (derived := self._derive(name)) is not None:
+            return derived
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def get(self, name: str) -> DataFrame | None:
         """An optional input, or None if it is not supplied."""
@@ -67,12 +84,17 @@ class Inputs:
         It is fetched as a value so that filters on it skip all other deliveries' files.
         """
         if self._batch is None:
-            self._batch = self["pharmacy_claims"].agg(F.max("pt_batch_id")).first()[0]
+            self._batch = next(self._newest_batches("pharmacy_claims"), None)
         return self._batch
 
+    @property
+    def previous_batch(self) -> str | None:
+        """The delivery before the current one, if there is any."""
+        return next((b for b in self._newest_batches("pharmacy_claims") if b < self.batch), None)
+
     def batches(self, feed: str = "pharmacy_claims") -> list[str]:
         """The deliveries of a claim feed, oldest first."""
-        return sorted(row[0] for row in self[feed].select("pt_batch_id").distinct().collect())
+        return sorted(self._newest_batches(feed))
 
     def wide_extracts(self) -> list[DataFrame]:
         """The sales extracts that have one column per quarter; each may cover other quarters."""
@@ -81,26 +103,84 @@ class Inputs:
         if "sales_wide" not in self._file_names:
             return [self.spark.read.parquet(str(self._tables / "sales_wide.parquet"))]
         folder = self._files / "sales_wide"
-        return [
-            read_csv(self.spark, path, schemas.wide_extract(read_header(self.spark, path)))
-            for path in (folder / name for name in folder.names())
-        ]
+        return [self._open_wide(folder / name) for name in folder.names()]
+
+    def listed_anew(self) -> "Inputs":
+        """The same inputs and delivery, with any files that have come or changed since."""
+        places = (self._tables, self._files, self._frames)
+        return Inputs(self.spark, *places, self._batch, self._multiline_sales)
+
+    def fingerprint(self) -> dict[str, str]:
+        """Values that change when an input does: files by their listing, frames by their rows.
+
+        Other deliveries are left out where they are in frames or in folders of their own.
+        """
+        frames = {
+            name: rows.where(F.col("pt_batch_id") == self.batch) if name in FEEDS else rows
+            for name, rows in self._frames.items()
+        }
+        paths = []
+        for name in {*schemas.INPUTS, "sales_wide"} - frames.keys():
+            csv_name = name if name == "sales_wide" else f"{name}.csv"
+            if csv_name in self._file_names:
+                paths.append(self._files / csv_name)
+            elif name in FEEDS and (folders := self._batch_folders(name)):
+                paths += [folder for batch, folder in folders.items() if batch == self.batch]
+            elif (self._tables / f"{name}.parquet").exists():
+                paths.append(self._tables / f"{name}.parquet")
+        of_files = fingerprints.of_files(self.spark, list(map(str, paths)))
+        return {"files": of_files} | {name: fingerprints.of_rows(frames[name]) for name in frames}
 
     @cached_property
     def _file_names(self) -> list[str]:
         return self._files.names() if self._files else []
 
-    def _read(self, name: str) -> DataFrame:
-        schema = schemas.INPUTS[name]
-        if f"{name}.csv" in self._file_names:
-            return read_csv(self.spark, self._files / f"{name}.csv", schema)
+    def _batch_folders(self, feed: str) -> dict[str, Location]:
+        """The folder of each delivery; none unless the feed is Parquet in that layout."""
+        if feed in self._frames or f"{feed}.csv" in self._file_names:
+            return {}
+        table = self._tables / f"{feed}.parquet"
+        names = [name for name in table.names() if name.startswith(BATCH_FOLDER)]
+        return {unquote(name.removeprefix(BATCH_FOLDER)): table / name for name in names}
+
+    def _newest_batches(self, feed: str) -> Iterator[str]:
+        """The deliveries that have rows, newest first. Folders are opened only when reached."""
+        folders = self._batch_folders(feed)
+        if not folders:
+            found = self[feed].agg(F.collect_set("pt_batch_id")).first()[0]
+            yield from sorted(found, reverse=True)
+        reader = self.spark.read.schema(schemas.INPUTS[feed])
+        for batch in sorted(folders, reverse=True):
+            if not reader.parquet(str(folders[batch])).isEmpty():
+                yield batch
+
+    def _derive(self, name: str) -> DataFrame | None:
+        """An input that in Parquet is part of others."""
         for code_system, code_list in CODE_LISTS.items():
             if name == code_list:
                 return self["code_ref"].where(F.col("code_system") == code_system)
+        schema = schemas.INPUTS[name]
         if name == "analog_ref":
             return self["analogs"]
         if name == "routes":
             return self["analog_ref"].to(schema)
         if name == "mechanisms":
             return self["analog_ref"].to(schema).unionByName(self["launches"].to(schema))
-        return self.spark.read.schema(schema).parquet(str(self._tables / f"{name}.parquet"))
+        return None
+
+    def _open(self, name: str) -> DataFrame:
+        schema = schemas.INPUTS[name]
+        if f"{name}.csv" not in self._file_names:
+            return self.spark.read.schema(schema).parquet(str(self._tables / f"{name}.parquet"))
+        path = self._files / f"{name}.csv"
+        for code_system, code_list in CODE_LISTS.items():
+            if name == code_list:
+                optional = set(schema.names) - set(schemas.CODE_LIST_COLUMNS[name])
+                codes = read_csv(self.spark, path, schema, optional)
+                return codes.withColumn("code_system", F.lit(code_system))
+        line_breaks = name != "sales_long" or self._multiline_sales
+        return read_csv(self.spark, path, schema, line_breaks=line_breaks)
+
+    def _open_wide(self, path: Location) -> DataFrame:
+        schema = schemas.wide_extract(list(map(column_name, read_header(self.spark, path))))
+        return read_csv(self.spark, path, schema, line_breaks=self._multiline_sales)

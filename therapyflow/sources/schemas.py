@@ -1,6 +1,8 @@
 """Declared schemas of all inputs and stored tables. Nothing is inferred from the data."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -28,6 +30,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*schema.names).to(schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the planner knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 MARKET = ["indication", "line_of_therapy_approved", "patient_segment"]
 ENTRY = ["analog_brand_name", *MARKET]
 CURVE_POINTS = [f"p{point:02d}" for point in range(14)]
@@ -35,6 +42,12 @@ CURVE_POINTS = [f"p{point:02d}" for point in range(14)]
 CODE_LIST = columns(
     "code_system code product molecule_name chemo_non_chemo aromatase_inhibitor tumor_group"
 )
+# The columns that each code list must have as a file of its own.
+CODE_LIST_COLUMNS = {
+    "ndc_ref": ["code", "product", "chemo_non_chemo", "aromatase_inhibitor"],
+    "hcpcs_ref": ["code", "product", "molecule_name", "chemo_non_chemo"],
+    "icd_ref": ["code", "tumor_group"],
+}
 ANALOGS = columns(
     "analog_brand_name analog_molecule_name drug1 drug2 drug3 drug4 drug5 tumor_group indication "
     "patient_segment line_of_therapy_approved class_of_moa route_of_administration"
@@ -181,6 +194,9 @@ VERSIONED_TABLES = {
     "live_monthly_claims": columns(
         "pt_batch_id source product month_start claims", month_start=DATE, claims=LONG
     ),
+    "live_seen_claims": columns(
+        "pt_batch_id source product month_start claim_id", month_start=DATE
+    ),
     "live_episodes": columns(
         "hvid product episode_start episode_end claim_rows",
         episode_start=DATE,
@@ -202,10 +218,21 @@ SALES_EXPORT = columns(
     **dict.fromkeys(["sales", "market_share", "peak_share"], DOUBLE),
 )
 
+# The names of the wide extracts' amount columns: by the quarter's last month, or by its number.
+MONTH_COLUMN = re.compile(r"sales_usd_mnf_(03|06|09|12)_([0-9]{4})", re.IGNORECASE)
+QUARTER_COLUMN = re.compile(r"usd_mnf_q([1-4])_([0-9]{4})", re.IGNORECASE)
+
+
+def column_quarter(name: str) -> str | None:
+    """The quarter, as '2017 Q3', whose sales a wide column holds; None for other columns."""
+    if match := MONTH_COLUMN.fullmatch(name):
+        return f"{match[2]} Q{int(match[1]) // 3}"
+    if match := QUARTER_COLUMN.fullmatch(name):
+        return f"{match[2]} Q{match[1]}"
+    return None
+
 
 def wide_extract(header: list[str]) -> StructType:
-    """The schema of a wide sales extract: text throughout, with the quarters that it names."""
-    missing = {"country", "product"} - {name.lower() for name in header}
-    if missing:
-        raise ValueError(f"wide sales extract lacks the columns {sorted(missing)}")
-    return columns(header)
+    """The schema of a wide sales extract, with the quarters, and the pack, if it names them."""
+    found = [name for name in dict.fromkeys(header) if name == "pack_id" or column_quarter(name)]
+    return columns(["country", "product", *found], pack_id=LONG)

@@ -2,21 +2,21 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from therapyflow.sources.files import Location
-from therapyflow.sources.schemas import conform
+from therapyflow.sources.files import COMMIT_NOTE, Location
+from therapyflow.sources.schemas import conform, no_rows
 
 VERSION = "version_key"
-COMMIT_NOTE = "_commit.json"
+PART = "part"
 
 
 class VersionedTable:
     """A Parquet folder with one partition `version_key=N` per version.
 
     A version counts once its commit note exists, which is written last, and never changes again.
-    What a stopped writer leaves behind is ignored and written over by the next attempt. The note
+    What a stopped writer leaves behind is ignored, and set aside by the next attempt. The note
     also says what the version was made from, so that a restarted job knows where to go on. A table
     has one writer at a time.
     """
@@ -29,7 +29,7 @@ class VersionedTable:
         """The complete versions, oldest first."""
         matches = (re.fullmatch(rf"{VERSION}=(\d+)", name) for name in self.location.names())
         found = sorted(int(match[1]) for match in matches if match)
-        while found and not (self._folder(found[-1]) / COMMIT_NOTE).exists():
+        while found and not (self.folder(found[-1]) / COMMIT_NOTE).exists():
             found.pop()
         return found
 
@@ -37,7 +37,7 @@ class VersionedTable:
         return max(self.versions(), default=0)
 
     def note(self, version: int) -> dict:
-        return (self._folder(version) / COMMIT_NOTE).read_note()
+        return (self.folder(version) / COMMIT_NOTE).read_note()
 
     def latest_note(self) -> dict:
         """The note of the newest version; empty if there is no version."""
@@ -47,12 +47,16 @@ class VersionedTable:
     def read(self, versions: list[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default of all, with their `version_key`."""
         versions = self.versions() if versions is None else versions
-        schema = StructType([*self.schema, StructField(VERSION, IntegerType())])
-        spark = self.location.spark
-        if not versions:
-            return spark.createDataFrame([], schema).limit(0)
-        reader = spark.read.schema(schema).option("basePath", str(self.location))
-        return reader.parquet(*[str(self._folder(version)) for version in versions])
+        return self._read_folders([self.folder(version) for version in versions])
+
+    def read_parts(self, versions_by_part: dict[str, list[int]]) -> DataFrame:
+        """The rows that the given versions have in the given parts. No other file is listed."""
+        pairs = ((part, version) for part, found in versions_by_part.items() for version in found)
+        folders = [self.folder(version) / f"{PART}={part}" for part, version in pairs]
+        return self._read_folders(folders)
+
+    def parts(self, version: int) -> list[str]:
+        return [name.removeprefix(f"{PART}=") for name in self.folder(version).names()]
 
     def latest(self) -> DataFrame:
         """The rows of the newest version; none if there is no version."""
@@ -61,23 +65,38 @@ class VersionedTable:
     def create(self) -> None:
         """Give a new table an empty version 0, so that any Parquet reader finds its schema."""
         if not self.versions():
-            self._write(0, self.latest())
-            self._commit(0, {})
+            self.write(0, self.latest())
+            self.commit(0, {})
 
     def append(self, rows: DataFrame, note: dict, skip_empty: bool = False) -> int | None:
         """Store `rows` as the next version and return its number, or None if it was skipped."""
         version = self.last_version() + 1
-        self._write(version, rows)
+        self.write(version, rows)
         if skip_empty and self.read([version]).isEmpty():
             return None
-        self._commit(version, note)
+        self.commit(version, note)
         return version
 
-    def _folder(self, version: int) -> Location:
-        return self.location / f"{VERSION}={version}"
+    def write(self, version: int, rows: DataFrame, part: Column | None = None) -> None:
+        """Write a version that is not committed yet, with a subfolder for each value of `part`."""
+        rows, folder = conform(rows, self.schema), self.folder(version)
+        if part is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART)
+        folder.set_aside()
+        writer.parquet(str(folder))
 
-    def _write(self, version: int, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.parquet(str(self._folder(version)), mode="overwrite")
+    def commit(self, version: int, note: dict) -> None:
+        (self.folder(version) / COMMIT_NOTE).write_note(note)
 
-    def _commit(self, version: int, note: dict) -> None:
-        (self._folder(version) / COMMIT_NOTE).write_note(note)
+    def folder(self, version: int) -> Location:
+        return self.location / f"{VERSION}={version}"
+
+    def _read_folders(self, folders: list[Location]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(VERSION, IntegerType())])
+        spark = self.location.spark
+        if not folders:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", str(self.location))
+        return reader.parquet(*map(str, folders)).drop(PART)

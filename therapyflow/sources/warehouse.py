@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.concurrency import side_by_side
 from therapyflow.sources import schemas
-from therapyflow.sources.files import Location
+from therapyflow.sources.files import COMMIT_NOTE, Location
 from therapyflow.sources.scratch import scratch_folder
-from therapyflow.sources.versions import VersionedTable
+from therapyflow.sources.versions import VERSION, VersionedTable
+
+# Versioned tables whose every version is a complete state that replaces the one before.
+MERGED_TABLES = ("standing_claims", "patient_regimens")
 
 
 class Warehouse:
@@ -24,12 +27,26 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table. One that is missing, or was never finished, is an error."""
+        self.note(name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(str(self.root / name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create the table or replace its content, and return it as stored."""
-        rows = schemas.conform(rows, schemas.TABLES[name])
-        rows.write.parquet(str(self.root / name), mode="overwrite")
+    def note(self, name: str) -> dict:
+        """What the job that wrote a table noted about it."""
+        note = self.root / name / COMMIT_NOTE
+        if not note.exists():
+            raise FileNotFoundError(f"{self.root} has no finished table {name}")
+        return note.read_note()
+
+    def replace(self, name: str, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Create the table or replace its content, and return it as stored.
+
+        The rows are written beside the table, which keeps its old rows if that fails.
+        """
+        rows, folder = schemas.conform(rows, schemas.TABLES[name]), self.root / name
+        folder.publish(rows.write.parquet)
+        (folder / COMMIT_NOTE).write_note(note or {})
+        self.spark.catalog.refreshByPath(str(folder))
         return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> None:
@@ -39,7 +56,7 @@ class Warehouse:
     def create(self, name: str) -> None:
         """Create the table without rows, unless it exists."""
         if not (self.root / name).exists():
-            self.replace(name, self.spark.createDataFrame([], schemas.TABLES[name]).limit(0))
+            self.replace(name, schemas.no_rows(self.spark, schemas.TABLES[name]))
 
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.root / name, schemas.VERSIONED_TABLES[name])
@@ -48,12 +65,40 @@ class Warehouse:
         return str(self.root / "exports" / name)
 
     def register(self, name: str, database: str | None = None) -> None:
-        """Make a table available to SQL: as a view of this session, or in a catalog database."""
-        if database is None:
-            self.read(name).createOrReplaceTempView(name)
-        elif self.spark.catalog.tableExists(f"{database}.{name}"):
-            self.spark.catalog.refreshTable(f"{database}.{name}")
+        """Make a table available to SQL: as a view of this session, or in a catalog database.
+
+        `cohort` shows the versions that are complete now, and a merged table the latest of them.
+        Register a table again after a job has changed it.
+        """
+        if name in schemas.TABLES:
+            rows, versions = self.read(name), None
+        elif name == "cohort" or name in MERGED_TABLES:
+            versions = self.versioned(name).versions()[-1 if name in MERGED_TABLES else 0 :]
+            rows = self.versioned(name).read(versions)
         else:
-            self.spark.catalog.createTable(
-                f"{database}.{name}", str(self.root / name), "parquet", schemas.TABLES[name]
-            )
+            raise ValueError(f"{name} is no table of a batch job; see streaming.jobs.live_table")
+        if database is None:
+            rows.createOrReplaceTempView(name)
+            return
+        table, folder = f"{database}.{name}", (self.root / name).qualified()
+        partitioned = "" if versions is None else f"PARTITIONED BY ({VERSION})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet "
+            f"{partitioned} LOCATION {{folder}}",
+            folder=folder,
+        )
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect())
+        is_external = details["Type"] == "EXTERNAL"
+        if not is_external or Location(self.spark, details["Location"]).qualified() != folder:
+            raise ValueError(f"{table} already stands for other data than {folder}")
+        if versions is not None:
+            self._list_partitions(table, {f"{VERSION}={version}" for version in versions})
+        self.spark.catalog.refreshTable(table)
+
+    def _list_partitions(self, table: str, wanted: set[str]) -> None:
+        """A catalog table reads only its listed partitions, and so no unfinished version."""
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for partition in listed - wanted:
+            self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({partition})")
+        for partition in wanted - listed:
+            self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({partition})")
