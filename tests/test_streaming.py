@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order of arrival and despite stops."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,45 @@ def test_stream_does_not_go_on_with_another_delivery(spark, odd_dir, warehouse,
         jobs.follow_episodes(landing, inputs.using("second"), warehouse)
 
 
+def test_an_increment_reads_and_compacts_only_the_buckets_that_it_touches(spark, warehouse):
+    def courses(patients, claim_rows):
+        rows = [{"hvid": f"p{at}", "product": "a", "claim_rows": claim_rows} for at in patients]
+        return table(spark, "live_episodes", rows)
+
+    jobs.live_table(warehouse, "live_episodes", buckets=8).upsert(0, lambda: courses(range(99), 1))
+    episodes = jobs.live_table(warehouse, "live_episodes")
+    episodes.compact_after = 2
+    assert len(episodes.read().inputFiles()) == 8
+    assert len(episodes.read(only_keys=courses([7], 0)).inputFiles()) == 1
+    for number in (1, 2):
+        episodes.upsert(number, lambda: courses([7], 5))
+    assert len(episodes.table.parts(4)) == 1 and len(episodes.read().inputFiles()) == 8
+    assert values(episodes.read().groupBy("claim_rows").count()) == [(1, 98), (5, 1)]
+
+
+def test_seen_claims_are_stored_by_month_and_not_in_state(spark, odd_dir, warehouse, tmp_path):
+    inputs = Inputs(spark, odd_dir).using(ndc_ref=table(spark, "ndc_ref", [("NDC", "1", "A")]))
+    land(tmp_path, "medical_claims", 0, [])
+
+    def follow(part, *claims):
+        usual = {"ndc_code": "1", "pt_batch_id": "b"}
+        rows = [usual | {"claim_id": name, "date_service": date(2020, m, 9)} for name, m in claims]
+        land(tmp_path, "pharmacy_claims", part, rows)
+        query = jobs.follow_monthly_claims(Landing(spark, str(tmp_path)), inputs, warehouse)
+        query.awaitTermination()
+        return query
+
+    assert follow(0, ("x", 1), ("x", 1), ("y", 2), ("z", 3)).lastProgress.stateOperators == []
+    stop = stopping_before("live_monthly_claims/version_key=2/_commit.json")
+    with stop, pytest.raises(StreamingQueryException):
+        follow(1, ("x", 1), ("late", 1))
+    follow(2, ("late", 1))
+    counts = jobs.live_table(warehouse, "live_monthly_claims").read()["month_start", "claims"]
+    assert values(counts) == [("2020-01-01", 2), ("2020-02-01", 1), ("2020-03-01", 1)]
+    march = table(spark, "live_seen_claims", [("b", "RX", "a", "2020-03-01", "other")])
+    assert len(jobs.live_table(warehouse, "live_seen_claims").read(march).inputFiles()) == 1
+
+
 def test_changes_are_folded_into_a_full_version(spark, warehouse, tmp_path):
     for part, product in enumerate(["a", None, "a", None]):
         land(tmp_path, "sales_long", part, [{"product": product, "calendar_quarter": "q"}])
@@ -80,7 +120,7 @@ def test_changes_are_folded_into_a_full_version(spark, warehouse, tmp_path):
     upserts = UpsertTable(VersionedTable(warehouse.root / "counts", schema), keys, compact_after=2)
     landing.start(upserts.writer(counts)).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert any(upserts.table.note(version)["full"] for version in upserts.table.versions())
+    assert upserts.superseded_versions() == [1, 2, 3]
     assert values(upserts.read()) == [(None, "q", 2), ("a", "q", 2)]
     upserts.compact()
     assert values(upserts.table.latest()) == values(upserts.read())

@@ -16,17 +16,21 @@ from therapyflow.sources.warehouse import Warehouse
 from therapyflow.streaming.landing import Landing
 from therapyflow.streaming.upserts import UpsertTable
 
+PRODUCT_MONTH = ["pt_batch_id", "source", "product", "month_start"]
 LIVE_KEYS = {
     "live_cohort": cohort.COHORT_KEY,
-    "live_monthly_claims": ["pt_batch_id", "source", "product", "month_start"],
+    "live_monthly_claims": PRODUCT_MONTH,
+    "live_seen_claims": [*PRODUCT_MONTH, "claim_id"],
     "live_episodes": episodes.COURSE,
     "live_national_sales": ["product", "calendar_quarter"],
 }
+LIVE_PARTITIONS = {"live_seen_claims": ["pt_batch_id", "month_start"]}
 
 
-def live_table(warehouse: Warehouse, name: str) -> UpsertTable:
-    """One of the tables that the streaming jobs maintain."""
-    return UpsertTable(warehouse.versioned(name), LIVE_KEYS[name])
+def live_table(warehouse: Warehouse, name: str, buckets: int = 1) -> UpsertTable:
+    """One of the tables that the streaming jobs maintain. `buckets` matters only to a new one."""
+    table = warehouse.versioned(name)
+    return UpsertTable(table, LIVE_KEYS[name], buckets, LIVE_PARTITIONS.get(name))
 
 
 def _delivery_of(live: UpsertTable, inputs: Inputs) -> str | None:
@@ -49,7 +53,7 @@ def follow_cohort(
 
     The delivery and the code lists are those of `inputs` when the query starts.
     """
-    table = live_table(warehouse, "live_cohort")
+    table = live_table(warehouse, "live_cohort", landing.partitions)
     codes = TreatmentPlan(inputs, rules).keep("evidence_codes").evidence_codes
     current = claims.live_claims(landing.feeds(), _delivery_of(table, inputs))
     totals = (
@@ -69,19 +73,23 @@ def follow_monthly_claims(
 ) -> StreamingQuery:
     """Keep `live_monthly_claims`: different claims per delivery, feed, product and service month.
 
-    The claims already seen are streaming state, spread by claim, so no product is a hot key.
+    The stream has no state. The claims already counted are in `live_seen_claims`, of which an
+    increment reads only its own deliveries and months. Both tables take an increment at most once.
     """
     table = live_table(warehouse, "live_monthly_claims")
+    seen = live_table(warehouse, "live_seen_claims")
     rows = claims.live(landing.feeds())
-    counts = (
-        products.name_products(rows, inputs["ndc_ref"], inputs["hcpcs_ref"])
-        .withColumn("month_start", F.trunc("date_service", "month"))
-        .select(*table.keys, "claim_id")
-        .dropDuplicates()
-        .groupBy(*table.keys)
-        .agg(F.count("*").alias("claims"))
-    )
-    return landing.start(table.writer(counts))
+    named = products.name_products(rows, inputs["ndc_ref"], inputs["hcpcs_ref"])
+
+    def add_unseen(increment: DataFrame, number: int) -> DataFrame:
+        keys = increment.distinct()
+        new = seen.upsert(number, lambda: keys.join(seen.read(keys), seen.keys, "left_anti"))
+        added = new.groupBy(*table.keys).agg(F.count("*").alias("claims"))
+        both = added.unionByName(table.read(only_keys=added))
+        return both.groupBy(*table.keys).agg(F.sum("claims").alias("claims"))
+
+    monthly = named.withColumn("month_start", F.trunc("date_service", "month"))
+    return landing.start(table.writer(monthly.select(*seen.keys), add_unseen))
 
 
 def follow_episodes(
@@ -90,15 +98,16 @@ def follow_episodes(
     """Keep `live_episodes`: every patient's merged episodes of each product, from pharmacy fills.
 
     An episode stands for all its fills, so the table itself is the state. New fills are merged with
-    the stored episodes of their patient and product, and the result replaces these.
+    the stored episodes of their patient and product, and the result replaces these. Only the
+    buckets that hold them are read.
     """
-    table = live_table(warehouse, "live_episodes")
+    table = live_table(warehouse, "live_episodes", landing.partitions)
     current = claims.in_batch(landing.stream("pharmacy_claims"), _delivery_of(table, inputs))
     fills = claims.live(current).where("hvid IS NOT NULL")
     named = products.name_products(fills, inputs["ndc_ref"], inputs["hcpcs_ref"])
     covered = products.with_cover(named, inputs.get("dos_ref"), rules)
 
-    def merge_with_stored(increment: DataFrame) -> DataFrame:
+    def merge_with_stored(increment: DataFrame, _: int) -> DataFrame:
         days = products.service_days(increment)
         return episodes.merged_episodes(days, earlier=table.read(only_keys=days))
 

@@ -16,8 +16,9 @@ class Landing:
     """A folder with one subfolder of Parquet files per input, such as `pharmacy_claims`.
 
     With an `interval` such as '5 minutes' a job keeps watching it; without one the job takes in
-    what has arrived and ends. `state_partitions` defaults to the session's shuffle partitions. It
-    is fixed at a job's first start, and every partition costs a commit per increment.
+    what has arrived and ends. `state_partitions` divides a job's state and the patient-level table
+    that it keeps; it defaults to the session's shuffle partitions. It is fixed at a job's first
+    start, and every partition that an increment touches costs a file.
     """
 
     spark: SparkSession
@@ -26,6 +27,10 @@ class Landing:
     interval: str | None = None
     state_partitions: int | None = None
 
+    @property
+    def partitions(self) -> int:
+        return self.state_partitions or int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.INPUTS[name])
         if self.files_per_increment:

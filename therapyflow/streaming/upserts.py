@@ -1,77 +1,110 @@
 """An exactly-once sink that replaces rows by key, at a cost that follows the size of the change."""
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from therapyflow.sources.versions import VERSION, VersionedTable
 
-ROWS_PER_FILE = 200_000
-
 
 class UpsertTable:
-    """A versioned table in which a version holds either all rows or those of the changed keys.
+    """A versioned table in which each version holds the rows of the keys that it changes.
 
-    A key's rows are the ones in the newest version that has the key. After `compact_after` partial
-    versions they are folded into a full one, which keeps reading cheap. A key has few rows.
+    A key's rows are the ones in the newest version that has the key. A key has few rows. Keys are
+    divided into parts: one per value of `partition_by`, or else `buckets` by hash, a number that is
+    fixed at the first write. The latest note lists the versions in force for each part, so a lookup
+    reads only the parts that it touches. A part with over `compact_after` is folded into one.
     """
 
-    def __init__(self, table: VersionedTable, keys: list[str], compact_after: int = 16) -> None:
+    def __init__(
+        self,
+        table: VersionedTable,
+        keys: list[str],
+        buckets: int = 1,
+        partition_by: list[str] | None = None,
+        compact_after: int = 16,
+    ) -> None:
         self.table = table
         self.keys = keys
+        self.buckets = table.latest_note().get("buckets", buckets)
+        self.partition_by = partition_by
         self.compact_after = compact_after
 
     def read(self, only_keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in `only_keys`."""
-        versions = self._versions_in_force()
-        rows = self.table.read(versions)
-        if only_keys is not None:
-            rows = rows.join(only_keys, self.keys, "left_semi")
-        if len(versions) > 1:
-            newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("newest", newest).where(f"{VERSION} = newest")
-        return rows.select(*self.table.schema.names)
+        """The current rows, or those whose key occurs in `only_keys` and has no null."""
+        in_force = self._in_force()
+        if only_keys is None or not in_force:
+            return self._newest(in_force)
+        touched = {str(row[0]) for row in only_keys.select(self._part()).distinct().collect()}
+        return self._newest({part: in_force[part] for part in touched & in_force.keys()}, only_keys)
+
+    def upsert(self, number: int, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Store `rows()` as increment `number`, unless that was done before, and return them."""
+        note = self.table.latest_note()
+        if number > note.get("increment", -1):
+            version, in_force = self.table.last_version() + 1, self._in_force()
+            self.table.write(version, rows(), self._part())
+            for part in self.table.parts(version):
+                in_force.setdefault(part, []).append(version)
+            note = {"increment": number, "version": version, "buckets": self.buckets}
+            self.table.commit(version, note | {"in_force": in_force})
+        self.compact(self.compact_after)
+        return self.table.read([note["version"]]).drop(VERSION)
 
     def writer(
-        self, stream: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, stream: DataFrame, to_rows: Callable[[DataFrame, int], DataFrame] | None = None
     ) -> DataStreamWriter:
-        """A writer that upserts `to_rows` of each micro-batch of `stream`.
+        """A writer that upserts each micro-batch of `stream`, or `to_rows` of it and its number.
 
         Its checkpoint lives inside the table, so the two cannot get out of step.
         """
 
-        def upsert(increment: DataFrame, number: int) -> None:
-            increment.persist()
+        def take_in(batch: DataFrame, number: int) -> None:
+            batch.persist()
             try:
                 # Counting runs even an increment that was stored before a stop, so that the stream
                 # commits its state. It also tells the planner how small the increment is.
-                files = math.ceil(increment.count() / ROWS_PER_FILE)
-                if files and number > self.table.latest_note().get("increment", -1):
-                    rows = to_rows(increment).coalesce(files)
-                    self.table.append(rows, {"increment": number, "full": False})
+                if batch.count():
+                    self.upsert(number, lambda: to_rows(batch, number) if to_rows else batch)
             finally:
-                increment.unpersist()
-            if len(self._versions_in_force()) > self.compact_after:
-                self.compact()
+                batch.unpersist()
 
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", str(self.table.location / "_checkpoint"))
-            .foreachBatch(upsert)
+            .foreachBatch(take_in)
         )
 
-    def compact(self) -> None:
-        """Write the current rows as one full version, which any Parquet reader can use as it is."""
-        if len(self._versions_in_force()) > 1:
-            self.table.append(self.read(), self.table.latest_note() | {"full": True})
-
-    def _versions_in_force(self) -> list[int]:
-        in_force = []
-        for version in reversed(self.table.versions()):
-            in_force.append(version)
-            if self.table.note(version)["full"]:
-                break
-        return in_force
+    def compact(self, max_versions: int = 1) -> None:
+        """Rewrite the parts whose rows lie in more than `max_versions` versions."""
+        in_force = self._in_force()
+        crowded = {part: found for part, found in in_force.items() if len(found) > max_versions}
+        if crowded:
+            version = self.table.last_version() + 1
+            self.table.write(version, self._newest(crowded), self._part())
+            in_force |= {part: [version] for part in crowded}
+            self.table.commit(version, self.table.latest_note() | {"in_force": in_force})
+
+    def superseded_versions(self) -> list[int]:
+        """The versions that neither a reader nor a restart of the stream needs any more."""
+        needed = {self.table.latest_note().get("version")}.union(*self._in_force().values())
+        return [version for version in self.table.versions()[:-1] if version not in needed]
+
+    def _in_force(self) -> dict[str, list[int]]:
+        return self.table.latest_note().get("in_force", {})
+
+    def _part(self) -> Column:
+        if self.partition_by:
+            return F.xxhash64(*self.partition_by)
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+
+    def _newest(self, parts: dict[str, list[int]], only_keys: DataFrame | None = None) -> DataFrame:
+        rows = self.table.read_parts(parts)
+        if only_keys is not None:
+            rows = rows.join(only_keys, self.keys, "left_semi")
+        if any(len(versions) > 1 for versions in parts.values()):
+            newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("newest", newest).where(f"{VERSION} = newest")
+        return rows.select(*self.table.schema.names)
