@@ -1,5 +1,6 @@
 """Inputs, CSV files, stored tables and scratch space."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,18 @@ from pyspark.errors import AnalysisException
 
 from tests.support.frames import assert_same, frame, table, values
 from tests.support.odd_tables import write_table
+from tests.support.stops import Stopped, stopping_before
 from therapyflow import Inputs
+from therapyflow.concurrency import side_by_side
+from therapyflow.jobs.retention import superseded_folders
 from therapyflow.plans import TreatmentPlan
 from therapyflow.sources import schemas
 from therapyflow.sources.csv_files import read_csv, write_csv
-from therapyflow.sources.scratch import materialize, scratch_folder
+from therapyflow.sources.files import Location
+from therapyflow.sources.scratch import materialize, scratch_folder, scratch_scope
 
 PAIR = schemas.columns("code days", days=schemas.INT)
+SALES_HEADER = "USD MNF,Calendar Quarter,Product,Country,Pack ID\n"
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -34,20 +40,68 @@ def test_csv_from_a_spreadsheet_is_read(spark, tmp_path):
     assert values(read_csv(spark, tmp_path / "in.csv", PAIR)) == [("", None), ("007", 30)]
 
 
-@pytest.mark.parametrize("content", ["days,code\n1,2\n", "code,days\n1,many\n"])
-def test_wrong_csv_is_an_error(spark, tmp_path, content):
-    (tmp_path / "in.csv").write_text(content)
+def test_columns_are_found_by_name(spark, tmp_path):
+    content = 'Note, DAYS ,,Note,"Price (U.S.)",code\nx,30,,y,z,007\n'
+    (tmp_path / "in.csv.gz").write_bytes(gzip.compress(content.encode()))
+    assert values(read_csv(spark, tmp_path / "in.csv.gz", PAIR)) == [("007", 30)]
+
+
+@pytest.mark.parametrize(
+    "contents, message",
+    [
+        (["code,days\n1,many\n"], "FAILED_READ_FILE"),
+        (["code,days\n1,2\n", "days,code\n1,2\n"], "FAILED_READ_FILE"),
+        (["code,day\n1,2\n"], "lacks the columns .'days'"),
+        (["code,days,Code \n1,2,3\n"], "repeats the columns .'code'"),
+    ],
+)
+def test_wrong_csv_is_an_error(spark, tmp_path, contents, message):
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content)
+    with pytest.raises(Exception, match=message):
+        read_csv(spark, tmp_path, PAIR).collect()
+
+
+def test_code_list_needs_only_its_own_columns(spark, odd_dir, tmp_path):
+    (tmp_path / "icd_ref.csv").write_text('Tumor Group,Code\n"Lung\nCancer",C34.1\n')
+    (tmp_path / "ndc_ref.csv").write_text("code,product,chemo_non_chemo\n1,A,Chemo\n")
+    inputs = Inputs(spark, odd_dir, str(tmp_path))
+    found = values(inputs["icd_ref"], "code_system", "code", "tumor_group", "product")
+    assert found == [("ICD10", "C34.1", "Lung\nCancer", None)]
+    with pytest.raises(ValueError, match="aromatase_inhibitor"):
+        inputs["ndc_ref"]
+
+
+def test_one_sales_file_is_read_by_many_tasks(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    rows = [f'"$1,{pack:03}",Q3 2017,"A ""{pack % 7}""",US,{pack}\n' for pack in range(1000)]
+    (tmp_path / "sales_long.csv").write_text(SALES_HEADER + "".join(rows))
+    split = Inputs(spark, odd_dir, str(tmp_path))["sales_long"]
+    whole = Inputs(spark, odd_dir, str(tmp_path), multiline_sales=True)["sales_long"]
+    assert split.rdd.getNumPartitions() > 5 and whole.rdd.getNumPartitions() == 1
+    assert values(split)[8] == (8, "US", 'A "1"', "Q3 2017", "$1,008")
+    assert_same(split, whole)
+
+
+@pytest.mark.parametrize("row", ['"1\n000",Q3 2017,A,US,1', '1,Q3 2017,"A\n\nB",US,1'])
+def test_line_break_in_a_sales_file_is_never_lost(spark, odd_dir, tmp_path, row):
+    (tmp_path / "sales_long.csv").write_text(f"{SALES_HEADER}{row}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, tmp_path / "in.csv", PAIR).collect()
+        Inputs(spark, odd_dir, str(tmp_path))["sales_long"].where("country = 'US'").count()
+    assert Inputs(spark, odd_dir, str(tmp_path), multiline_sales=True)["sales_long"].count() == 1
 
 
 def test_only_the_current_batch_folder_of_a_feed_is_opened(spark, tmp_path):
     for feed, batch in [("pharmacy", "001"), ("pharmacy", "002"), ("medical", "002")]:
         path = tmp_path / f"{feed}_claims.parquet" / f"pt_batch_id={batch}" / "part.parquet"
         write_table(path, [{"claim_id": feed}], schemas.columns("claim_id"))
-    begun = tmp_path / "medical_claims.parquet" / "pt_batch_id=003"
-    begun.mkdir()
-    (begun / "part.parquet").write_text("made up: an unreadable file")
+    for feed, batch in [("medical", "003"), ("pharmacy", "000")]:
+        unread = tmp_path / f"{feed}_claims.parquet" / f"pt_batch_id={batch}"
+        unread.mkdir()
+        (unread / "part.parquet").write_text("made up: an unreadable file")
+    announced = tmp_path / "pharmacy_claims.parquet" / "pt_batch_id=003" / "part.parquet"
+    write_table(announced, [], schemas.columns("claim_id"))
+    assert Inputs(spark, str(tmp_path)).previous_batch == "001"
     claims = TreatmentPlan(Inputs(spark, str(tmp_path))).claims
     assert values(claims, "claim_id", "source", "pt_batch_id") == [
         ("medical", "MX", "002"),
@@ -74,6 +128,60 @@ def test_tables_are_written_by_column_name(spark, warehouse):
     assert warehouse.read("national_sales").count() == 1
 
 
+def test_failed_write_leaves_the_old_rows(spark, warehouse):
+    failing = spark.range(0, 100, numPartitions=4).selectExpr(
+        "if(id < 99, 'new', raise_error('stopped')) AS product_name",
+        "1 AS days_supply",
+        "2 AS grace_period",
+    )
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("dos_ref", failing)
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        warehouse.read("dos_ref")
+
+    old = warehouse.replace("dos_ref", table(spark, "dos_ref", [("old", 1, 2)]))
+    write_csv(old, warehouse.export_path("supply"))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("dos_ref", failing)
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(failing, warehouse.export_path("supply"))
+    exported = read_csv(spark, warehouse.export_path("supply"), old.schema)
+    assert values(warehouse.read("dos_ref")) == values(exported) == [("old", 1, 2)]
+
+
+def test_table_without_a_commit_note_is_refused(spark, warehouse):
+    with stopping_before("dos_ref/_commit.json"), pytest.raises(Stopped):
+        warehouse.replace("dos_ref", table(spark, "dos_ref", [("new", 1, 2)]))
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        warehouse.read("dos_ref")
+
+
+def test_superseded_folders_can_go_without_loss(spark, warehouse):
+    for value in ("old", "new"):
+        warehouse.replace("dos_ref", table(spark, "dos_ref", [(value,)]))
+        for name in ("cohort", "standing_claims"):
+            warehouse.versioned(name).append(table(spark, name, [{"hvid": value}]), {})
+    replaced, outdated = (Path(str(folder)) for folder in superseded_folders(warehouse))
+    assert values(spark.read.parquet(str(replaced)), "product_name") == [("old",)]
+    assert outdated.parts[-2:] == ("standing_claims", "version_key=1")
+
+
+@pytest.mark.parametrize("database, name", [(None, "cohort"), ("default", "default.cohort")])
+def test_registered_cohort_shows_only_complete_versions(spark, warehouse, database, name):
+    def published():
+        warehouse.register("cohort", database)
+        return values(spark.sql(f"SELECT version_key, hvid FROM {name}"))
+
+    cohort = warehouse.versioned("cohort")
+    assert published() == []
+    cohort.append(table(spark, "cohort", [("first",)]), {})
+    with stopping_before("version_key=2/_commit.json"), pytest.raises(Stopped):
+        cohort.append(table(spark, "cohort", [("stopped",)]), {})
+    assert published() == [(1, "first")]
+    cohort.append(table(spark, "cohort", [("second",)]), {})
+    assert published() == [(1, "first"), (2, "second")]
+
+
 @pytest.mark.parametrize("database, name", [(None, "dos_ref"), ("default", "default.dos_ref")])
 def test_registered_table_follows_replacement(spark, warehouse, database, name):
     for product in ("old", "new"):
@@ -102,6 +210,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_scratch_scope_frees_all_but_what_is_kept(spark):
+    with scratch_scope() as keep:
+        (passing,) = side_by_side(spark, [lambda: materialize(spark.range(3), "passing")])
+        files = [Location(spark, path) for path in passing.inputFiles()]
+        kept = keep(passing, "kept")
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,14 +3,16 @@
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from therapyflow.jobs.references import with_stored_references
 from therapyflow.operators import deliveries
 from therapyflow.operators.claims import in_batch
 from therapyflow.plans import TreatmentPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
+from therapyflow.sources.fingerprints import fingerprint
 from therapyflow.sources.inputs import Inputs
-from therapyflow.sources.scratch import materialize
+from therapyflow.sources.scratch import materialize, scratch_scope
 from therapyflow.sources.warehouse import Warehouse
 
 RUN_KEY = ["hvid", "regimen_start"]
@@ -26,23 +28,32 @@ def quarantine_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse.read("quarantined_claims")
 
 
+def recent_deliveries(feeds: DataFrame, applied: dict[str, list[str]]) -> DataFrame:
+    """The `content` fingerprint of each feed's deliveries, from the last one applied to it on."""
+    for source, (batch, _) in applied.items():
+        feeds = feeds.where((F.col("source") != source) | (F.col("pt_batch_id") >= batch))
+    return feeds.groupBy("pt_batch_id", "source").agg(fingerprint(feeds.columns).alias("content"))
+
+
 def merge_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Merge the deliveries that are not yet in the standing claims table, oldest first.
 
-    Each version notes the last delivery of each feed and its size. A pharmacy side that comes after
-    the medical one, or a last delivery that has grown since, is therefore still merged.
+    Each version notes the last delivery of each feed and a fingerprint of its rows. A pharmacy side
+    that comes after the medical one is therefore still merged, and so is a last delivery that has
+    grown or was sent again with corrections. One that was sent again unchanged adds no version.
     """
     table = warehouse.versioned("standing_claims")
     feeds = TreatmentPlan(inputs).feeds
     applied = table.latest_note()
     pending = defaultdict(dict)
-    for batch, source, size in feeds.groupBy("pt_batch_id", "source").count().collect():
-        if [batch, size] > applied.get(source, []):
-            pending[batch][source] = [batch, size]
+    for batch, source, content in recent_deliveries(feeds, applied).collect():
+        if [batch, content] != applied.get(source):
+            pending[batch][source] = [batch, content]
     for batch, sides in sorted(pending.items()):
         delivery = in_batch(feeds, batch).where(feeds["source"].isin(*sides))
         applied |= sides
-        table.append(deliveries.merge_delivery(table.latest(), delivery), applied)
+        with scratch_scope():
+            table.append(deliveries.merge_delivery(table.latest(), delivery), applied)
     return table.latest()
 
 

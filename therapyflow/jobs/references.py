@@ -1,7 +1,10 @@
 """The set-up job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.operators.frames import union_all
 from therapyflow.plans import TreatmentPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
@@ -23,16 +26,25 @@ def load_references(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT
     The lists are stored exactly as supplied. Result tables that exist keep their content.
     """
     supply = TreatmentPlan(inputs, rules).supply_reference
-    lists = inputs.using(dos_ref=supply)
-    warehouse.replace_all(**{name: lists[name] for name in REFERENCE_KEYS})
+    origin = {"derived": inputs.get("dos_ref") is None}
+    lists = {name: inputs[name] for name in REFERENCE_KEYS if name != "dos_ref"}
+    store_supply = partial(warehouse.replace, "dos_ref", supply, origin)
+    side_by_side(inputs.spark, [store_supply, partial(warehouse.replace_all, **lists)])
     warehouse.versioned("cohort").create()
     warehouse.create("cohort_claims")
     warehouse.create("regimens")
 
 
 def with_stored_references(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """Prefer the warehouse's reference tables, as far as they have been loaded."""
+    """Prefer the warehouse's reference tables, as far as they have been loaded.
+
+    A stored supply reference yields to one among the inputs. If it was only derived from the rules
+    of the set-up job, it is not used at all, so that the rules of the job at hand apply.
+    """
     stored = REFERENCE_KEYS.keys() & warehouse.root.names()
+    if "dos_ref" in stored:
+        if warehouse.note("dos_ref").get("derived") or inputs.get("dos_ref") is not None:
+            stored.remove("dos_ref")
     return inputs.using(**{name: warehouse.read(name) for name in stored}) if stored else inputs
 
 

@@ -1,9 +1,9 @@
 """All jobs by name, and the refresh that runs them in order from raw inputs to the exports."""
 
+import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
-from urllib.parse import quote
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from therapyflow.rules import Rules
 from therapyflow.sources.csv_files import read_csv
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.schemas import SALES_EXPORT
+from therapyflow.sources.scratch import scratch_scope
 from therapyflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 class Run:
     """Everything that a job may need.
 
-    If `strict`, a failed key check stops its job. `name` identifies the run across restarts.
+    If `strict`, a failed key check stops its job. `name` tells a run from an otherwise equal one.
     """
 
     inputs: Inputs
@@ -59,23 +60,52 @@ JOBS = REFRESH_JOBS | {
 }
 
 
+def _conditions(run: Run) -> dict:
+    """All that decides a run's results, in the form in which it is read back from a note."""
+    conditions = {
+        "name": run.name,
+        "delivery": run.inputs.batch,
+        "inputs": run.inputs.fingerprint(),
+        "rules": asdict(run.rules),
+        "options": {"strict": run.strict, "single_file": run.single_file},
+    }
+    return json.loads(json.dumps(conditions, default=str))
+
+
+def _begin_or_resume(run: Run) -> int:
+    """The number of this run. Only the last one can be resumed: it may have replaced any table."""
+    runs, conditions = run.warehouse.root / "runs", _conditions(run)
+    begun = [int(name.removesuffix(".json")) for name in runs.names() if name.endswith(".json")]
+    last = max(begun, default=0)
+    if last:
+        earlier = (runs / f"{last}.json").read_note()
+        changed = [name for name in conditions if conditions[name] != earlier[name]]
+        if not changed:
+            return last
+        if run.name is not None and "name" not in changed:
+            raise ValueError(f"run {run.name!r} was begun with other {', '.join(changed)}")
+        log.info("redoing all jobs, as these have changed: %s", ", ".join(changed))
+    (runs / f"{last + 1}.json").write_note(conditions)
+    return last + 1
+
+
 def refresh(run: Run) -> DataFrame:
     """Do the refresh jobs that this run has not finished yet, and return `summarize_results`.
 
-    A run without a name is named after its claim delivery. Starting it again goes on after its last
-    finished job; a new delivery or a new name redoes everything.
+    Starting a run again goes on after its last finished job. If the delivery, any input, the rules
+    or the options have changed, all jobs are redone; a run that was given a name refuses instead.
     """
-    batch = run.inputs.batch
-    run = replace(run, inputs=run.inputs.using(batch), name=run.name or f"delivery-{batch}")
-    progress = run.warehouse.root / "runs" / quote(run.name, safe="")
+    inputs = run.inputs.listed_anew()
+    run = replace(run, inputs=inputs.using(inputs.batch))
+    number = _begin_or_resume(run)
+    run = replace(run, name=f"refresh-{number}")
     for name, job in REFRESH_JOBS.items():
-        finished = progress / f"{name}.json"
+        finished = run.warehouse.root / "runs" / str(number) / f"{name}.json"
         if not finished.exists():
             log.info("%s: running", name)
-            job(run)
-            finished.write_note({"batch": batch})
-        elif finished.read_note()["batch"] != batch:
-            raise ValueError(f"run {run.name!r} was begun with a delivery other than {batch!r}")
+            with scratch_scope():
+                job(run)
+            finished.write_note({})
     return summarize_results(run.warehouse)
 
 
