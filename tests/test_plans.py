@@ -1,13 +1,22 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support.frames import assert_same
+from tests.support.frames import assert_same, frame, values
 from therapyflow import Inputs, Rules
 from therapyflow.concurrency import side_by_side
+from therapyflow.jobs.deliveries import recent_deliveries
+from therapyflow.jobs.sales import allocate_sales
+from therapyflow.operators import combinations
+from therapyflow.operators.allocation import with_market_shares
+from therapyflow.operators.skew import PARTITION_BYTES, spread_by
 from therapyflow.plans import CohortClaimsPlan, MarketPlan, SalesPlan, TreatmentPlan
+from therapyflow.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -58,6 +67,65 @@ def test_whole_study_needs_no_python_and_no_cross_join(spark, data_dir, explain)
     assert not re.search("Python|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """The columns of every Parquet table that is written during the test."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        written.append(writer._df.columns)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return written
+
+
+def test_large_allocation_stores_the_sales_rows_once(
+    spark, odd_dir, odd_expected, warehouse, as_if_large, stored_columns, explain
+):
+    warehouse.replace("regimens", spark.createDataFrame(odd_expected["regimen_output"]))
+    for name in ("national_sales", "historical_sales"):
+        warehouse.replace(name, spark.createDataFrame(odd_expected[name]))
+    final = allocate_sales(Inputs(spark, odd_dir), warehouse)
+    assert_same(final, odd_expected["final_sales"])
+    assert ["peak_share" in found for found in stored_columns if "origin" in found] == [False, True]
+
+    one_market = final.drop("ms_ref", "peak_share").withColumn("calendar_quarter", F.lit("2020 Q1"))
+    plan = explain(with_market_shares(one_market))
+    assert ["group_key", "salt"] in shuffle_keys(plan) and "Window" not in plan
+
+
+def test_claims_merge_skips_the_deliveries_before_the_last_applied(spark, data_dir, explain):
+    feeds = TreatmentPlan(Inputs(spark, data_dir)).feeds
+    plan = explain(recent_deliveries(feeds, {"MX": ["2024", ""], "RX": ["2018", ""]}), "formatted")
+    medical, pharmacy = (step for step in plan.split("\n\n") if "_claims.parquet" in step)
+    assert "GreaterThanOrEqual(pt_batch_id,2024)" in medical
+    assert "GreaterThanOrEqual(pt_batch_id,2018)" in pharmacy
+
+
+def test_frequent_sets_grow_from_stored_survivors_without_rare_products(spark, monkeypatch):
+    stored = []
+
+    def store(rows, label):
+        stored.append((label, materialize(rows, label)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(combinations, "materialize", store)
+    schema = "tumor string, hvid string, products array<string>, long_enough boolean"
+    runs = frame(spark, schema, [("t", "p", list("abcz"), True), ("t", "q", list("abc"), True)])
+    found = combinations.frequent_combinations(runs, runs.limit(0))
+    assert values(found, "combination") == [("a-b",), ("a-b-c",), ("a-c",), ("b-c",)]
+    survivors = [values(rows, "products", "rest") for label, rows in stored if label == "survivors"]
+    assert survivors == [[(["a", "b"], ["c"])] * 2, []]
+
+
+def test_partitions_for_heavy_work_grow_with_the_input(spark, data_dir, configure, explain):
+    configure(PARTITION_BYTES, "1000")
+    size = Path(data_dir, "pharmacy_claims.parquet").stat().st_size
+    plan = explain(spread_by(Inputs(spark, data_dir)["pharmacy_claims"], ["hvid"]))
+    assert size > 200_000 and f", {size // 1000}), REPARTITION_BY_NUM" in plan
+
+
 def test_changed_rules_reach_the_operators(spark, odd_dir, odd_expected):
     plan = TreatmentPlan(Inputs(spark, odd_dir), Rules(episode_rule="merged", grace_period=60))
     wanted = odd_expected.query(

@@ -53,8 +53,9 @@ def treatment_days(
 
 def _allocate(rows: DataFrame, days: str, sales: DataFrame) -> DataFrame:
     """Divide each brand's sales in a quarter over its rows in proportion to the column `days`."""
+    rows = materialize_if_large(rows, "treatment-days")
     totalled = with_group_aggregates(rows, BRAND_QUARTER, tot_days=F.sum(days))
-    return salted_join(totalled, sales, BRAND_QUARTER, "left").selectExpr(
+    return salted_join(totalled, sales, BRAND_QUARTER, "left", keys_from=rows).selectExpr(
         *totalled.columns,
         f"try_divide({days}, tot_days) AS prop",
         "tot_sales",
@@ -139,8 +140,8 @@ def attribute_sales(sales: DataFrame, routes: DataFrame, mechanisms: DataFrame)
         .groupBy(*MECHANISM_KEY)
         .agg(F.min("class_of_moa").alias("class_of_moa"))
     )
-    routed = salted_join(materialize_if_large(sales, "sales"), route, ["analog"], "left")
-    return salted_join(routed, mechanism, MECHANISM_KEY, "left").select(
+    routed = salted_join(sales, route, ["analog"], "left")
+    return salted_join(routed, mechanism, MECHANISM_KEY, "left", keys_from=sales).select(
         *sales.columns, "route_of_administration", "class_of_moa"
     )
 
@@ -180,7 +181,8 @@ def split_multi_indication(
 def with_market_shares(sales: DataFrame) -> DataFrame:
     """The final sales table: each row's share of its market in the quarter, and the peak of that.
 
-    Rows whose market or regimen is not fully known get neither.
+    Rows whose market or regimen is not fully known get neither. A large `sales` is read three
+    times, twice only for a few columns, and should come from a stored table.
     """
 
     def if_known(keys: list[str], value: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.regimens import regimen_name
 from therapyflow.operators.frames import union_all
-from therapyflow.operators.skew import broadcast_if_small
+from therapyflow.operators.skew import broadcast_if_small, salted_join
 from therapyflow.sources.scratch import materialize
 
 SET = ["tumor", "products"]
@@ -36,18 +36,24 @@ def frequent_combinations(
     """
     baskets = runs.where("long_enough").selectExpr("tumor", "hvid", "products AS rest").distinct()
     empty_set = F.array().cast("array<string>")
-    candidates = materialize(baskets, "baskets").withColumn("products", empty_set)
-    totals = _count_patients(candidates).selectExpr("tumor", "patients AS treated")
+    baskets = materialize(baskets, "baskets").withColumn("products", empty_set)
+    totals = _count_patients(baskets).selectExpr("tumor", "patients AS treated")
     totals = broadcast_if_small(materialize(totals, "treated"))
     is_frequent = f"patients >= {min_patients} AND 100 * patients >= {min_percent} * treated"
 
-    levels: list[DataFrame] = []
-    candidates = _extend(candidates)
-    while not levels or not levels[-1].isEmpty():
-        candidates = _extend(candidates)
-        frequent = _count_patients(candidates).join(totals, "tumor").where(is_frequent)
-        levels.append(materialize(frequent, "frequent-sets"))
-        candidates = candidates.join(broadcast_if_small(levels[-1]), SET, "left_semi")
+    def frequent(candidates: DataFrame) -> DataFrame:
+        found = _count_patients(candidates).join(totals, "tumor").where(is_frequent)
+        return materialize(found, "frequent-sets")
+
+    singles = frequent(_extend(baskets)).groupBy("tumor")
+    common = singles.agg(F.expr("collect_list(products[0]) AS common"))
+    without_rare = F.sort_array(F.array_intersect("rest", "common"))
+    survivors = _extend(salted_join(baskets, common, ["tumor"]).withColumn("rest", without_rare))
+    levels = [frequent(_extend(survivors))]
+    while not levels[-1].isEmpty():
+        extensible = _extend(survivors).where("size(rest) > 0")
+        survivors = materialize(salted_join(extensible, levels[-1], SET, "left_semi"), "survivors")
+        levels.append(frequent(_extend(survivors)))
 
     listed = approved.selectExpr(*SET, "true AS listed").distinct()
     return (

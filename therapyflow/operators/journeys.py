@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapyflow.operators.regimens import split_by_period
-from therapyflow.operators.skew import salted_join, with_group_aggregates, with_heavier_rows
+from therapyflow.operators.skew import (
+    materialize_if_large,
+    salted_join,
+    with_group_aggregates,
+    with_heavier_rows,
+)
 from therapyflow.sources.scratch import materialize
 
 
@@ -129,5 +134,6 @@ def monthly_patient_share(lines: DataFrame) -> DataFrame:
         .groupBy(*market, "regimen")
         .agg(F.count("*").alias("patients"), F.sum("days").alias("patient_days"))
     )
+    months = materialize_if_large(months, "regimen-months")
     totalled = with_group_aggregates(months, market, market_days=F.sum("patient_days"))
     return totalled.selectExpr(*months.columns, "patient_days / market_days AS day_share")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from therapyflow.functions.dates import quarter_label, quarter_number
 from therapyflow.operators.allocation import BRAND_IN_MARKET
-from therapyflow.operators.skew import spread_by, with_group_aggregates
+from therapyflow.operators.skew import materialize_if_large, spread_by, with_group_aggregates
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.schemas import ENTRY, MARKET, SALES_EXPORT
 
@@ -108,6 +108,7 @@ def launch_aligned_sales(
 def market_sales_shares(history: DataFrame) -> DataFrame:
     """Each entry's `sales_share` of its market and its `competitors`, in quarters with sales."""
     sales = history.selectExpr(*ENTRY, "quarter", "coalesce(sales_final, 0D) AS sales")
+    sales = materialize_if_large(sales, "market-sales")
     totalled = with_group_aggregates(
         sales, [*MARKET, "quarter"], market_sales=F.sum("sales"), entries=F.count("*")
     )

@@ -66,9 +66,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small else lookup
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` reads more than one task should handle."""
+    return not _reads_at_most(rows, SINGLE_TASK_BYTES)
+
+
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     """Store rows that come from a large input and will be read more than once."""
-    return rows if _reads_at_most(rows, SINGLE_TASK_BYTES) else materialize(rows, label)
+    return materialize(rows, label) if is_large(rows) else rows
 
 
 def task_count(rows: DataFrame) -> int:
@@ -94,7 +99,7 @@ def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     One pass with a frequent-items sketch finds them. They are told by hash; a collision only makes
     a light key take the path of a hot one.
     """
-    if _reads_at_most(rows, SINGLE_TASK_BYTES):
+    if not is_large(rows):
         return None
     key_hash = F.xxhash64(*keys)
     heaviest = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
@@ -104,46 +109,64 @@ def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+def _dealt_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, is_hot: Column | None
 ) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `lookup` of any size with few rows per key.
-
-    The rows of a hot key are dealt over all partitions, and only that key's lookup rows are copied
-    to each. Finding the hot keys takes one more pass over the keys of `rows`; a small lookup is
-    simply broadcast. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
-    """
-    lookup, is_small = _sized(lookup)
-    if is_small:
-        return rows.join(F.broadcast(lookup), keys, how)
-    is_hot = hot_key_test(rows, keys)
+    """Deal the rows of hot keys over all partitions, and copy only their lookup rows to each."""
     if is_hot is None:
         return rows.join(lookup, keys, how)
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     # The partition id separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     dealt = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("salt", F.explode(every_salt))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `lookup` of any size with few rows per key.
+
+    A small lookup is simply broadcast. Otherwise hot keys are salted. Finding them takes one more
+    pass over the keys of `rows`, or of `keys_from` if that has the same ones at less cost. `how` is
+    'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    lookup, is_small = _sized(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), keys, how)
+    is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
+    return _dealt_join(rows, lookup, keys, how, is_hot)
+
+
 def with_group_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window over `keys` would.
 
-    Light groups do go through a window. Hot groups are never brought together: they are aggregated
-    where they lie, and their at most `MAX_HOT_KEYS` results are broadcast back.
+    Large groups are never brought together. They are aggregated where they lie, and only the narrow
+    result is stored and joined back; its counts tell the hot keys. `rows` is then read twice, so it
+    should be stored or cheap to compute.
     """
-    group = Window.partitionBy(*keys)
-    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    rows = materialize_if_large(rows, "groups")
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return rows.withColumns(windowed)
-    hot = rows.where(is_hot).withColumn("hot_key", F.struct(*keys))
-    totals = hot.groupBy("hot_key").agg(*[value.alias(name) for name, value in aggregates.items()])
-    light = rows.where(~is_hot).withColumns(windowed)
-    return light.unionByName(hot.join(F.broadcast(totals), "hot_key").drop("hot_key"))
+    if not is_large(rows):
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    keyed = rows.withColumn("group_key", F.struct(*keys))
+    named = [value.alias(name) for name, value in aggregates.items()]
+    groups = keyed.groupBy("group_key").agg(F.count("*").alias("group_rows"), *named)
+    groups = materialize(groups, "group-totals")
+    totals = groups.drop("group_rows")
+    if _reads_at_most(totals, BROADCAST_BYTES):
+        return keyed.join(F.broadcast(totals), "group_key").drop("group_key")
+    key_hash = F.xxhash64("group_key")
+    threshold = groups.agg(F.sum("group_rows")).scalar() / (2 * shuffle_partitions(rows))
+    hot = groups.where(F.col("group_rows") > threshold).agg(F.collect_set(key_hash)).first()[0]
+    is_hot = key_hash.isin(hot) if hot else None
+    return _dealt_join(keyed, totals, ["group_key"], "inner", is_hot).drop("group_key")
 
 
 def with_heavier_rows(rows: DataFrame, group: str, weight: str) -> DataFrame:

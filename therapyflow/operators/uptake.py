@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from therapyflow.functions.dates import month_number, month_start, quarter_first, quarter_label
 from therapyflow.functions.numbers import finite
 from therapyflow.operators.launches import TARGET
-from therapyflow.operators.skew import broadcast_if_small, spread_by, with_group_aggregates
+from therapyflow.operators.skew import (
+    broadcast_if_small,
+    materialize_if_large,
+    spread_by,
+    with_group_aggregates,
+)
 from therapyflow.sources.schemas import CURVE_POINTS, ENTRY, MARKET
 
 CURVE = ["uptake_curve", "time_to_peak"]
@@ -172,6 +177,7 @@ def quarter_allocation(monthly: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.sum("weighted_share").alias("total_share"))
         .join(entries.select(*ENTRY, *details), ENTRY)
     )
+    quarters = materialize_if_large(quarters, "quarter-shares")
     totalled = with_group_aggregates(
         quarters, ["analog_brand_name", "quarter_start"], brand_total=F.sum("total_share")
     )

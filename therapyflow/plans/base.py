@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from therapyflow.operators.skew import is_large
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.scratch import materialize
@@ -20,6 +21,7 @@ class Plan:
     def __init__(self, inputs: Inputs, rules: Rules = DEFAULT_RULES, **given: DataFrame) -> None:
         self.inputs = inputs
         self.rules = rules
+        self._stored = set(given)
         for name, rows in given.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise TypeError(f"{type(self).__name__} has no result named {name!r}")
@@ -28,5 +30,10 @@ class Plan:
     def keep(self, *names: str) -> Self:
         """Compute and store these results, in this order, because several others will read them."""
         for name in names:
-            setattr(self, name, materialize(getattr(self, name), name))
+            if name not in self._stored:
+                setattr(self, name, materialize(getattr(self, name), name))
+                self._stored.add(name)
         return self
+
+    def keep_if_large(self, name: str) -> Self:
+        return self.keep(name) if is_large(getattr(self, name)) else self

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from therapyflow.operators import launches, national_sales, reports, uptake
-from therapyflow.operators.skew import materialize_if_large
 from therapyflow.plans.base import Plan
 from therapyflow.sources.scratch import materialize
 
@@ -21,7 +20,8 @@ class MarketPlan(Plan):
 
     @cached_property
     def brand_sales(self) -> DataFrame:
-        return materialize_if_large(national_sales.brand_sales(self.national_sales), "brand-sales")
+        """From stored sales, since the size of wide extracts says little about this lookup's."""
+        return national_sales.brand_sales(self.keep("national_sales").national_sales)
 
     @cached_property
     def aligned_sales(self) -> DataFrame:

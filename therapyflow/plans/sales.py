@@ -42,9 +42,9 @@ class SalesPlan(TreatmentPlan, MarketPlan):
 
     @cached_property
     def split_sales(self) -> DataFrame:
-        return allocation.split_multi_indication(
-            self.attributed_sales, self.inputs["epi_split"], self.rules
-        )
+        """Made from the only stored copy of the sales rows, as the shares read it again."""
+        attributed = self.keep_if_large("attributed_sales").attributed_sales
+        return allocation.split_multi_indication(attributed, self.inputs["epi_split"], self.rules)
 
     @cached_property
     def final_sales(self) -> DataFrame:

@@ -15,8 +15,10 @@ from therapyflow.operators import (
     products,
     regimens,
 )
+from therapyflow.operators.frames import union_all
 from therapyflow.operators.skew import salted_join, spread_by
 from therapyflow.plans.base import Plan
+from therapyflow.sources.inputs import CODE_LISTS
 
 
 class TreatmentPlan(Plan):
@@ -39,6 +41,10 @@ class TreatmentPlan(Plan):
     def brands(self) -> DataFrame:
         return codes.tumor_brands(self.inputs["analog_ref"])
 
+    @cached_property
+    def code_lists(self) -> DataFrame:
+        return union_all([self.inputs[name] for name in CODE_LISTS.values()])
+
     @cached_property
     def brand_catalog(self) -> DataFrame:
         inputs = self.inputs
@@ -109,7 +115,8 @@ class TreatmentPlan(Plan):
     @cached_property
     def service_days(self) -> DataFrame:
         """Of all patients, indicated or not."""
-        return spread_by(products.service_days(self.covered_claims), episodes.COURSE)
+        days = products.service_days(self.covered_claims.where("hvid IS NOT NULL"))
+        return spread_by(days, episodes.COURSE)
 
     @cached_property
     def episodes(self) -> DataFrame:
