@@ -33,6 +33,7 @@ def write_csv_drop(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in lists.items():
         write_csv_file(folder / f"{name}.csv", schemas.INPUTS[name].names, rows)
     for name, prefix in {"early": "sales_usd_mnf", "late": "usd_mnf"}.items():
-        columns = ["product", "country", *(c for c in WIDE.names if c.startswith(prefix))]
+        quarters = [column for column in WIDE.names if column.startswith(prefix)]
+        columns = ["product", "country", "pack_id", *quarters]
         write_csv_file(folder / "sales_wide" / f"{name}.csv", columns, tables["sales_wide"])
     return str(folder)

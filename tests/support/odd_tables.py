@@ -39,7 +39,9 @@ WIDE_COLUMNS = [
     *(f"sales_usd_mnf_{month:02d}_{year}" for year in range(2008, 2012) for month in (3, 6, 9, 12)),
     *(f"usd_mnf_q{quarter}_{year}" for year in range(2012, 2019) for quarter in (1, 2, 3, 4)),
 ]
-WIDE = schemas.columns(["extract_name", "country", "product", *WIDE_COLUMNS])
+WIDE = schemas.columns(
+    ["pack_id", "extract_name", "country", "product", *WIDE_COLUMNS], pack_id=schemas.LONG
+)
 NEVER_NULL = {"claim_id", "pt_batch_id", "code_system", "extract_name"}
 
 
@@ -104,6 +106,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     approval = market | {"analog_molecule_name": MOLECULES, "class_of_moa": CLASSES}
     sold = BRANDS + [f"Brand {number}" for number in range(12)]
     sale = {"country": ["US"] * 6 + ["us", "US "], "product": sold + ["BÉTA", ""]}
+    sale["pack_id"] = [1, 2, 3]
     catalog = coded(
         2,
         level3=MOLECULES,
@@ -180,7 +183,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "sales_long": draw(
             600,
-            calendar_quarter=[f"Q{q} {year}" for q in (1, 2, 3, 4) for year in (2019, 2020, 2021)]
+            calendar_quarter=[f"Q{q} {year}" for q in (1, 2, 3, 4) for year in range(2018, 2022)]
             + ["Total", "Q5 2020", "Q1 2030\n", "2021-Q3"],
             usd_mnf=AMOUNTS,
             **sale,

@@ -1,6 +1,7 @@
 """The jobs over dirty inputs: what they write, and that they survive being stopped."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,14 @@ from tests.support.frames import assert_same, table, values
 from tests.support.odd_tables import BATCHES, odd_tables, write_tables
 from tests.support.plain import PlainSql
 from tests.support.stops import Stopped, stopping_before
-from therapyflow import Inputs, Warehouse
+from therapyflow import Inputs, Rules, Warehouse
 from therapyflow.cli import main
 from therapyflow.jobs import deliveries, references, sales, treatment
 from therapyflow.jobs.refresh import Run, refresh
 from therapyflow.operators.quality import DuplicateKeyError
+from therapyflow.plans import TreatmentPlan
 from therapyflow.queries.deliveries import regimen_refresh_merge
+from therapyflow.queries.sales import RESTATED_SALES_SQL, sales_restatement
 
 PARQUET_INPUTS = ["medical_claims", "pharmacy_claims", "code_catalog", "tumor_scope"]
 
@@ -34,7 +37,7 @@ def refreshed(spark, tmp_path_factory):
     """A refresh from CSV files that was stopped just after its cohort version, and then resumed."""
     folder, tables = tmp_path_factory.mktemp("refresh"), odd_tables()
     feeds = write_tables(folder / "feeds", {name: tables[name] for name in PARQUET_INPUTS})
-    inputs = Inputs(spark, feeds, write_csv_drop(folder / "files", tables))
+    inputs = Inputs(spark, feeds, write_csv_drop(folder / "files", tables), multiline_sales=True)
     run = Run(inputs, Warehouse(spark, str(folder / "output")))
     with stopping_before("patient_selection.json"), pytest.raises(Stopped):
         refresh(run)
@@ -85,10 +88,61 @@ def test_refresh_writes_one_file_per_export(refreshed):
     assert exports == ["market_share_pivot", "sales", "sales_pivot"]
 
 
-def test_named_run_cannot_change_its_delivery(refreshed):
-    run, _ = refreshed
-    with pytest.raises(ValueError, match="delivery"):
-        refresh(Run(run.inputs.using(BATCHES[0]), run.warehouse, name=f"delivery-{BATCHES[-1]}"))
+@pytest.fixture
+def started(monkeypatch):
+    """The runs for which a refresh has started its job, of which there is then only this one."""
+    runs = []
+    monkeypatch.setattr("therapyflow.jobs.refresh.REFRESH_JOBS", {"job": runs.append})
+    monkeypatch.setattr("therapyflow.jobs.refresh.summarize_results", lambda warehouse: None)
+    return runs
+
+
+def test_refresh_is_redone_for_other_rules_or_inputs(spark, odd_dir, warehouse, tmp_path, started):
+    usual = Run(Inputs(spark, odd_dir, str(tmp_path)), warehouse)
+    merged = replace(usual, rules=Rules(episode_rule="merged"))
+    for run in (usual, usual, merged, merged, usual, replace(usual, strict=True), usual):
+        refresh(run)
+    assert [run.rules.episode_rule[0] for run in started] == ["a", "m", "a", "a", "a"]
+
+    (tmp_path / "dos_ref.csv").write_text("product_name,days_supply,grace_period\nalpha,7,7\n")
+    refresh(usual)
+    assert values(started[5].inputs.get("dos_ref")) == [("alpha", 7, 7)]
+    for days in (1, 1, 2):
+        given = usual.inputs.using(dos_ref=table(spark, "dos_ref", [("alpha", days, days)]))
+        refresh(Run(given, warehouse))
+    assert len(started) == 8
+
+
+def test_named_run_cannot_change_its_delivery_or_rules(inputs, warehouse, started):
+    named = Run(inputs, warehouse, name="spring")
+    refresh(named)
+    with pytest.raises(ValueError, match="other delivery"):
+        refresh(replace(named, inputs=inputs.using(BATCHES[0])))
+    with pytest.raises(ValueError, match="other rules"):
+        refresh(replace(named, rules=Rules(signed_amounts=True)))
+    refresh(replace(named, name="summer"))
+    assert len(started) == 2
+
+
+def test_set_up_job_does_not_override_the_rules(spark, inputs, warehouse):
+    def covered(inputs):
+        stored = references.with_stored_references(inputs, warehouse)
+        return TreatmentPlan(stored, Rules(grace_period=90, days_supply=5)).covered_claims
+
+    def grace_periods(inputs):
+        return set(values(covered(inputs).where("grace_period != 90"), "product", "grace_period"))
+
+    before = covered(inputs)
+    references.load_references(inputs, warehouse)
+    assert_same(covered(inputs), before)
+
+    first, second = (
+        inputs.using(dos_ref=table(spark, "dos_ref", [("Chemo", None, days)])) for days in (7, 8)
+    )
+    assert grace_periods(first) == {("chemo", 7)}
+    references.load_references(first, warehouse)
+    assert grace_periods(inputs) == {("chemo", 7)}
+    assert grace_periods(second) == {("chemo", 8)}
 
 
 @pytest.mark.parametrize(
@@ -139,6 +193,20 @@ def test_claims_merge_completes_a_delivery_that_had_only_begun(spark, inputs, wa
     assert merge(["m1", "m2"], ["r1"]) == [("m1",), ("m2",), ("r1",)]
 
 
+def test_claims_merge_applies_every_corrected_resend(spark, inputs, warehouse):
+    def merge(*claims):
+        rows = [{"claim_id": claim, "hvid": hvid, "pt_batch_id": "1"} for claim, hvid in claims]
+        feeds = {"medical_claims": rows, "pharmacy_claims": []}
+        resent = inputs.using(**{name: table(spark, name, feeds[name]) for name in feeds})
+        merged = values(deliveries.merge_claims(resent, warehouse), "claim_id", "hvid")
+        return merged, warehouse.versioned("standing_claims").last_version()
+
+    assert merge(("a", "old"), ("b", "old")) == ([("a", "old"), ("b", "old")], 1)
+    assert merge(("b", "old"), ("a", "old")) == ([("a", "old"), ("b", "old")], 1)
+    assert merge(("a", "new"), ("b", "new")) == ([("a", "new"), ("b", "new")], 2)
+    assert merge(("b", None)) == ([("a", "new"), ("b", None)], 3)
+
+
 def test_quarantine_and_accepted_rows_make_up_the_delivery(inputs, warehouse, odd_expected):
     failed = deliveries.quarantine_claims(inputs, warehouse)
     wanted = odd_expected["claim_quarantine"]
@@ -147,12 +215,25 @@ def test_quarantine_and_accepted_rows_make_up_the_delivery(inputs, warehouse, od
     assert_same(together, odd_expected["current_claims"])
 
 
-def test_regimen_merge_reports_and_applies_all_changes(
-    inputs, warehouse, odd_dir, odd_expected, tmp_path
-):
+@pytest.fixture(scope="module")
+def earlier(tmp_path_factory):
+    """The expected results before the last delivery."""
     tables = odd_tables()
     fills = [row for row in tables["pharmacy_claims"] if row["pt_batch_id"] != BATCHES[-1]]
-    earlier = PlainSql(write_tables(tmp_path / "earlier", tables | {"pharmacy_claims": fills}))
+    folder = tmp_path_factory.mktemp("earlier")
+    return PlainSql(write_tables(folder, tables | {"pharmacy_claims": fills}))
+
+
+def test_restatement_compares_the_sales_of_two_deliveries(spark, odd_dir, odd_expected, earlier):
+    odd_expected.database.register("old_sales", earlier["final_sales"])
+    wanted = odd_expected.query(RESTATED_SALES_SQL, "final_sales")
+    assert set(wanted["found_in"].to_pylist()) == {"old", "new", "both"}
+    assert_same(sales_restatement(spark, odd_dir), wanted)
+
+
+def test_regimen_merge_reports_and_applies_all_changes(
+    inputs, warehouse, odd_dir, odd_expected, earlier
+):
     old, new = (
         {(row["hvid"], row["regimen_start"]): row for row in plain["labelled_regimens"].to_pylist()}
         for plain in (earlier, odd_expected)
@@ -188,3 +269,10 @@ def test_command_line_passes_rules_to_jobs(spark, odd_dir, warehouse):
 def test_command_line_stores_a_query(spark, odd_dir, odd_expected, tmp_path):
     main(["query", "tumor_drug_codes", "--tables", odd_dir, "--output", str(tmp_path / "codes")])
     assert_same(spark.read.parquet(str(tmp_path / "codes")), odd_expected["tumor_drug_codes"])
+
+
+def test_command_line_passes_delivery_and_rules_to_a_query(spark, odd_dir, earlier, tmp_path):
+    places = ["--tables", odd_dir, "--output", str(tmp_path / "claims")]
+    main(["query", "product_claims", *places, "--batch", BATCHES[-2], "--grace-period", "45"])
+    found = spark.read.parquet(str(tmp_path / "claims"))
+    assert values(found, "grace_period") == [(45,)] * earlier["product_claims"].num_rows

@@ -4,7 +4,17 @@ import pytest
 
 from tests.support.frames import assert_same
 from therapyflow import Inputs
-from therapyflow.operators import combinations, deliveries, journeys, launches, quality, reports
+from therapyflow.operators import (
+    combinations,
+    comparisons,
+    deliveries,
+    journeys,
+    launches,
+    national_sales,
+    persistence,
+    quality,
+    reports,
+)
 from therapyflow.plans import SalesPlan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -50,6 +60,17 @@ REPORTS = {
     "sales_reconciliation": lambda plan: quality.reconcile_sales(
         plan.final_sales, plan.brand_sales
     ),
+    "code_list_audit": lambda plan: deliveries.audit_code_lists(
+        plan.claims, plan.inputs["code_catalog"], plan.code_lists, plan.inputs.batch
+    ),
+    "claim_completeness": lambda plan: deliveries.month_completeness(plan.feeds, plan.inputs.batch),
+    "sales_extract_overlap": lambda plan: national_sales.extract_overlap(
+        plan.inputs.wide_extracts(), plan.inputs["sales_long"]
+    ),
+    "product_adherence": lambda plan: persistence.first_year_adherence(
+        plan.service_days, plan.patients
+    ),
+    "history_model_validation": lambda plan: comparisons.model_agreement(plan.final_sales),
 }
 
 

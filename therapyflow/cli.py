@@ -1,4 +1,4 @@
-"""The command line: `python -m therapyflow run | follow | query`."""
+"""The command line: `python -m therapyflow run | follow | query | superseded`."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from therapyflow.jobs.refresh import JOBS, Run, refresh
+from therapyflow.jobs.retention import superseded_folders
 from therapyflow.queries import cohorts, deliveries, journeys, markets, predictions, regimens, sales
 from therapyflow.rules import EPISODE_RULES, Rules
 from therapyflow.session import start_session
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     study = argparse.ArgumentParser(add_help=False)
     study.add_argument("--tables", required=True, help="folder of the Parquet inputs")
     study.add_argument("--files", help="folder of inputs in CSV; these take precedence")
-    study.add_argument("--output", required=True, help="folder for tables and exports")
+    study.add_argument("--multiline-sales", action="store_true", help="their values may span lines")
     study.add_argument("--batch", help="claim delivery to use instead of the latest")
     rules = study.add_argument_group("rules", argument_default=argparse.SUPPRESS)
     rules.add_argument("--first-approval", type=date.fromisoformat)
@@ -51,18 +52,20 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--episode-rule", choices=EPISODE_RULES)
     rules.add_argument("--grace-period", type=int)
     rules.add_argument("--signed-amounts", action="store_true")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder for tables and exports")
 
     parser = argparse.ArgumentParser(prog="therapyflow")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[study], help="run one job, or a whole refresh")
+    run = commands.add_parser("run", parents=[study, output], help="run one job, or a refresh")
     run.add_argument("job", choices=["refresh", *JOBS])
     run.add_argument("--strict", action="store_true", help="stop if a key check fails")
-    run.add_argument("--run-name", help="start a refresh under a new name to redo all its jobs")
+    run.add_argument("--run-name", help="a new name redoes a refresh; an old one refuses changes")
     run.add_argument("--split-exports", action="store_true", help="write one CSV file per task")
     run.set_defaults(command=_run)
 
-    follow = commands.add_parser("follow", parents=[study], help="take in newly arrived files")
+    follow = commands.add_parser("follow", parents=[study, output], help="take in new files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--landing", required=True, help="folder with a subfolder per input")
     follow.add_argument("--files-per-increment", type=int)
@@ -70,21 +73,32 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--state-partitions", type=int, help="fixed at the first start")
     follow.set_defaults(command=_follow)
 
-    query = commands.add_parser("query", help="compute one result")
+    query = commands.add_parser("query", parents=[study], help="compute one result")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("--tables", required=True, help="folder of the Parquet inputs")
     query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
     query.set_defaults(command=_query)
+
+    superseded = commands.add_parser("superseded", parents=[output], help="list unneeded folders")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
-def _study(spark: SparkSession, options: argparse.Namespace) -> tuple[Inputs, Warehouse, Rules]:
+def _rules(options: argparse.Namespace) -> Rules:
     changed = {rule.name for rule in fields(Rules)} & vars(options).keys()
-    return (
-        Inputs(spark, options.tables, options.files, batch=options.batch),
-        Warehouse(spark, options.output),
-        Rules(**{name: getattr(options, name) for name in changed}),
-    )
+    return Rules(**{name: getattr(options, name) for name in changed})
+
+
+def _input_options(options: argparse.Namespace) -> dict:
+    return {
+        "files_dir": options.files,
+        "batch": options.batch,
+        "multiline_sales": options.multiline_sales,
+    }
+
+
+def _study(spark: SparkSession, options: argparse.Namespace) -> tuple[Inputs, Warehouse, Rules]:
+    inputs = Inputs(spark, options.tables, **_input_options(options))
+    return inputs, Warehouse(spark, options.output), _rules(options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,13 +116,19 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.tables)
+    query = QUERIES[options.name]
+    result = query(spark, options.tables, rules=_rules(options), **_input_options(options))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in superseded_folders(Warehouse(spark, options.output)):
+        print(folder)
+
+
 def main(arguments: list[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -35,6 +35,13 @@ def backfill_cohort(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def publish_cohort(warehouse: Warehouse, database: str | None = None) -> DataFrame:
+    """Make the complete versions the SQL table `cohort`, and report their sizes as read from it."""
+    warehouse.register("cohort", database)
+    published = warehouse.spark.table(f"{database}.cohort" if database else "cohort")
+    return cohort.version_sizes(published)
+
+
 def select_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace the cohort claims by the current delivery's claims of the latest cohort version."""
     members = warehouse.versioned("cohort").latest()

@@ -1,6 +1,6 @@
 """The patients of each tumor, and their claims. All tumors are handled in one pass."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapyflow.functions.codes import strip_dots
@@ -114,3 +114,21 @@ def attrition(
         .groupBy("tumor")
         .agg(*[F.count_if(stage).alias(stage) for stage in stages])
     )
+
+
+def version_sizes(versions: DataFrame) -> DataFrame:
+    """The rows and patients of each tumor in each version of the cohort."""
+    sources = {"by_rx": "RX", "by_mx": "MX", "by_px": "PX"}
+    key = ["version_key", "tumor_group", "pt_batch_id"]
+    patients = versions.groupBy(*key, "hvid").agg(
+        F.count("*").alias("row_count"),
+        *[F.bool_or(F.col("source") == source).alias(name) for name, source in sources.items()],
+    )
+    sizes = patients.groupBy(*key).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("hvid").alias("patients"),
+        *[F.count(F.when(F.col(name), F.col("hvid"))).alias(name) for name in sources],
+    )
+    # One row per version and tumor is left, so they may all meet.
+    latest = F.max("version_key").over(Window.partitionBy())
+    return sizes.withColumn("is_latest", F.col("version_key") == latest)

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.functions.codes import is_drug_code
+from therapyflow.functions.dates import month_number
 from therapyflow.functions.numbers import supply_days
-from therapyflow.operators.claims import live
+from therapyflow.operators.claims import in_batch, live
 from therapyflow.operators.codes import CODE, standardized
 from therapyflow.operators.frames import union_all
+from therapyflow.operators.products import DRUG_NAME, PROCEDURE_NAME
 from therapyflow.operators.skew import broadcast_if_small, salted_join
+from therapyflow.sources.scratch import materialize
 
 CLAIM = ["source", "claim_id"]
 CODE_SYSTEMS = {"ndc_code": "NDC", "procedure_code": "HCPCS", "diagnosis_code": "ICD10"}
@@ -53,21 +56,29 @@ def with_reasons(claims: DataFrame) -> DataFrame:
     return claims.withColumn("reasons", F.nullif(reasons, F.lit("")))
 
 
+def _catalogued(catalog: DataFrame, batch: str | None) -> DataFrame:
+    batch_id = F.col("pt_batch_id")
+    return catalog.select(
+        *CODE, (batch_id == batch).alias("current"), (batch_id < batch).alias("older")
+    )
+
+
+def _claim_codes(claims: DataFrame) -> DataFrame:
+    used = claims.withColumnsRenamed(CODE_SYSTEMS).unpivot("hvid", [*CODE_SYSTEMS.values()], *CODE)
+    return standardized(used.where("code IS NOT NULL"))
+
+
 def unmapped_codes(
     claims: DataFrame, catalog: DataFrame, code_lists: DataFrame, batch: str | None
 ) -> DataFrame:
     """The codes in claims that the delivery's catalogue lacks, and where else they are known."""
-    batch_id = F.col("pt_batch_id")
-    catalogued = catalog.select(
-        *CODE, (batch_id == batch).alias("current"), (batch_id < batch).alias("older")
-    )
+    catalogued = _catalogued(catalog, batch)
     mentions = standardized(union_all([catalogued, code_lists.selectExpr(*CODE, "true AS listed")]))
     known = mentions.groupBy(*CODE).agg(
         *[F.bool_or(flag).alias(flag) for flag in ("current", "older", "listed")]
     )
-    used = claims.withColumnsRenamed(CODE_SYSTEMS).unpivot("hvid", [*CODE_SYSTEMS.values()], *CODE)
     return (
-        standardized(used.where("code IS NOT NULL"))
+        _claim_codes(claims)
         .join(broadcast_if_small(known), CODE, "left")
         .where("current IS NOT TRUE")
         .groupBy(*CODE)
@@ -80,6 +91,83 @@ def unmapped_codes(
     )
 
 
+def audit_code_lists(
+    claims: DataFrame, catalog: DataFrame, code_lists: DataFrame, batch: str | None
+) -> DataFrame:
+    """The `status` and claim volume of each listed code, and of drug codes that the list lacks.
+
+    A drug code is 'missing' if the delivery's catalogue has it under the name of a listed product.
+    """
+    meaning = f"""CASE code_system WHEN 'NDC' THEN {DRUG_NAME} WHEN 'HCPCS' THEN {PROCEDURE_NAME}
+                                   ELSE lower(tumor_group) END AS meaning"""
+    listed = code_lists.selectExpr(*CODE, "true AS listed", meaning)
+    products = code_lists.where("code_system = 'NDC'").selectExpr("lower(product) AS name")
+    expected = (
+        in_batch(catalog, batch)
+        .where("code_system = 'NDC'")
+        .selectExpr(*CODE, "explode(array(lower(level3), lower(level4))) AS name")
+        .join(products, "name", "left_semi")
+        .selectExpr(*CODE, "true AS expected")
+    )
+    mentions = standardized(union_all([listed, expected, _catalogued(catalog, batch)]))
+    flags = [F.bool_or(flag).alias(flag) for flag in ("listed", "expected", "current", "older")]
+    codes = (
+        mentions.groupBy(*CODE)
+        .agg(F.size(F.collect_set("meaning")).alias("meanings"), *flags)
+        .where("code IS NOT NULL AND (listed OR expected)")
+        .selectExpr(
+            *CODE,
+            """CASE WHEN listed IS NULL THEN 'missing' WHEN meanings > 1 THEN 'conflict'
+                    WHEN current THEN 'ok' WHEN older THEN 'retired'
+                    ELSE 'unknown' END AS status""",
+            "meanings",
+        )
+    )
+    used = salted_join(_claim_codes(claims), codes.select(CODE), CODE, "left_semi")
+    volume = used.groupBy(*CODE).agg(
+        F.expr("count(*) AS claim_rows"), F.expr("count(DISTINCT hvid) AS patients")
+    )
+    return codes.join(volume, CODE, "left").fillna(0)
+
+
+def month_completeness(feeds: DataFrame, batch: str | None) -> DataFrame:
+    """How many of each service month's claims in `batch` every earlier delivery already had.
+
+    The feeds are read and shuffled once: each claim gathers the deliveries that hold it.
+    """
+    batch_id = F.col("pt_batch_id")
+    claims = (
+        live(feeds)
+        .where((batch_id <= batch) & F.col("date_service").isNotNull())
+        .groupBy(*CLAIM, F.trunc("date_service", "month").alias("month_start"))
+        .agg(F.collect_set(batch_id).alias("batches"), F.bool_or(batch_id == batch).alias("stays"))
+    )
+    counts = (
+        claims.withColumn("pt_batch_id", F.explode("batches"))
+        .groupBy("source", "pt_batch_id", "month_start")
+        .agg(F.count("*").alias("claims_then"), F.count_if("stays").alias("claims_known"))
+    )
+    counts = materialize(counts, "claims-per-month")
+
+    dashed = F.regexp_replace(batch_id, r"^(\d{4})(\d\d)", "$1-$2-")
+    batch_date = F.when(batch_id.rlike(r"^\d{8}\z"), dashed.try_cast("date"))
+    earlier = counts.where((batch_id < batch) & batch_date.isNotNull())
+    batches = earlier.groupBy("source").agg(F.collect_set(batch_id).alias("batches"))
+    current = in_batch(counts, batch).join(broadcast_if_small(batches), "source")
+    current = current.selectExpr(
+        "source", "explode(batches) AS pt_batch_id", "month_start", "claims_then AS claims_now"
+    )
+    lag = (month_number(batch_date) - month_number("month_start")).alias("lag_months")
+    measures = ["claims_then", "claims_now", "claims_known"]
+    return (
+        union_all([earlier, current])
+        .groupBy("source", "pt_batch_id", "month_start", lag)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
+        .where("lag_months >= 0")
+        .withColumn("completeness", F.try_divide("claims_known", "claims_now"))
+    )
+
+
 def batch_changes(feeds: DataFrame, old_batch: str | None, new_batch: str | None) -> DataFrame:
     """The claims whose set of rows differs between two deliveries, and how.
 

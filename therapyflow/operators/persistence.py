@@ -12,6 +12,7 @@ from therapyflow.operators.episodes import COURSE
 
 PRODUCT = ["tumor", "product"]
 PERIOD_DAYS = 30
+YEAR_DAYS = 365
 GRACE_PERIODS = (0, 15, 30, 60, 90)
 
 
@@ -109,3 +110,25 @@ def grace_period_sensitivity(
             F.expr("sum(covered_days) / sum(episodes) AS mean_episode_days"),
         )
     )
+
+
+def first_year_adherence(days: DataFrame, patients: DataFrame) -> DataFrame:
+    """The proportion of each course's first 365 days that supply covers, without grace days.
+
+    Each day of service adds the days by which it extends the reach of earlier supply, so overlaps
+    count once and no day is listed.
+    """
+    in_order = Window.partitionBy(*COURSE).orderBy("date_service")
+    reach = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    courses = (
+        days.withColumn("first_date", F.first("date_service").over(in_order))
+        .withColumn("day", F.datediff("date_service", "first_date"))
+        .where(f"day < {YEAR_DAYS}")
+        .withColumn("until", F.expr(f"least(day + days_supply, {YEAR_DAYS})"))
+        .withColumn("added", F.greatest(F.col("until") - F.greatest("day", reach), F.lit(0)))
+        .groupBy(*COURSE, "first_date")
+        .agg(F.expr("int(count(*)) AS service_days"), F.expr("int(sum(added)) AS covered_days"))
+    )
+    return courses.join(patients, "hvid").selectExpr(
+        "tumor", *courses.columns, f"covered_days / {YEAR_DAYS} AS proportion_covered"
+    )

@@ -1,6 +1,17 @@
 """Every result as one call: `query(spark, data_dir)` over a folder of Parquet input tables.
 
-These use the standard rules. Those that stand for a job run it in a temporary warehouse and return
-what it wrote; to keep the tables, or to change a rule, use `therapyflow.jobs` or
-`therapyflow.plans`. The folder `sql` states the exact results once more as plain SQL.
+Further `options` are those of `study`: other rules, another delivery, or a folder of CSV files.
+Queries that stand for a job run it in a temporary warehouse and return what it wrote; to keep the
+tables, use `therapyflow.jobs`. The folder `sql` states the exact results once more as plain SQL.
 """
+
+from pyspark.sql import SparkSession
+
+from therapyflow.plans import SalesPlan
+from therapyflow.rules import DEFAULT_RULES, Rules
+from therapyflow.sources.inputs import Inputs
+
+
+def study(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, **inputs) -> SalesPlan:
+    """The plan of all results. `inputs` are further arguments of `Inputs`, such as `batch`."""
+    return SalesPlan(Inputs(spark, data_dir, **inputs), rules)

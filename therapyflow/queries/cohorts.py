@@ -2,64 +2,70 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from therapyflow.jobs.treatment import append_cohort, backfill_cohort, select_claims
+from therapyflow.jobs.treatment import append_cohort, backfill_cohort, publish_cohort, select_claims
 from therapyflow.operators import codes, cohort, quality, sketches
-from therapyflow.plans import TreatmentPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.queries import study
 from therapyflow.sources.warehouse import Warehouse
 
 
-def tumor_drug_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumor_drug_codes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The drug codes of each tumor's brands, with the catalogue's generic and brand name."""
-    return codes.drug_codes(TreatmentPlan(Inputs(spark, data_dir)).brand_catalog)
+    return codes.drug_codes(study(spark, data_dir, **options).brand_catalog)
 
 
-def tumor_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumor_diagnosis_codes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The diagnosis codes of each tumor, with every wording that the catalogue has had."""
-    return codes.diagnosis_codes(TreatmentPlan(Inputs(spark, data_dir)).diagnosis_catalog)
+    return codes.diagnosis_codes(study(spark, data_dir, **options).diagnosis_catalog)
 
 
-def tumor_procedure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumor_procedure_codes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The procedure codes under which each tumor's brands are billed."""
-    return codes.procedure_codes(TreatmentPlan(Inputs(spark, data_dir)).brand_catalog)
+    return codes.procedure_codes(study(spark, data_dir, **options).brand_catalog)
 
 
-def supply_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_reference(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the default supply and grace days of every brand and generic name."""
-    defaults = TreatmentPlan(Inputs(spark, data_dir)).supply_reference
+    defaults = study(spark, data_dir, **options).supply_reference
     return Warehouse.temporary(spark).replace("dos_ref", defaults)
 
 
-def patient_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_selection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run the cohort job: each tumor's patients by drug, diagnosis and procedure evidence."""
     warehouse = Warehouse.temporary(spark)
-    append_cohort(Inputs(spark, data_dir), warehouse)
+    append_cohort(study(spark, data_dir, **options).inputs, warehouse)
     return warehouse.versioned("cohort").read().drop("pt_batch_id")
 
 
-def claims_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_selection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run the cohort and claims jobs: all live claims of the cohort, tagged by tumor and feed."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = study(spark, data_dir, **options).inputs, Warehouse.temporary(spark)
     append_cohort(inputs, warehouse)
     return select_claims(inputs, warehouse)
 
 
-def cohort_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_versions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Backfill the cohort table with one version per delivery."""
-    versions = backfill_cohort(Inputs(spark, data_dir), Warehouse.temporary(spark))
+    versions = backfill_cohort(study(spark, data_dir, **options).inputs, Warehouse.temporary(spark))
     return versions.select("version_key", "pt_batch_id", *cohort.COHORT_KEY)
 
 
-def cohort_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_version_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Who entered or left a cohort, or changed evidence, from one delivery to the next."""
     warehouse = Warehouse.temporary(spark)
-    versions = backfill_cohort(Inputs(spark, data_dir), warehouse)
+    versions = backfill_cohort(study(spark, data_dir, **options).inputs, warehouse)
     return cohort.version_changes(versions, warehouse.versioned("cohort").last_version())
 
 
-def diagnosis_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_publish(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Backfill the cohort, publish it as the SQL view `cohort`, and report each version's size."""
+    warehouse = Warehouse.temporary(spark)
+    backfill_cohort(study(spark, data_dir, **options).inputs, warehouse)
+    return publish_cohort(warehouse)
+
+
+def diagnosis_labels(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every cohort claim with the tumor and the descriptions of its diagnosis."""
-    plan = TreatmentPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     quality.enforce([quality.diagnosis_check(plan.wordings)])
     return plan.diagnosis_labels.select(
         *"tumor_group hvid claim_id source date_service diagnosis_code diagnosis_priority".split(),
@@ -67,19 +73,19 @@ def diagnosis_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def patient_indication(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_indication(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each patient's tumor: that of their earliest primary cancer diagnosis."""
-    return TreatmentPlan(Inputs(spark, data_dir)).patients
+    return study(spark, data_dir, **options).patients
 
 
-def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_attrition(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each tumor's patients at every stage from selection to a labelled regimen."""
-    plan = TreatmentPlan(Inputs(spark, data_dir)).keep("patients", "runs")
+    plan = study(spark, data_dir, **options).keep("patients", "runs")
     return cohort.attrition(
         plan.inputs["tumor_scope"], plan.cohort, plan.patients, plan.runs, plan.labelled_runs
     )
 
 
-def approx_cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cohort_overlap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate the patients that every two cohorts share, and whose claims are thus copied."""
-    return sketches.cohort_overlap(TreatmentPlan(Inputs(spark, data_dir)).evidence)
+    return sketches.cohort_overlap(study(spark, data_dir, **options).evidence)

@@ -4,67 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.deliveries import merge_claims, merge_regimens, quarantine_claims
 from therapyflow.operators import deliveries, sketches
-from therapyflow.plans import TreatmentPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.queries import study
 from therapyflow.sources.warehouse import Warehouse
 
 
-def _last_two_batches(inputs: Inputs) -> list[str | None]:
-    return [None, None, *inputs.batches()][-2:]
-
-
-def current_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_claims(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The live rows of the current delivery of both feeds, in one layout."""
-    return TreatmentPlan(Inputs(spark, data_dir)).claims
+    return study(spark, data_dir, **options).claims
 
 
-def claim_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_batch_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Size, gaps, repeats and date range of every delivery, to be looked at before it is used."""
-    plan = TreatmentPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return deliveries.batch_profile(plan.feeds, plan.inputs.batch)
 
 
-def claim_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_quarantine(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Set aside, with reasons, the claims that would be dropped, misdated or given defaults."""
-    failed = quarantine_claims(Inputs(spark, data_dir), Warehouse.temporary(spark))
+    failed = quarantine_claims(study(spark, data_dir, **options).inputs, Warehouse.temporary(spark))
     return failed.select(
         "source", "claim_id", "hvid", "date_service", "ndc_code", "days_supply", "reasons"
     )
 
 
-def unmapped_claim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_claim_codes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The codes in current claims that the supplier's catalogue lacks, with their weight."""
-    inputs = Inputs(spark, data_dir)
-    return deliveries.unmapped_codes(
-        TreatmentPlan(inputs).claims, inputs["code_catalog"], inputs["code_ref"], inputs.batch
-    )
+    plan = study(spark, data_dir, **options)
+    catalog, batch = plan.inputs["code_catalog"], plan.inputs.batch
+    return deliveries.unmapped_codes(plan.claims, catalog, plan.code_lists, batch)
+
+
+def code_list_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Conflicting, retired, unknown and missing codes of the three lists, with their claims."""
+    plan = study(spark, data_dir, **options)
+    catalog, batch = plan.inputs["code_catalog"], plan.inputs.batch
+    return deliveries.audit_code_lists(plan.claims, catalog, plan.code_lists, batch)
+
+
+def claim_completeness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How complete each service month was in earlier deliveries, and so how long to wait."""
+    plan = study(spark, data_dir, **options)
+    return deliveries.month_completeness(plan.feeds, plan.inputs.batch)
 
 
-def claim_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_batch_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The claims that are new, late, changed, deleted or withdrawn since the previous delivery."""
-    inputs = Inputs(spark, data_dir)
-    return deliveries.batch_changes(TreatmentPlan(inputs).feeds, *_last_two_batches(inputs))
+    plan = study(spark, data_dir, **options)
+    return deliveries.batch_changes(plan.feeds, plan.inputs.previous_batch, plan.inputs.batch)
 
 
-def claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge all deliveries in turn into a standing table of each claim's latest live rows."""
-    return merge_claims(Inputs(spark, data_dir), Warehouse.temporary(spark))
+    return merge_claims(study(spark, data_dir, **options).inputs, Warehouse.temporary(spark))
 
 
-def regimen_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_refresh_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """What changes when the current delivery is merged into the previous one's patient regimens."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    previous, current = _last_two_batches(inputs)
-    if previous is not None:
-        merge_regimens(inputs.using(previous), warehouse)
-    return merge_regimens(inputs.using(current), warehouse)
+    plan, warehouse = study(spark, data_dir, **options), Warehouse.temporary(spark)
+    if (previous := plan.inputs.previous_batch) is not None:
+        merge_regimens(plan.inputs.using(previous), warehouse, plan.rules)
+    return merge_regimens(plan.inputs, warehouse, plan.rules)
 
 
-def approx_product_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_patients(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate each product's patients by quarter, year and overall, for market sizing."""
-    return sketches.product_patients(TreatmentPlan(Inputs(spark, data_dir)).named_claims)
+    return sketches.product_patients(study(spark, data_dir, **options).named_claims)
 
 
-def approx_heavy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_patients(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Spot tokens with implausibly many rows, such as one for all unidentified people."""
-    return sketches.heavy_patients(TreatmentPlan(Inputs(spark, data_dir)).feeds)
+    return sketches.heavy_patients(study(spark, data_dir, **options).feeds)

@@ -2,53 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from therapyflow.operators import journeys, persistence
-from therapyflow.plans import TreatmentPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.operators import comparisons, journeys, persistence
+from therapyflow.queries import study
 
 
-def patient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each patient's lines of therapy: dates, opening regimen, treated days and next line."""
-    return TreatmentPlan(Inputs(spark, data_dir)).patient_lines
+    return study(spark, data_dir, **options).patient_lines
 
 
-def treatment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_sequences(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The paths that patients take from their first to their last line, commonest first."""
-    return journeys.treatment_sequences(patient_lines(spark, data_dir))
+    return journeys.treatment_sequences(patient_lines(spark, data_dir, **options))
 
 
-def regimen_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_switches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Where patients go after each regimen, and where each regimen's patients come from."""
-    return journeys.regimen_switches(patient_lines(spark, data_dir))
+    return journeys.regimen_switches(patient_lines(spark, data_dir, **options))
 
 
-def time_to_next_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_next_line(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Kaplan-Meier curves, per tumor and line, of how long patients go without a next line."""
-    return journeys.time_to_next_line(patient_lines(spark, data_dir))
+    return journeys.time_to_next_line(patient_lines(spark, data_dir, **options))
 
 
-def diagnosis_to_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_to_treatment(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many diagnosed patients start a regimen, and how soon, by tumor and year."""
-    plan = TreatmentPlan(Inputs(spark, data_dir)).keep("patients")
+    plan = study(spark, data_dir, **options).keep("patients")
     return journeys.diagnosis_to_treatment(plan.patients, plan.runs)
 
 
-def monthly_patient_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_patient_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each regimen's patients and share of patient days, per tumor, line and month."""
-    return journeys.monthly_patient_share(TreatmentPlan(Inputs(spark, data_dir)).lines)
+    return journeys.monthly_patient_share(study(spark, data_dir, **options).lines)
 
 
-def product_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_persistence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The share of a product's starters still on their first episode after each 30 days."""
-    return persistence.persistence_curves(TreatmentPlan(Inputs(spark, data_dir)).merged_episodes)
+    return persistence.persistence_curves(study(spark, data_dir, **options).merged_episodes)
 
 
-def new_patient_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_patient_starts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each product's monthly flow: new starts, restarts, stops and patients carried on."""
-    return persistence.monthly_flow(TreatmentPlan(Inputs(spark, data_dir)).merged_episodes)
+    return persistence.monthly_flow(study(spark, data_dir, **options).merged_episodes)
 
 
-def grace_period_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def grace_period_sensitivity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How number and length of episodes depend on the grace period, to tune it per product."""
-    plan = TreatmentPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return persistence.grace_period_sensitivity(plan.service_days, plan.patients)
+
+
+def product_adherence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The proportion of days that supply covers in each patient's first year on a product."""
+    plan = study(spark, data_dir, **options)
+    return persistence.first_year_adherence(plan.service_days, plan.patients)
+
+
+def launch_impact(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Which regimens gain and lose patient days when a followed brand is approved in a line."""
+    plan = study(spark, data_dir, **options)
+    return comparisons.launch_impact(plan.lines, plan.inputs["launches"], plan.brands)

@@ -3,70 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.operators import launches, reports
-from therapyflow.plans import MarketPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.queries import study
 from therapyflow.sources.warehouse import Warehouse
 
 
-def launch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_entries(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The first approval of each brand in each market, with the market's incidence."""
-    inputs = Inputs(spark, data_dir)
-    return launches.launch_entries(inputs["launches"], inputs["incidence"])
+    plan = study(spark, data_dir, **options)
+    return launches.launch_entries(plan.inputs["launches"], plan.inputs["incidence"], plan.rules)
 
 
-def launch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_calendar(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The approval dates on which the market model changes, with what happens on each."""
-    return launches.launch_calendar(launch_entries(spark, data_dir))
+    return launches.launch_calendar(launch_entries(spark, data_dir, **options))
 
 
-def epi_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
+def epi_proportions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The weight of each of a brand's markets by incidence, anew at each approval of the brand."""
-    return MarketPlan(Inputs(spark, data_dir)).epi_proportions
+    return study(spark, data_dir, **options).epi_proportions
 
 
-def entry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_shares(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Target shares as brands enter a market in turn and take share by their efficacy."""
-    return MarketPlan(Inputs(spark, data_dir)).entry_shares
+    return study(spark, data_dir, **options).entry_shares
 
 
-def latest_entry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_entry_shares(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Where each market stands after its last entrant, and what each entry began with."""
-    return launches.latest_shares(entry_shares(spark, data_dir))
+    return launches.latest_shares(entry_shares(spark, data_dir, **options))
 
 
-def share_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_change_log(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store every date on which an entry's target share or weight changes, with both values."""
-    log = MarketPlan(Inputs(spark, data_dir)).change_log
+    log = study(spark, data_dir, **options).change_log
     return Warehouse.temporary(spark).replace("share_change_log", log)
 
 
-def share_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_transitions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each change on the month axis, with the start and peak month of its uptake curve."""
-    return MarketPlan(Inputs(spark, data_dir)).transitions
+    return study(spark, data_dir, **options).transitions
 
 
-def stretched_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def stretched_curves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each uptake curve stretched to transitions of one to four years, month by month."""
-    return MarketPlan(Inputs(spark, data_dir)).curves
+    return study(spark, data_dir, **options).curves
 
 
-def monthly_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_uptake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store each entry's share in every month as it moves towards its target."""
-    months = MarketPlan(Inputs(spark, data_dir)).monthly_uptake
+    months = study(spark, data_dir, **options).monthly_uptake
     return Warehouse.temporary(spark).replace("monthly_uptake", months)
 
 
-def quarter_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_allocation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each market's fraction of its brand's sales, quarter by quarter."""
-    return MarketPlan(Inputs(spark, data_dir)).quarter_allocation
+    return study(spark, data_dir, **options).quarter_allocation
 
 
-def order_of_entry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_of_entry_shares(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The share of market sales that first, second and later entrants hold, by competitors."""
-    plan = MarketPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return reports.order_of_entry_shares(plan.market_sales_shares, plan.entry_shares)
 
 
-def launch_aligned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_aligned_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """All brands' sales by quarters since first approval, as fractions of their own peak."""
-    return MarketPlan(Inputs(spark, data_dir)).aligned_sales
+    return study(spark, data_dir, **options).aligned_sales

@@ -9,62 +9,61 @@ from therapyflow.models.next_line import score_next_line_risk
 from therapyflow.models.peak_share import predict_peak_shares
 from therapyflow.models.tumor_classifier import classify_patients
 from therapyflow.operators.indication import label_diagnoses
-from therapyflow.plans import MarketPlan, TreatmentPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.queries import study
 from therapyflow.sources.scratch import materialize
 from therapyflow.sources.warehouse import Warehouse
 
 
-def _stored_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    aligned = MarketPlan(Inputs(spark, data_dir)).aligned_sales
+def _stored_shapes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    aligned = study(spark, data_dir, **options).aligned_sales
     return materialize(shapes.sales_shapes(aligned), "shapes")
 
 
-def expected_remaining_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_remaining_therapy(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many lines and treated days are to be expected once a patient starts a regimen."""
-    lines = TreatmentPlan(Inputs(spark, data_dir)).patient_lines
+    lines = study(spark, data_dir, **options).patient_lines
     return remaining_therapy.expected_remaining_therapy(lines)
 
 
-def uptake_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def uptake_curve_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The uptake curve and time to peak that best describe each brand's rise in sales."""
-    plan = MarketPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return shapes.fit_uptake_curves(plan.aligned_sales, plan.curves)
 
 
-def nearest_sales_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_sales_analogs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For every brand, the five whose first three years of sales rose most alike."""
-    return nearest_shapes(_stored_shapes(spark, data_dir))
+    return nearest_shapes(_stored_shapes(spark, data_dir, **options))
 
 
-def uptake_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def uptake_shape_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Learn and store up to ten typical uptake shapes, and assign each brand to one."""
-    clustered = shapes.cluster_shapes(_stored_shapes(spark, data_dir))
+    clustered = shapes.cluster_shapes(_stored_shapes(spark, data_dir, **options))
     means = Warehouse.temporary(spark).replace("mean_shapes", shapes.cluster_means(clustered))
     return shapes.cluster_members(clustered, means)
 
 
-def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Forecast each product's sales for the last four quarters of data from the earlier ones."""
-    return forecast_sales(MarketPlan(Inputs(spark, data_dir)).keep("national_sales").brand_sales)
+    return forecast_sales(study(spark, data_dir, **options).brand_sales)
 
 
-def peak_share_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_share_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Predict each entry's peak share of market sales from what is known at its approval."""
-    plan = MarketPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return predict_peak_shares(
         plan.entries, plan.entry_shares, plan.epi_proportions, plan.market_sales_shares
     )
 
 
-def tumor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumor_classifier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Infer the tumor of every treated patient, with or without a diagnosis, from products."""
-    plan = TreatmentPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return classify_patients(plan.named_claims, plan.patients)
 
 
-def next_line_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_line_risk(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score first-line patients by their chance of starting a second line within a year."""
-    plan = TreatmentPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     diagnoses = label_diagnoses(plan.claims, plan.inputs["icd_ref"], plan.wordings)
     return score_next_line_risk(plan.patient_lines, diagnoses)

@@ -4,83 +4,83 @@ from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.treatment import append_cohort, build_regimens, select_claims
 from therapyflow.operators import audits, combinations, journeys, regimens, sketches
-from therapyflow.plans import TreatmentPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.queries import study
 from therapyflow.sources.warehouse import Warehouse
 
 
-def product_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_claims(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The claims of indicated patients by product, with supply, grace period and end of cover."""
-    return TreatmentPlan(Inputs(spark, data_dir)).product_claims.select(
+    return study(spark, data_dir, **options).product_claims.select(
         *"tumor hvid claim_id source date_service product days_supply grace_period svc_end".split()
     )
 
 
-def drug_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_episodes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Episodes of continuous use of a product, by the rule that feeds the regimen table."""
-    return TreatmentPlan(Inputs(spark, data_dir)).episodes
+    return study(spark, data_dir, **options).episodes
 
 
-def merged_drug_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_drug_episodes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """True periods of continuous cover per patient and product, free of overlaps."""
-    return TreatmentPlan(Inputs(spark, data_dir)).merged_episodes
+    return study(spark, data_dir, **options).merged_episodes
 
 
-def episode_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_rule_impact(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """By how much the standard episode rule overstates the days of true cover, per product."""
-    plan = TreatmentPlan(Inputs(spark, data_dir)).keep("service_days")
+    plan = study(spark, data_dir, **options).keep("service_days")
     return audits.episode_rule_impact(plan.service_days, plan.patients)
 
 
-def daily_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_regimens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The set of products that each patient is on, for every treated day."""
-    return regimens.daily_regimens(TreatmentPlan(Inputs(spark, data_dir)).runs)
+    return regimens.daily_regimens(study(spark, data_dir, **options).runs)
 
 
-def regimen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Runs of an unchanged regimen, marked where they reach the tumor's minimum length."""
-    return TreatmentPlan(Inputs(spark, data_dir)).runs.drop("products")
+    return study(spark, data_dir, **options).runs.drop("products")
 
 
-def reference_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_regimens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The approved regimens per tumor and line; 'Multi' marks those with several indications."""
-    return TreatmentPlan(Inputs(spark, data_dir)).approved_regimens
+    return study(spark, data_dir, **options).approved_regimens
 
 
-def regimen_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_match(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Observed regimens matched to approved ones by removing the fewest supportive products."""
-    return TreatmentPlan(Inputs(spark, data_dir)).matches.drop("products")
+    return study(spark, data_dir, **options).matches.drop("products")
 
 
-def line_of_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_of_therapy(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each run with the number of the line of therapy that it belongs to."""
-    return TreatmentPlan(Inputs(spark, data_dir)).lines
+    return study(spark, data_dir, **options).lines
 
 
-def labelled_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_regimens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each run with the biomarker, segment and molecule for which it is approved in its line."""
-    return TreatmentPlan(Inputs(spark, data_dir)).labelled_runs
+    return study(spark, data_dir, **options).labelled_runs
 
 
-def regimen_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_output(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run the cohort, claims and regimen jobs: treatment days per regimen, line and start date."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    plan, warehouse = study(spark, data_dir, **options), Warehouse.temporary(spark)
+    inputs = plan.inputs.using(plan.inputs.batch)
     append_cohort(inputs, warehouse)
     select_claims(inputs, warehouse)
-    return build_regimens(inputs, warehouse)
+    return build_regimens(inputs, warehouse, plan.rules)
 
 
-def unmatched_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_regimens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The regimens in use that the list of approved ones lacks, most used first."""
-    return journeys.unmatched_regimens(TreatmentPlan(Inputs(spark, data_dir)).matches)
+    return journeys.unmatched_regimens(study(spark, data_dir, **options).matches)
 
 
-def frequent_drug_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_drug_combinations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The sets of products that at least 1 % of a tumor's patients get together."""
-    plan = TreatmentPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return combinations.frequent_combinations(plan.runs, plan.approvals)
 
 
-def approx_regimen_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_regimen_durations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate the quartiles and 90th percentile of each regimen's length."""
-    return sketches.regimen_durations(TreatmentPlan(Inputs(spark, data_dir)).lines)
+    return sketches.regimen_durations(study(spark, data_dir, **options).lines)

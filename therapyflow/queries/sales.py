@@ -3,89 +3,91 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.exports import export_pivot, export_sales
-from therapyflow.operators import allocation, audits, quality, reports
+from therapyflow.operators import allocation, audits, comparisons, national_sales, quality, reports
 from therapyflow.operators.frames import union_all
 from therapyflow.plans import SalesPlan
-from therapyflow.sources.inputs import Inputs
+from therapyflow.queries import study
 from therapyflow.sources.warehouse import Warehouse
 
 
-def _study(spark: SparkSession, data_dir: str) -> SalesPlan:
-    return SalesPlan(Inputs(spark, data_dir)).keep_branches()
+def _with_branches(spark: SparkSession, data_dir: str, **options) -> SalesPlan:
+    return study(spark, data_dir, **options).keep_branches()
 
 
-def _stored_study(spark: SparkSession, data_dir: str) -> Warehouse:
-    plan, warehouse = _study(spark, data_dir), Warehouse.temporary(spark)
+def _warehouse(spark: SparkSession, data_dir: str, **options) -> Warehouse:
+    plan, warehouse = _with_branches(spark, data_dir, **options), Warehouse.temporary(spark)
     warehouse.replace_all(national_sales=plan.national_sales, final_sales=plan.final_sales)
     return warehouse
 
 
-def analog_treatment_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def analog_treatment_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Treatment days per followed brand, regimen, line and starting quarter."""
-    return SalesPlan(Inputs(spark, data_dir)).treatment_days
+    return study(spark, data_dir, **options).treatment_days
 
 
-def share_of_days_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_of_days_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each brand's quarterly sales divided over its regimens in proportion to treatment days."""
-    plan = SalesPlan(Inputs(spark, data_dir)).keep("national_sales")
+    plan = study(spark, data_dir, **options).keep("national_sales")
     quality.enforce([quality.sales_check(plan.national_sales)])
     return plan.claim_based_sales
 
 
-def calendar_spread_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_spread_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sales divided by the days that really fall in each quarter, not by the starting quarter."""
-    plan = SalesPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return allocation.calendar_spread_sales(plan.lines, plan.brands, plan.brand_sales)
 
 
-def combined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Claim-based and historical sales in one layout and on one time line."""
-    return _study(spark, data_dir).combined_sales
+    return _with_branches(spark, data_dir, **options).combined_sales
 
 
-def attributed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def attributed_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every sales row with its route of administration and mechanism of action."""
-    plan = _study(spark, data_dir)
+    plan = _with_branches(spark, data_dir, **options)
     routes, mechanisms = plan.inputs["routes"], plan.inputs["mechanisms"]
     quality.enforce([quality.route_check(routes), quality.mechanism_check(mechanisms)])
     return plan.attributed_sales
 
 
-def multi_indication_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_indication_split(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sales of regimens with several indications, divided by epidemiological fractions."""
-    return _study(spark, data_dir).split_sales
+    return _with_branches(spark, data_dir, **options).split_sales
 
 
-def sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Export the labelled rows of the final sales table as one CSV file, and read it back."""
-    return export_sales(_stored_study(spark, data_dir))
+    return export_sales(_warehouse(spark, data_dir, **options))
 
 
-def market_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_share_pivot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Export average market share with one column per quarter, and list the file's cells."""
-    exported = export_pivot(_stored_study(spark, data_dir), "market_share")
+    exported = export_pivot(_warehouse(spark, data_dir, **options), "market_share")
     return reports.unpivot_quarters(exported, "avg_market_share")
 
 
-def sales_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_pivot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Export average sales with one column per quarter, and list the file's cells."""
-    exported = export_pivot(_stored_study(spark, data_dir), "sales")
+    exported = export_pivot(_warehouse(spark, data_dir, **options), "sales")
     return reports.unpivot_quarters(exported, "avg_sales")
 
 
-def peak_share_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_share_benchmarks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The peak share of each brand's regimen in a market, and the time taken to reach it."""
-    return reports.peak_share_benchmarks(_study(spark, data_dir).exported_sales)
+    return reports.peak_share_benchmarks(_with_branches(spark, data_dir, **options).exported_sales)
 
 
-def mechanism_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def mechanism_sales_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Yearly sales, share and growth of each mechanism of action within a tumor."""
-    return reports.mechanism_trend(_study(spark, data_dir).exported_sales)
+    return reports.mechanism_trend(_with_branches(spark, data_dir, **options).exported_sales)
 
 
-def reference_key_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def reference_key_checks(
+    spark: SparkSession, data_dir: str, strict: bool = False, **options
+) -> DataFrame:
     """Whether each lookup has one value per key. If `strict`, a harmful failure is an error."""
-    plan = SalesPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     checks = [
         quality.diagnosis_check(plan.wordings),
         quality.supply_check(plan.supply_reference),
@@ -101,29 +103,65 @@ def reference_key_checks(spark: SparkSession, data_dir: str, strict: bool = Fals
     return union_all(checks)
 
 
-def missing_mechanisms(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_mechanisms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The labelled sales keys that the mechanism list has no class for."""
-    return quality.missing_mechanisms(_study(spark, data_dir).attributed_sales)
+    return quality.missing_mechanisms(_with_branches(spark, data_dir, **options).attributed_sales)
 
 
-def split_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_conservation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether the multi-indication split keeps each tumor's sales, and the total, the same."""
-    plan = _study(spark, data_dir).keep("attributed_sales")
+    plan = _with_branches(spark, data_dir, **options).keep("attributed_sales")
     return quality.split_totals(plan.attributed_sales, plan.split_sales)
 
 
-def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_reconciliation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Allocated against national sales, to find sales that are left out or counted twice."""
-    plan = _study(spark, data_dir)
+    plan = _with_branches(spark, data_dir, **options)
     return quality.reconcile_sales(plan.split_sales, plan.brand_sales)
 
 
-def misread_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def misread_sales_amounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Where dropping minus signs and decimal points inflates the long extract's sales."""
-    return audits.misread_amounts(Inputs(spark, data_dir)["sales_long"])
+    return audits.misread_amounts(study(spark, data_dir, **options).inputs["sales_long"])
 
 
-def repeated_history_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_history_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The historical sales that are booked once for each tumor that shares their biomarker."""
-    plan = SalesPlan(Inputs(spark, data_dir))
+    plan = study(spark, data_dir, **options)
     return audits.repeated_history(plan.historical_sales, plan.inputs["analog_ref"])
+
+
+def sales_extract_overlap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The wide against the long extract, in the six quarters that both cover."""
+    plan = study(spark, data_dir, **options)
+    wide, long = plan.inputs.wide_extracts(), plan.inputs["sales_long"]
+    return national_sales.extract_overlap(wide, long, plan.rules)
+
+
+def sales_restatement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How the current delivery revises the sales and shares published from the one before."""
+    new = _with_branches(spark, data_dir, **options).keep("historical_sales")
+    if (previous := new.inputs.previous_batch) is None:
+        return comparisons.restated_sales(new.final_sales.limit(0), new.final_sales)
+    unchanged = {"national_sales": new.national_sales, "historical_sales": new.historical_sales}
+    old = SalesPlan(new.inputs.using(previous), new.rules, **unchanged).keep("regimen_table")
+    return comparisons.restated_sales(old.final_sales, new.final_sales)
+
+
+# The same in plain SQL, over `final_sales` and the earlier such table `old_sales`.
+RESTATED_SALES_SQL = """
+SELECT analog, calendar_quarter, tumor, biomarker, lot_tag,
+       if(count(DISTINCT side) = 2, 'both', min(side)) AS found_in,
+       sum(sales) FILTER (side = 'old') AS old_sales, sum(sales) FILTER (side = 'new') AS new_sales,
+       sum(market_share) FILTER (side = 'old') AS old_share,
+       sum(market_share) FILTER (side = 'new') AS new_share
+FROM (SELECT 'old' AS side, * FROM old_sales UNION ALL SELECT 'new', * FROM final_sales)
+WHERE origin = 'claims'
+  AND calendar_quarter IN (SELECT calendar_quarter FROM old_sales WHERE origin = 'claims')
+GROUP BY ALL
+"""
+
+
+def history_model_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How well each brand's last modelled split of sales agrees with the one seen in claims."""
+    return comparisons.model_agreement(_with_branches(spark, data_dir, **options).split_sales)
