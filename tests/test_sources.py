@@ -28,7 +28,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", "007", "a,b", '"', '""', "\\", "\\N", "#é≥"]
     texts += ["\n", "a\r\nb", "\r"]
     rows = [(text, 0.1 + 0.2, text) for text in texts] + [(None, None, None), ("null", 5e-324, "")]
-    written = frame(spark, "first string, number double, last string", rows)
+    written = frame(spark, "first string, `2020 Q1` double, last string", rows)
     write_csv(written.limit(1), tmp_path / "out")
     write_csv(written, tmp_path / "out", single_file=True)
     assert len(list((tmp_path / "out").glob("*.csv"))) == 1

@@ -10,7 +10,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from therapyflow.sources.files import Location
 
@@ -59,21 +59,21 @@ def read_csv(
     """
     headings = read_header(spark, path)
     names = [column_name(heading) for heading in headings]
-    absent = [name for name in schema.names if name not in names and name not in optional]
-    ambiguous = [name for name in schema.names if names.count(name) > 1]
+    wanted = {column_name(field.name): field for field in schema}
+    absent = [name for name in wanted if name not in names and name not in optional]
+    ambiguous = [name for name in wanted if names.count(name) > 1]
     if absent or ambiguous:
         problem = f"lacks the columns {absent}" if absent else f"repeats the columns {ambiguous}"
         raise ValueError(f"{path} {problem}")
 
-    types = {field.name: field.dataType for field in schema}
-    layout = StructType()
+    layout, new_names = StructType(), []
     for place, (heading, name) in enumerate(zip(headings, names)):
-        label = heading if name and name not in names[:place] else f"_{place}"
-        layout.add(label, types.get(name, StringType()))
+        field = wanted.get(name, StructField(f"_{place}", StringType()))
+        layout.add(heading if name and name not in names[:place] else field.name, field.dataType)
+        new_names.append(field.name)
     reader = spark.read.schema(layout).options(**READ_OPTIONS, multiLine=line_breaks)
     # Unless the schema is enforced, Spark checks the header of each further file against it.
-    rows = reader.csv(str(path), enforceSchema=Location(spark, path).is_file())
-    rows = rows.toDF(*[name if name in types else f"_{place}" for place, name in enumerate(names)])
+    rows = reader.csv(str(path), enforceSchema=Location(spark, path).is_file()).toDF(*new_names)
     if not line_breaks:
         # This keeps filters and pruning out of the parser, where they would hide a broken line.
         rows = rows.select(F.inline(F.array(F.struct("*"))))
