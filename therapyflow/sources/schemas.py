@@ -32,7 +32,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the planner knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).limit(0).to(schema)
 
 
 MARKET = ["indication", "line_of_therapy_approved", "patient_segment"]
