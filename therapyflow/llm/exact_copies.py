@@ -21,6 +21,7 @@ from therapyflow.llm.cuckoo import CuckooFilter
 from therapyflow.llm.documents import hashed_documents, keep_once
 from therapyflow.operators.skew import salted_join, task_count
 from therapyflow.sources.files import Location
+from therapyflow.sources.schemas import no_rows
 
 # A new index gives a bucket this many documents. A task copes with twenty times as many.
 BUCKET_DOCUMENTS = 250_000
@@ -107,8 +108,8 @@ class CopyIndex:
     def of(cls, docs: DataFrame, buckets: int | None = None) -> "CopyIndex":
         """A new index of `docs`. Give more `buckets` if it is to grow manyfold."""
         buckets = buckets or max(task_count(docs), docs.count() // BUCKET_DOCUMENTS)
-        nothing = (docs.sparkSession.createDataFrame([], ddl) for ddl in (FILTERS, CONTENT))
-        return cls(buckets, *(rows.limit(0) for rows in nothing)).insert(docs)
+        spark = docs.sparkSession
+        return cls(buckets, no_rows(spark, FILTERS), no_rows(spark, CONTENT)).insert(docs)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CopyIndex":
