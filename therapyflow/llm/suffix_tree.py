@@ -36,6 +36,7 @@ ROOT = 0
 ROUTE_BYTES = 16 * 2**20
 ENTRIES = "tokens array<long>, nodes array<int>, counts array<long>"
 SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+SCORES = {"doc_id": "long"} | SUMS
 
 
 class _Tokens:
@@ -165,15 +166,15 @@ def _bucket_shares(candidates: pa.Table, buckets: int) -> np.ndarray:
     return frequent + (1 - shares.sum()) / buckets
 
 
-def _summed(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> tasks.Columns:
-    """One entry per token and node, those of a token together."""
+def _summed(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None) -> tasks.Columns:
+    """One entry per token and node, those of a token together. Without `counts`, each counts 1."""
     codes, vocabulary = pd.factorize(tokens)
-    keys, key_of = np.unique(codes << 32 | nodes, return_inverse=True)
-    return {
-        "tokens": vocabulary[keys >> 32],
-        "nodes": keys.astype(np.int32),
-        "counts": np.bincount(key_of, counts).astype(np.int64),
-    }
+    if counts is None:
+        keys, counts = np.unique(codes << 32 | nodes, return_counts=True)
+    else:
+        keys, key_of = np.unique(codes << 32 | nodes, return_inverse=True)
+        counts = np.bincount(key_of, counts).astype(np.int64)
+    return {"tokens": vocabulary[keys >> 32], "nodes": keys.astype(np.int32), "counts": counts}
 
 
 def _bucket_row(bucket: int, entries: tasks.Columns) -> tasks.Columns:
@@ -266,9 +267,20 @@ def _questions(batch: pa.RecordBatch, tree: _Tree, routes: _Routes) -> tasks.Col
     )
 
 
-def _answers(counts: pa.Table, questions: pa.Table, tree: _Tree) -> tasks.Columns:
-    """Each document's sums over the tokens of one route."""
+def _per_document(entries: tasks.Columns) -> tasks.Columns:
+    documents = pa.table(entries).group_by("doc_id", use_threads=False)
+    sums = documents.aggregate([(name, "sum") for name in SUMS])
+    return {name: column.combine_chunks() for name, column in zip(SCORES, sums.columns)}
+
+
+def _answers(counts: pa.Table, questions: pa.Table, tree: _Tree, groups: int) -> tasks.Columns:
+    """Each document's sums over the tokens of one route, packed by `groups` of documents."""
+    if not questions:
+        return dict.fromkeys(["group", *SCORES], [])
     bucket, sums = _Bucket(counts, tree), []
+    known_then_unknown = np.append(np.arange(len(bucket.vocabulary)), -1)
+    at_root = np.full_like(known_then_unknown, ROOT)
+    base_scores = np.log10(bucket.probability(known_then_unknown, at_root))
     for first, last in tasks.slices(8 * pc.list_value_length(questions["tokens"]).to_numpy()):
         tokens, nodes = tasks.unpack(questions[first:last], "tokens", "nodes")
         codes = bucket.vocabulary.get_indexer(tokens)
@@ -276,13 +288,17 @@ def _answers(counts: pa.Table, questions: pa.Table, tree: _Tree) -> tasks.Column
             "doc_id": pc.list_flatten(questions["doc_ids"][first:last]),
             "n_tokens": np.ones_like(codes),
             "n_known": np.int64(codes >= 0),
-            "base_score": np.log10(bucket.probability(codes, np.full_like(nodes, ROOT))),
+            "base_score": base_scores[codes],
             "score": np.log10(bucket.probability(codes, nodes)),
         }
-        documents = pa.table(per_token).group_by("doc_id", use_threads=False)
-        sums.append(documents.aggregate([(name, "sum") for name in SUMS]))
-    columns = pa.concat_tables(sums).columns if sums else [[]] * (1 + len(SUMS))
-    return dict(zip(["doc_id", *SUMS], columns))
+        sums.append(_per_document(per_token))
+    entries = {name: pa.concat_arrays([part[name] for part in sums]) for name in SCORES}
+    id_hashes = mix(entries["doc_id"].fill_null(0).to_numpy().view(np.uint64))
+    return tasks.pack("group", id_hashes % groups, **entries)
+
+
+def _scores(answers: pa.Table) -> tasks.Columns:
+    return _per_document({name: pc.list_flatten(answers[name]) for name in SCORES})
 
 
 @dataclass(frozen=True)
@@ -334,7 +350,8 @@ class SuffixTreeModel:
         has only its end. Rows that share an id, or have none, are added up to one result row.
         """
         spark = docs.sparkSession
-        routes = _Routes.sized(self.bucket_shares, tasks.group_count(docs, ROUTE_BYTES))
+        groups, partitions = tasks.group_count(docs, ROUTE_BYTES), tasks.partition_count(docs)
+        routes = _Routes.sized(self.bucket_shares, groups)
         shared = spark.sparkContext.broadcast((self.tree, routes))
         buckets = routes.of_bucket.owner
         served = spark.createDataFrame(pa.table({"bucket": buckets, "route": range(len(buckets))}))
@@ -346,8 +363,9 @@ class SuffixTreeModel:
         answers = tasks.map_cogroups(
             (self.counts.join(served, "bucket"), questions),
             "route",
-            tasks.partition_count(docs),
-            lambda counts, asked: _answers(counts, asked, shared.value[0]),
-            ", ".join(f"{name} {kind}" for name, kind in ({"doc_id": "long"} | SUMS).items()),
+            partitions,
+            lambda counts, asked: _answers(counts, asked, shared.value[0], groups),
+            ", ".join(["group long", *(f"{name} array<{kind}>" for name, kind in SCORES.items())]),
         )
-        return answers.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in SUMS])
+        schema = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
+        return tasks.map_groups(answers, "group", partitions, _scores, schema)
