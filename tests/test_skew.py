@@ -65,3 +65,12 @@ def test_lookup_is_broadcast_by_its_own_size(spark, configure, capsys, keys, is_
     lookup = spark.range(100_000).selectExpr(f"xxhash64(id % {keys}) AS id").distinct()
     spark.range(10).join(skew.broadcast_if_small(lookup), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+@pytest.mark.parametrize("keys, is_broadcast", [(5, True), (100_000, False)])
+def test_exploded_lookup_is_not_judged_by_its_input(spark, configure, capsys, keys, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(skew.BROADCAST_BYTES, "50000")
+    exploded = spark.range(1).selectExpr(f"explode(sequence(1, {keys})) AS id")
+    skew.salted_join(spark.range(10), exploded.selectExpr("xxhash64(id) AS id"), ["id"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

@@ -48,9 +48,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
-def _sized(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """A lookup and whether it may be broadcast. One made from large inputs is stored to tell."""
-    if _reads_at_most(lookup, BROADCAST_BYTES):
+def _explodes(rows: DataFrame) -> bool:
+    """Whether `rows` turns arrays into rows, so that it may be far larger than what it reads."""
+    patterns = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.GENERATE())
+
+
+def _sized(lookup: DataFrame, measure: bool = False) -> tuple[DataFrame, bool]:
+    """A lookup and whether it may be broadcast.
+
+    It is stored to tell, if it is made from large inputs or if `measure` asks for that.
+    """
+    if not measure and _reads_at_most(lookup, BROADCAST_BYTES):
         return lookup, True
     stored = materialize(lookup, "lookup")
     return stored, _reads_at_most(stored, BROADCAST_BYTES)
@@ -134,11 +143,12 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` of any size with few rows per key.
 
-    A small lookup is simply broadcast. Otherwise hot keys are salted. Finding them takes one more
-    pass over the keys of `rows`, or of `keys_from` if that has the same ones at less cost. `how` is
-    'inner', 'left', 'left_semi' or 'left_anti'.
+    A small lookup is simply broadcast; one that explodes its inputs is stored to learn its size.
+    Otherwise hot keys are salted. Finding them takes one more pass over the keys of `rows`, or of
+    `keys_from` if that has the same ones at less cost. `how` is 'inner', 'left', 'left_semi' or
+    'left_anti'.
     """
-    lookup, is_small = _sized(lookup)
+    lookup, is_small = _sized(lookup, measure=_explodes(lookup))
     if is_small:
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
