@@ -42,6 +42,19 @@ def test_one_row_of_equal_texts_stays(spark):
     assert values(found) == ordered(expected)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_repeats_of_one_row_never_meet_in_one_task(spark, as_if_large, configure, hot_id):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(hot_id, "again")] * 600 + numbered([f"text {number}" for number in range(1200)])
+    copies = CopyIndex.of(documents(spark, rows).repartition(4)).copies()
+    is_repeat = F.col("group_size") == 600
+    by_task = copies.groupBy(F.spark_partition_id()).agg(
+        F.count_if(is_repeat), F.count_if(is_repeat & F.col("kept"))
+    )
+    _, repeats, kept = zip(*by_task.collect())
+    assert sum(repeats) == 600 and max(repeats) < 300 and sum(kept) == 1
+
+
 def test_a_saved_index_follows_insertions_and_deletions(spark, tmp_path):
     first = [(1, "a"), (2, "A"), (3, "b"), *numbered([f"text {number}" for number in range(200)])]
     CopyIndex.of(documents(spark, first), buckets=3).save(str(tmp_path / "index"))

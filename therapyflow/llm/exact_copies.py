@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
@@ -86,9 +86,9 @@ def _filter_hits(stored: pa.Table, probes: pa.Table) -> tasks.Columns:
     return {"digest": [digest for digest in digests if digest in cuckoo]}
 
 
-def _equal_content(content: DataFrame) -> DataFrame:
+def _equal_content(content: DataFrame, *others: Column) -> DataFrame:
     return content.groupBy("digest", "content").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), *others
     )
 
 
@@ -161,15 +161,17 @@ class CopyIndex:
         hits = stored.where(F.col("holders") > 1).withColumnRenamed("digests", "digest")
         marked = salted_join(self.content, hits, ["digest"], "left")
         is_hit = F.col("holders").isNotNull()
+        # Once stored, the row numbers tell repeats of one row apart without bringing them together.
+        marked = marked.withColumn("row", F.monotonically_increasing_id())
         marked = tasks.store(marked.withColumn("content", F.when(is_hit, F.col("content"))), "hits")
 
         suspects = marked.where(is_hit)
-        verified = salted_join(suspects, _equal_content(suspects), ["digest", "content"])
-        repeats = Window.partitionBy("text_sha256", "doc_id").orderBy("text_hash")
-        stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1)
+        keep_row = F.max(F.struct("doc_id", "text_hash", "row"))["row"].alias("keep_row")
+        verified = salted_join(suspects, _equal_content(suspects, keep_row), ["digest", "content"])
         alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
         return (
-            verified.withColumn("kept", stays)
+            verified.withColumn("kept", F.col("row") == F.col("keep_row"))
+            .drop("keep_row")
             .unionByName(marked.where(~is_hit).withColumns(alone))
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
         )
