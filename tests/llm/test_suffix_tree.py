@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, words
 from tests.support.frames import values
 from therapyflow.llm.suffix_tree import SuffixTreeModel
+from therapyflow.sources.scratch import scratch_scope
 
 END = " "
 DEPTH, MIN_SHARE, MIN_DIVERGENCE = 3, 2e-4, 3.0
@@ -84,6 +85,22 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     assert found[500][3] > found[500][2] > found[501][3]
 
 
+def test_a_saved_model_outlasts_the_scratch_tables_of_its_training(spark, tmp_path):
+    unseen = documents(spark, numbered([phrases(500), "never seen", None]))
+    with scratch_scope():
+        model = SuffixTreeModel.train(documents(spark, numbered(list(map(phrases, range(40))))))
+        expected = values(model.score(unseen))
+        model.save(str(tmp_path))
+    loaded = SuffixTreeModel.load(spark, str(tmp_path))
+    assert loaded.train_tokens == model.train_tokens
+    assert values(loaded.score(unseen)) == list(map(pytest.approx, expected))
+
+
+def test_an_unfinished_model_cannot_be_loaded(spark, tmp_path):
+    with pytest.raises(Exception, match="_commit.json"):
+        SuffixTreeModel.load(spark, str(tmp_path))
+
+
 def test_an_empty_corpus_knows_no_token(spark):
     model = SuffixTreeModel.train(documents(spark, []))
     scores = model.score(documents(spark, [(1, "two words"), (2, None)]))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words
 from tests.support.frames import frame, values
-from therapyflow.llm.toxicity import maximal_segments, train_toxicity
+from therapyflow.llm.toxicity import ToxicityModel, maximal_segments, train_toxicity
 
 # Nonsense words, made up for the tests, that stand for insults.
 RUDE = ["grak", "snorf", "blurg", "zonk"]
@@ -73,7 +73,19 @@ def test_odd_rows_each_get_the_lowest_score(spark, model):
     assert values(scored) == [(model.law.floor, 0, [], "extra")] * len(ODD_ROWS)
 
 
-def test_without_examples_nothing_is_toxic(spark):
+def test_a_saved_model_gives_the_same_scores_and_is_never_overwritten(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    docs = documents(spark, numbered([rude_text(501), prose(502, 80, 300), None]))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    columns = ["doc_id", "score", "passages"]
+    assert values(loaded.score(docs), *columns) == values(model.score(docs), *columns)
+    with pytest.raises(Exception, match="already exists"):
+        model.save(spark, str(tmp_path))
+
+
+def test_without_examples_nothing_is_toxic(spark, tmp_path):
     model = train_toxicity(documents(spark, []), frame(spark, LABELS, []))
+    model.save(spark, str(tmp_path))
+    assert ToxicityModel.load(spark, str(tmp_path)).law == model.law
     assert values(model.score(documents(spark, numbered(["grak", None]))), "score") == [(0.25,)] * 2
     assert model.score(documents(spark, [])).isEmpty()

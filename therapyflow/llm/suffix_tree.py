@@ -21,12 +21,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
 from therapyflow.llm.documents import hashed_documents, plain_documents
 from therapyflow.llm.text import Runs, hash_words, mix, split_words
+from therapyflow.sources.files import COMMIT_NOTE, Location
 from therapyflow.sources.scratch import scratch_scope
 
 # The token that ends a text. It also fills the contexts before a text's first word.
@@ -301,6 +302,17 @@ def _scores(answers: pa.Table) -> tasks.Columns:
     return _per_document({name: pc.list_flatten(answers[name]) for name in SCORES})
 
 
+def _write_arrays(table: Location, **arrays: np.ndarray) -> None:
+    rows = pa.table(arrays)
+    rows = rows.append_column("place", pa.array(np.arange(len(rows))))
+    table.spark.createDataFrame(rows).write.parquet(str(table))
+
+
+def _read_arrays(table: Location) -> dict[str, np.ndarray]:
+    rows = table.spark.read.parquet(str(table)).toArrow().sort_by("place").drop_columns("place")
+    return {name: rows[name].to_numpy() for name in rows.column_names}
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     tree: _Tree
@@ -339,6 +351,34 @@ class SuffixTreeModel:
             kept = tasks.map_rows(counts, _kept_entries, f"bucket long, {ENTRIES}")
             return cls(replace(tree, retained=retained), shares, keep(kept, "language-model"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
+        """Read the tree that `save` wrote; its counts stay in their table.
+
+        An unfinished folder is an error.
+        """
+        folder = Location(spark, path)
+        depth = (folder / COMMIT_NOTE).read_note()["depth"]
+        nodes = _read_arrays(folder / "nodes")
+        tree = _Tree(depth, nodes.pop("contexts").view(np.uint64), **nodes)
+        counts = spark.read.schema(f"bucket long, {ENTRIES}").parquet(str(folder / "counts"))
+        return cls(tree, _read_arrays(folder / "buckets")["shares"], counts)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that later applications can score with it."""
+        folder, tree = Location(self.counts.sparkSession, path), self.tree
+        self.counts.write.parquet(str(folder / "counts"))
+        _write_arrays(folder / "buckets", shares=self.bucket_shares)
+        _write_arrays(
+            folder / "nodes",
+            contexts=tree.contexts.view(np.int64),
+            parents=tree.parents,
+            retained=tree.retained,
+            totals=tree.totals,
+            different=tree.different,
+        )
+        (folder / COMMIT_NOTE).write_note({"depth": tree.depth})
+
     @property
     def train_tokens(self) -> int:
         return int(self.tree.totals[ROOT])

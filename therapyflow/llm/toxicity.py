@@ -8,18 +8,19 @@ fitted to texts that the scoring lexicon has not seen.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
 from therapyflow.llm.documents import plain_documents, unwrap, wrap
 from therapyflow.llm.text import Runs, hash_words, mix, split_words
+from therapyflow.sources.files import COMMIT_NOTE, Location
 
 FOLDS = 5
 # A token needs this share of all toxic evidence, which bounds a lexicon at a million tokens.
@@ -28,6 +29,7 @@ MIN_TOKEN_SHARE = 1e-6
 SIGNIFICANT = math.log(2)
 OUTER_PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN\pM]+$"
 PASSAGE = "struct<start: long, end: long, log_odds: double, e_value: double>"
+LEXICON = "token string, log_odds double"
 
 Segment = tuple[int, int, float]
 
@@ -135,6 +137,23 @@ class ToxicityModel:
     lexicon: Lexicon
     law: Gumbel
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what `save` wrote. An unfinished folder is an error."""
+        folder = Location(spark, path)
+        note = (folder / COMMIT_NOTE).read_note()
+        stored = spark.read.schema(LEXICON).parquet(str(folder / "lexicon"))
+        tokens, log_odds = stored.toArrow().sort_by("token").columns
+        lexicon = Lexicon(tokens.combine_chunks(), np.append(log_odds, note["other_log_odds"]))
+        return cls(lexicon, Gumbel(**note["law"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, whose table `lexicon` shows the telling tokens."""
+        folder, log_odds = Location(spark, path), self.lexicon.log_odds
+        lexicon = pa.table({"token": self.lexicon.tokens, "log_odds": log_odds[:-1]})
+        spark.createDataFrame(lexicon).write.parquet(str(folder / "lexicon"))
+        (folder / COMMIT_NOTE).write_note({"other_log_odds": log_odds[-1], "law": asdict(self.law)})
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score` from 0 to 1, `predicted` (1 from 0.5 on) and all significant `passages`.
 
