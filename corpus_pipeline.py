@@ -62,9 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents.parquet` in `sf_dir`, storing each result as Parquet."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
+    """Apply the stages to `documents.parquet` in `sf_dir`, storing each result as Parquet.
+
+    A stage's result is removed as soon as the next one's is stored.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir)
+        *earlier, (name, stage) = stages
         with scratch_scope() as keep:
-            docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+            return keep(stage(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)

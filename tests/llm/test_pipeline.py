@@ -5,7 +5,8 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids
 from tests.support.frames import values
-from therapyflow.sources.scratch import materialize
+from therapyflow.session import ship_package
+from therapyflow.sources.scratch import materialize, scratch_root
 
 
 def ids_of(docs) -> list[int | None]:
@@ -50,7 +51,11 @@ def test_both_kinds_of_dedup_take_odd_rows(spark):
     assert ids_of(corpus_pipeline.near_dedup(spark, docs, "")) == near
 
 
-def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_table_passes_all_stages_and_only_the_result_stays(spark, tmp_path):
+    ship_package(spark)
+    before = set(scratch_root(spark).names())
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and {"doc_id", "sequence_id", "offset"} < set(packed.columns)
+    (left,) = set(scratch_root(spark).names()) - before
+    assert "best_fit_packing" in left
