@@ -1,6 +1,6 @@
 """The operators applied to a folder of tables, each as `query(spark, data_dir)`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm.documents import read_table, text_or_empty
@@ -8,6 +8,7 @@ from therapyflow.llm.exact_copies import CopyIndex
 from therapyflow.llm.jaccard import JaccardJoin
 from therapyflow.llm.mixing import Mix
 from therapyflow.llm.packing import cut_pieces, place_pieces
+from therapyflow.llm.ranks import with_place
 from therapyflow.llm.repetition import judge_repetition
 from therapyflow.llm.sharding import assign_shards, shard_of
 from therapyflow.llm.suffix_tree import SuffixTreeModel
@@ -120,10 +121,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources by name, null last, weighing 3, 1, 2, 3, ..."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit(SOURCE_WEIGHTS)[place % len(SOURCE_WEIGHTS)]
-    weights = docs.select("source").distinct().withColumn("weight", weight)
-    return Mix(weights, share=1.5, max_copies=2)
+    sources = with_place(docs.select("source").distinct(), F.isnull("source"), F.col("source"))
+    weight = F.lit(SOURCE_WEIGHTS)[F.col("place") % len(SOURCE_WEIGHTS)]
+    return Mix(sources.select("source", weight.alias("weight")), share=1.5, max_copies=2)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapyflow.llm.documents import unwrap, wrap
-from therapyflow.llm.tasks import partition_count
+from therapyflow.llm.tasks import partition_count, store
+from therapyflow.operators.skew import SALTS_PER_PARTITION, hot_key_test
+
+
+def _in_blocks(keyed: DataFrame) -> DataFrame:
+    """Add `block`: a group, and a `number` that cuts it into even parts along its `order`.
+
+    Very many rows with one and the same order, such as those without an id, are dealt to blocks of
+    their own, between the rows before and after them. The deal is stored, so that all reads agree.
+    """
+    blocks, order = partition_count(keyed), F.col("order")
+    number = F.floor(order["position"] * blocks)
+    is_crowded = hot_key_test(keyed, ["order"])
+    if is_crowded is None:
+        return keyed.withColumn("block", F.struct("group", number.alias("number")))
+
+    crowds = store(keyed.where(is_crowded).agg(F.collect_set("order").alias("orders")), "crowds")
+    passed = F.size(F.filter("crowds", lambda crowd: crowd < order))
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SALTS_PER_PARTITION * blocks))
+    number = F.struct(number, passed, F.when(F.array_contains("crowds", order), salt).otherwise(-1))
+    marked = keyed.withColumn("crowds", crowds.scalar())
+    marked = marked.withColumn("block", F.struct("group", number.alias("number")))
+    return store(marked.drop("crowds"), "blocks")
 
 
 def with_totals_before(
@@ -12,19 +34,20 @@ def with_totals_before(
 ) -> DataFrame:
     """Add, for each of `weights`, its total over the earlier rows of the same `group`.
 
-    Rows are ordered by `position`, which should spread evenly from 0 to 1, and then by `ties`. A
-    weight of 1 gives a gapless rank from 0. Null is a group like any other.
+    Rows are ordered by `position`, which should spread evenly from 0 to 1, and then by `ties`. Rows
+    equal in both follow each other in any order. A weight of 1 gives a gapless rank from 0. Null is
+    a group like any other.
 
     No task sorts a whole group: it is cut by position into one block per partition, and only the
-    totals of its blocks meet. `rows` is read twice.
+    totals of its blocks meet. `rows` is read more than once.
     """
-    number = F.floor(position * partition_count(rows))
     keyed = wrap(
         rows,
-        block=F.struct(group.alias("group"), number.alias("number")),
-        order=F.struct(position, *ties),
+        group=group,
+        order=F.struct(position.alias("position"), *ties),
         **{name: weight.cast("long") for name, weight in weights.items()},
     )
+    keyed = _in_blocks(keyed)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     in_group = Window.partitionBy("block.group").orderBy("block.number").rowsBetween(*so_far)
     in_block = Window.partitionBy("block").orderBy("order").rowsBetween(*so_far)
@@ -36,3 +59,12 @@ def with_totals_before(
         for name in weights
     }
     return unwrap(keyed.join(starts, "block"), **before)
+
+
+def with_place(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add `place`, each row's gapless number from 0 in ascending `order`, sorting in ranges."""
+    parts = partition_count(rows)
+    ranges = wrap(rows, order=F.struct(*order)).repartitionByRange(parts, "order")
+    ranges = store(ranges.withColumn("position", (F.spark_partition_id() + 0.5) / parts), "ranges")
+    placed = with_totals_before(ranges, F.lit(0), F.col("position"), F.col("order"), place=F.lit(1))
+    return unwrap(placed, place=F.col("place"))

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
@@ -102,6 +102,26 @@ def _ordered_sets(
     }
 
 
+def deal_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The documents, each with its `chunk` of about `CHUNK_BYTES`, and the number of chunks.
+
+    Every read must deal alike, so a hash of id and text decides. If the repeats of one id could
+    fill a chunk, the rows are instead dealt by their numbers, and stored.
+    """
+    rows = hashed_documents(docs)
+    size = F.octet_length("text").cast("long") + tasks.ROW_BYTES
+    ids = rows.groupBy("doc_id").agg(F.sum(size).alias("size"), F.max(size).alias("largest"))
+    total, repeated = ids.agg(F.sum("size"), F.max(F.col("size") - F.col("largest"))).first()
+    chunks = max(docs.sparkSession.sparkContext.defaultParallelism, (total or 0) // CHUNK_BYTES + 1)
+
+    def dealt_by(*key: Column | str) -> DataFrame:
+        return rows.withColumn("chunk", F.pmod(F.xxhash64(*key), F.lit(chunks)))
+
+    if (repeated or 0) < CHUNK_BYTES:
+        return dealt_by("doc_id", "text_hash"), chunks
+    return tasks.store(dealt_by(F.monotonically_increasing_id()), "chunks"), chunks
+
+
 def rare_first_sets(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Per row: `doc_id`, `text_hash`, `n_shingles`, `set_hash` and `shared`.
 
@@ -109,10 +129,8 @@ def rare_first_sets(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     is the frequency. One row of each chunk carries it for all with the same `set_hash`. That hash
     is null if fewer than `min_percent` of the shingles are shared, so that nothing is similar.
     """
-    chunks = tasks.group_count(docs, CHUNK_BYTES)
+    dealt, chunks = deal_chunks(docs)
     partitions = tasks.partition_count(docs)
-    chunk = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(chunks))
-    dealt = hashed_documents(docs).withColumn("chunk", chunk)
     count = partial(_chunk_counts, width=width, buckets=chunks)
     counts = tasks.map_groups(dealt, "chunk", partitions, count, COUNTS)
     replies = tasks.map_groups(counts, "bucket", partitions, _bucket_replies, REPLIES)

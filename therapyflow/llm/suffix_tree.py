@@ -395,8 +395,10 @@ class SuffixTreeModel:
         shared = spark.sparkContext.broadcast((self.tree, routes))
         buckets = routes.of_bucket.owner
         served = spark.createDataFrame(pa.table({"bucket": buckets, "route": range(len(buckets))}))
+        # The partition id sends the repeats of one row along different routes.
+        salt = F.xxhash64("doc_id", "text_hash", F.spark_partition_id())
         questions = tasks.map_texts(
-            hashed_documents(docs).withColumn("salt", F.xxhash64("doc_id", "text_hash")),
+            hashed_documents(docs).withColumn("salt", salt),
             lambda batch: _questions(batch, *shared.value),
             "route long, doc_ids array<long>, tokens array<long>, nodes array<int>",
         )

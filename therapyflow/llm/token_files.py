@@ -168,7 +168,9 @@ class TokenFiles:
             raise FileExistsError(f"{self._folder} already holds token files")
         parts = tasks.partition_count(docs)
         order = [F.col("doc_id"), F.xxhash64("text")]
-        ranges = encodable_documents(docs).repartitionByRange(parts, *order)
+        # Where a row comes from lets a range end among the repeats of one row.
+        rows = encodable_documents(docs).withColumn("origin", F.spark_partition_id())
+        ranges = rows.repartitionByRange(parts, *order, "origin").drop("origin")
         writer = _PartitionWriter(self._folder.uri(), encoder, length, pad_id, file_tokens)
         written = tasks.map_partitions(ranges.sortWithinPartitions(*order), writer, WRITTEN)
         files = tasks.store(written, "token-files")
