@@ -8,11 +8,12 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, words
 from tests.support.frames import values
+from therapyflow.llm import suffix_tree
 from therapyflow.llm.suffix_tree import SuffixTreeModel
 from therapyflow.sources.scratch import scratch_scope
 
 END = " "
-DEPTH, MIN_SHARE, MIN_DIVERGENCE = 3, 2e-4, 3.0
+DEPTH, TRUNK_SHARE, MIN_DIVERGENCE = 3, 2e-4, 3.0
 
 
 def steps(text: str | None) -> list[tuple[tuple, str]]:
@@ -34,7 +35,7 @@ class PlainTree:
             count * math.log(self.chance(token, context, 1) / self.chance(token, context[1:], 1))
             for token, count in self.counts[context].items()
         )
-        return self.totals[context] >= MIN_SHARE * self.totals[()] and sum(gains) >= MIN_DIVERGENCE
+        return self.totals[context] > 1 and sum(gains) >= MIN_DIVERGENCE
 
     def chance(self, token: str, context: tuple, left_out: int = 0) -> float:
         count, total = self.counts[context][token] - left_out, self.totals[context] - left_out
@@ -63,7 +64,12 @@ def phrases(seed: int) -> str:
     return " ".join(draw.choice([*known, f"w{draw.randrange(400)}"]) for _ in range(30))
 
 
-def test_scores_equal_those_of_a_plain_tree(spark):
+def retained_count(model: SuffixTreeModel) -> int:
+    return model.tree.retained.sum() + sum(sum(row.retained) for row in model.branches.collect())
+
+
+@pytest.mark.parametrize("trunk_share", [TRUNK_SHARE, 0.1, 1.0])
+def test_scores_equal_those_of_a_plain_tree(spark, trunk_share):
     training = numbered([phrases(seed) for seed in range(80)]) + ODD_ROWS
     plain = PlainTree([text for _, text, _ in training])
     assert {("of",), ("cup", "of"), ("top", "of", "the")} < plain.states
@@ -72,9 +78,9 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     assert sum(plain.chance(token, ("of", "the")) for token in everything) == pytest.approx(1)
 
     docs = documents(spark, training).repartition(3)
-    model = SuffixTreeModel.train(docs, DEPTH, MIN_SHARE, MIN_DIVERGENCE)
+    model = SuffixTreeModel.train(docs, DEPTH, trunk_share, MIN_DIVERGENCE)
     assert model.train_tokens == plain.totals[()]
-    assert model.tree.retained.sum() == len(plain.states) - 1
+    assert retained_count(model) == len(plain.states) - 1
 
     shuffled = " ".join(sorted(words(phrases(500))))
     rows = numbered([phrases(500), shuffled, "never seen"], first=500) + ODD_ROWS
@@ -85,10 +91,29 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     assert found[500][3] > found[500][2] > found[501][3]
 
 
-def test_a_saved_model_outlasts_the_scratch_tables_of_its_training(spark, tmp_path):
+def test_a_rare_context_is_retained_in_a_corpus_of_several_waves(spark, monkeypatch):
+    texts = [phrases(seed) for seed in range(6000)] + ["hocus pocus"] * 3
+    plain = PlainTree(texts)
+    assert ("hocus",) in plain.states and plain.totals[("hocus",)] < 1e-5 * plain.totals[()]
+
+    routes = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(suffix_tree, "ROUTE_BYTES", sum(map(len, texts)) // routes)
+    model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH)
+
+    unseen = ["hocus pocus", "hocus tea", *map(phrases, range(7000, 7040))]
+    monkeypatch.setattr(suffix_tree, "ROUTE_BYTES", sum(map(len, unseen)) // (2 * routes))
+    rows = numbered(unseen)
+    found = sorted(values(model.score(documents(spark, rows))))
+    assert found == [pytest.approx((doc_id, *plain.sums([text]))) for doc_id, text, _ in rows]
+    assert retained_count(model) == len(plain.states) - 1
+
+
+@pytest.mark.parametrize("options", [{}, {"trunk_share": 0.1}])
+def test_a_saved_model_outlasts_the_scratch_tables_of_its_training(spark, tmp_path, options):
     unseen = documents(spark, numbered([phrases(500), "never seen", None]))
     with scratch_scope():
-        model = SuffixTreeModel.train(documents(spark, numbered(list(map(phrases, range(40))))))
+        docs = documents(spark, numbered(list(map(phrases, range(40)))))
+        model = SuffixTreeModel.train(docs, **options)
         expected = values(model.score(unseen))
         model.save(str(tmp_path))
     loaded = SuffixTreeModel.load(spark, str(tmp_path))

@@ -1,19 +1,23 @@
 """Language-model scores by a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are words with A to Z in lower case, told apart by a 64-bit hash, and one end per text. A
-node of the tree is a context, the last few tokens; its parent lacks the oldest of them. A frequent
-context is retained if its next-token distribution diverges from its parent's. Each token is scored
-in the state of the longest retained suffix of the text before it.
+node of the tree is a context, the last few tokens; its parent lacks the oldest of them. A context,
+however rare, is retained if its next-token distribution diverges from its parent's. Each token is
+scored in the state of the longest retained suffix of the text before it.
 
 Distributions are smoothed along the path to the root. Every token seen after a context gives up one
 count, which is shared out as in the parent. The root adds one to the count of every token, and of
 one more that stands for all unknown ones.
 
-The nodes are bounded by their least frequency and are broadcast. Their next-token counts grow with
-the corpus and stay in a table, in buckets by token. A bucket with a very frequent token is served
-by several routes, so that each task gets an even part of the text.
+The frequent contexts form the trunk, which is bounded and is broadcast. Its next-token counts grow
+with the corpus and stay in a table, in buckets by token. A bucket with a very frequent token is
+served by several routes, so that each task gets an even part of the text.
+
+All other contexts form branches. They stay in a second table, in buckets by the context with which
+their branch leaves the trunk. That context is rare, so no common word can crowd a bucket.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -21,12 +25,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
 from therapyflow.llm.documents import hashed_documents, plain_documents
 from therapyflow.llm.text import Runs, hash_words, mix, split_words
+from therapyflow.operators.frames import union_all
 from therapyflow.sources.files import COMMIT_NOTE, Location
 from therapyflow.sources.scratch import scratch_scope
 
@@ -35,7 +41,21 @@ END = np.uint64(1)
 ROOT = 0
 # The text whose tokens make up one bucket or route.
 ROUTE_BYTES = 16 * 2**20
+# A token with its context is several times the size of its text. So branches get smaller buckets,
+# and a large corpus is shuffled in waves, of which only one is on disk at a time.
+BRANCH_BUCKETS_PER_ROUTE = 3
+TRAINING_WAVES, SCORING_WAVES = 3, 6
 ENTRIES = "tokens array<long>, nodes array<int>, counts array<long>"
+STEPS = "nodes array<int>, grams binary"
+PAIRS = "bucket long, tokens array<long>, nodes array<int>"
+BRANCHES = (
+    "bucket long, contexts array<long>, retained array<boolean>, totals array<long>, "
+    f"different array<long>, {ENTRIES}"
+)
+QUESTIONS = (
+    "route long, doc_ids array<long>, tokens array<long>, nodes array<int>, "
+    "added array<double>, weights array<double>"
+)
 SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 SCORES = {"doc_id": "long"} | SUMS
 
@@ -53,10 +73,17 @@ class _Tokens:
         is_inside = self.texts.place[places] >= depth
         return mix(contexts) + np.where(is_inside, self.hashes[(places - depth).clip(0)], END)
 
+    def grams(self, places: np.ndarray, depth: int) -> np.ndarray:
+        """A row for each of `places`: its token, then the `depth` before it, the latest first."""
+        starts = np.arange(len(self.hashes)) + depth * self.texts.owner
+        padded = np.full(starts[-1] + depth + 1, END)
+        padded[starts + depth] = self.hashes
+        return sliding_window_view(padded, depth + 1)[starts[places]][:, ::-1]
+
 
 @dataclass(frozen=True)
 class _Tree:
-    """Per node, the root first: its context, parent, and how many and how many different follow."""
+    """Per trunk node, root first: context, parent, and how many and how many different follow."""
 
     depth: int
     contexts: np.ndarray
@@ -69,16 +96,36 @@ class _Tree:
     def _index(self) -> pd.Index:
         return pd.Index(self.contexts)
 
-    def states(self, tokens: _Tokens) -> np.ndarray:
-        """For each token, the node of the longest retained suffix of what precedes it."""
+    @cached_property
+    def depths(self) -> np.ndarray:
+        depths = np.zeros(len(self.parents), np.int32)
+        for _ in range(self.depth):
+            depths[1:] = depths[self.parents[1:]] + 1
+        return depths
+
+    @cached_property
+    def states(self) -> np.ndarray:
+        """For each node, that of its longest retained suffix."""
+        states = np.arange(len(self.parents), dtype=np.int32)
+        for _ in range(self.depth):
+            states = np.where(self.retained[states], states, self.parents[states])
+        return states
+
+    def descend(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the deepest node of what precedes it and the context of its branch.
+
+        A node of full depth has no branch and gives its own context.
+        """
         places = np.arange(len(tokens.hashes))
-        states, contexts = np.full(len(places), ROOT, np.int32), np.zeros(len(places), np.uint64)
+        deepest, contexts = np.full(len(places), ROOT, np.int32), np.zeros(len(places), np.uint64)
+        branches = contexts.copy()
         for depth in range(1, self.depth + 1):
-            contexts = tokens.longer_contexts(contexts, places, depth)
+            branches[places] = contexts = tokens.longer_contexts(contexts, places, depth)
             nodes = self._index.get_indexer(contexts)
-            places, contexts, nodes = (values[nodes >= 0] for values in (places, contexts, nodes))
-            states[places] = np.where(self.retained[nodes], nodes, states[places])
-        return states
+            found = np.flatnonzero(nodes >= 0)
+            places, contexts = places[found], contexts[found]
+            deepest[places] = nodes[found]
+        return deepest, branches.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -95,33 +142,84 @@ class _Routes:
         buckets = tokens % len(self.of_bucket.sizes)
         return self.of_bucket.bounds[buckets] + salts % self.of_bucket.sizes[buckets]
 
+    def serve(self, buckets: DataFrame) -> DataFrame:
+        """The row of each bucket, once for each `route` of it."""
+        owner = self.of_bucket.owner
+        served = pa.table({"bucket": owner, "route": range(len(owner))})
+        return buckets.join(buckets.sparkSession.createDataFrame(served), "bucket")
 
-class _Bucket:
-    """The counts of some tokens after all contexts."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, tree: _Tree) -> None:
+class _Walk:
+    """Tokens on their way from their trunk nodes up their branches.
+
+    `places` are the tokens still under way, and `contexts` what they have reached.
+    """
+
+    def __init__(self, steps: pa.Table, tree: _Tree) -> None:
+        (self.nodes,) = tasks.unpack(steps, "nodes")
+        grams = np.frombuffer(b"".join(steps["grams"].to_pylist()), np.uint64)
+        self._grams = grams.reshape(-1, tree.depth + 1)
+        self.tokens = self._grams[:, 0].astype(np.int64)
+        self.places = np.arange(len(self.nodes))
+        self.contexts, self._depths = tree.contexts[self.nodes], tree.depths[self.nodes]
+
+    def keep(self, chosen: np.ndarray) -> None:
+        at = np.flatnonzero(chosen)
+        self.places, self.contexts = self.places[at], self.contexts[at]
+        self._depths = self._depths[at]
+
+    def advance(self) -> bool:
+        """Lengthen the contexts by a token, and tell whether any is left."""
+        self._depths = self._depths + 1
+        self.keep(self._depths < self._grams.shape[1])
+        self.contexts = mix(self.contexts) + self._grams[self.places, self._depths]
+        return len(self.places) > 0
+
+
+def _smoothed(
+    counts: np.ndarray,
+    totals: np.ndarray,
+    different: np.ndarray,
+    in_parent: np.ndarray,
+    left_out: int = 0,
+) -> np.ndarray:
+    given_up = different - left_out * (counts == left_out)
+    kept = (counts - left_out - 1).clip(0)
+    return (kept + given_up.clip(1) * in_parent) / (totals - left_out).clip(1)
+
+
+class _Counts:
+    """How often some tokens follow some nodes."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, node_count: int) -> None:
         tokens, self.nodes, self.counts = tasks.unpack(rows, "tokens", "nodes", "counts")
         self.codes, vocabulary = pd.factorize(tokens)
         self.vocabulary = pd.Index(vocabulary)
-        self._tree = tree
-        self._entries = pd.Index(self.codes * len(tree.parents) + self.nodes)
+        self._node_count = node_count
+        self._entries = pd.Index(self.codes * node_count + self.nodes)
         self._counts_or_zero = np.append(self.counts, 0)
 
     def count(self, codes: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        entries = self._entries.get_indexer(codes * len(self._tree.parents) + nodes)
-        return self._counts_or_zero[entries]
+        return self._counts_or_zero[self._entries.get_indexer(codes * self._node_count + nodes)]
+
+
+class _Bucket(_Counts):
+    """The counts of some tokens after all contexts of the trunk."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, tree: _Tree) -> None:
+        super().__init__(rows, len(tree.parents))
+        self._tree = tree
 
     def probability(self, codes: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
         """Of each token in its node; with `left_out` 1, as if it had been seen there once less."""
         tree = self._tree
-        counts, totals = self.count(codes, nodes) - left_out, tree.totals[nodes] - left_out
-        chances = (counts + 1) / (totals + tree.different[ROOT] + 1)
+        counts, totals = self.count(codes, nodes), tree.totals[nodes]
+        chances = (counts - left_out + 1) / (totals - left_out + tree.different[ROOT] + 1)
         deep = np.flatnonzero(nodes != ROOT)
         if len(deep):
             in_parent = self.probability(codes[deep], tree.parents[nodes[deep]], left_out)
-            given_up = tree.different[nodes[deep]] - left_out * (counts[deep] == 0)
-            kept = (counts[deep] - 1).clip(0)
-            chances[deep] = (kept + given_up.clip(1) * in_parent) / totals[deep].clip(1)
+            different = tree.different[nodes[deep]]
+            chances[deep] = _smoothed(counts[deep], totals[deep], different, in_parent, left_out)
         return chances
 
 
@@ -142,11 +240,11 @@ def _frequent_in_batch(batch: pa.RecordBatch, max_depth: int, min_share: float)
     return dict(zip(["context", "parent", "depth", "count"], columns))
 
 
-def _candidate_contexts(docs: DataFrame, max_depth: int, min_share: float) -> pa.Table:
+def _trunk_contexts(docs: DataFrame, max_depth: int, min_share: float) -> pa.Table:
     """All contexts with `min_share` of the tokens and some with less, the root first.
 
     Batches report only contexts with half that share, which hides less than the other half. So
-    there are at most 2 / `min_share` candidates per depth.
+    there are at most 2 / `min_share` of them per depth.
     """
     frequent = partial(_frequent_in_batch, max_depth=max_depth, min_share=min_share / 2)
     schema = "context long, parent long, depth long, count long"
@@ -199,7 +297,7 @@ def _next_token_counts(docs: DataFrame, tree: _Tree, routes: _Routes) -> DataFra
     def per_batch(batch: pa.RecordBatch) -> tasks.Columns:
         tree, routes = shared.value
         tokens = _Tokens(batch["text"])
-        entries = _summed(tokens.hashes.view(np.int64), tree.states(tokens), None)
+        entries = _summed(tokens.hashes.view(np.int64), tree.descend(tokens)[0], None)
         return tasks.pack("route", routes.route(entries["tokens"], entries["nodes"]), **entries)
 
     def per_route(rows: pa.Table) -> tasks.Columns:
@@ -256,15 +354,203 @@ def _kept_entries(row: pa.RecordBatch) -> tasks.Columns:
     return _bucket_row(row["bucket"][0].as_py(), entries)
 
 
-def _questions(batch: pa.RecordBatch, tree: _Tree, routes: _Routes) -> tasks.Columns:
+def _in_waves(
+    docs: DataFrame, groups: int, waves: int, label: str, work: Callable[[int, int, int], DataFrame]
+) -> DataFrame:
+    """All of `work(wave, waves, partitions)`, each wave stored before the next one begins.
+
+    A text that fills no more `groups` than there are cores takes a single wave.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    waves = waves if groups > cores else 1
+    partitions = cores * -(-tasks.partition_count(docs) // (waves * cores))
+    return union_all([tasks.store(work(wave, waves, partitions), label) for wave in range(waves)])
+
+
+def _with_grams(rows: tasks.Columns, tokens: _Tokens, tree: _Tree) -> tasks.Columns:
+    """Turn packed `places` into their grams. What `nodes` already tell is blanked, to compress."""
+    places, back = rows.pop("places"), np.arange(tree.depth + 1)
+    is_needed = (back == 0) | (back > back[:, None])
+    depths = tree.depths[rows["nodes"].values.to_numpy()]
+    grams = tokens.grams(places.values.to_numpy(), tree.depth) * is_needed.take(depths, axis=0)
+    parts = np.split(grams, places.offsets.to_numpy())[1:-1]
+    return rows | {"grams": [part.tobytes() for part in parts]}
+
+
+def _training_steps(
+    batch: pa.RecordBatch, tree: _Tree, buckets: int, wave: int, waves: int
+) -> tasks.Columns:
+    """The tokens whose contexts reach beyond the trunk, for the buckets of one wave."""
     tokens = _Tokens(batch["text"])
-    hashes, owner = tokens.hashes.view(np.int64), tokens.texts.owner
-    return tasks.pack(
+    nodes, branches = tree.descend(tokens)
+    keys = branches % buckets
+    places = np.flatnonzero((keys % waves == wave) & (tree.depths[nodes] < tree.depth))
+    rows = tasks.pack("bucket", keys[places], nodes=nodes[places], places=places)
+    return _with_grams(rows, tokens, tree)
+
+
+def _repeated_pairs(steps: pa.Table, tree: _Tree, routes: _Routes) -> tasks.Columns:
+    """The tokens and trunk nodes whose probabilities the branches of a bucket need.
+
+    A token that a branch has seen at most twice keeps no count there when one is left out and one
+    given up. Its probability in the trunk then cancels out of every divergence.
+    """
+    walk, bucket = _Walk(steps, tree), steps["bucket"][0].as_py()
+    walk.advance()
+    pairs, _ = pd.factorize(mix(walk.contexts).view(np.int64) + walk.tokens)
+    repeated = np.bincount(pairs)[pairs] > 2
+    tokens, nodes, _ = _summed(walk.tokens[repeated], walk.nodes[repeated], None).values()
+    salts = mix(np.full(len(tokens), bucket, np.uint64)).view(np.int64)
+    rows = tasks.pack("route", routes.route(tokens, salts), tokens=tokens, nodes=nodes)
+    return rows | {"bucket": np.full(len(rows["route"]), bucket)}
+
+
+def _trunk_chances(counts: pa.Table, pairs: pa.Table, tree: _Tree) -> tasks.Columns:
+    """`pairs` with the probability of each, as if it had been seen once less."""
+    if not pairs:
+        return dict.fromkeys(["bucket", "tokens", "nodes", "chances"], [])
+    bucket = _Bucket(counts, tree)
+    tokens, nodes = tasks.unpack(pairs, "tokens", "nodes")
+    chances = bucket.probability(bucket.vocabulary.get_indexer(tokens), nodes, left_out=1)
+    asked = Runs.of_sizes(pc.list_value_length(pairs["tokens"]).to_numpy())
+    replies = {name: pairs[name] for name in ("bucket", "tokens", "nodes")}
+    return replies | {"chances": asked.lists(chances)}
+
+
+def _grown_branches(
+    steps: pa.Table, replies: pa.Table, tree: _Tree, min_divergence: float
+) -> tasks.Columns:
+    """The row of a bucket: its retained contexts and their suffixes, with their counts."""
+    walk = _Walk(steps, tree)
+    codes, vocabulary = pd.factorize(walk.tokens)
+    tokens, nodes, chances = tasks.unpack(replies, "tokens", "nodes", "chances")
+    replied = pd.Index(pd.Index(vocabulary).get_indexer(tokens) * len(tree.parents) + nodes)
+    chances = np.append(chances, 1.0)[replied.get_indexer(codes * len(tree.parents) + walk.nodes)]
+
+    levels, first, reached = [], 0, np.full(len(codes), -1)
+    while walk.advance():
+        places = walk.places
+        node_of, contexts = pd.factorize(walk.contexts.view(np.int64))
+        entry_of, entries = pd.factorize(node_of * len(vocabulary) + codes[places])
+        nodes, followers = np.divmod(entries, len(vocabulary))
+        counts, totals, different = map(np.bincount, (entry_of, node_of, nodes))
+        inherited, parents = np.empty(len(entries)), np.empty(len(contexts), np.int64)
+        inherited[entry_of], parents[node_of] = chances[places], reached[places]
+        own = _smoothed(counts, totals[nodes], different[nodes], inherited, left_out=1)
+        retained = np.bincount(nodes, counts * np.log(own / inherited)) >= min_divergence
+        kept = np.flatnonzero(counts > 1)
+        kept_entries = (vocabulary[followers[kept]], first + nodes[kept], counts[kept])
+        levels.append((contexts, parents, retained, totals, different, *kept_entries))
+        chances[places], reached[places] = own[entry_of], first + node_of
+        first += len(contexts)
+        if min_divergence > 0:
+            # Unless a token follows it thrice, neither a context nor any longer one gains anything.
+            walk.keep((np.bincount(nodes, counts > 2) > 0)[node_of])
+    return _pruned(steps["bucket"][0].as_py(), levels)
+
+
+def _pruned(bucket: int, levels: list[tuple[np.ndarray, ...]]) -> tasks.Columns:
+    """Leave out the nodes that are neither retained nor on the way to one that is."""
+    columns = map(np.concatenate, zip(*levels))
+    contexts, parents, retained, totals, different, tokens, nodes, counts = columns
+    needed = retained.copy()
+    for _ in levels:
+        needed[parents[needed & (parents >= 0)]] = True
+    numbers, kept = np.cumsum(needed, dtype=np.int32) - 1, needed[nodes]
+    entries = {"tokens": tokens[kept], "nodes": numbers[nodes[kept]], "counts": counts[kept]}
+    of_node = {"contexts": contexts, "retained": retained, "totals": totals, "different": different}
+    whole = Runs.of_sizes([needed.sum()])
+    lists = {name: whole.lists(values[needed]) for name, values in of_node.items()}
+    return _bucket_row(bucket, entries) | lists
+
+
+def _branches(
+    docs: DataFrame, tree: _Tree, shares: np.ndarray, counts: DataFrame, min_divergence: float
+) -> DataFrame:
+    """Test every context beyond the trunk, and give one row per bucket of branches."""
+    shared = docs.sparkSession.sparkContext.broadcast((tree, _Routes.sized(shares, len(shares))))
+    buckets = BRANCH_BUCKETS_PER_ROUTE * len(shares)
+
+    def grow(wave: int, waves: int, partitions: int) -> DataFrame:
+        steps = tasks.map_texts(
+            docs,
+            lambda batch: _training_steps(batch, shared.value[0], buckets, wave, waves),
+            f"bucket long, {STEPS}",
+        )
+        pairs = tasks.map_groups(
+            steps,
+            "bucket",
+            partitions,
+            lambda rows: _repeated_pairs(rows, *shared.value),
+            f"route long, {PAIRS}",
+        )
+        replies = tasks.map_cogroups(
+            (shared.value[1].serve(counts), pairs),
+            "route",
+            partitions,
+            lambda known, asked: _trunk_chances(known, asked, shared.value[0]),
+            f"{PAIRS}, chances array<double>",
+        )
+        return tasks.map_cogroups(
+            (steps, replies),
+            "bucket",
+            partitions,
+            lambda rows, told: _grown_branches(rows, told, shared.value[0], min_divergence),
+            BRANCHES,
+        )
+
+    return _in_waves(docs, len(shares), TRAINING_WAVES, "branches", grow)
+
+
+def _scoring_steps(batch: pa.RecordBatch, tree: _Tree, routes: _Routes) -> tasks.Columns:
+    """All tokens by the routes of their branches. Those without a branch are spread evenly."""
+    tokens = _Tokens(batch["text"])
+    nodes, branches = tree.descend(tokens)
+    owner = tokens.texts.owner
+    salts = batch["salt"].to_numpy()[owner]
+    branches = np.where(tree.depths[nodes] < tree.depth, branches, salts + tokens.texts.place)
+    rows = tasks.pack(
         "route",
-        routes.route(hashes, batch["salt"].to_numpy()[owner]),
+        routes.route(branches, salts >> 32),
         doc_ids=batch["doc_id"].take(owner),
-        tokens=hashes,
-        nodes=tree.states(tokens),
+        nodes=nodes,
+        places=np.arange(len(nodes)),
+    )
+    return _with_grams(rows, tokens, tree)
+
+
+def _questions(branches: pa.Table, steps: pa.Table, tree: _Tree, routes: _Routes) -> tasks.Columns:
+    """Find each token's longest retained suffix, and pack it by the route of the token.
+
+    Its probability there is `added` plus `weights` times that in the trunk node of `nodes`.
+    """
+    if not steps:
+        return dict.fromkeys(["route", "doc_ids", "tokens", "nodes", "added", "weights"], [])
+    contexts, totals, different = tasks.unpack(branches, "contexts", "totals", "different")
+    (retained,) = tasks.unpack(branches, "retained")
+    index, entries = pd.Index(contexts.view(np.uint64)), _Counts(branches, len(contexts))
+    walk = _Walk(steps, tree)
+    states = tree.states[walk.nodes]
+    added, weights = np.zeros(len(states)), np.ones(len(states))
+    added_so_far, weights_so_far = added.copy(), weights.copy()
+    while len(index) and walk.advance():
+        nodes = index.get_indexer(walk.contexts)
+        walk.keep(nodes >= 0)
+        places, nodes = walk.places, nodes[nodes >= 0]
+        counts = entries.count(entries.vocabulary.get_indexer(walk.tokens[places]), nodes)
+        in_parent = added_so_far[places]
+        added_so_far[places] = _smoothed(counts, totals[nodes], different[nodes], in_parent)
+        weights_so_far[places] *= different[nodes] / totals[nodes]
+        at = places[retained[nodes]]
+        states[at], added[at], weights[at] = walk.nodes[at], added_so_far[at], weights_so_far[at]
+    return tasks.pack(
+        "route",
+        routes.route(walk.tokens, np.int64(steps["route"][0].as_py())),
+        doc_ids=pc.list_flatten(steps["doc_ids"]).combine_chunks(),
+        tokens=walk.tokens,
+        nodes=states,
+        added=added,
+        weights=weights,
     )
 
 
@@ -284,16 +570,18 @@ def _answers(counts: pa.Table, questions: pa.Table, tree: _Tree, groups: int) ->
     base_scores = np.log10(bucket.probability(known_then_unknown, at_root))
     for first, last in tasks.slices(8 * pc.list_value_length(questions["tokens"]).to_numpy()):
         tokens, nodes = tasks.unpack(questions[first:last], "tokens", "nodes")
+        added, weights = tasks.unpack(questions[first:last], "added", "weights")
         codes = bucket.vocabulary.get_indexer(tokens)
         per_token = {
             "doc_id": pc.list_flatten(questions["doc_ids"][first:last]),
             "n_tokens": np.ones_like(codes),
             "n_known": np.int64(codes >= 0),
             "base_score": base_scores[codes],
-            "score": np.log10(bucket.probability(codes, nodes)),
+            "score": np.log10(added + weights * bucket.probability(codes, nodes)),
         }
         sums.append(_per_document(per_token))
     entries = {name: pa.concat_arrays([part[name] for part in sums]) for name in SCORES}
+    entries = _per_document(entries)
     id_hashes = mix(entries["doc_id"].fill_null(0).to_numpy().view(np.uint64))
     return tasks.pack("group", id_hashes % groups, **entries)
 
@@ -318,25 +606,27 @@ class SuffixTreeModel:
     tree: _Tree
     bucket_shares: np.ndarray
     counts: DataFrame
+    branches: DataFrame
 
     @classmethod
     def train(
         cls,
         docs: DataFrame,
         max_depth: int = 4,
-        min_share: float = 1e-5,
+        trunk_share: float = 1e-5,
         min_divergence: float = 3.0,
     ) -> "SuffixTreeModel":
         """Learn from every token of `docs`; repeated rows count as often as they occur.
 
-        A context of up to `max_depth` tokens is retained if it precedes `min_share` of all tokens
-        and its count times its divergence from its parent is `min_divergence` nats. Without any
-        rows, every token is unknown and has probability 1.
+        A context of up to `max_depth` tokens is retained if its count times its divergence from its
+        parent is `min_divergence` nats. Those that precede `trunk_share` of all tokens are
+        broadcast, which changes the plan but no score. Without any rows, every token is unknown and
+        has probability 1.
         """
         docs = plain_documents(docs).select("text")
         buckets = tasks.group_count(docs, ROUTE_BYTES)
         with scratch_scope() as keep:
-            candidates = _candidate_contexts(docs, max_depth, min_share)
+            candidates = _trunk_contexts(docs, max_depth, trunk_share)
             contexts, parents = (candidates[name].to_numpy() for name in ("context", "parent"))
             parents = pd.Index(contexts).get_indexer(parents).astype(np.int32)
             tree = _Tree(max_depth, contexts.view(np.uint64), parents, np.ones(len(parents), bool))
@@ -347,13 +637,14 @@ class SuffixTreeModel:
             totals, different = _node_sums(counts, tree, _sizes, 2).astype(np.int64)
             tree = replace(tree, totals=totals, different=different)
             (divergence,) = _node_sums(counts, tree, _divergences, 1)
-            retained = (totals >= min_share * totals[ROOT]) & (divergence >= min_divergence)
+            tree = replace(tree, retained=divergence >= min_divergence)
             kept = tasks.map_rows(counts, _kept_entries, f"bucket long, {ENTRIES}")
-            return cls(replace(tree, retained=retained), shares, keep(kept, "language-model"))
+            counts = keep(kept, "language-model")
+        return cls(tree, shares, counts, _branches(docs, tree, shares, counts, min_divergence))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
-        """Read the tree that `save` wrote; its counts stay in their table.
+        """Read the trunk that `save` wrote; counts and branches stay in their tables.
 
         An unfinished folder is an error.
         """
@@ -362,12 +653,14 @@ class SuffixTreeModel:
         nodes = _read_arrays(folder / "nodes")
         tree = _Tree(depth, nodes.pop("contexts").view(np.uint64), **nodes)
         counts = spark.read.schema(f"bucket long, {ENTRIES}").parquet(str(folder / "counts"))
-        return cls(tree, _read_arrays(folder / "buckets")["shares"], counts)
+        branches = spark.read.schema(BRANCHES).parquet(str(folder / "branches"))
+        return cls(tree, _read_arrays(folder / "buckets")["shares"], counts, branches)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, so that later applications can score with it."""
         folder, tree = Location(self.counts.sparkSession, path), self.tree
         self.counts.write.parquet(str(folder / "counts"))
+        self.branches.write.parquet(str(folder / "branches"))
         _write_arrays(folder / "buckets", shares=self.bucket_shares)
         _write_arrays(
             folder / "nodes",
@@ -389,25 +682,38 @@ class SuffixTreeModel:
         `score` is that of the tree and `base_score` that of its root alone. A null or empty text
         has only its end. Rows that share an id, or have none, are added up to one result row.
         """
-        spark = docs.sparkSession
-        groups, partitions = tasks.group_count(docs, ROUTE_BYTES), tasks.partition_count(docs)
-        routes = _Routes.sized(self.bucket_shares, groups)
-        shared = spark.sparkContext.broadcast((self.tree, routes))
-        buckets = routes.of_bucket.owner
-        served = spark.createDataFrame(pa.table({"bucket": buckets, "route": range(len(buckets))}))
+        groups = tasks.group_count(docs, ROUTE_BYTES)
+        buckets = BRANCH_BUCKETS_PER_ROUTE * len(self.bucket_shares)
+        to_branch = _Routes.sized(np.full(buckets, 1 / buckets), BRANCH_BUCKETS_PER_ROUTE * groups)
+        to_token = _Routes.sized(self.bucket_shares, groups)
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        tree, branch_routes, token_routes = map(broadcast, (self.tree, to_branch, to_token))
         # The partition id sends the repeats of one row along different routes.
         salt = F.xxhash64("doc_id", "text_hash", F.spark_partition_id())
-        questions = tasks.map_texts(
-            hashed_documents(docs).withColumn("salt", salt),
-            lambda batch: _questions(batch, *shared.value),
-            "route long, doc_ids array<long>, tokens array<long>, nodes array<int>",
-        )
-        answers = tasks.map_cogroups(
-            (self.counts.join(served, "bucket"), questions),
-            "route",
-            partitions,
-            lambda counts, asked: _answers(counts, asked, shared.value[0], groups),
-            ", ".join(["group long", *(f"{name} array<{kind}>" for name, kind in SCORES.items())]),
-        )
         schema = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
-        return tasks.map_groups(answers, "group", partitions, _scores, schema)
+        lists = ", ".join(f"{name} array<{kind}>" for name, kind in SCORES.items())
+
+        def score_wave(wave: int, waves: int, partitions: int) -> DataFrame:
+            rows = hashed_documents(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+            steps = tasks.map_texts(
+                rows.withColumn("salt", salt),
+                lambda batch: _scoring_steps(batch, tree.value, branch_routes.value),
+                f"route long, doc_ids array<long>, {STEPS}",
+            )
+            questions = tasks.map_cogroups(
+                (to_branch.serve(self.branches), steps),
+                "route",
+                partitions,
+                lambda known, asked: _questions(known, asked, tree.value, token_routes.value),
+                QUESTIONS,
+            )
+            answers = tasks.map_cogroups(
+                (to_token.serve(self.counts), questions),
+                "route",
+                partitions,
+                lambda counts, asked: _answers(counts, asked, tree.value, groups),
+                f"group long, {lists}",
+            )
+            return tasks.map_groups(answers, "group", partitions, _scores, schema)
+
+        return _in_waves(docs, groups, SCORING_WAVES, "scores", score_wave)
