@@ -12,6 +12,7 @@ from tests.support.odd_tables import write_table
 from tests.support.stops import Stopped, stopping_before
 from therapyflow import Inputs
 from therapyflow.concurrency import side_by_side
+from therapyflow.jobs import exports
 from therapyflow.jobs.retention import superseded_folders
 from therapyflow.plans import TreatmentPlan
 from therapyflow.sources import schemas
@@ -35,6 +36,52 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert values(read_csv(spark, tmp_path / "out", written.schema)) == values(written)
 
 
+@pytest.fixture(params=["LocalFileSystem", "RawLocalFileSystem"])
+def either_file_system(request, spark):
+    """Local files without and with the ability to concatenate."""
+    settings = spark._jsc.hadoopConfiguration()
+    changes = {
+        "fs.file.impl": f"org.apache.hadoop.fs.{request.param}",
+        "fs.file.impl.disable.cache": "true",
+    }
+    for name, value in changes.items():
+        settings.set(name, value)
+    yield
+    for name in changes:
+        settings.unset(name)
+
+
+@pytest.mark.parametrize("size", [0, 2, 100])
+def test_a_single_file_is_formatted_by_many_tasks(spark, tmp_path, either_file_system, size):
+    rows = spark.range(size, numPartitions=4)
+    spark.sparkContext.setJobGroup(str(tmp_path), "export")
+    try:
+        write_csv(rows, tmp_path / "out", single_file=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (file,) = (tmp_path / "out").glob("[!._]*")
+    header, *lines = file.read_text().splitlines()
+    assert header == "id" and sorted(map(int, lines)) == list(range(size))
+    if size:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        writing = tracker.getJobInfo(max(tracker.getJobIdsForGroup(str(tmp_path))))
+        assert tracker.getStageInfo(max(writing.stageIds)).numTasks == 4
+
+
+@pytest.mark.parametrize("line_break", ["", "\n", "\r", "\r\n"])
+def test_an_export_is_read_by_many_tasks_unless_a_value_spans_lines(
+    spark, warehouse, configure, line_break
+):
+    # Made up to trip a CSV writer or reader.
+    texts = [None, "", " a ", "a,b", '"', '""', "\\", "#é≥", "code", f"a{line_break}b"]
+    written = frame(spark, "code string, days int", [(t, n) for t in texts for n in range(20)])
+    configure("spark.sql.files.maxPartitionBytes", "256")
+    found = exports._export(warehouse, "codes", written, single_file=True)
+    assert values(found) == values(written)
+    assert (found.rdd.getNumPartitions() > 1) == (not line_break)
+
+
 def test_csv_from_a_spreadsheet_is_read(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes('\ufeffCode,Days\r\n007,30\r\n"",\r\n'.encode())
     assert values(read_csv(spark, tmp_path / "in.csv", PAIR)) == [("", None), ("007", 30)]

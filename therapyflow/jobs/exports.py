@@ -5,9 +5,10 @@ file, for spreadsheets; `single_file=False` writes one file per task instead.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from therapyflow.operators import reports
-from therapyflow.sources.csv_files import read_csv, write_csv
+from therapyflow.sources.csv_files import has_line_breaks, read_csv, write_csv
 from therapyflow.sources.warehouse import Warehouse
 
 
@@ -15,10 +16,15 @@ def _exported(warehouse: Warehouse) -> DataFrame:
     return reports.export_rows(warehouse.read("final_sales"), warehouse.read("national_sales"))
 
 
+def read_export(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
+    """Read `exports/<name>`. Many tasks share a file, unless a value in it spans lines."""
+    spark, path = warehouse.spark, warehouse.export_path(name)
+    return read_csv(spark, path, schema, line_breaks=has_line_breaks(spark, path))
+
+
 def _export(warehouse: Warehouse, name: str, rows: DataFrame, single_file: bool) -> DataFrame:
-    path = warehouse.export_path(name)
-    write_csv(rows, path, single_file)
-    return read_csv(warehouse.spark, path, rows.schema)
+    write_csv(rows, warehouse.export_path(name), single_file)
+    return read_export(warehouse, name, rows.schema)
 
 
 def export_sales(warehouse: Warehouse, single_file: bool = True) -> DataFrame:

@@ -8,13 +8,12 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame
 
 from therapyflow.jobs.deliveries import merge_claims, merge_regimens, quarantine_claims
-from therapyflow.jobs.exports import export_pivot, export_sales
+from therapyflow.jobs.exports import export_pivot, export_sales, read_export
 from therapyflow.jobs.references import load_references
 from therapyflow.jobs.sales import allocate_sales, ingest_sales, split_history
 from therapyflow.jobs.treatment import append_cohort, backfill_cohort, build_regimens, select_claims
 from therapyflow.operators.frames import union_all
 from therapyflow.rules import Rules
-from therapyflow.sources.csv_files import read_csv
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.schemas import SALES_EXPORT
 from therapyflow.sources.scratch import scratch_scope
@@ -111,7 +110,7 @@ def refresh(run: Run) -> DataFrame:
 
 def summarize_results(warehouse: Warehouse) -> DataFrame:
     """The number of rows that each main job has written, and their total sales or days."""
-    exported = read_csv(warehouse.spark, warehouse.export_path("sales"), SALES_EXPORT)
+    exported = read_export(warehouse, "sales", SALES_EXPORT)
 
     def measure(job: str, rows: DataFrame, column: str = "NULL") -> DataFrame:
         total = f"double(sum({column})) AS total"

@@ -7,12 +7,13 @@ text. Blanks, commas, quotes and line breaks inside values are preserved.
 import csv
 import io
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from therapyflow.sources.files import Location
+from therapyflow.sources.files import Location, TemporaryFolder
 
 DIALECT = {
     "header": True,
@@ -80,12 +81,32 @@ def read_csv(
     return rows.to(schema.toNullable())
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any value spans lines. Its first line leaves a quote open, which any task can see."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(str(path)).where(quotes % 2 == 1).count() > 0
+
+
+def _write_single_file(rows: DataFrame, path: str) -> None:
+    folder = Location(rows.sparkSession, path)
+    work = TemporaryFolder(folder, "parts")
+    try:
+        rows.limit(0).write.options(**DIALECT).csv(str(work), mode="append")
+        (header,) = work.names()
+        rows.write.options(**DIALECT).csv(str(work), mode="append", header=False)
+        names = [header, *(name for name in work.names() if name != header)]
+        joined = work / "joined"
+        joined.join_files([work / name for name in names])
+        joined.move_to(folder / header)
+    finally:
+        work.remove()
+    (folder / "_SUCCESS").write_bytes(b"")
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder `path` by `rows` as CSV. If writing fails, it stays as it was.
 
-    A single file can only have one writer. The shuffle in front of it keeps all other work
-    parallel, but it is meant for reports and not for claim-level data.
+    Each task formats its own rows. For a single file, their bytes are joined behind one header.
     """
-    if single_file:
-        rows = rows.repartition(1)
-    Location(rows.sparkSession, path).publish(rows.write.options(**DIALECT).csv)
+    write = partial(_write_single_file, rows) if single_file else rows.write.options(**DIALECT).csv
+    Location(rows.sparkSession, path).publish(write)

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -88,23 +89,43 @@ class Location:
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def join_files(self, parts: list["Location"]) -> None:
+        """Create this file from the bytes of `parts`, which lie beside it and may be used up.
+
+        A file system that can link their blocks does so. On any other the bytes are copied.
+        """
+        file_system, path = self._resolve()
+        sources = [part._resolve()[1] for part in parts]
+        sources = [source for source in sources if file_system.getFileStatus(source).getLen()]
+        can_link = file_system.hasPathCapability(path, "fs.capability.paths.concat")
+        with closing(file_system.create(path, False)) as joined:
+            for source in [] if can_link else sources:
+                with closing(file_system.open(source)) as stream:
+                    stream.transferTo(joined)
+        if can_link and sources:
+            kind = self.spark._jvm.org.apache.hadoop.fs.Path
+            array = self.spark.sparkContext._gateway.new_array(kind, len(sources))
+            for place, source in enumerate(sources):
+                array[place] = source
+            file_system.concat(path, array)
+
     def publish(self, write: Callable[[str], None]) -> None:
         """Replace this folder by a new one that `write` fills. If that fails, nothing changes."""
         draft = self._aside()
         write(str(draft))
         self.set_aside()
-        draft._move_to(self)
+        draft.move_to(self)
 
     def set_aside(self) -> None:
         """Make room for a new folder of this name, without deleting what is there."""
         if self.exists():
-            self._move_to(self._aside())
+            self.move_to(self._aside())
 
     def _aside(self) -> "Location":
         folder, separator, name = self.path.rpartition("/")
         return Location(self.spark, f"{folder}{separator}{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
 
-    def _move_to(self, target: "Location") -> None:
+    def move_to(self, target: "Location") -> None:
         (file_system, path), (_, new_path) = self._resolve(), target._resolve()
         file_system.mkdirs(new_path.getParent())
         if not file_system.rename(path, new_path):
