@@ -8,13 +8,18 @@ from therapyflow.llm.exact_copies import CopyIndex
 from therapyflow.llm.jaccard import JaccardJoin
 from therapyflow.llm.mixing import Mix
 from therapyflow.llm.packing import cut_pieces, place_pieces
+from therapyflow.llm.periodic_runs import RUN, RUN_FIELDS, find_runs
 from therapyflow.llm.ranks import with_place
 from therapyflow.llm.repetition import judge_repetition
 from therapyflow.llm.sharding import assign_shards, shard_of
 from therapyflow.llm.suffix_tree import SuffixTreeModel
+from therapyflow.llm.tasks import store
 from therapyflow.llm.token_files import TokenFiles
 from therapyflow.llm.tokenizing import Encoder
+from therapyflow.llm.top_k import NormIndex
 from therapyflow.llm.toxicity import train_toxicity
+from therapyflow.llm.vectors import quantized
+from therapyflow.llm.whitening import Whitening
 from therapyflow.sources.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -146,3 +151,79 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "longest_repeat",
         "covered_fraction",
     )
+
+
+def _integer_embeddings(spark: SparkSession, data_dir: str, *levels: int) -> DataFrame:
+    vector = quantized(F.col("embedding"), *levels).alias("embedding")
+    return read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = _integer_embeddings(spark, data_dir, 256)
+    return NormIndex.of(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS levels
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.levels, v.levels)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
+
+def _deviation(model: Whitening) -> Column:
+    """The sum of (n * x - S) ** 2 over a vector, in exact integers; null beyond 64 bits."""
+
+    def square(entry: Column, total: Column) -> Column:
+        distance = F.try_subtract(F.try_multiply(F.zeroifnull(entry), F.lit(model.size)), total)
+        return F.try_multiply(distance, distance)
+
+    totals = F.lit(model.sums.tolist()).try_cast("array<long>")
+    return F.aggregate(F.zip_with("embedding", totals, square), F.lit(0).cast("long"), F.try_add)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each integer embedding along the eight leading principal axes, a row per `component`."""
+    vectors = _integer_embeddings(spark, data_dir, 1024, 100_000)
+    model = Whitening.fit(vectors, components=8)
+    rows = model.apply(vectors).select("vec_id", _deviation(model).alias("deviation"), "whitened")
+    rows = store(rows, "whitened")
+    entries = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+    return entries.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.size).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(model.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of all and of the collapsed text."""
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], *[run[name] for name in RUN]))
+    longest = F.array_min(ranked).cast(f"struct<rank: long, {RUN_FIELDS}>")
+    lines = F.transform("runs", lambda run: F.printf(F.lit("%s,%s,%s\n"), *[run[n] for n in RUN]))
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            *[f"longest.{name}" for name in RUN],
+            F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )

@@ -168,3 +168,12 @@ def pack(key: str, keys: np.ndarray, **columns: np.ndarray | pa.Array) -> Column
 def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The entries of list columns, end to end."""
     return [pc.list_flatten(rows[name]).to_numpy() for name in names]
+
+
+def joined_bytes(values: pa.Array) -> memoryview:
+    """The bytes of binary values, end to end, without a copy."""
+    if not len(values):
+        return memoryview(b"")
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if values.type == pa.large_binary() else np.int32)
+    return memoryview(content)[bounds[values.offset] : bounds[values.offset + len(values)]]
