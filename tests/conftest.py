@@ -47,6 +47,15 @@ def as_if_large(configure):
         configure(setting, "-1")
 
 
+@pytest.fixture
+def explain(capsys):
+    def physical_plan(rows, mode="simple"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return physical_plan
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

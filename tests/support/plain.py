@@ -12,7 +12,7 @@ class PlainSql:
     """The results over one folder of input tables, by name; each is computed once."""
 
     def __init__(self, folder: str) -> None:
-        self.database = duckdb.connect()
+        self.database = duckdb.connect(config={"threads": 2})
         for path in Path(folder).glob("*.parquet"):
             self.database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.frames import assert_same, frame, values
+from tests.support.plans import shuffle_keys
 from therapyflow import Inputs, Rules
 from therapyflow.concurrency import side_by_side
 from therapyflow.jobs.deliveries import recent_deliveries
@@ -19,20 +20,6 @@ from therapyflow.plans import CohortClaimsPlan, MarketPlan, SalesPlan, Treatment
 from therapyflow.sources.scratch import materialize
 
 
-@pytest.fixture
-def explain(capsys):
-    def physical_plan(rows, mode="simple"):
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return physical_plan
-
-
-def shuffle_keys(plan: str) -> list[list[str]]:
-    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
-    return [re.findall(r"(\w+)#\d+", keys) for keys in exchanges]
-
-
 def test_cohort_scans_are_filtered_and_pruned(spark, data_dir, explain):
     inputs = Inputs(spark, data_dir)
     plan = explain(TreatmentPlan(inputs).cohort, "formatted")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from therapyflow.functions.codes import strip_dots
 from therapyflow.operators.codes import CODE
 from therapyflow.operators.frames import union_all
-from therapyflow.operators.skew import broadcast_if_small, salted_join
+from therapyflow.operators.skew import broadcast_if_small, selective_join
 from therapyflow.sources.schemas import CLAIM_FIELDS
 
 COHORT_KEY = ["hvid", "tumor_group", "source"]
@@ -21,9 +21,11 @@ EVIDENCE = {
 
 def match_codes(claims: DataFrame, codes: DataFrame, offered: dict[str, str]) -> DataFrame:
     """Join claims to `codes` by the code `offered` for each system, reading the claims once."""
-    details = ["hvid", "date_service", "diagnosis_priority"]
-    wide = claims.selectExpr(*details, *[f"{code} AS {system}" for system, code in offered.items()])
-    return wide.unpivot(details, list(offered), *CODE).join(broadcast_if_small(codes), CODE)
+    # Unlike `unpivot`, `stack` lets Spark know that claims in buckets by patient still are so.
+    pairs = ", ".join(f"'{system}', {code}" for system, code in offered.items())
+    stacked = f"stack({len(offered)}, {pairs}) AS ({', '.join(CODE)})"
+    offers = claims.selectExpr("hvid", "date_service", "diagnosis_priority", stacked)
+    return offers.join(broadcast_if_small(codes), CODE)
 
 
 def evidence(claims: DataFrame, codes: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def cohort_claims(claims: DataFrame, cohort: DataFrame) -> DataFrame:
     """Every claim row of a cohort patient, once for each of the patient's tumors."""
     members = cohort.where("hvid IS NOT NULL").select("hvid", "tumor_group").distinct()
     return (
-        salted_join(claims, members, ["hvid"])
+        selective_join(claims, members, ["hvid"])
         .withColumn("diagnosis_code", strip_dots("diagnosis_code"))
         .select(*CLAIM_FIELDS, "tumor_group", "source")
     )

@@ -8,6 +8,7 @@ the stored input is so small that one task could handle all of it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from therapyflow.operators.bloom import bloom_test
 from therapyflow.sources.scratch import materialize
 
 # Session settings for the size limits, with their defaults.
@@ -155,6 +156,21 @@ def salted_join(
     return _dealt_join(rows, lookup, keys, how, is_hot)
 
 
+def selective_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner `salted_join` for a `lookup` that most rows miss, as most claims miss a cohort.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys drops nearly all those rows
+    before the shuffle. The keys must have the same types on both sides.
+    """
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} differ in type between the two sides")
+    lookup, is_small = _sized(lookup, measure=_explodes(lookup))
+    if is_small:
+        return rows.join(F.broadcast(lookup), keys)
+    likely = rows.where(bloom_test(lookup, keys))
+    return _dealt_join(likely, lookup, keys, "inner", hot_key_test(likely, keys))
+
+
 def with_group_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window over `keys` would.
 
