@@ -8,22 +8,18 @@ DECIMAL = r"^ *-?[0-9]+(\.[0-9]+)? *\z"
 SUPPLY_DAYS = r"^ *[0-9]{1,3}(\.[0-9]+)? *\z"
 
 
-def _number(text: Column | str, form: str) -> Column:
-    return F.when(F.regexp_like(text, F.lit(form)), F.trim(text).cast("double"))
-
-
-def decimal_amount(text: Column | str) -> Column:
+def decimal_amount(text: Column | str, kind: str = "double") -> Column:
     """Read a plain decimal number such as ' -12.5'; separators and units are not accepted."""
-    return _number(text, DECIMAL)
+    return F.when(F.regexp_like(text, F.lit(DECIMAL)), F.trim(text).cast(kind))
 
 
-def formatted_amount(text: Column | str, signed: bool = False) -> Column:
+def formatted_amount(text: Column | str, signed: bool = False, kind: str = "double") -> Column:
     """Read an amount such as '$1,234' by discarding its punctuation; letters make it unreadable.
 
     Unless `signed` is set, minus signs and points are punctuation too: '-1,234.50' is 123450.
     """
     punctuation = "[^A-Za-z0-9.-]" if signed else "[^A-Za-z0-9]"
-    return decimal_amount(F.regexp_replace(text, punctuation, ""))
+    return decimal_amount(F.regexp_replace(text, punctuation, ""), kind)
 
 
 def supply_days(text: Column | str) -> Column:

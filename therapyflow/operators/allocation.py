@@ -24,7 +24,7 @@ MARKET_QUARTER = ["biomarker", "lot_tag", "calendar_quarter"]
 BRAND_IN_MARKET = ["analog", "regimen", "biomarker", "lot_tag"]
 
 
-def _per_analog(regimens: DataFrame, brands: DataFrame) -> DataFrame:
+def per_analog(regimens: DataFrame, brands: DataFrame) -> DataFrame:
     """Give each row once for every followed brand of its tumor (`analog`) in its regimen."""
     followed = brands.selectExpr("tumor_group AS tumor", "brand AS analog")
     drugs = regimens.withColumn("analog", F.explode(F.array_distinct(name_parts("regimen"))))
@@ -42,7 +42,7 @@ def treatment_days(
         line_tag(F.col("lot")).alias("lot_tag"),
         *LABELS,
     ).agg(F.expr(f"sum(regimen_days + {rules.extra_days}) AS regimen_days"))
-    return _per_analog(quarterly, brands).select(
+    return per_analog(quarterly, brands).select(
         *BRAND_QUARTER,
         *USE,
         combination_type(F.size(name_parts("regimen"))).alias("mono_doublet_triplet"),
@@ -77,7 +77,7 @@ def calendar_spread_sales(lines: DataFrame, brands: DataFrame, sales: DataFrame)
         .agg(F.sum("period_days").alias("treatment_days"))
         .withColumn("calendar_quarter", quarter_label("period_start"))
     )
-    allocated = _allocate(_per_analog(quarterly, brands), "treatment_days", sales)
+    allocated = _allocate(per_analog(quarterly, brands), "treatment_days", sales)
     return allocated.select(*BRAND_QUARTER, *USE, "treatment_days", "prop", "sales")
 
 

@@ -22,7 +22,9 @@ OVERLAP_COLUMNS = (
 )
 
 
-def _cell_amounts(extract: DataFrame, columns: list[str], *others: str) -> DataFrame:
+def _cell_amounts(
+    extract: DataFrame, columns: list[str], *others: str, kind: str = "double"
+) -> DataFrame:
     cells = f"posexplode(array({', '.join(columns)})::array<string>) AS (position, cell)"
     labels = ", ".join(f"'{column_quarter(name)}'" for name in columns)
     return (
@@ -32,26 +34,30 @@ def _cell_amounts(extract: DataFrame, columns: list[str], *others: str) -> DataF
         .select(
             "product",
             F.expr(f"get(array({labels})::array<string>, position) AS calendar_quarter"),
-            decimal_amount("cell").alias("amount"),
+            decimal_amount("cell", kind).alias("amount"),
             *others,
         )
     )
 
 
-def wide_amounts(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def wide_amounts(
+    extract: DataFrame, rules: Rules = DEFAULT_RULES, kind: str = "double"
+) -> DataFrame:
     """One row (`product`, `calendar_quarter`, `amount`) per filled cell of a wide extract."""
     quarters = {name: column_quarter(name) for name in extract.columns}
     used = [name for name, q in quarters.items() if q and q <= rules.last_wide_quarter]
-    return _cell_amounts(extract, used)
+    return _cell_amounts(extract, used, kind=kind)
 
 
-def long_amounts(extract: DataFrame, rules: Rules = DEFAULT_RULES, *others: str) -> DataFrame:
+def long_amounts(
+    extract: DataFrame, rules: Rules = DEFAULT_RULES, *others: str, kind: str = "double"
+) -> DataFrame:
     """The long extract's rows that name a real quarter, in that layout. Works on streams too."""
     is_quarter = F.col("calendar_quarter").rlike(r"^Q[1-4] [0-9]{4}\z")
     return extract.where((F.col("country") == COUNTRY) & is_quarter).select(
         "product",
         year_first("calendar_quarter").alias("calendar_quarter"),
-        formatted_amount("usd_mnf", rules.signed_amounts).alias("amount"),
+        formatted_amount("usd_mnf", rules.signed_amounts, kind).alias("amount"),
         *others,
     )
 
@@ -92,10 +98,31 @@ def national_sales(
 ) -> DataFrame:
     """The sum of the readable amounts per product, as written, and quarter."""
     wide = [wide_amounts(extract, rules) for extract in wide_extracts]
-    amounts = union_all([*wide, long_amounts(long_extract, rules)])
+    return sum_amounts(union_all([*wide, long_amounts(long_extract, rules)]))
+
+
+def sum_amounts(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy("product", "calendar_quarter").agg(F.sum("amount").alias("sales"))
 
 
+def brand_cents(
+    wide_extracts: list[DataFrame], long_extract: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """`brand_sales` as `national_cents`, with halves rounded away from zero; null beyond 64 bits.
+
+    The amounts go from their text to decimals of 18 places, and only their sum is rounded.
+    """
+    wide = [wide_amounts(extract, rules, kind="string") for extract in wide_extracts]
+    amounts = union_all([*wide, long_amounts(long_extract, rules, kind="string")])
+    exact = F.col("amount").try_cast("decimal(38, 18)")
+    cents = (F.round(F.try_sum(exact), 2) * 100).try_cast("long")
+    return (
+        amounts.where("product IS NOT NULL AND amount IS NOT NULL")
+        .groupBy(F.lower("product").alias("analog"), "calendar_quarter")
+        .agg(F.when(F.count(exact) == F.count("*"), cents).alias("national_cents"))
+    )
+
+
 def brand_sales(national: DataFrame) -> DataFrame:
     """Known sales (`tot_sales`) per lower-cased product (`analog`) and quarter."""
     return (
