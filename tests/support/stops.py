@@ -1,9 +1,21 @@
 """Stopping a job at the worst moment: after its data is written and before that is recorded."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter, SparkSession
+
 from therapyflow.sources.files import Location
 
+CHANGES = [
+    (DataFrameWriter, "parquet"),
+    (Location, "move_to"),
+    (Location, "write_bytes"),
+    (SparkSession, "sql"),
+]
+
 
 class Stopped(Exception):
     pass
@@ -19,3 +31,23 @@ def stopping_before(note_path_end: str):
         write_note(location, note)
 
     return patch.object(Location, "write_note", write_or_stop)
+
+
+@contextmanager
+def stopping_at(step: int) -> Iterator[list[str]]:
+    """End the block before its nth change to files or the catalog, and list that change."""
+    steps, stops = count(), []
+
+    def guarded(change: Callable) -> Callable:
+        def change_or_stop(*arguments, **options):
+            if next(steps) == step:
+                stops.append(change.__name__)
+                raise Stopped(step)
+            return change(*arguments, **options)
+
+        return change_or_stop
+
+    with ExitStack() as patches, suppress(Stopped):
+        for owner, name in CHANGES:
+            patches.enter_context(patch.object(owner, name, guarded(getattr(owner, name))))
+        yield stops

@@ -13,8 +13,8 @@ from tests.support.plain import PlainSql
 from tests.support.stops import Stopped, stopping_before
 from therapyflow import Inputs, Rules, Warehouse
 from therapyflow.cli import main
-from therapyflow.jobs import deliveries, references, sales, treatment
-from therapyflow.jobs.refresh import Run, refresh
+from therapyflow.jobs import deliveries, publishing, references, sales, treatment
+from therapyflow.jobs.refresh import JOBS, MAIN_TABLES, Run, refresh
 from therapyflow.operators.quality import DuplicateKeyError
 from therapyflow.plans import TreatmentPlan
 from therapyflow.queries.deliveries import regimen_refresh_merge
@@ -38,7 +38,7 @@ def refreshed(spark, tmp_path_factory):
     folder, tables = tmp_path_factory.mktemp("refresh"), odd_tables()
     feeds = write_tables(folder / "feeds", {name: tables[name] for name in PARQUET_INPUTS})
     inputs = Inputs(spark, feeds, write_csv_drop(folder / "files", tables), multiline_sales=True)
-    run = Run(inputs, Warehouse(spark, str(folder / "output")))
+    run = Run(inputs, Warehouse(spark, str(folder / "output")), namespace="refreshed")
     with stopping_before("patient_selection.json"), pytest.raises(Stopped):
         refresh(run)
     finished_early = files(run.warehouse, "national_sales")
@@ -82,6 +82,24 @@ def test_resumed_refresh_repeats_nothing(refreshed, odd_expected):
     assert run.warehouse.versioned("cohort").last_version() == 1
 
 
+def test_refresh_publishes_its_tables_with_their_measures(spark, refreshed, odd_expected):
+    warehouse = refreshed[0].warehouse
+    for name in publishing.PUBLISHED:
+        assert_same(spark.table(f"refreshed.{name}"), warehouse.read(name))
+    assert_same(spark.table("refreshed.cohort"), odd_expected["patient_selection"])
+    assert_same(publishing.summarize_tumors(spark, "refreshed"), odd_expected["results_publish"])
+    wanted = {row.pop("job"): row for row in odd_expected["refresh_totals"].to_pylist()}
+    for job, name in MAIN_TABLES.items():
+        recorded = publishing.publications(warehouse)["refreshed"][name]
+        assert {figure: recorded[figure] for figure in wanted[job]} == pytest.approx(wanted[job])
+
+
+@pytest.mark.parametrize("job", ["sales_ledger", "incidence_calibration", "lookup_suggestions"])
+def test_job_goes_on_from_the_tables_of_a_refresh(refreshed, odd_expected, as_if_large, job):
+    assert odd_expected[job].num_rows > 0
+    assert_same(JOBS[job](refreshed[0]), odd_expected[job])
+
+
 def test_refresh_writes_one_file_per_export(refreshed):
     run, _ = refreshed
     exports = [path.parent.name for path in files(run.warehouse, "exports")]
@@ -159,8 +177,14 @@ def test_strict_job_stops_before_it_writes(refreshed, job, failures):
 
 def test_refresh_of_empty_inputs_writes_empty_tables(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path / "empty", dict.fromkeys(odd_tables(), []))
-    summary = refresh(Run(Inputs(spark, folder), warehouse, strict=True))
+    summary = refresh(Run(Inputs(spark, folder), warehouse, strict=True, namespace="empty"))
     assert values(summary, "row_count", "total") == [(0, None)] * 7
+    assert publishing.summarize_tumors(spark, "empty").isEmpty()
+    run = Run(Inputs(spark, folder), warehouse, tolerant=True, tumors=["lung cancer"])
+    JOBS["patient_claims"](run)
+    later = "sales_ingest tumor_refresh observation_periods line_outcomes sales_ledger"
+    for job in [*later.split(), "incidence_calibration", "lookup_suggestions"]:
+        assert JOBS[job](run).isEmpty()
 
 
 def test_stopped_backfill_goes_on_after_the_last_complete_version(inputs, warehouse, odd_expected):

@@ -14,6 +14,7 @@ from therapyflow.operators import (
     persistence,
     quality,
     reports,
+    uncertainty,
 )
 from therapyflow.plans import SalesPlan
 
@@ -71,6 +72,9 @@ REPORTS = {
         plan.service_days, plan.patients
     ),
     "history_model_validation": lambda plan: comparisons.model_agreement(plan.final_sales),
+    "allocation_uncertainty": lambda plan: uncertainty.allocation_uncertainty(
+        plan.claim_based_sales, plan.lines, plan.brands
+    ),
 }
 
 

@@ -197,7 +197,7 @@ def test_failed_write_leaves_the_old_rows(spark, warehouse):
 
 
 def test_table_without_a_commit_note_is_refused(spark, warehouse):
-    with stopping_before("dos_ref/_commit.json"), pytest.raises(Stopped):
+    with stopping_before("dos_ref/version_key=1/_commit.json"), pytest.raises(Stopped):
         warehouse.replace("dos_ref", table(spark, "dos_ref", [("new", 1, 2)]))
     with pytest.raises(FileNotFoundError, match="no finished table"):
         warehouse.read("dos_ref")

@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--last-approval", type=date.fromisoformat)
     rules.add_argument("--episode-rule", choices=EPISODE_RULES)
     rules.add_argument("--grace-period", type=int)
+    rules.add_argument("--max-gap-days", type=int)
     rules.add_argument("--signed-amounts", action="store_true")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder for tables and exports")
@@ -63,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="stop if a key check fails")
     run.add_argument("--run-name", help="a new name redoes a refresh; an old one refuses changes")
     run.add_argument("--split-exports", action="store_true", help="write one CSV file per task")
+    run.add_argument("--tolerant", action="store_true", help="set broken sales lines aside")
+    run.add_argument("--namespace", help="SQL database in which a refresh publishes its results")
+    run.add_argument("--tumors", nargs="+", help="for tumor_refresh; by default those that changed")
     run.set_defaults(command=_run)
 
     follow = commands.add_parser("follow", parents=[study, output], help="take in new files")
@@ -102,7 +106,15 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> tuple[Inputs, Wa
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = Run(*_study(spark, options), options.strict, options.run_name, not options.split_exports)
+    run = Run(
+        *_study(spark, options),
+        strict=options.strict,
+        name=options.run_name,
+        single_file=not options.split_exports,
+        tolerant=options.tolerant,
+        namespace=options.namespace,
+        tumors=options.tumors,
+    )
     if options.job == "refresh":
         refresh(run).show(truncate=False)
     else:

@@ -41,7 +41,7 @@ def with_stored_references(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     A stored supply reference yields to one among the inputs. If it was only derived from the rules
     of the set-up job, it is not used at all, so that the rules of the job at hand apply.
     """
-    stored = REFERENCE_KEYS.keys() & warehouse.root.names()
+    stored = set(filter(warehouse.exists, REFERENCE_KEYS.keys() & warehouse.root.names()))
     if "dos_ref" in stored:
         if warehouse.note("dos_ref").get("derived") or inputs.get("dos_ref") is not None:
             stored.remove("dos_ref")

@@ -7,12 +7,12 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from therapyflow.jobs import patients, sales, treatment
 from therapyflow.jobs.deliveries import merge_claims, merge_regimens, quarantine_claims
 from therapyflow.jobs.exports import export_pivot, export_sales, read_export
+from therapyflow.jobs.intake import load_sales
+from therapyflow.jobs.publishing import publish_results
 from therapyflow.jobs.references import load_references
-from therapyflow.jobs.sales import allocate_sales, ingest_sales, split_history
-from therapyflow.jobs.treatment import append_cohort, backfill_cohort, build_regimens, select_claims
-from therapyflow.operators.frames import union_all
 from therapyflow.rules import Rules
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.schemas import SALES_EXPORT
@@ -27,6 +27,8 @@ class Run:
     """Everything that a job may need.
 
     If `strict`, a failed key check stops its job. `name` tells a run from an otherwise equal one.
+    If `tolerant`, broken lines of sales files are set aside. A refresh publishes its results in the
+    SQL `namespace`, if there is one. `tumors` are those that the job `tumor_refresh` rebuilds.
     """
 
     inputs: Inputs
@@ -35,16 +37,27 @@ class Run:
     strict: bool = False
     name: str | None = None
     single_file: bool = True
+    tolerant: bool = False
+    namespace: str | None = None
+    tumors: list[str] | None = None
+
+
+def _ingest_sales(run: Run) -> DataFrame:
+    if run.tolerant:
+        return load_sales(run.inputs, run.warehouse, run.rules, run.strict)
+    return sales.ingest_sales(run.inputs, run.warehouse, run.rules)
 
 
 REFRESH_JOBS: dict[str, Callable[[Run], object]] = {
     "load_reference_tables": lambda run: load_references(run.inputs, run.warehouse, run.rules),
-    "sales_ingest": lambda run: ingest_sales(run.inputs, run.warehouse, run.rules),
-    "patient_selection": lambda run: append_cohort(run.inputs, run.warehouse, run.name),
-    "claims_selection": lambda run: select_claims(run.inputs, run.warehouse),
-    "regimen_output": lambda run: build_regimens(run.inputs, run.warehouse, run.rules, run.strict),
-    "historical_sales_split": lambda run: split_history(run.inputs, run.warehouse, run.rules),
-    "sales_allocation": lambda run: allocate_sales(
+    "sales_ingest": _ingest_sales,
+    "patient_selection": lambda run: treatment.append_cohort(run.inputs, run.warehouse, run.name),
+    "claims_selection": lambda run: treatment.select_claims(run.inputs, run.warehouse),
+    "regimen_output": lambda run: treatment.build_regimens(
+        run.inputs, run.warehouse, run.rules, run.strict
+    ),
+    "historical_sales_split": lambda run: sales.split_history(run.inputs, run.warehouse, run.rules),
+    "sales_allocation": lambda run: sales.allocate_sales(
         run.inputs, run.warehouse, run.rules, run.strict
     ),
     "sales_export": lambda run: export_sales(run.warehouse, run.single_file),
@@ -52,10 +65,28 @@ REFRESH_JOBS: dict[str, Callable[[Run], object]] = {
     "sales_pivot": lambda run: export_pivot(run.warehouse, "sales", run.single_file),
 }
 JOBS = REFRESH_JOBS | {
-    "cohort_backfill": lambda run: backfill_cohort(run.inputs, run.warehouse),
+    "cohort_backfill": lambda run: treatment.backfill_cohort(run.inputs, run.warehouse),
     "claim_quarantine": lambda run: quarantine_claims(run.inputs, run.warehouse),
     "claims_upsert": lambda run: merge_claims(run.inputs, run.warehouse),
     "regimen_merge": lambda run: merge_regimens(run.inputs, run.warehouse, run.rules),
+    "tumor_refresh": lambda run: treatment.refresh_tumors(
+        run.inputs, run.warehouse, run.tumors, run.rules, run.strict
+    ),
+    "patient_claims": lambda run: patients.store_patient_claims(run.inputs, run.warehouse),
+    "observation_periods": lambda run: patients.infer_periods(run.warehouse, run.rules),
+    "line_outcomes": lambda run: patients.judge_lines(run.inputs, run.warehouse, run.rules),
+    "sales_ledger": lambda run: sales.book_ledger(run.inputs, run.warehouse, run.rules),
+    "incidence_calibration": lambda run: sales.calibrate_sales(run.inputs, run.warehouse),
+    "lookup_suggestions": lambda run: sales.suggest_repairs(run.inputs, run.warehouse),
+}
+# The table by which each main job is measured.
+MAIN_TABLES = {
+    "sales_ingest": "national_sales",
+    "patient_selection": "cohort",
+    "claims_selection": "cohort_claims",
+    "regimen_output": "regimens",
+    "historical_sales_split": "historical_sales",
+    "sales_allocation": "final_sales",
 }
 
 
@@ -66,7 +97,7 @@ def _conditions(run: Run) -> dict:
         "delivery": run.inputs.batch,
         "inputs": run.inputs.fingerprint(),
         "rules": asdict(run.rules),
-        "options": {"strict": run.strict, "single_file": run.single_file},
+        "options": {"strict": run.strict, "single_file": run.single_file, "tolerant": run.tolerant},
     }
     return json.loads(json.dumps(conditions, default=str))
 
@@ -93,6 +124,7 @@ def refresh(run: Run) -> DataFrame:
 
     Starting a run again goes on after its last finished job. If the delivery, any input, the rules
     or the options have changed, all jobs are redone; a run that was given a name refuses instead.
+    The names in `run.namespace` change only once all jobs have finished.
     """
     inputs = run.inputs.listed_anew()
     run = replace(run, inputs=inputs.using(inputs.batch))
@@ -105,25 +137,19 @@ def refresh(run: Run) -> DataFrame:
             with scratch_scope():
                 job(run)
             finished.write_note({})
+    if run.namespace is not None:
+        publish_results(run.warehouse, run.namespace)
     return summarize_results(run.warehouse)
 
 
 def summarize_results(warehouse: Warehouse) -> DataFrame:
-    """The number of rows that each main job has written, and their total sales or days."""
-    exported = read_export(warehouse, "sales", SALES_EXPORT)
-
-    def measure(job: str, rows: DataFrame, column: str = "NULL") -> DataFrame:
-        total = f"double(sum({column})) AS total"
-        return rows.selectExpr(f"'{job}' AS job", "count(*) AS row_count", total)
-
-    return union_all(
-        [
-            measure("sales_ingest", warehouse.read("national_sales"), "sales"),
-            measure("patient_selection", warehouse.versioned("cohort").latest()),
-            measure("claims_selection", warehouse.read("cohort_claims")),
-            measure("regimen_output", warehouse.read("regimens"), "regimen_days"),
-            measure("historical_sales_split", warehouse.read("historical_sales"), "sales_final"),
-            measure("sales_allocation", warehouse.read("final_sales"), "sales"),
-            measure("sales_export", exported, "sales"),
-        ]
+    """The number of rows that each main job has written, and their total sales or days.
+
+    Tables were measured while they were written. Only the export is read again.
+    """
+    recorded = [{"job": job} | warehouse.measures(name) for job, name in MAIN_TABLES.items()]
+    exported = read_export(warehouse, "sales", SALES_EXPORT).selectExpr(
+        "'sales_export' AS job", "count(*) AS row_count", "sum(sales) AS total"
     )
+    tables = warehouse.spark.createDataFrame(recorded, "job string, row_count long, total double")
+    return tables.unionByName(exported)

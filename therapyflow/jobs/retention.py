@@ -3,19 +3,28 @@
 Deleting them is left to the owner, who knows how long readers run and what must be kept on record.
 """
 
-from therapyflow.sources import schemas
+from therapyflow.jobs.publishing import publications
+from therapyflow.sources import by_patient, schemas
 from therapyflow.sources.files import SUPERSEDED, Location
-from therapyflow.sources.warehouse import MERGED_TABLES, Warehouse
+from therapyflow.sources.warehouse import REPLACED_TABLES, Warehouse
 from therapyflow.streaming.jobs import LIVE_KEYS, live_table
 
 
 def superseded_folders(warehouse: Warehouse) -> list[Location]:
-    """Replaced tables, unfinished writes and outdated versions. Ask only while no job runs."""
+    """Unfinished writes, and versions that neither a table nor a published refresh still shows.
+
+    Ask only while no job runs.
+    """
     root, found = warehouse.root, []
-    for parent in [root, root / "exports", *(root / name for name in schemas.VERSIONED_TABLES)]:
-        found += [parent / SUPERSEDED / name for name in (parent / SUPERSEDED).names()]
-    for table in map(warehouse.versioned, MERGED_TABLES):
-        found += map(table.folder, table.versions()[:-1])
+    for name in ["exports", *schemas.TABLES, *schemas.VERSIONED_TABLES]:
+        aside = root / name / SUPERSEDED
+        found += [aside / entry for entry in aside.names()]
+    published = publications(warehouse).values()
+    for name in filter(warehouse.exists, [*REPLACED_TABLES, by_patient.TABLE]):
+        table = warehouse.versioned(name)
+        needed = {version for version, _ in warehouse.folders(name)}
+        needed.update(*(tables[name]["versions"] for tables in published if name in tables))
+        found += [table.folder(old) for old in table.versions()[:-1] if old not in needed]
     for live in (live_table(warehouse, name) for name in LIVE_KEYS):
         found += map(live.table.folder, live.superseded_versions())
     return found

@@ -3,9 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from therapyflow.jobs.references import with_stored_references
-from therapyflow.operators import quality
+from therapyflow.operators import apportionment, calibration, national_sales, quality, spelling
+from therapyflow.operators.allocation import BRAND_QUARTER
+from therapyflow.operators.skew import materialize_if_large, with_group_aggregates
 from therapyflow.plans import MarketPlan, SalesPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.inputs import Inputs
@@ -66,3 +69,34 @@ def allocate_sales(
         total.sales_after,
     )
     return warehouse.read("final_sales")
+
+
+def book_ledger(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace `sales_ledger`, from the stored regimens and the exact text of the sales extracts.
+
+    The ledger keeps its old rows unless every brand and quarter adds up to its national figure.
+    """
+    inputs = with_stored_references(inputs, warehouse)
+    days = SalesPlan(inputs, rules, regimen_table=warehouse.read("regimens")).treatment_days
+    cents = national_sales.brand_cents(inputs.wide_extracts(), inputs["sales_long"], rules)
+    ledger = apportionment.sales_ledger(days, cents, inputs["epi_split"])
+    ledger = materialize_if_large(ledger, "ledger")
+    ledger = with_group_aggregates(ledger, BRAND_QUARTER, booked=F.sum("sales_cents"))
+    checks = {"cents_add_up": F.expr("bool_and(booked <=> national_cents)")}
+    return warehouse.replace("sales_ledger", ledger, checks=checks)
+
+
+def calibrate_sales(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Replace `calibrated_sales`: the final sales, shifted to the biomarkers' shares of cases."""
+    fitted = calibration.calibrate_to_incidence(warehouse.read("final_sales"), inputs["incidence"])
+    return warehouse.replace("calibrated_sales", fitted)
+
+
+def suggest_repairs(inputs: Inputs, warehouse: Warehouse, max_edits: int = 2) -> DataFrame:
+    """Replace `lookup_suggestions`: the listed keys near each one that the last refresh missed."""
+    inputs = with_stored_references(inputs, warehouse)
+    missing, national = warehouse.read("missing_mechanisms"), warehouse.read("national_sales")
+    approvals = inputs["launches"], inputs["analog_ref"]
+    sought = spelling.sought_keys(missing, MarketPlan(inputs).entries, *approvals)
+    listed = spelling.listed_keys(inputs["mechanisms"], inputs["incidence"], national)
+    return warehouse.replace("lookup_suggestions", spelling.suggestions(sought, listed, max_edits))

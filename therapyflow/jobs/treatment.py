@@ -1,10 +1,12 @@
 """The cohort, claims and regimen jobs. Each reads the table that the one before it wrote."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.jobs.references import with_stored_references
-from therapyflow.operators import cohort, quality
+from therapyflow.operators import cohort, comparisons, quality
 from therapyflow.plans import CohortClaimsPlan, TreatmentPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.inputs import Inputs
@@ -49,19 +51,53 @@ def select_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("cohort_claims", rows)
 
 
-def build_regimens(
-    inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, strict: bool = False
+def _checked_regimens(
+    inputs: Inputs, warehouse: Warehouse, claims: DataFrame, rules: Rules, strict: bool
 ) -> DataFrame:
-    """Replace the regimen table. If `strict`, a failed key check stops it before it writes."""
-    plan = CohortClaimsPlan(
-        with_stored_references(inputs, warehouse),
-        rules,
-        cohort_claims=warehouse.read("cohort_claims"),
-    )
+    plan = CohortClaimsPlan(with_stored_references(inputs, warehouse), rules, cohort_claims=claims)
     checks = [
         quality.diagnosis_check(plan.wordings),
         quality.supply_check(plan.supply_reference),
         quality.regimen_check(plan.approved_regimens),
     ]
     quality.enforce(checks, strict)
-    return warehouse.replace("regimens", plan.regimen_table)
+    return plan.regimen_table
+
+
+def _settings(inputs: Inputs) -> dict[str, list]:
+    """The control table, which has one row for each tumor under study."""
+    scope = inputs["tumor_scope"].select("tumor_group", "min_reg_len", "new_lot_days")
+    return {tumor: limits for tumor, *limits in scope.collect()}
+
+
+def build_regimens(
+    inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """Replace the regimen table. If `strict`, a failed key check stops it before it writes."""
+    rows = _checked_regimens(inputs, warehouse, warehouse.read("cohort_claims"), rules, strict)
+    return warehouse.replace("regimens", rows, {"settings": _settings(inputs)})
+
+
+def refresh_tumors(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    tumors: Collection[str] | None = None,
+    rules: Rules = DEFAULT_RULES,
+    strict: bool = False,
+) -> DataFrame:
+    """Rebuild some `tumors` of the regimen table, and compare it as stored before and after.
+
+    By default these are the tumors whose row in the control table has changed, come or gone since
+    their rows were built. A new tumor needs the cohort and claims jobs first. The files of all
+    other tumors stay untouched, and a refresh that is stopped changes nothing.
+    """
+    before, settings = warehouse.read("regimens"), _settings(inputs)
+    built = warehouse.note("regimens").get("settings", {})
+    if tumors is None:
+        tumors = [tumor for tumor in built | settings if built.get(tumor) != settings.get(tumor)]
+    if tumors := sorted(tumors):
+        claims = warehouse.read("cohort_claims").where(F.col("tumor_group").isin(tumors))
+        rows = _checked_regimens(inputs, warehouse, claims, rules, strict)
+        note = {"settings": built | {tumor: settings.get(tumor) for tumor in tumors}}
+        warehouse.replace_parts("regimens", tumors, rows, note)
+    return comparisons.regimen_changes(before, warehouse.read("regimens"), tumors)

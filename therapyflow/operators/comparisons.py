@@ -105,3 +105,15 @@ def launch_impact(lines: DataFrame, launches: DataFrame, brands: DataFrame) -> D
         "try_divide(days_before, all_before) AS share_before",
         "try_divide(days_after, all_after) AS share_after",
     )
+
+
+def regimen_changes(old: DataFrame, new: DataFrame, refreshed: list[str]) -> DataFrame:
+    """The rows and days of each tumor, regimen and line in two states of the regimen table."""
+    both = union_all([old.selectExpr("*", "0 AS is_new"), new.selectExpr("*", "1 AS is_new")])
+    is_refreshed = F.col("tumor").isin(refreshed).alias("refreshed")
+    return both.groupBy("tumor", "regimen", "lot", is_refreshed).agg(
+        F.expr("sum(1 - is_new) AS old_rows"),
+        F.expr("sum(is_new) AS new_rows"),
+        F.expr("sum((1 - is_new) * regimen_days) AS old_days"),
+        F.expr("sum(is_new * regimen_days) AS new_days"),
+    )

@@ -25,6 +25,12 @@ def _as_batch_id(day: Column | str) -> Column:
     return F.date_format(day, "yyyyMMdd")
 
 
+def is_odd_date() -> Column:
+    """Whether a date of service is a placeholder or lies after its delivery; null without one."""
+    is_placeholder = F.year("date_service") < FIRST_PLAUSIBLE_YEAR
+    return is_placeholder | (_as_batch_id("date_service") > F.col("pt_batch_id"))
+
+
 def batch_profile(feeds: DataFrame, current_batch: str | None) -> DataFrame:
     """Size, gaps, repeats and date range of every delivery of each feed."""
     different_rows = feeds.groupBy(*feeds.columns).agg(F.count("*").alias("copies"))
@@ -47,8 +53,7 @@ def with_reasons(claims: DataFrame) -> DataFrame:
     failures = {
         "no_patient": F.expr("hvid IS NULL OR trim(hvid) = ''"),
         "no_date": F.expr("date_service IS NULL"),
-        "odd_date": (F.year("date_service") < FIRST_PLAUSIBLE_YEAR)
-        | (_as_batch_id("date_service") > F.col("pt_batch_id")),
+        "odd_date": is_odd_date(),
         "bad_ndc": ~is_drug_code("ndc_code"),
         "bad_supply": F.col("days_supply").isNotNull() & supply_days("days_supply").isNull(),
     }

@@ -2,6 +2,6 @@
 
 from therapyflow.plans.market import MarketPlan
 from therapyflow.plans.sales import SalesPlan
-from therapyflow.plans.treatment import CohortClaimsPlan, TreatmentPlan
+from therapyflow.plans.treatment import CohortClaimsPlan, PatientClaimsPlan, TreatmentPlan
 
-__all__ = ["CohortClaimsPlan", "MarketPlan", "SalesPlan", "TreatmentPlan"]
+__all__ = ["CohortClaimsPlan", "MarketPlan", "PatientClaimsPlan", "SalesPlan", "TreatmentPlan"]

@@ -16,9 +16,11 @@ from therapyflow.operators import (
     regimens,
 )
 from therapyflow.operators.frames import union_all
-from therapyflow.operators.skew import salted_join, spread_by
+from therapyflow.operators.skew import selective_join, spread_by
 from therapyflow.plans.base import Plan
-from therapyflow.sources.inputs import CODE_LISTS
+from therapyflow.rules import DEFAULT_RULES, Rules
+from therapyflow.sources.by_patient import PatientClaims
+from therapyflow.sources.inputs import CODE_LISTS, Inputs
 
 
 class TreatmentPlan(Plan):
@@ -110,7 +112,7 @@ class TreatmentPlan(Plan):
 
     @cached_property
     def product_claims(self) -> DataFrame:
-        return salted_join(self.covered_claims, self._tumors(), ["hvid"])
+        return selective_join(self.covered_claims, self._tumors(), ["hvid"])
 
     @cached_property
     def service_days(self) -> DataFrame:
@@ -187,10 +189,48 @@ class CohortClaimsPlan(TreatmentPlan):
 
     @cached_property
     def product_claims(self) -> DataFrame:
-        return salted_join(self.covered_claims, self._tumors(), ["hvid", "tumor"])
+        return selective_join(self.covered_claims, self._tumors(), ["hvid", "tumor"])
 
     @cached_property
     def service_days(self) -> DataFrame:
         """Each copy of a patient's claims gives the same days, and one of them is kept."""
         copies = products.service_days(self.covered_claims, "tumor").drop("tumor")
         return spread_by(copies, episodes.COURSE).distinct()
+
+
+class _BucketedPlan(TreatmentPlan):
+    """The analysis of claims that already lie together by patient, which it never undoes."""
+
+    @cached_property
+    def service_days(self) -> DataFrame:
+        return products.service_days(self.covered_claims)
+
+
+def _of_both_parts(name: str) -> cached_property:
+    def result(plan: "PatientClaimsPlan") -> DataFrame:
+        return getattr(plan.bucketed, name).unionByName(getattr(plan.spread, name))
+
+    return cached_property(result)
+
+
+class PatientClaimsPlan(TreatmentPlan):
+    """The same analysis from the claims as stored by patient, for the delivery that they are of.
+
+    Ordinary patients go from their claims to their lines of therapy within the task that reads
+    their bucket, without any shuffle. Only crowded tokens take the way of `TreatmentPlan`.
+    """
+
+    def __init__(self, inputs: Inputs, stored: PatientClaims, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(inputs.using(stored.batch), rules)
+        self.bucketed = _BucketedPlan(self.inputs, rules, claims=stored.bucketed)
+        self.spread = TreatmentPlan(self.inputs, rules, claims=stored.spread)
+
+    claims = _of_both_parts("claims")
+    cohort = _of_both_parts("cohort")
+    patients = _of_both_parts("patients")
+    service_days = _of_both_parts("service_days")
+    episodes = _of_both_parts("episodes")
+    merged_episodes = _of_both_parts("merged_episodes")
+    runs = _of_both_parts("runs")
+    lines = _of_both_parts("lines")
+    patient_lines = _of_both_parts("patient_lines")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from therapyflow.jobs.patients import infer_periods, judge_lines, store_patient_claims
 from therapyflow.operators import comparisons, journeys, persistence
 from therapyflow.queries import study
+from therapyflow.sources.warehouse import Warehouse
 
 
 def patient_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -63,3 +65,18 @@ def launch_impact(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which regimens gain and lose patient days when a followed brand is approved in a line."""
     plan = study(spark, data_dir, **options)
     return comparisons.launch_impact(plan.lines, plan.inputs["launches"], plan.brands)
+
+
+def observation_periods(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Store the claims by patient, and infer from their dates when each patient is observed."""
+    plan, warehouse = study(spark, data_dir, **options), Warehouse.temporary(spark)
+    store_patient_claims(plan.inputs, warehouse)
+    return infer_periods(warehouse, plan.rules)
+
+
+def line_outcomes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Whether each line ended in a next one, with therapy stopped, or with observation."""
+    plan, warehouse = study(spark, data_dir, **options), Warehouse.temporary(spark)
+    store_patient_claims(plan.inputs, warehouse)
+    infer_periods(warehouse, plan.rules)
+    return judge_lines(plan.inputs, warehouse, plan.rules)

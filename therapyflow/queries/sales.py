@@ -3,7 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.exports import export_pivot, export_sales
-from therapyflow.operators import allocation, audits, comparisons, national_sales, quality, reports
+from therapyflow.jobs.intake import load_sales
+from therapyflow.jobs.publishing import summarize_tumors
+from therapyflow.jobs.refresh import Run, refresh
+from therapyflow.jobs.sales import book_ledger
+from therapyflow.operators import (
+    allocation,
+    audits,
+    calibration,
+    comparisons,
+    national_sales,
+    quality,
+    reports,
+    spelling,
+    uncertainty,
+)
 from therapyflow.operators.frames import union_all
 from therapyflow.plans import SalesPlan
 from therapyflow.queries import study
@@ -165,3 +179,48 @@ GROUP BY ALL
 def history_model_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How well each brand's last modelled split of sales agrees with the one seen in claims."""
     return comparisons.model_agreement(_with_branches(spark, data_dir, **options).split_sales)
+
+
+def tolerant_sales_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Load the sales files without their broken lines, and account for every line."""
+    plan = study(spark, data_dir, **options)
+    return load_sales(plan.inputs, Warehouse.temporary(spark), plan.rules)
+
+
+def results_publish(
+    spark: SparkSession, data_dir: str, namespace: str = "therapyflow", **options
+) -> DataFrame:
+    """Run a refresh, publish its tables in a SQL namespace, and sum up each tumor from there."""
+    plan = study(spark, data_dir, **options)
+    refresh(Run(plan.inputs, Warehouse.temporary(spark), plan.rules, namespace=namespace))
+    return summarize_tumors(spark, namespace)
+
+
+def sales_ledger(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Book each brand's quarterly sales to regimens and indications, exactly to the cent."""
+    plan, warehouse = study(spark, data_dir, **options), Warehouse.temporary(spark)
+    warehouse.replace("regimens", plan.regimen_table)
+    return book_ledger(plan.inputs, warehouse, plan.rules)
+
+
+def lookup_suggestions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Every key that misses a lookup, with all listed keys within two edits of it."""
+    plan = _with_branches(spark, data_dir, **options)
+    inputs, missing = plan.inputs, quality.missing_mechanisms(plan.attributed_sales)
+    return spelling.suggestions(
+        spelling.sought_keys(missing, plan.entries, inputs["launches"], inputs["analog_ref"]),
+        spelling.listed_keys(inputs["mechanisms"], inputs["incidence"], plan.national_sales),
+    )
+
+
+def incidence_calibration(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Sales shifted between biomarkers until brand totals and shares of incidence both hold."""
+    plan = _with_branches(spark, data_dir, **options)
+    return calibration.calibrate_to_incidence(plan.split_sales, plan.inputs["incidence"])
+
+
+def allocation_uncertainty(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The patients behind each claim-based sales figure, and its jackknife standard error."""
+    plan = study(spark, data_dir, **options).keep("labelled_runs")
+    sales = plan.claim_based_sales
+    return uncertainty.allocation_uncertainty(sales, plan.labelled_runs, plan.brands)

@@ -40,6 +40,7 @@ class Rules:
             overlapping claims. See `operators.episodes`.
         extra_days: Days added to each episode's cover and to each row of the regimen table.
         supportive_products: What may be removed from a regimen to make it match.
+        max_gap_days: The longest time between two services of a patient who is still observed.
         first_approval, last_approval: The approvals that the historical market model follows.
         first_entrant, entrants_by_efficacy, other_entrant: Targets of brands entering a market.
         uptake_until: Follow uptake up to this date, if it is later than the last approval.
@@ -67,12 +68,13 @@ class Rules:
     last_wide_quarter: str = "2017 Q2"
     signed_amounts: bool = False
     split_segments: bool = False
+    max_gap_days: int = 365
 
     def __post_init__(self) -> None:
         if self.episode_rule not in EPISODE_RULES:
             raise ValueError(f"episode_rule must be one of {EPISODE_RULES}")
-        if min(self.days_supply, self.grace_period, self.extra_days) < 0:
-            raise ValueError("days_supply, grace_period and extra_days must not be negative")
+        if min(self.days_supply, self.grace_period, self.extra_days, self.max_gap_days) < 0:
+            raise ValueError("no number of days may be negative")
         if self.first_approval > self.last_approval:
             raise ValueError("first_approval must not lie after last_approval")
 

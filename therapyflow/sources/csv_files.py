@@ -43,6 +43,20 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(filter(None, csv.reader(io.StringIO(text, newline=""))), [])
 
 
+def column_places(
+    path: str, headings: list[str], schema: StructType, optional: Collection[str] = ()
+) -> dict[str, int]:
+    """Where each column of `schema` stands among the `headings` of the files at `path`."""
+    names = [column_name(heading) for heading in headings]
+    wanted = {column_name(field.name): field.name for field in schema}
+    absent = [name for name in wanted if name not in names and name not in optional]
+    ambiguous = [name for name in wanted if names.count(name) > 1]
+    if absent or ambiguous:
+        problem = f"lacks the columns {absent}" if absent else f"repeats the columns {ambiguous}"
+        raise ValueError(f"{path} {problem}")
+    return {column: names.index(name) for name, column in wanted.items() if name in names}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -60,16 +74,12 @@ def read_csv(
     """
     headings = read_header(spark, path)
     names = [column_name(heading) for heading in headings]
-    wanted = {column_name(field.name): field for field in schema}
-    absent = [name for name in wanted if name not in names and name not in optional]
-    ambiguous = [name for name in wanted if names.count(name) > 1]
-    if absent or ambiguous:
-        problem = f"lacks the columns {absent}" if absent else f"repeats the columns {ambiguous}"
-        raise ValueError(f"{path} {problem}")
+    places = column_places(path, headings, schema, optional)
+    wanted = {place: schema[column] for column, place in places.items()}
 
     layout, new_names = StructType(), []
     for place, (heading, name) in enumerate(zip(headings, names)):
-        field = wanted.get(name, StructField(f"_{place}", StringType()))
+        field = wanted.get(place, StructField(f"_{place}", StringType()))
         layout.add(heading if name and name not in names[:place] else field.name, field.dataType)
         new_names.append(field.name)
     reader = spark.read.schema(layout).options(**READ_OPTIONS, multiLine=line_breaks)

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.sources import fingerprints, schemas
 from therapyflow.sources.csv_files import column_name, read_csv, read_header
+from therapyflow.sources.csv_lines import SortedLines, sort_lines
 from therapyflow.sources.files import Location
 
 CODE_LISTS = {"NDC": "ndc_ref", "HCPCS": "hcpcs_ref", "ICD10": "icd_ref"}
@@ -102,8 +105,25 @@ class Inputs:
             return [self._frames["sales_wide"]]
         if "sales_wide" not in self._file_names:
             return [self.spark.read.parquet(str(self._tables / "sales_wide.parquet"))]
-        folder = self._files / "sales_wide"
-        return [self._open_wide(folder / name) for name in folder.names()]
+        return [self._open_wide(path) for path in self._wide_files()]
+
+    def sales_lines(self) -> list[tuple[str, SortedLines]]:
+        """Each sales extract by the name of its layout, with broken CSV lines set aside."""
+        if self._multiline_sales:
+            raise ValueError("broken lines cannot be told in files whose values span lines")
+        readers = []
+        if "sales_wide" in self._file_names and "sales_wide" not in self._frames:
+            for path in self._wide_files():
+                readers.append(partial(sort_lines, self.spark, path, self._wide_schema(path)))
+        else:
+            readers += [partial(SortedLines.of_table, rows) for rows in self.wide_extracts()]
+        if "sales_long.csv" in self._file_names and "sales_long" not in self._frames:
+            path, schema = self._files / "sales_long.csv", schemas.INPUTS["sales_long"]
+            readers.append(partial(sort_lines, self.spark, path, schema))
+        else:
+            readers.append(partial(SortedLines.of_table, self["sales_long"]))
+        *wide, long = side_by_side(self.spark, readers)
+        return [*(("sales_wide", lines) for lines in wide), ("sales_long", long)]
 
     def listed_anew(self) -> "Inputs":
         """The same inputs and delivery, with any files that have come or changed since."""
@@ -181,6 +201,13 @@ class Inputs:
         line_breaks = name != "sales_long" or self._multiline_sales
         return read_csv(self.spark, path, schema, line_breaks=line_breaks)
 
+    def _wide_files(self) -> list[Location]:
+        folder = self._files / "sales_wide"
+        return [folder / name for name in folder.names()]
+
+    def _wide_schema(self, path: Location) -> StructType:
+        return schemas.wide_extract(list(map(column_name, read_header(self.spark, path))))
+
     def _open_wide(self, path: Location) -> DataFrame:
-        schema = schemas.wide_extract(list(map(column_name, read_header(self.spark, path))))
+        schema = self._wide_schema(path)
         return read_csv(self.spark, path, schema, line_breaks=self._multiline_sales)

@@ -168,6 +168,30 @@ TABLES = REFERENCE_TABLES | {
         **dict.fromkeys(["prop", "tot_sales", "sales"], DOUBLE),
         **dict.fromkeys(["ms_ref", "market_share", "peak_share"], DOUBLE),
     ),
+    "rejected_sales_lines": columns("source_table file status raw_line"),
+    "sales_ledger": columns(
+        "analog calendar_quarter tumor regimen lot_tag biomarker sales_cents national_cents",
+        sales_cents=LONG,
+        national_cents=LONG,
+    ),
+    "calibrated_sales": columns(
+        "tumor calendar_quarter analog biomarker start_sales target_sales fitted_sales balanced",
+        **dict.fromkeys(["start_sales", "target_sales", "fitted_sales"], DOUBLE),
+        balanced=FLAG,
+    ),
+    "lookup_suggestions": columns("lookup missed_key suggestion distance", distance=INT),
+    "observation_periods": columns(
+        "hvid period_no period_start period_end service_days mx_claims rx_claims is_open",
+        **dict.fromkeys(["period_no", "service_days"], INT),
+        **dict.fromkeys(["period_start", "period_end"], DATE),
+        **dict.fromkeys(["mx_claims", "rx_claims"], LONG),
+        is_open=FLAG,
+    ),
+    "line_outcomes": columns(
+        "tumor hvid lot line_start lookback_days outcome outcome_date",
+        **dict.fromkeys(["lot", "lookback_days"], INT),
+        **dict.fromkeys(["line_start", "outcome_date"], DATE),
+    ),
     "mean_shapes": columns(
         "cluster_no cluster_size mean_shape",
         cluster_no=INT,
@@ -176,7 +200,19 @@ TABLES = REFERENCE_TABLES | {
     ),
 }
 
+# The column whose sum is recorded with each version of a table.
+TOTALS = {
+    "national_sales": "sales",
+    "regimens": "regimen_days",
+    "historical_sales": "sales_final",
+    "final_sales": "sales",
+    "calibrated_sales": "fitted_sales",
+}
+# The tables with a folder for each value of a column, which can be replaced on its own.
+PARTED_BY = {"regimens": "tumor"}
+
 VERSIONED_TABLES = {
+    "patient_claims": TABLES["accepted_claims"],
     "cohort": columns("hvid tumor_group source pt_batch_id"),
     "standing_claims": columns(["source", *CLAIM_FIELDS, "pt_batch_id"], date_service=DATE),
     "patient_regimens": columns(

@@ -3,13 +3,15 @@
 import re
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from therapyflow.sources.files import COMMIT_NOTE, Location
+from therapyflow.sources.observed import WriteWatch
 from therapyflow.sources.schemas import conform, no_rows
 
 VERSION = "version_key"
 PART = "part"
+MEASURES = "measures"
 
 
 class VersionedTable:
@@ -17,13 +19,14 @@ class VersionedTable:
 
     A version counts once its commit note exists, which is written last, and never changes again.
     What a stopped writer leaves behind is ignored, and set aside by the next attempt. The note
-    also says what the version was made from, so that a restarted job knows where to go on. A table
-    has one writer at a time.
+    also says what the version was made from, so that a restarted job knows where to go on, and
+    records its rows and the sum of the column `total`. A table has one writer at a time.
     """
 
-    def __init__(self, location: Location, schema: StructType) -> None:
+    def __init__(self, location: Location, schema: StructType, total: str | None = None) -> None:
         self.location = location
         self.schema = schema
+        self.total = total
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -37,7 +40,11 @@ class VersionedTable:
         return max(self.versions(), default=0)
 
     def note(self, version: int) -> dict:
-        return (self.folder(version) / COMMIT_NOTE).read_note()
+        note = (self.folder(version) / COMMIT_NOTE).read_note()
+        return {name: value for name, value in note.items() if name != MEASURES}
+
+    def measures(self, version: int) -> dict:
+        return (self.folder(version) / COMMIT_NOTE).read_note()[MEASURES]
 
     def latest_note(self) -> dict:
         """The note of the newest version; empty if there is no version."""
@@ -66,29 +73,53 @@ class VersionedTable:
         """Give a new table an empty version 0, so that any Parquet reader finds its schema."""
         if not self.versions():
             self.write(0, self.latest())
-            self.commit(0, {})
-
-    def append(self, rows: DataFrame, note: dict, skip_empty: bool = False) -> int | None:
-        """Store `rows` as the next version and return its number, or None if it was skipped."""
-        version = self.last_version() + 1
-        self.write(version, rows)
-        if skip_empty and self.read([version]).isEmpty():
+            self.commit(0, {}, {"row_count": 0, "total": None})
+
+    def append(
+        self,
+        rows: DataFrame,
+        note: dict,
+        skip_empty: bool = False,
+        part: Column | None = None,
+        checks: dict[str, Column] | None = None,
+        beside: DataFrame | None = None,
+    ) -> int | None:
+        """Store `rows` as the next version and return its number, or None if it was skipped.
+
+        The write itself takes the measures and runs the `checks`; if one fails, nothing is
+        committed. Earlier rows that stay valid `beside` the new ones are added to the measures.
+        """
+        version, watch = self.last_version() + 1, WriteWatch(self.total, checks)
+        self.write(version, rows, part, watch)
+        measures = watch.measures()
+        if skip_empty and not measures["row_count"]:
             return None
-        self.commit(version, note)
+        if beside is not None:
+            count, total = beside.selectExpr("count(*)", f"sum({self.total or 'NULL'})").first()
+            measures["row_count"] += count
+            if total is not None:
+                measures["total"] = total + (measures["total"] or 0.0)
+        self.commit(version, note, measures)
         return version
 
-    def write(self, version: int, rows: DataFrame, part: Column | None = None) -> None:
+    def write(
+        self,
+        version: int,
+        rows: DataFrame,
+        part: Column | None = None,
+        watch: WriteWatch | None = None,
+    ) -> None:
         """Write a version that is not committed yet, with a subfolder for each value of `part`."""
-        rows, folder = conform(rows, self.schema), self.folder(version)
-        if part is None:
-            writer = rows.write
-        else:
-            writer = rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART)
+        schema, parts, folder = self.schema, [], self.folder(version)
+        if part is not None:
+            schema, parts = StructType([*schema, StructField(PART, StringType())]), [PART]
+            rows = rows.withColumn(PART, part).hint("rebalance", PART)
+        writer = conform(watch.attach(rows) if watch else rows, schema).write.partitionBy(parts)
         folder.set_aside()
         writer.parquet(str(folder))
 
-    def commit(self, version: int, note: dict) -> None:
-        (self.folder(version) / COMMIT_NOTE).write_note(note)
+    def commit(self, version: int, note: dict, measures: dict | None = None) -> None:
+        (self.folder(version) / COMMIT_NOTE).write_note(note | {MEASURES: measures})
 
     def folder(self, version: int) -> Location:
         return self.location / f"{VERSION}={version}"

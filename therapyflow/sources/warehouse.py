@@ -1,21 +1,36 @@
-"""The output location of a study: one Parquet folder per table, and the CSV exports."""
+"""The output location of a study: one folder of Parquet versions per table, and the CSV exports."""
 
+import hashlib
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from therapyflow.concurrency import side_by_side
-from therapyflow.sources import schemas
-from therapyflow.sources.files import COMMIT_NOTE, Location
+from therapyflow.sources import catalog, schemas
+from therapyflow.sources.files import Location
 from therapyflow.sources.scratch import scratch_folder
-from therapyflow.sources.versions import VERSION, VersionedTable
+from therapyflow.sources.versions import PART, VersionedTable
 
-# Versioned tables whose every version is a complete state that replaces the one before.
-MERGED_TABLES = ("standing_claims", "patient_regimens")
+# The tables whose newest version stands for their whole content.
+REPLACED_TABLES = (*schemas.TABLES, "standing_claims", "patient_regimens")
+# The entry of a commit note that names the parts which stay in earlier versions.
+KEPT_PARTS = "kept_parts"
+
+
+def _part_name(value: str) -> Column:
+    """A folder name for any text: a readable beginning, and a digest that tells it from others."""
+    readable = F.regexp_replace(F.substring(value, 1, 40), "[^a-z0-9]+", "_")
+    return F.concat_ws("-", readable, F.md5(value))
 
 
 class Warehouse:
-    """The tables declared in `schemas`, below one root. Columns are written by name."""
+    """The tables declared in `schemas`, below one root. Columns are written by name.
+
+    No file of a table is ever moved or changed. New content is a new version, which takes effect
+    with its commit note, so a writer that is stopped at any point leaves the old rows or the new.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -26,79 +41,104 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts as long as the Spark application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def versioned(self, name: str) -> VersionedTable:
+        schema = (schemas.TABLES | schemas.VERSIONED_TABLES)[name]
+        return VersionedTable(self.root / name, schema, schemas.TOTALS.get(name))
+
+    def exists(self, name: str) -> bool:
+        return bool(self.versioned(name).versions())
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table. One that is missing, or was never finished, is an error."""
-        self.note(name)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(str(self.root / name))
+        schema, paths = self.versioned(name).schema, [str(path) for _, path in self.folders(name)]
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else schemas.no_rows(self.spark, schema)
 
     def note(self, name: str) -> dict:
         """What the job that wrote a table noted about it."""
-        note = self.root / name / COMMIT_NOTE
-        if not note.exists():
-            raise FileNotFoundError(f"{self.root} has no finished table {name}")
-        return note.read_note()
-
-    def replace(self, name: str, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        return self.versioned(name).note(self._version(name))
+
+    def measures(self, name: str) -> dict:
+        """The `row_count` and `total` of the newest version, as they were taken while writing."""
+        table = self.versioned(name)
+        versions = table.versions()
+        return table.measures(versions[-1]) if versions else {"row_count": 0, "total": None}
+
+    def folders(self, name: str) -> list[tuple[int, Location]]:
+        """The folders that hold a table's rows now, each with its version."""
+        table, newest = self.versioned(name), self._version(name)
+        if name not in schemas.PARTED_BY:
+            return [(newest, table.folder(newest))]
+        parts = table.note(newest).get(KEPT_PARTS, {}) | dict.fromkeys(table.parts(newest), newest)
+        return [(at, table.folder(at) / f"{PART}={part}") for part, at in sorted(parts.items())]
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        note: dict | None = None,
+        checks: dict[str, Column] | None = None,
+    ) -> DataFrame:
         """Create the table or replace its content, and return it as stored.
 
-        The rows are written beside the table, which keeps its old rows if that fails.
+        `checks` are aggregates over `rows`. If one is false, the table keeps its old rows.
         """
-        rows, folder = schemas.conform(rows, schemas.TABLES[name]), self.root / name
-        folder.publish(rows.write.parquet)
-        (folder / COMMIT_NOTE).write_note(note or {})
-        self.spark.catalog.refreshByPath(str(folder))
+        part = _part_name(schemas.PARTED_BY[name]) if name in schemas.PARTED_BY else None
+        self.versioned(name).append(rows, note or {}, part=part, checks=checks)
         return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, none of which reads another, side by side."""
         side_by_side(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
+    def replace_parts(
+        self, name: str, values: Collection[str], rows: DataFrame, note: dict | None = None
+    ) -> DataFrame:
+        """Replace only the rows with these `values` in the column by which a table is parted.
+
+        All of them change in one step, also those for which `rows` has nothing. The files of other
+        values stay where they are, and a row with such a value is an error.
+        """
+        table, column = self.versioned(name), schemas.PARTED_BY[name]
+        digests = tuple(hashlib.md5(value.encode()).hexdigest() for value in values)
+        names = {str(folder).rpartition(f"/{PART}=")[2]: at for at, folder in self.folders(name)}
+        kept = {part: at for part, at in names.items() if not part.endswith(digests)}
+        table.append(
+            rows,
+            (note or {}) | {KEPT_PARTS: kept},
+            part=_part_name(column),
+            checks={"within_parts": F.count_if(F.col(column).isin(*values)) == F.count("*")},
+            beside=table.read_parts({part: [at] for part, at in kept.items()}),
+        )
+        return self.read(name)
+
     def create(self, name: str) -> None:
         """Create the table without rows, unless it exists."""
-        if not (self.root / name).exists():
+        if not self.exists(name):
             self.replace(name, schemas.no_rows(self.spark, schemas.TABLES[name]))
 
-    def versioned(self, name: str) -> VersionedTable:
-        return VersionedTable(self.root / name, schemas.VERSIONED_TABLES[name])
-
     def export_path(self, name: str) -> str:
         return str(self.root / "exports" / name)
 
     def register(self, name: str, database: str | None = None) -> None:
         """Make a table available to SQL: as a view of this session, or in a catalog database.
 
-        `cohort` shows the versions that are complete now, and a merged table the latest of them.
-        Register a table again after a job has changed it.
+        `cohort` shows all versions that are complete now, and any other table its present rows.
+        The name goes on showing these until it is registered again.
         """
-        if name in schemas.TABLES:
-            rows, versions = self.read(name), None
-        elif name == "cohort" or name in MERGED_TABLES:
-            versions = self.versioned(name).versions()[-1 if name in MERGED_TABLES else 0 :]
-            rows = self.versioned(name).read(versions)
+        if name == "cohort":
+            table = self.versioned(name)
+            rows, folders = table.read(), [(at, table.folder(at)) for at in table.versions()]
+        elif name in REPLACED_TABLES:
+            rows, folders = self.read(name), self.folders(name)
         else:
             raise ValueError(f"{name} is no table of a batch job; see streaming.jobs.live_table")
         if database is None:
             rows.createOrReplaceTempView(name)
-            return
-        table, folder = f"{database}.{name}", (self.root / name).qualified()
-        partitioned = "" if versions is None else f"PARTITIONED BY ({VERSION})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet "
-            f"{partitioned} LOCATION {{folder}}",
-            folder=folder,
-        )
-        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect())
-        is_external = details["Type"] == "EXTERNAL"
-        if not is_external or Location(self.spark, details["Location"]).qualified() != folder:
-            raise ValueError(f"{table} already stands for other data than {folder}")
-        if versions is not None:
-            self._list_partitions(table, {f"{VERSION}={version}" for version in versions})
-        self.spark.catalog.refreshTable(table)
-
-    def _list_partitions(self, table: str, wanted: set[str]) -> None:
-        """A catalog table reads only its listed partitions, and so no unfinished version."""
-        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        for partition in listed - wanted:
-            self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({partition})")
-        for partition in wanted - listed:
-            self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({partition})")
+        else:
+            catalog.point_view(self.spark, catalog.quoted(database, name), rows.schema, folders)
+
+    def _version(self, name: str) -> int:
+        if not (versions := self.versioned(name).versions()):
+            raise FileNotFoundError(f"{self.root} has no finished table {name}")
+        return versions[-1]
