@@ -4,12 +4,16 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, words
+from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, ordered, words
 from tests.support.frames import values
-from therapyflow.llm import suffix_tree
+from therapyflow.llm import suffix_tree, tree_trunk
+from therapyflow.llm.routing import Routes, received
 from therapyflow.llm.suffix_tree import SuffixTreeModel
+from therapyflow.llm.tree_branches import NODE
 from therapyflow.sources.scratch import scratch_scope
 
 END = " "
@@ -65,7 +69,15 @@ def phrases(seed: int) -> str:
 
 
 def retained_count(model: SuffixTreeModel) -> int:
-    return model.tree.retained.sum() + sum(sum(row.retained) for row in model.branches.collect())
+    nodes = received(model.branches.toArrow(), NODE, "nodes")
+    return model.trunk.retained.sum() + nodes["retained"].sum()
+
+
+def assert_plain_scores(spark, model: SuffixTreeModel, plain: PlainTree, rows: list[tuple]) -> list:
+    found = values(model.score(documents(spark, rows)))
+    expected = ordered((doc_id, *plain.sums([text])) for doc_id, text, _ in rows)
+    assert found == list(map(pytest.approx, expected))
+    return found
 
 
 @pytest.mark.parametrize("trunk_share", [TRUNK_SHARE, 0.1, 1.0])
@@ -84,10 +96,7 @@ def test_scores_equal_those_of_a_plain_tree(spark, trunk_share):
 
     shuffled = " ".join(sorted(words(phrases(500))))
     rows = numbered([phrases(500), shuffled, "never seen"], first=500) + ODD_ROWS
-    found = {doc_id: sums for doc_id, *sums in values(model.score(documents(spark, rows)))}
-    assert found.keys() == {row[0] for row in rows}
-    for doc_id, sums in found.items():
-        assert sums == pytest.approx(plain.sums([row[1] for row in rows if row[0] == doc_id]))
+    found = {doc_id: sums for doc_id, *sums in assert_plain_scores(spark, model, plain, rows)}
     assert found[500][3] > found[500][2] > found[501][3]
 
 
@@ -102,12 +111,39 @@ def test_a_rare_context_is_retained_in_a_corpus_of_several_waves(spark, monkeypa
 
     unseen = ["hocus pocus", "hocus tea", *map(phrases, range(7000, 7040))]
     monkeypatch.setattr(suffix_tree, "ROUTE_BYTES", sum(map(len, unseen)) // (2 * routes))
-    rows = numbered(unseen)
-    found = sorted(values(model.score(documents(spark, rows))))
-    assert found == [pytest.approx((doc_id, *plain.sums([text]))) for doc_id, text, _ in rows]
+    assert_plain_scores(spark, model, plain, numbered(unseen))
     assert retained_count(model) == len(plain.states) - 1
 
 
+def test_a_heavy_branch_is_split_over_buckets_by_its_older_tokens(spark):
+    texts = [f"a{number % 300} hub b{number % 300}" for number in range(1500)]
+    plain = PlainTree(texts)
+    model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH, trunk_share=1.0)
+    loads = [np.frombuffer(row.nodes, NODE)["total"].sum() for row in model.branches.collect()]
+    assert ("a7", "hub") in plain.states and retained_count(model) == len(plain.states) - 1
+    assert max(loads) < plain.totals[("hub",)] / 2
+    assert_plain_scores(spark, model, plain, numbered(["a7 hub b7", "a7 hub b8", "hub b7"]))
+
+
+def test_a_full_trunk_and_a_text_of_several_stretches_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(tree_trunk, "MAX_NODES", 5)
+    texts = [*map(phrases, range(50)), "tick tock " * (tree_trunk.TOKENS_AT_ONCE // 2 + 9)]
+    model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH)
+    assert len(model.trunk.contexts) == 1 + 5
+    assert_plain_scores(spark, model, PlainTree(texts), numbered(texts[-3:]))
+
+
+def test_a_hot_token_gets_routes_in_proportion(spark):
+    texts = [f"hot hot w{number} v{number} u{number}" for number in range(3000)]
+    routes = Routes.balanced(documents(spark, numbered(texts)), tree_trunk.token_hashes, 20, 40)
+    tokens = tree_trunk.token_hashes(pa.array(texts))
+    salts = np.random.default_rng(0).integers(-(2**62), 2**62, len(tokens))
+    loads = Counter(routes.route(tokens, salts).tolist())
+    assert max(loads.values()) < 1.5 * len(tokens) / 40
+    served = values(routes.serve(spark.range(20).selectExpr("id", "id AS bucket")), "route", "id")
+    assert served == [(route, route % 20) for route in sorted(loads)]
+
+
 @pytest.mark.parametrize("options", [{}, {"trunk_share": 0.1}])
 def test_a_saved_model_outlasts_the_scratch_tables_of_its_training(spark, tmp_path, options):
     unseen = documents(spark, numbered([phrases(500), "never seen", None]))

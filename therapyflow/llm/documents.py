@@ -42,6 +42,15 @@ def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return unwrap(wrap(docs, key=key).dropDuplicates(["key"]).join(keys, "key", "left_semi"))
 
 
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, counted off in blocks so that no array grows large."""
+    block, times = 2**16, times.cast("long")
+    starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(block)))
+    blocks = wrap(rows.where(times > 0), times=times, start=starts)
+    in_block = F.least(F.col("times") - F.col("start"), F.lit(block))
+    return unwrap(blocks.select("row", F.explode(F.sequence(F.lit(1), in_block))))
+
+
 def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put the caller's columns into the struct `row`, so that working columns cannot clash."""
     working = [column.alias(name) for name, column in columns.items()]

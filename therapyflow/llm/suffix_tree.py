@@ -9,602 +9,139 @@ Distributions are smoothed along the path to the root. Every token seen after a
 count, which is shared out as in the parent. The root adds one to the count of every token, and of
 one more that stands for all unknown ones.
 
-The frequent contexts form the trunk, which is bounded and is broadcast. Its next-token counts grow
-with the corpus and stay in a table, in buckets by token. A bucket with a very frequent token is
-served by several routes, so that each task gets an even part of the text.
-
-All other contexts form branches. They stay in a second table, in buckets by the context with which
-their branch leaves the trunk. That context is rare, so no common word can crowd a bucket.
+The tree is held in two tables, see `tree_trunk` and `tree_branches`. To be scored, a token first
+visits the bucket of its branch and then that of its own counts in the trunk.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
-from therapyflow.llm.documents import hashed_documents, plain_documents
-from therapyflow.llm.text import Runs, hash_words, mix, split_words
-from therapyflow.operators.frames import union_all
+from therapyflow.llm.documents import plain_documents, repeated
+from therapyflow.llm.routing import ROUTED, Routes, in_waves, load_sample, received, send
+from therapyflow.llm.text import mix
+from therapyflow.llm.tree_branches import BRANCHES, grow_branches, longest_suffixes, step_layout
+from therapyflow.llm.tree_trunk import (
+    COUNTS,
+    END,
+    ROOT,
+    Counts,
+    Tokens,
+    Trunk,
+    classes,
+    count_trunk,
+    frequent_contexts,
+    keyed,
+    map_tokens,
+    stretches,
+    token_hashes,
+)
 from therapyflow.sources.files import COMMIT_NOTE, Location
 from therapyflow.sources.scratch import scratch_scope
 
-# The token that ends a text. It also fills the contexts before a text's first word.
-END = np.uint64(1)
-ROOT = 0
-# The text whose tokens make up one bucket or route.
-ROUTE_BYTES = 16 * 2**20
-# A token with its context is several times the size of its text. So branches get smaller buckets,
-# and a large corpus is shuffled in waves, of which only one is on disk at a time.
+# The text whose tokens make up one bucket of the trunk's counts, or one route to it.
+ROUTE_BYTES = 12 * 2**20
 BRANCH_BUCKETS_PER_ROUTE = 3
-TRAINING_WAVES, SCORING_WAVES = 3, 6
-ENTRIES = "tokens array<long>, nodes array<int>, counts array<long>"
-STEPS = "nodes array<int>, grams binary"
-PAIRS = "bucket long, tokens array<long>, nodes array<int>"
-BRANCHES = (
-    "bucket long, contexts array<long>, retained array<boolean>, totals array<long>, "
-    f"different array<long>, {ENTRIES}"
-)
-QUESTIONS = (
-    "route long, doc_ids array<long>, tokens array<long>, nodes array<int>, "
-    "added array<double>, weights array<double>"
-)
-SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-SCORES = {"doc_id": "long"} | SUMS
-
-
-class _Tokens:
-    """The tokens of a batch of texts."""
-
-    def __init__(self, batch: pa.Array) -> None:
-        words, texts = split_words(pc.ascii_lower(batch))
-        self.hashes = np.insert(hash_words(words), texts.bounds[1:], END)
-        self.texts = Runs.of_sizes(texts.sizes + 1)
-
-    def longer_contexts(self, contexts: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-        """Extend the contexts of `places` to `depth` tokens. That of one token is its hash."""
-        is_inside = self.texts.place[places] >= depth
-        return mix(contexts) + np.where(is_inside, self.hashes[(places - depth).clip(0)], END)
-
-    def grams(self, places: np.ndarray, depth: int) -> np.ndarray:
-        """A row for each of `places`: its token, then the `depth` before it, the latest first."""
-        starts = np.arange(len(self.hashes)) + depth * self.texts.owner
-        padded = np.full(starts[-1] + depth + 1, END)
-        padded[starts + depth] = self.hashes
-        return sliding_window_view(padded, depth + 1)[starts[places]][:, ::-1]
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """Per trunk node, root first: context, parent, and how many and how many different follow."""
-
-    depth: int
-    contexts: np.ndarray
-    parents: np.ndarray
-    retained: np.ndarray
-    totals: np.ndarray | None = None
-    different: np.ndarray | None = None
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.contexts)
-
-    @cached_property
-    def depths(self) -> np.ndarray:
-        depths = np.zeros(len(self.parents), np.int32)
-        for _ in range(self.depth):
-            depths[1:] = depths[self.parents[1:]] + 1
-        return depths
-
-    @cached_property
-    def states(self) -> np.ndarray:
-        """For each node, that of its longest retained suffix."""
-        states = np.arange(len(self.parents), dtype=np.int32)
-        for _ in range(self.depth):
-            states = np.where(self.retained[states], states, self.parents[states])
-        return states
-
-    def descend(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the deepest node of what precedes it and the context of its branch.
-
-        A node of full depth has no branch and gives its own context.
-        """
-        places = np.arange(len(tokens.hashes))
-        deepest, contexts = np.full(len(places), ROOT, np.int32), np.zeros(len(places), np.uint64)
-        branches = contexts.copy()
-        for depth in range(1, self.depth + 1):
-            branches[places] = contexts = tokens.longer_contexts(contexts, places, depth)
-            nodes = self._index.get_indexer(contexts)
-            found = np.flatnonzero(nodes >= 0)
-            places, contexts = places[found], contexts[found]
-            deepest[places] = nodes[found]
-        return deepest, branches.view(np.int64)
-
-
-@dataclass(frozen=True)
-class _Routes:
-    """The routes of each bucket, as many as its share of all tokens calls for."""
-
-    of_bucket: Runs
-
-    @classmethod
-    def sized(cls, bucket_shares: np.ndarray, routes: int) -> "_Routes":
-        return cls(Runs.of_sizes(np.round(bucket_shares * routes).clip(1).astype(np.int64)))
-
-    def route(self, tokens: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        buckets = tokens % len(self.of_bucket.sizes)
-        return self.of_bucket.bounds[buckets] + salts % self.of_bucket.sizes[buckets]
-
-    def serve(self, buckets: DataFrame) -> DataFrame:
-        """The row of each bucket, once for each `route` of it."""
-        owner = self.of_bucket.owner
-        served = pa.table({"bucket": owner, "route": range(len(owner))})
-        return buckets.join(buckets.sparkSession.createDataFrame(served), "bucket")
-
-
-class _Walk:
-    """Tokens on their way from their trunk nodes up their branches.
-
-    `places` are the tokens still under way, and `contexts` what they have reached.
-    """
-
-    def __init__(self, steps: pa.Table, tree: _Tree) -> None:
-        (self.nodes,) = tasks.unpack(steps, "nodes")
-        grams = np.frombuffer(b"".join(steps["grams"].to_pylist()), np.uint64)
-        self._grams = grams.reshape(-1, tree.depth + 1)
-        self.tokens = self._grams[:, 0].astype(np.int64)
-        self.places = np.arange(len(self.nodes))
-        self.contexts, self._depths = tree.contexts[self.nodes], tree.depths[self.nodes]
-
-    def keep(self, chosen: np.ndarray) -> None:
-        at = np.flatnonzero(chosen)
-        self.places, self.contexts = self.places[at], self.contexts[at]
-        self._depths = self._depths[at]
-
-    def advance(self) -> bool:
-        """Lengthen the contexts by a token, and tell whether any is left."""
-        self._depths = self._depths + 1
-        self.keep(self._depths < self._grams.shape[1])
-        self.contexts = mix(self.contexts) + self._grams[self.places, self._depths]
-        return len(self.places) > 0
-
-
-def _smoothed(
-    counts: np.ndarray,
-    totals: np.ndarray,
-    different: np.ndarray,
-    in_parent: np.ndarray,
-    left_out: int = 0,
-) -> np.ndarray:
-    given_up = different - left_out * (counts == left_out)
-    kept = (counts - left_out - 1).clip(0)
-    return (kept + given_up.clip(1) * in_parent) / (totals - left_out).clip(1)
-
-
-class _Counts:
-    """How often some tokens follow some nodes."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch, node_count: int) -> None:
-        tokens, self.nodes, self.counts = tasks.unpack(rows, "tokens", "nodes", "counts")
-        self.codes, vocabulary = pd.factorize(tokens)
-        self.vocabulary = pd.Index(vocabulary)
-        self._node_count = node_count
-        self._entries = pd.Index(self.codes * node_count + self.nodes)
-        self._counts_or_zero = np.append(self.counts, 0)
-
-    def count(self, codes: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self._counts_or_zero[self._entries.get_indexer(codes * self._node_count + nodes)]
-
-
-class _Bucket(_Counts):
-    """The counts of some tokens after all contexts of the trunk."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch, tree: _Tree) -> None:
-        super().__init__(rows, len(tree.parents))
-        self._tree = tree
-
-    def probability(self, codes: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """Of each token in its node; with `left_out` 1, as if it had been seen there once less."""
-        tree = self._tree
-        counts, totals = self.count(codes, nodes), tree.totals[nodes]
-        chances = (counts - left_out + 1) / (totals - left_out + tree.different[ROOT] + 1)
-        deep = np.flatnonzero(nodes != ROOT)
-        if len(deep):
-            in_parent = self.probability(codes[deep], tree.parents[nodes[deep]], left_out)
-            different = tree.different[nodes[deep]]
-            chances[deep] = _smoothed(counts[deep], totals[deep], different, in_parent, left_out)
-        return chances
-
-
-def _frequent_in_batch(batch: pa.RecordBatch, max_depth: int, min_share: float) -> tasks.Columns:
-    tokens = _Tokens(batch["text"])
-    size = len(tokens.hashes)
-    places, contexts = np.arange(size), np.zeros(size, np.uint64)
-    found = [(contexts[:1], contexts[:1], [0], [size])]
-    for depth in range(1, max_depth + 1):
-        shorter, contexts = contexts, tokens.longer_contexts(contexts, places, depth)
-        codes, different = pd.factorize(contexts)
-        counts, parents = np.bincount(codes), np.empty_like(different)
-        parents[codes] = shorter
-        often = counts >= min_share * size
-        found.append((different[often], parents[often], np.full(often.sum(), depth), counts[often]))
-        places, contexts = places[often[codes]], contexts[often[codes]]
-    columns = (np.concatenate(column).view(np.int64) for column in zip(*found))
-    return dict(zip(["context", "parent", "depth", "count"], columns))
-
-
-def _trunk_contexts(docs: DataFrame, max_depth: int, min_share: float) -> pa.Table:
-    """All contexts with `min_share` of the tokens and some with less, the root first.
-
-    Batches report only contexts with half that share, which hides less than the other half. So
-    there are at most 2 / `min_share` of them per depth.
-    """
-    frequent = partial(_frequent_in_batch, max_depth=max_depth, min_share=min_share / 2)
-    schema = "context long, parent long, depth long, count long"
-    reported = tasks.map_texts(docs, frequent, schema, 2 * tasks.BATCH_BYTES)
-    summed = reported.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))
-    summed = tasks.store(summed, "contexts")
-    total = summed.agg(F.max("count")).first()[0] or 0
-    found = summed.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * total)).toArrow()
-    root = pa.table({"depth": [0], "context": [0], "parent": [0], "count": [total]}, found.schema)
-    return pa.concat_tables([root, found.sort_by("context")])
-
-
-def _bucket_shares(candidates: pa.Table, buckets: int) -> np.ndarray:
-    """Each bucket's share of all tokens: that of its frequent ones and an even part of the rest."""
-    tokens = candidates.filter(pc.field("depth") == 1)
-    shares = tokens["count"].to_numpy() / max(candidates["count"][ROOT].as_py(), 1)
-    frequent = np.bincount(tokens["context"].to_numpy() % buckets, shares, buckets)
-    return frequent + (1 - shares.sum()) / buckets
-
-
-def _summed(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None) -> tasks.Columns:
-    """One entry per token and node, those of a token together. Without `counts`, each counts 1."""
-    codes, vocabulary = pd.factorize(tokens)
-    if counts is None:
-        keys, counts = np.unique(codes << 32 | nodes, return_counts=True)
-    else:
-        keys, key_of = np.unique(codes << 32 | nodes, return_inverse=True)
-        counts = np.bincount(key_of, counts).astype(np.int64)
-    return {"tokens": vocabulary[keys >> 32], "nodes": keys.astype(np.int32), "counts": counts}
-
-
-def _bucket_row(bucket: int, entries: tasks.Columns) -> tasks.Columns:
-    whole = Runs.of_sizes([len(entries["tokens"])])
-    return {"bucket": [bucket]} | {name: whole.lists(values) for name, values in entries.items()}
-
-
-def _with_ancestors(rows: pa.Table, parents: np.ndarray) -> tasks.Columns:
-    """A token that follows a context also follows each of its suffixes."""
-    levels = [tasks.unpack(rows, "tokens", "nodes", "counts")]
-    while (deep := levels[-1][1] != ROOT).any():
-        tokens, nodes, counts = (values[deep] for values in levels[-1])
-        levels.append([tokens, parents[nodes], counts])
-    return _bucket_row(rows["bucket"][0].as_py(), _summed(*map(np.concatenate, zip(*levels))))
-
-
-def _next_token_counts(docs: DataFrame, tree: _Tree, routes: _Routes) -> DataFrame:
-    """One row per bucket with the counts of its tokens after every node."""
-    shared = docs.sparkSession.sparkContext.broadcast((tree, routes))
-
-    def per_batch(batch: pa.RecordBatch) -> tasks.Columns:
-        tree, routes = shared.value
-        tokens = _Tokens(batch["text"])
-        entries = _summed(tokens.hashes.view(np.int64), tree.descend(tokens)[0], None)
-        return tasks.pack("route", routes.route(entries["tokens"], entries["nodes"]), **entries)
-
-    def per_route(rows: pa.Table) -> tasks.Columns:
-        bucket = shared.value[1].of_bucket.owner[rows["route"][0].as_py()]
-        return _bucket_row(bucket, _summed(*tasks.unpack(rows, "tokens", "nodes", "counts")))
-
-    def per_bucket(rows: pa.Table) -> tasks.Columns:
-        return _with_ancestors(rows, shared.value[0].parents)
-
-    partitions, schema = tasks.partition_count(docs), f"bucket long, {ENTRIES}"
-    counts = tasks.map_texts(docs, per_batch, f"route long, {ENTRIES}", 2 * tasks.BATCH_BYTES)
-    counts = tasks.map_groups(counts, "route", partitions, per_route, schema)
-    return tasks.map_groups(counts, "bucket", partitions, per_bucket, schema)
-
-
-def _node_sums(counts: DataFrame, tree: _Tree, measure, width: int) -> np.ndarray:
-    """Per node, the totals of the `width` arrays that `measure` gives for the entries of a row."""
-    shared = counts.sparkSession.sparkContext.broadcast(tree)
-    names = [f"sum_{number}" for number in range(width)]
-
-    def per_bucket(row: pa.RecordBatch) -> tasks.Columns:
-        codes, nodes = pd.factorize(tasks.unpack(row, "nodes")[0])
-        sums = [np.bincount(codes, values) for values in measure(row, shared.value)]
-        return {"node": nodes} | dict(zip(names, sums))
-
-    partial_sums = tasks.map_rows(counts, per_bucket, f"node int, {' double, '.join(names)} double")
-    found = partial_sums.groupBy("node").sum(*names).toArrow()
-    totals = np.zeros((width, len(tree.parents)))
-    totals[:, found["node"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return totals
-
-
-def _sizes(row: pa.RecordBatch, _: _Tree) -> list[np.ndarray]:
-    (counts,) = tasks.unpack(row, "counts")
-    return [counts, np.ones(len(counts))]
-
-
-def _divergences(row: pa.RecordBatch, tree: _Tree) -> list[np.ndarray]:
-    """Each entry's part of count(context) * KL(context || parent).
-
-    Every occurrence is judged without itself. Else any sparse context would seem to diverge.
-    """
-    bucket = _Bucket(row, tree)
-    own = bucket.probability(bucket.codes, bucket.nodes, left_out=1)
-    inherited = bucket.probability(bucket.codes, tree.parents[bucket.nodes], left_out=1)
-    return [bucket.counts * np.log(own / inherited)]
-
-
-def _kept_entries(row: pa.RecordBatch) -> tasks.Columns:
-    """Leave out the entries that smoothing takes to zero."""
-    tokens, nodes, counts = tasks.unpack(row, "tokens", "nodes", "counts")
-    kept = (nodes == ROOT) | (counts > 1)
-    entries = {"tokens": tokens[kept], "nodes": nodes[kept], "counts": counts[kept]}
-    return _bucket_row(row["bucket"][0].as_py(), entries)
-
+TRUNK_SHARE = 1e-5
+SCORING_WAVES = 6
+# `variant` is a hash of the text whose last bit says that the id is null.
+DOCUMENT = [("doc_id", "i8"), ("variant", "i4")]
+QUESTION = np.dtype([("token", "u8"), *DOCUMENT, ("node", "i4"), ("added", "f8"), ("weight", "f8")])
+SUMS = {"base_score": "f8", "score": "f8", "n_tokens": "u4", "n_known": "u4", "ends": "u4"}
+ANSWER = np.dtype([*DOCUMENT, *SUMS.items()])
+TOTALS = f"doc_id long, variant int, {' double, '.join(SUMS)} double"
+TRUNK_ARRAYS = ["parents", "retained", "totals", "different"]
 
-def _in_waves(
-    docs: DataFrame, groups: int, waves: int, label: str, work: Callable[[int, int, int], DataFrame]
-) -> DataFrame:
-    """All of `work(wave, waves, partitions)`, each wave stored before the next one begins.
 
-    A text that fills no more `groups` than there are cores takes a single wave.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    waves = waves if groups > cores else 1
-    partitions = cores * -(-tasks.partition_count(docs) // (waves * cores))
-    return union_all([tasks.store(work(wave, waves, partitions), label) for wave in range(waves)])
+def _branches(batch: pa.Array, trunk: Trunk) -> np.ndarray:
+    tokens = Tokens(batch, trunk.depth)
+    nodes, branches = trunk.descend(tokens, tokens.places)
+    return branches[trunk.depths[nodes] < trunk.depth]
 
 
-def _with_grams(rows: tasks.Columns, tokens: _Tokens, tree: _Tree) -> tasks.Columns:
-    """Turn packed `places` into their grams. What `nodes` already tell is blanked, to compress."""
-    places, back = rows.pop("places"), np.arange(tree.depth + 1)
-    is_needed = (back == 0) | (back > back[:, None])
-    depths = tree.depths[rows["nodes"].values.to_numpy()]
-    grams = tokens.grams(places.values.to_numpy(), tree.depth) * is_needed.take(depths, axis=0)
-    parts = np.split(grams, places.offsets.to_numpy())[1:-1]
-    return rows | {"grams": [part.tobytes() for part in parts]}
-
-
-def _training_steps(
-    batch: pa.RecordBatch, tree: _Tree, buckets: int, wave: int, waves: int
-) -> tasks.Columns:
-    """The tokens whose contexts reach beyond the trunk, for the buckets of one wave."""
-    tokens = _Tokens(batch["text"])
-    nodes, branches = tree.descend(tokens)
-    keys = branches % buckets
-    places = np.flatnonzero((keys % waves == wave) & (tree.depths[nodes] < tree.depth))
-    rows = tasks.pack("bucket", keys[places], nodes=nodes[places], places=places)
-    return _with_grams(rows, tokens, tree)
-
-
-def _repeated_pairs(steps: pa.Table, tree: _Tree, routes: _Routes) -> tasks.Columns:
-    """The tokens and trunk nodes whose probabilities the branches of a bucket need.
-
-    A token that a branch has seen at most twice keeps no count there when one is left out and one
-    given up. Its probability in the trunk then cancels out of every divergence.
-    """
-    walk, bucket = _Walk(steps, tree), steps["bucket"][0].as_py()
-    walk.advance()
-    pairs, _ = pd.factorize(mix(walk.contexts).view(np.int64) + walk.tokens)
-    repeated = np.bincount(pairs)[pairs] > 2
-    tokens, nodes, _ = _summed(walk.tokens[repeated], walk.nodes[repeated], None).values()
-    salts = mix(np.full(len(tokens), bucket, np.uint64)).view(np.int64)
-    rows = tasks.pack("route", routes.route(tokens, salts), tokens=tokens, nodes=nodes)
-    return rows | {"bucket": np.full(len(rows["route"]), bucket)}
-
-
-def _trunk_chances(counts: pa.Table, pairs: pa.Table, tree: _Tree) -> tasks.Columns:
-    """`pairs` with the probability of each, as if it had been seen once less."""
-    if not pairs:
-        return dict.fromkeys(["bucket", "tokens", "nodes", "chances"], [])
-    bucket = _Bucket(counts, tree)
-    tokens, nodes = tasks.unpack(pairs, "tokens", "nodes")
-    chances = bucket.probability(bucket.vocabulary.get_indexer(tokens), nodes, left_out=1)
-    asked = Runs.of_sizes(pc.list_value_length(pairs["tokens"]).to_numpy())
-    replies = {name: pairs[name] for name in ("bucket", "tokens", "nodes")}
-    return replies | {"chances": asked.lists(chances)}
-
-
-def _grown_branches(
-    steps: pa.Table, replies: pa.Table, tree: _Tree, min_divergence: float
+def _scoring_steps(
+    batch: pa.RecordBatch, tokens: Tokens, part: slice, trunk: Trunk, routes: Routes
 ) -> tasks.Columns:
-    """The row of a bucket: its retained contexts and their suffixes, with their counts."""
-    walk = _Walk(steps, tree)
-    codes, vocabulary = pd.factorize(walk.tokens)
-    tokens, nodes, chances = tasks.unpack(replies, "tokens", "nodes", "chances")
-    replied = pd.Index(pd.Index(vocabulary).get_indexer(tokens) * len(tree.parents) + nodes)
-    chances = np.append(chances, 1.0)[replied.get_indexer(codes * len(tree.parents) + walk.nodes)]
-
-    levels, first, reached = [], 0, np.full(len(codes), -1)
-    while walk.advance():
-        places = walk.places
-        node_of, contexts = pd.factorize(walk.contexts.view(np.int64))
-        entry_of, entries = pd.factorize(node_of * len(vocabulary) + codes[places])
-        nodes, followers = np.divmod(entries, len(vocabulary))
-        counts, totals, different = map(np.bincount, (entry_of, node_of, nodes))
-        inherited, parents = np.empty(len(entries)), np.empty(len(contexts), np.int64)
-        inherited[entry_of], parents[node_of] = chances[places], reached[places]
-        own = _smoothed(counts, totals[nodes], different[nodes], inherited, left_out=1)
-        retained = np.bincount(nodes, counts * np.log(own / inherited)) >= min_divergence
-        kept = np.flatnonzero(counts > 1)
-        kept_entries = (vocabulary[followers[kept]], first + nodes[kept], counts[kept])
-        levels.append((contexts, parents, retained, totals, different, *kept_entries))
-        chances[places], reached[places] = own[entry_of], first + node_of
-        first += len(contexts)
-        if min_divergence > 0:
-            # Unless a token follows it thrice, neither a context nor any longer one gains anything.
-            walk.keep((np.bincount(nodes, counts > 2) > 0)[node_of])
-    return _pruned(steps["bucket"][0].as_py(), levels)
-
-
-def _pruned(bucket: int, levels: list[tuple[np.ndarray, ...]]) -> tasks.Columns:
-    """Leave out the nodes that are neither retained nor on the way to one that is."""
-    columns = map(np.concatenate, zip(*levels))
-    contexts, parents, retained, totals, different, tokens, nodes, counts = columns
-    needed = retained.copy()
-    for _ in levels:
-        needed[parents[needed & (parents >= 0)]] = True
-    numbers, kept = np.cumsum(needed, dtype=np.int32) - 1, needed[nodes]
-    entries = {"tokens": tokens[kept], "nodes": numbers[nodes[kept]], "counts": counts[kept]}
-    of_node = {"contexts": contexts, "retained": retained, "totals": totals, "different": different}
-    whole = Runs.of_sizes([needed.sum()])
-    lists = {name: whole.lists(values[needed]) for name, values in of_node.items()}
-    return _bucket_row(bucket, entries) | lists
-
-
-def _branches(
-    docs: DataFrame, tree: _Tree, shares: np.ndarray, counts: DataFrame, min_divergence: float
-) -> DataFrame:
-    """Test every context beyond the trunk, and give one row per bucket of branches."""
-    shared = docs.sparkSession.sparkContext.broadcast((tree, _Routes.sized(shares, len(shares))))
-    buckets = BRANCH_BUCKETS_PER_ROUTE * len(shares)
-
-    def grow(wave: int, waves: int, partitions: int) -> DataFrame:
-        steps = tasks.map_texts(
-            docs,
-            lambda batch: _training_steps(batch, shared.value[0], buckets, wave, waves),
-            f"bucket long, {STEPS}",
-        )
-        pairs = tasks.map_groups(
-            steps,
-            "bucket",
-            partitions,
-            lambda rows: _repeated_pairs(rows, *shared.value),
-            f"route long, {PAIRS}",
-        )
-        replies = tasks.map_cogroups(
-            (shared.value[1].serve(counts), pairs),
-            "route",
-            partitions,
-            lambda known, asked: _trunk_chances(known, asked, shared.value[0]),
-            f"{PAIRS}, chances array<double>",
-        )
-        return tasks.map_cogroups(
-            (steps, replies),
-            "bucket",
-            partitions,
-            lambda rows, told: _grown_branches(rows, told, shared.value[0], min_divergence),
-            BRANCHES,
-        )
-
-    return _in_waves(docs, len(shares), TRAINING_WAVES, "branches", grow)
-
-
-def _scoring_steps(batch: pa.RecordBatch, tree: _Tree, routes: _Routes) -> tasks.Columns:
-    """All tokens by the routes of their branches. Those without a branch are spread evenly."""
-    tokens = _Tokens(batch["text"])
-    nodes, branches = tree.descend(tokens)
-    owner = tokens.texts.owner
-    salts = batch["salt"].to_numpy()[owner]
-    branches = np.where(tree.depths[nodes] < tree.depth, branches, salts + tokens.texts.place)
-    rows = tasks.pack(
-        "route",
-        routes.route(branches, salts >> 32),
-        doc_ids=batch["doc_id"].take(owner),
-        nodes=nodes,
-        places=np.arange(len(nodes)),
-    )
-    return _with_grams(rows, tokens, tree)
-
-
-def _questions(branches: pa.Table, steps: pa.Table, tree: _Tree, routes: _Routes) -> tasks.Columns:
-    """Find each token's longest retained suffix, and pack it by the route of the token.
-
-    Its probability there is `added` plus `weights` times that in the trunk node of `nodes`.
-    """
-    if not steps:
-        return dict.fromkeys(["route", "doc_ids", "tokens", "nodes", "added", "weights"], [])
-    contexts, totals, different = tasks.unpack(branches, "contexts", "totals", "different")
-    (retained,) = tasks.unpack(branches, "retained")
-    index, entries = pd.Index(contexts.view(np.uint64)), _Counts(branches, len(contexts))
-    walk = _Walk(steps, tree)
-    states = tree.states[walk.nodes]
-    added, weights = np.zeros(len(states)), np.ones(len(states))
-    added_so_far, weights_so_far = added.copy(), weights.copy()
-    while len(index) and walk.advance():
-        nodes = index.get_indexer(walk.contexts)
-        walk.keep(nodes >= 0)
-        places, nodes = walk.places, nodes[nodes >= 0]
-        counts = entries.count(entries.vocabulary.get_indexer(walk.tokens[places]), nodes)
-        in_parent = added_so_far[places]
-        added_so_far[places] = _smoothed(counts, totals[nodes], different[nodes], in_parent)
-        weights_so_far[places] *= different[nodes] / totals[nodes]
-        at = places[retained[nodes]]
-        states[at], added[at], weights[at] = walk.nodes[at], added_so_far[at], weights_so_far[at]
-    return tasks.pack(
-        "route",
-        routes.route(walk.tokens, np.int64(steps["route"][0].as_py())),
-        doc_ids=pc.list_flatten(steps["doc_ids"]).combine_chunks(),
-        tokens=walk.tokens,
-        nodes=states,
-        added=added,
-        weights=weights,
+    """Send tokens to their branches. Those without a branch are spread evenly."""
+    places, owner = tokens.places[part], tokens.texts.owner[part]
+    nodes, branches = trunk.descend(tokens, places)
+    salts = batch["salt"].to_numpy()[owner] + tokens.texts.place[part]
+    branches = np.where(trunk.depths[nodes] < trunk.depth, branches, salts.view(np.uint64) >> 8)
+    return send(
+        routes.route(branches, salts),
+        step_layout(trunk.depth, *DOCUMENT),
+        gram=trunk.grams(tokens, places, nodes),
+        node=nodes,
+        **{name: batch[name].to_numpy()[owner] for name, _ in DOCUMENT},
     )
 
 
-def _per_document(entries: tasks.Columns) -> tasks.Columns:
-    documents = pa.table(entries).group_by("doc_id", use_threads=False)
-    sums = documents.aggregate([(name, "sum") for name in SUMS])
-    return {name: column.combine_chunks() for name, column in zip(SCORES, sums.columns)}
-
-
-def _answers(counts: pa.Table, questions: pa.Table, tree: _Tree, groups: int) -> tasks.Columns:
-    """Each document's sums over the tokens of one route, packed by `groups` of documents."""
-    if not questions:
-        return dict.fromkeys(["group", *SCORES], [])
-    bucket, sums = _Bucket(counts, tree), []
-    known_then_unknown = np.append(np.arange(len(bucket.vocabulary)), -1)
-    at_root = np.full_like(known_then_unknown, ROOT)
-    base_scores = np.log10(bucket.probability(known_then_unknown, at_root))
-    for first, last in tasks.slices(8 * pc.list_value_length(questions["tokens"]).to_numpy()):
-        tokens, nodes = tasks.unpack(questions[first:last], "tokens", "nodes")
-        added, weights = tasks.unpack(questions[first:last], "added", "weights")
-        codes = bucket.vocabulary.get_indexer(tokens)
-        per_token = {
-            "doc_id": pc.list_flatten(questions["doc_ids"][first:last]),
-            "n_tokens": np.ones_like(codes),
-            "n_known": np.int64(codes >= 0),
-            "base_score": base_scores[codes],
-            "score": np.log10(added + weights * bucket.probability(codes, nodes)),
-        }
-        sums.append(_per_document(per_token))
-    entries = {name: pa.concat_arrays([part[name] for part in sums]) for name in SCORES}
-    entries = _per_document(entries)
-    id_hashes = mix(entries["doc_id"].fill_null(0).to_numpy().view(np.uint64))
-    return tasks.pack("group", id_hashes % groups, **entries)
-
-
-def _scores(answers: pa.Table) -> tasks.Columns:
-    return _per_document({name: pc.list_flatten(answers[name]) for name in SCORES})
+def _questions(branches: pa.Table, rows: pa.Table, trunk: Trunk, routes: Routes) -> tasks.Columns:
+    """Send each token on to its counts in the trunk, with what its branch has to add."""
+    if not rows:
+        return dict.fromkeys(["route", "records"], [])
+    steps = received(rows, step_layout(trunk.depth, *DOCUMENT))
+    tokens = steps["gram"][:, -1].copy()
+    return send(
+        routes.route(tokens, steps["variant"] // 2 + np.int64(rows["route"][0].as_py())),
+        QUESTION,
+        token=tokens,
+        **{name: steps[name] for name, _ in DOCUMENT},
+        **longest_suffixes(branches, steps, trunk),
+    )
 
 
-def _write_arrays(table: Location, **arrays: np.ndarray) -> None:
-    rows = pa.table(arrays)
-    rows = rows.append_column("place", pa.array(np.arange(len(rows))))
-    table.spark.createDataFrame(rows).write.parquet(str(table))
+def _document_keys(fields: np.ndarray | tasks.Columns) -> np.ndarray:
+    return keyed(fields["doc_id"].view(np.uint64), fields["variant"])
+
+
+def _per_document(fields: np.ndarray | tasks.Columns) -> tasks.Columns:
+    """The `SUMS` of each document. A field that is None counts 1 each time."""
+    class_of, members = classes(_document_keys(fields))
+    documents = {name: fields[name][members] for name, _ in DOCUMENT}
+    return documents | {name: np.bincount(class_of, fields[name]) for name in SUMS}
+
+
+def _answers(stored: pa.Table, rows: pa.Table, trunk: Trunk, groups: int) -> tasks.Columns:
+    """Send each document's sums over the tokens of one route to one of `groups` of documents."""
+    if not rows:
+        return dict.fromkeys(["route", "records"], [])
+    counts, questions, parts = Counts(stored, trunk), received(rows, QUESTION), []
+    for part in stretches(len(questions)):
+        asked = questions[part]
+        tokens = asked["token"].copy()
+        seen = counts.of(tokens)
+        in_root = counts.in_root(seen)
+        in_trunk = counts.chances(tokens, asked["node"].copy(), in_root)
+        per_token = {name: asked[name] for name, _ in DOCUMENT} | {
+            "base_score": np.log10(in_root),
+            "score": np.log10(asked["added"] + asked["weight"] * in_trunk),
+            "n_tokens": None,
+            "n_known": seen > 0,
+            "ends": tokens == END,
+        }
+        parts.append(_per_document(per_token))
+    sums = _per_document({name: np.concatenate([p[name] for p in parts]) for name in ANSWER.names})
+    return send(mix(_document_keys(sums)) % groups, ANSWER, **sums)
 
 
-def _read_arrays(table: Location) -> dict[str, np.ndarray]:
-    rows = table.spark.read.parquet(str(table)).toArrow().sort_by("place").drop_columns("place")
-    return {name: rows[name].to_numpy() for name in rows.column_names}
+def _per_row(totals: DataFrame) -> DataFrame:
+    """Repeats of one row were added up. Each brought one end, so they can be told apart again."""
+    return repeated(totals, F.col("ends")).select(
+        F.when(F.col("variant") % 2 == 0, F.col("doc_id")).alias("doc_id"),
+        *[(F.col(n) / F.col("ends")).cast("long").alias(n) for n in ("n_tokens", "n_known")],
+        *[(F.col(name) / F.col("ends")).alias(name) for name in ("base_score", "score")],
+    )
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    tree: _Tree
-    bucket_shares: np.ndarray
+    trunk: Trunk
+    buckets: int
     counts: DataFrame
     branches: DataFrame
 
@@ -613,34 +150,30 @@ class SuffixTreeModel:
         cls,
         docs: DataFrame,
         max_depth: int = 4,
-        trunk_share: float = 1e-5,
+        trunk_share: float = TRUNK_SHARE,
         min_divergence: float = 3.0,
     ) -> "SuffixTreeModel":
         """Learn from every token of `docs`; repeated rows count as often as they occur.
 
         A context of up to `max_depth` tokens is retained if its count times its divergence from its
-        parent is `min_divergence` nats. Those that precede `trunk_share` of all tokens are
-        broadcast, which changes the plan but no score. Without any rows, every token is unknown and
-        has probability 1.
+        parent is `min_divergence` nats. Those that precede `trunk_share` of all tokens, or so many
+        that they would fill a bucket alone, form the trunk; that changes the plan but no score.
+        Without any rows, every token is unknown and has probability 1.
         """
+        if max_depth < 1 or min_divergence <= 0:
+            raise ValueError("max_depth and min_divergence must be positive")
         docs = plain_documents(docs).select("text")
-        buckets = tasks.group_count(docs, ROUTE_BYTES)
-        with scratch_scope() as keep:
-            candidates = _trunk_contexts(docs, max_depth, trunk_share)
-            contexts, parents = (candidates[name].to_numpy() for name in ("context", "parent"))
-            parents = pd.Index(contexts).get_indexer(parents).astype(np.int32)
-            tree = _Tree(max_depth, contexts.view(np.uint64), parents, np.ones(len(parents), bool))
-            shares = _bucket_shares(candidates, buckets)
-            counts = _next_token_counts(docs, tree, _Routes.sized(shares, buckets))
-            counts = tasks.store(counts, "next-tokens")
-
-            totals, different = _node_sums(counts, tree, _sizes, 2).astype(np.int64)
-            tree = replace(tree, totals=totals, different=different)
-            (divergence,) = _node_sums(counts, tree, _divergences, 1)
-            tree = replace(tree, retained=divergence >= min_divergence)
-            kept = tasks.map_rows(counts, _kept_entries, f"bucket long, {ENTRIES}")
-            counts = keep(kept, "language-model")
-        return cls(tree, shares, counts, _branches(docs, tree, shares, counts, min_divergence))
+        size = tasks.text_bytes(docs)
+        buckets = tasks.groups_for(docs.sparkSession, size, ROUTE_BYTES)
+        branch_buckets = BRANCH_BUCKETS_PER_ROUTE * buckets
+        share = min(trunk_share, 1 / branch_buckets)
+        with scratch_scope():
+            sample = load_sample(docs, size, share)
+            trunk = frequent_contexts(sample, max_depth, share)
+            to_token = Routes.balanced(sample, token_hashes, buckets, buckets)
+        trunk, counts = count_trunk(docs, trunk, to_token, min_divergence)
+        branches = grow_branches(docs, trunk, counts, to_token, branch_buckets, min_divergence)
+        return cls(trunk, buckets, counts, branches)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
@@ -649,71 +182,81 @@ class SuffixTreeModel:
         An unfinished folder is an error.
         """
         folder = Location(spark, path)
-        depth = (folder / COMMIT_NOTE).read_note()["depth"]
-        nodes = _read_arrays(folder / "nodes")
-        tree = _Tree(depth, nodes.pop("contexts").view(np.uint64), **nodes)
-        counts = spark.read.schema(f"bucket long, {ENTRIES}").parquet(str(folder / "counts"))
-        branches = spark.read.schema(BRANCHES).parquet(str(folder / "branches"))
-        return cls(tree, _read_arrays(folder / "buckets")["shares"], counts, branches)
+        note = (folder / COMMIT_NOTE).read_note()
+        nodes = spark.read.parquet(str(folder / "nodes")).toArrow().sort_by("node")
+        arrays = {name: nodes[name].to_numpy() for name in TRUNK_ARRAYS}
+        return cls(
+            Trunk(note["depth"], nodes["context"].to_numpy().view(np.uint64), **arrays),
+            note["buckets"],
+            spark.read.schema(COUNTS).parquet(str(folder / "counts")),
+            spark.read.schema(BRANCHES).parquet(str(folder / "branches")),
+        )
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, so that later applications can score with it."""
-        folder, tree = Location(self.counts.sparkSession, path), self.tree
+        spark, trunk = self.counts.sparkSession, self.trunk
+        folder = Location(spark, path)
         self.counts.write.parquet(str(folder / "counts"))
         self.branches.write.parquet(str(folder / "branches"))
-        _write_arrays(folder / "buckets", shares=self.bucket_shares)
-        _write_arrays(
-            folder / "nodes",
-            contexts=tree.contexts.view(np.int64),
-            parents=tree.parents,
-            retained=tree.retained,
-            totals=tree.totals,
-            different=tree.different,
-        )
-        (folder / COMMIT_NOTE).write_note({"depth": tree.depth})
+        nodes = {"node": np.arange(len(trunk.parents)), "context": trunk.contexts.view(np.int64)}
+        nodes |= {name: getattr(trunk, name) for name in TRUNK_ARRAYS}
+        spark.createDataFrame(pa.table(nodes)).write.parquet(str(folder / "nodes"))
+        (folder / COMMIT_NOTE).write_note({"depth": trunk.depth, "buckets": self.buckets})
 
     @property
     def train_tokens(self) -> int:
-        return int(self.tree.totals[ROOT])
+        return int(self.trunk.totals[ROOT])
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per `doc_id`: `n_tokens`, `n_known` of them, and two log10 probabilities of its text.
+        """Per row: `doc_id`, `n_tokens`, `n_known` of them and two log10 probabilities of its text.
 
         `score` is that of the tree and `base_score` that of its root alone. A null or empty text
-        has only its end. Rows that share an id, or have none, are added up to one result row.
+        has only its end. Repeated rows, and rows with equal or null ids, each get their own result.
         """
-        groups = tasks.group_count(docs, ROUTE_BYTES)
-        buckets = BRANCH_BUCKETS_PER_ROUTE * len(self.bucket_shares)
-        to_branch = _Routes.sized(np.full(buckets, 1 / buckets), BRANCH_BUCKETS_PER_ROUTE * groups)
-        to_token = _Routes.sized(self.bucket_shares, groups)
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        tree, branch_routes, token_routes = map(broadcast, (self.tree, to_branch, to_token))
+        spark, depth = docs.sparkSession, self.trunk.depth
+        docs = plain_documents(docs)
+        size = tasks.text_bytes(docs)
+        groups = tasks.groups_for(spark, size, ROUTE_BYTES)
+        trunk = spark.sparkContext.broadcast(self.trunk)
+        finer = [BRANCH_BUCKETS_PER_ROUTE * number for number in (self.buckets, groups)]
+        # What is hot in these texts may have been rare in training, so their own loads count.
+        with scratch_scope():
+            sample = load_sample(docs, size, min(TRUNK_SHARE, 1 / finer[1]))
+            to_token = Routes.balanced(sample, token_hashes, self.buckets, groups)
+            to_branch = Routes.balanced(sample, lambda some: _branches(some, trunk.value), *finer)
+        branch_routes, token_routes = map(spark.sparkContext.broadcast, (to_branch, to_token))
+        variant = F.shiftleft(F.hash("text"), 1) + F.isnull("doc_id").cast("int")
+        rows = docs.withColumns({"doc_id": F.zeroifnull("doc_id"), "variant": variant})
         # The partition id sends the repeats of one row along different routes.
-        salt = F.xxhash64("doc_id", "text_hash", F.spark_partition_id())
-        schema = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
-        lists = ", ".join(f"{name} array<{kind}>" for name, kind in SCORES.items())
+        salt = F.xxhash64("doc_id", "variant", F.spark_partition_id())
 
         def score_wave(wave: int, waves: int, partitions: int) -> DataFrame:
-            rows = hashed_documents(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            steps = tasks.map_texts(
-                rows.withColumn("salt", salt),
-                lambda batch: _scoring_steps(batch, tree.value, branch_routes.value),
-                f"route long, doc_ids array<long>, {STEPS}",
+            in_wave = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+            steps = map_tokens(
+                in_wave.withColumn("salt", salt),
+                depth,
+                lambda *stretch: _scoring_steps(*stretch, trunk.value, branch_routes.value),
             )
             questions = tasks.map_cogroups(
                 (to_branch.serve(self.branches), steps),
                 "route",
                 partitions,
-                lambda known, asked: _questions(known, asked, tree.value, token_routes.value),
-                QUESTIONS,
+                lambda known, asked: _questions(known, asked, trunk.value, token_routes.value),
+                ROUTED,
             )
             answers = tasks.map_cogroups(
                 (to_token.serve(self.counts), questions),
                 "route",
                 partitions,
-                lambda counts, asked: _answers(counts, asked, tree.value, groups),
-                f"group long, {lists}",
+                lambda counts, asked: _answers(counts, asked, trunk.value, groups),
+                ROUTED,
+            )
+            return tasks.map_groups(
+                answers,
+                "route",
+                partitions,
+                lambda sums: _per_document(received(sums, ANSWER)),
+                TOTALS,
             )
-            return tasks.map_groups(answers, "group", partitions, _scores, schema)
 
-        return _in_waves(docs, groups, SCORING_WAVES, "scores", score_wave)
+        return _per_row(in_waves(docs, groups, SCORING_WAVES, "scores", score_wave))

@@ -47,10 +47,13 @@ def partition_count(rows: DataFrame) -> int:
     return max(task_count(rows), shuffle_partitions(rows))
 
 
-def group_count(docs: DataFrame, group_bytes: int) -> int:
-    """How many groups of `group_bytes` the texts fill, but at least one per core."""
-    size = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
-    return max(docs.sparkSession.sparkContext.defaultParallelism, size // group_bytes + 1)
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
+
+
+def groups_for(spark: SparkSession, size: int, group_bytes: int) -> int:
+    """How many groups of `group_bytes` so many bytes fill, but at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, size // group_bytes + 1)
 
 
 def slices(row_bytes: np.ndarray, limit: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
@@ -92,17 +95,6 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
-def map_rows(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
-) -> DataFrame:
-    """Apply `function` to one row at a time, for rows that hold long lists."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (function(batch[row : row + 1]) for batch in batches for row in range(len(batch)))
-
-    return map_partitions(rows, run, schema)
-
-
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -152,17 +144,22 @@ def text_measures(
     return F.arrow_udf(measure, schema).asNondeterministic()(text_or_empty())
 
 
+def by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, Runs]:
+    """A stable order of non-negative `keys`, their different values, and the run of each."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    keys = keys[order].astype(np.int64, copy=False)
+    starts = np.flatnonzero(np.diff(keys, prepend=-1) != 0)
+    return order, keys[starts], Runs(np.append(starts, len(keys)))
+
+
 def pack(key: str, keys: np.ndarray, **columns: np.ndarray | pa.Array) -> Columns:
     """One row per value of the non-negative `keys`, with its entries as lists in their order.
 
     Spark then shuffles a row per batch and destination instead of a row per word.
     """
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    keys = keys[order].astype(np.int64)
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    runs = Runs(np.append(starts, len(keys)))
+    order, used, runs = by_key(keys)
     lists = {name: runs.lists(pc.take(values, order)) for name, values in columns.items()}
-    return {key: keys[starts]} | lists
+    return {key: used} | lists
 
 
 def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -176,4 +173,4 @@ def joined_bytes(values: pa.Array) -> memoryview:
         return memoryview(b"")
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64 if values.type == pa.large_binary() else np.int32)
-    return memoryview(content)[bounds[values.offset] : bounds[values.offset + len(values)]]
+    return memoryview(content or b"")[bounds[values.offset] : bounds[values.offset + len(values)]]
