@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,10 @@ from tests.support.frames import frame
 from therapyflow.llm.queries import TOKENIZER
 
 # Extra columns that are named like the operators' working and result columns.
-CLASHING = "row key found size copies kept score shard slot chunk length digest block a.b".split()
+CLASHING = [
+    *"row key found size copies kept score shard slot chunk length digest block a.b".split(),
+    *"number order entries stays variant".split(),
+]
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -72,6 +76,20 @@ def ordered(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def spark_hash(*parts: str | np.integer | None) -> int:
+    """What `xxhash64` gives: each part that is not null is hashed with the result so far."""
+    result = 42
+    for part in parts:
+        if part is not None:
+            content = part.encode() if isinstance(part, str) else part.tobytes()
+            result = xxhash.xxh64_intdigest(content, result)
+    return result - 2**64 * (result >= 2**63)
+
+
+def plain_uniform(*parts: str | np.integer | None) -> float:
+    return ((spark_hash(*parts) % 2**64 >> 12) + 0.5) / 2**52
+
+
 @cache
 def _tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))

@@ -1,5 +1,8 @@
 """Words, hashes, batches and running totals."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -48,3 +51,23 @@ def test_running_totals_cross_blocks_within_each_group(spark):
     )
     expected = [(0, 2, 3), (1, 1, 7), (2, 0, 0), (3, 0, 0), (4, 1, 2)]
     assert values(totals, "tie", "rank", "before") == expected
+
+
+def test_overlapping_stores_leave_the_session_as_it_was(spark, monkeypatch):
+    started, may_end = ({"first": Event(), "second": Event()} for _ in range(2))
+
+    def slow_write(_, label: str) -> None:
+        started[label].set()
+        may_end[label].wait(30)
+
+    monkeypatch.setattr(tasks, "materialize", slow_write)
+    with ThreadPoolExecutor() as pool:
+        writes, settings = {}, []
+        for label in started:
+            writes[label] = pool.submit(tasks.store, spark.range(1), label)
+            started[label].wait(30)
+        for label in started:
+            may_end[label].set()
+            writes[label].result()
+            settings.append(spark.conf.get(tasks.FREE_SHUFFLE_FILES))
+    assert settings == ["true", "false"]

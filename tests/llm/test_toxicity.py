@@ -1,15 +1,20 @@
 """Maximal segments against their definition, and the model on texts that it has not seen."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words
+from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, spark_hash, words
 from tests.support.frames import frame, values
-from therapyflow.llm.toxicity import ToxicityModel, maximal_segments, train_toxicity
+from therapyflow.llm import toxicity
+from therapyflow.llm.toxicity import FOLDS, ToxicityModel, maximal_segments, train_toxicity
 
 # Nonsense words, made up for the tests, that stand for insults.
 RUDE = ["grak", "snorf", "blurg", "zonk"]
@@ -51,7 +56,7 @@ def model(spark):
 
 
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
-    assert model.lexicon.tokens.to_pylist() == sorted(RUDE)
+    assert values(model.lexicon.entries, "token") == [(word,) for word in sorted(RUDE)]
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -89,3 +94,95 @@ def test_without_examples_nothing_is_toxic(spark, tmp_path):
     assert ToxicityModel.load(spark, str(tmp_path)).law == model.law
     assert values(model.score(documents(spark, numbered(["grak", None]))), "score") == [(0.25,)] * 2
     assert model.score(documents(spark, [])).isEmpty()
+
+
+class PlainModel:
+    """Log-odds, segments and calibration with the default parameters, one text at a time."""
+
+    def __init__(self, examples: list[tuple[str, bool]]) -> None:
+        self.uses = {}
+        for text, toxic in sorted(examples, key=lambda example: -self.fold(example[0])):
+            padded = [None, *self.tokens(text), None]
+            for use in zip(padded[1:], padded, padded[2:]):
+                self.uses[*use, toxic] = self.fold(text)
+        *without, self.lexicon = map(self.fit, range(FOLDS + 1))
+        found = []
+        for text, toxic in examples:
+            best = max(self.segments(text, without[self.fold(text)]), default=0)
+            length = math.exp(round(math.log(len(words(text))) * 2) / 2)
+            found.append((math.expm1(round(math.log1p(best) * 32) / 32), length, toxic))
+        harmless = [toxic for best, _, toxic in found if not best]
+        self.floor = (sum(harmless) + 0.5) / (len(harmless) + 2)
+        self.length = math.exp(sum(math.log(length) for _, length, _ in found) / len(found))
+
+        def likelihood(law: tuple) -> float:
+            scored = [(self.chance(self.e_value(*at, law)), toxic) for *at, toxic in found if at[0]]
+            return math.prod(min(max(p if toxic else 1 - p, 0.001), 0.999) for p, toxic in scored)
+
+        grid = [(r, c) for r in np.geomspace(1 / 16, 8, 22) for c in np.geomspace(1 / 4, 256, 120)]
+        self.law = np.exp(np.average(np.log(grid), axis=0, weights=list(map(likelihood, grid))))
+
+    def fold(self, text: str) -> int:
+        return spark_hash(text) % FOLDS
+
+    def tokens(self, text: str | None) -> list[str]:
+        return [re.sub(r"^\W+|\W+$", "", word.lower()) for word in words(text)]
+
+    def fit(self, left_out: int) -> tuple[dict[str, float], float]:
+        uses = [(use[0], use[3]) for use, fold in self.uses.items() if fold != left_out]
+        counts, totals = Counter(uses), Counter(toxic for _, toxic in uses)
+        clean_share, toxic_share = ((totals[toxic] + 1) / (len(uses) + 2) for toxic in (0, 1))
+
+        def log_odds(clean: int, toxic: int) -> float:
+            return math.log((toxic / toxic_share + 10) / (clean / clean_share + 10))
+
+        telling = {}
+        for token, _ in counts:
+            clean, toxic = counts[token, False], counts[token, True]
+            error = math.sqrt(1 / (clean + 10 * clean_share) + 1 / (toxic + 10 * toxic_share))
+            if toxic >= 2 and log_odds(clean, toxic) > 0.5 + 2 * error:
+                telling[token] = log_odds(clean, toxic)
+        others = Counter(toxic for token, toxic in uses if token not in telling)
+        return telling, min(log_odds(others[False], others[True]), 0)
+
+    def segments(self, text: str | None, lexicon: tuple[dict[str, float], float]) -> list[float]:
+        scores = [lexicon[0].get(token, lexicon[1]) for token in self.tokens(text)]
+        return [total for *_, total in best_segments(scores, 0, len(scores))]
+
+    def e_value(self, total: float, length: float, law: tuple) -> float:
+        return math.log(2) * length / self.length * math.exp(min(law[0] * (law[1] - total), 50))
+
+    def chance(self, e_value: float) -> float:
+        return self.floor + (1 - self.floor) * math.exp(-e_value)
+
+    def score(self, text: str | None) -> float:
+        totals = self.segments(text, self.lexicon)
+        e_values = [self.e_value(total, len(words(text)), self.law) for total in totals]
+        significant = [value for value in e_values if value <= math.log(2)]
+        return self.chance(math.prod(significant or [min(e_values, default=math.inf)]))
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_scores_equal_those_of_a_plain_model(spark, request, joined):
+    if joined:
+        request.getfixturevalue("as_if_large")
+    examples = [(rude_text(seed), seed % 12 > 0) for seed in range(50)]
+    examples += [(f"{prose(seed, 40, 300)} {RUDE[seed % 4]}", False) for seed in range(50, 56)]
+    examples += [(prose(seed, 10 + seed % 70, 300), seed % 90 == 0) for seed in range(100, 400)]
+    rows = numbered([text for text, _ in examples], first=0)
+    labels = frame(spark, LABELS, [(at, int(toxic)) for at, (_, toxic) in enumerate(examples)])
+    model = train_toxicity(documents(spark, rows + rows[:1] * 40), labels)
+
+    texts = [*map(rude_text, range(700, 712)), f"Zonk! {prose(1, 60)}", prose(2, 60), "", None]
+    expected = list(map(PlainModel(examples).score, texts))
+    assert len({round(score, 3) for score in expected}) > 5
+    found = values(model.score(documents(spark, numbered(texts))), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected)
+
+
+def test_a_rare_telling_word_survives_any_amount_of_other_toxic_text(spark):
+    rows = [("filler", 10**14, 10**12), ("grak", 0, 1)]
+    counts = frame(spark, "token string, clean long, toxic long", rows)
+    cells = {f"{name}_{fold}": F.col(name) for name in ("clean", "toxic") for fold in range(FOLDS)}
+    lexicons = toxicity._lexicons(counts.withColumns(cells), prior=10, margin=0.5, min_uses=2)
+    assert all(values(lexicon.entries, "token") == [("grak",)] for lexicon in lexicons)

@@ -6,7 +6,9 @@ arrays, numpy arrays or lists.
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +32,29 @@ BATCH_BYTES = 2 * 2**20
 ROW_BYTES = 64
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_WRITES_LOCK = Lock()
+# For each session, one copy of its own setting per write that is under way.
+_WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Continue from a stored copy of `rows`, and free the shuffle files that made it at once."""
+    """Continue from a stored copy of `rows`, and free the shuffle files that made it at once.
+
+    Spark offers that only as a setting of the session. It holds until the last of all overlapping
+    calls ends; a query of another thread that ends meanwhile cannot reuse its shuffles later.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLE_FILES)
-    settings.set(FREE_SHUFFLE_FILES, "true")
+    with _WRITES_LOCK:
+        writes = _WRITES.setdefault(rows.sparkSession, [])
+        writes.append(writes[0] if writes else settings.get(FREE_SHUFFLE_FILES))
+        settings.set(FREE_SHUFFLE_FILES, "true")
     try:
         return materialize(rows, label)
     finally:
-        settings.set(FREE_SHUFFLE_FILES, before)
+        with _WRITES_LOCK:
+            own_setting = writes.pop()
+            if not writes:
+                settings.set(FREE_SHUFFLE_FILES, own_setting)
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -130,18 +145,19 @@ def map_cogroups(
 
 
 def text_measures(
-    spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str
+    spark: SparkSession, function: Callable[..., Columns], schema: str, *more: Column
 ) -> Column:
-    """A struct of what `function` finds in each row's `text`. Other columns stay in the JVM."""
+    """A struct of what `function` finds in `text` and `more`. Other columns stay in the JVM."""
     layout = _prepared(spark, schema)
 
-    def measure(texts: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": texts})])
-        found = [pa.record_batch(function(batch["text"]), schema=layout) for batch in batches]
+    def measure(*columns: pa.Array) -> pa.Array:
+        rows = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
+        parts = small_batches([rows])
+        found = [pa.record_batch(function(*part.columns), schema=layout) for part in parts]
         return pa.Table.from_batches(found, layout).to_struct_array().combine_chunks()
 
     # Spark would run a deterministic function once more for every filter on its result.
-    return F.arrow_udf(measure, schema).asNondeterministic()(text_or_empty())
+    return F.arrow_udf(measure, schema).asNondeterministic()(text_or_empty(), *more)
 
 
 def by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, Runs]:

@@ -8,23 +8,25 @@ fitted to texts that the scoring lexicon has not seen.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
-from therapyflow.llm.documents import plain_documents, unwrap, wrap
+from therapyflow.llm.documents import plain_documents, text_or_empty, unwrap, wrap
 from therapyflow.llm.text import Runs, hash_words, mix, split_words
+from therapyflow.operators.frames import union_all
+from therapyflow.operators.skew import is_large, salted_join
 from therapyflow.sources.files import COMMIT_NOTE, Location
 
 FOLDS = 5
-# A token needs this share of all toxic evidence, which bounds a lexicon at a million tokens.
-MIN_TOKEN_SHARE = 1e-6
 # A passage is significant if chance is more likely not to give one as good.
 SIGNIFICANT = math.log(2)
 OUTER_PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN\pM]+$"
@@ -32,6 +34,8 @@ PASSAGE = "struct<start: long, end: long, log_odds: double, e_value: double>"
 LEXICON = "token string, log_odds double"
 
 Segment = tuple[int, int, float]
+# The number of words and the maximal segments of each text of a batch.
+Scans = list[tuple[int, list[Segment]]]
 
 
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
@@ -61,35 +65,58 @@ def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, Runs]:
     return vocabulary, words.indices.to_numpy(), texts
 
 
+def _scans(batch: pa.Array, tokens: pa.Array, log_odds: pa.Array, other_log_odds: float) -> Scans:
+    vocabulary, words, texts = _tokens(batch)
+    entries = pc.index_in(vocabulary, tokens).fill_null(-1).to_numpy()
+    scores = np.append(log_odds, other_log_odds)[entries][words]
+    return [(end - at, maximal_segments(scores[at:end])) for at, end in pairwise(texts.bounds)]
+
+
+def _different_tokens(rows: pa.RecordBatch) -> tasks.Columns:
+    vocabulary, words, texts = _tokens(rows["text"])
+    pairs = np.unique(texts.owner << 32 | words)
+    return {"number": rows["number"].take(pairs >> 32), "token": vocabulary.take(pairs % 2**32)}
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the telling tokens, and last that of all other tokens together."""
-
-    tokens: pa.Array
-    log_odds: np.ndarray
+    """The stored `entries` of all telling tokens, and the log-odds of all other tokens together."""
 
-    @classmethod
-    def fit(
-        cls, tokens: pa.Array, counts: np.ndarray, totals: np.ndarray, prior: float, margin: float
-    ) -> "Lexicon":
-        """Fit to clean and toxic `counts` per token, out of `totals` for all tokens."""
-        shares = (totals + 1) / (totals + 1).sum()
+    entries: DataFrame
+    other_log_odds: float
 
-        def log_odds(observed: np.ndarray) -> np.ndarray:
-            return np.diff(np.log(observed / shares + prior)).ravel()
+    def scan(
+        self, docs: DataFrame, judge: Callable[[Scans], tasks.Columns], schema: str
+    ) -> DataFrame:
+        """Each `row` of `docs` with `found`, what `judge` makes of the segments of its text.
 
-        error = np.sqrt((1 / (counts + prior * shares)).sum(axis=1))
-        is_telling = log_odds(counts) - 2 * error > margin
-        others = totals - counts[is_telling].sum(axis=0)
-        scores = np.append(log_odds(counts[is_telling]), np.minimum(log_odds(others), 0))
-        return cls(tokens.filter(is_telling), scores)
+        A lexicon that one task can hold is broadcast. Of a larger one, a join brings each text the
+        entries of its own tokens.
+        """
+        spark, other = docs.sparkSession, self.other_log_odds
+
+        def judged(texts: pa.Array, entries: pa.StructArray) -> tasks.Columns:
+            return judge(_scans(texts, *entries.flatten(), other))
+
+        if not is_large(self.entries):
+            shared = spark.sparkContext.broadcast(self._in_memory())
+            found = tasks.text_measures(spark, lambda texts: judged(texts, shared.value), schema)
+            return wrap(docs, found=found)
+
+        rows = tasks.store(wrap(docs, number=F.monotonically_increasing_id()), "numbered")
+        rows = rows.withColumn("text", F.col("row.text"))
+        texts = rows.select("number", text_or_empty().alias("text"))
+        tokens = tasks.map_texts(texts, _different_tokens, "number long, token string")
+        met = salted_join(tokens, self.entries, ["token"]).groupBy("number")
+        own = met.agg(F.collect_list(F.struct("token", "log_odds")).alias("entries"))
+        found = tasks.text_measures(
+            spark, lambda texts, entries: judged(texts, entries.flatten()), schema, F.col("entries")
+        )
+        return rows.join(own, "number", "left").select("row", found.alias("found"))
 
-    def scan(self, batch: pa.Array) -> list[tuple[int, list[Segment]]]:
-        """The number of words and the maximal segments of each text."""
-        vocabulary, words, texts = _tokens(batch)
-        entries = pc.index_in(vocabulary, self.tokens).fill_null(-1).to_numpy()
-        scores = self.log_odds[entries][words]
-        return [(end - at, maximal_segments(scores[at:end])) for at, end in pairwise(texts.bounds)]
+    def _in_memory(self) -> pa.StructArray:
+        columns = [column.combine_chunks() for column in self.entries.toArrow().columns]
+        return pa.StructArray.from_arrays(columns, self.entries.columns)
 
 
 @dataclass(frozen=True)
@@ -142,45 +169,41 @@ class ToxicityModel:
         """Read what `save` wrote. An unfinished folder is an error."""
         folder = Location(spark, path)
         note = (folder / COMMIT_NOTE).read_note()
-        stored = spark.read.schema(LEXICON).parquet(str(folder / "lexicon"))
-        tokens, log_odds = stored.toArrow().sort_by("token").columns
-        lexicon = Lexicon(tokens.combine_chunks(), np.append(log_odds, note["other_log_odds"]))
-        return cls(lexicon, Gumbel(**note["law"]))
+        entries = spark.read.schema(LEXICON).parquet(str(folder / "lexicon"))
+        return cls(Lexicon(entries, note["other_log_odds"]), Gumbel(**note["law"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, whose table `lexicon` shows the telling tokens."""
-        folder, log_odds = Location(spark, path), self.lexicon.log_odds
-        lexicon = pa.table({"token": self.lexicon.tokens, "log_odds": log_odds[:-1]})
-        spark.createDataFrame(lexicon).write.parquet(str(folder / "lexicon"))
-        (folder / COMMIT_NOTE).write_note({"other_log_odds": log_odds[-1], "law": asdict(self.law)})
+        folder = Location(spark, path)
+        self.lexicon.entries.write.parquet(str(folder / "lexicon"))
+        note = {"other_log_odds": self.lexicon.other_log_odds, "law": asdict(self.law)}
+        (folder / COMMIT_NOTE).write_note(note)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score` from 0 to 1, `predicted` (1 from 0.5 on) and all significant `passages`.
 
         Passages are in words from 0, with the end excluded; their E-values multiply in the score.
-        Only the text counts, so each row is scored on its own, without a shuffle. A null or empty
-        text has no passage and the lowest score.
+        Only the text counts, so each row is scored on its own. A null or empty text has no passage
+        and the lowest score.
         """
-        spark = docs.sparkSession
-        model = spark.sparkContext.broadcast(self)
         schema = f"score double, passages array<{PASSAGE}>"
-        found = tasks.text_measures(spark, lambda texts: model.value._judge(texts), schema)
         return unwrap(
-            wrap(docs, found=found),
+            self.lexicon.scan(docs, partial(_verdicts, law=self.law), schema),
             score=F.col("found.score"),
             predicted=(F.col("found.score") >= 0.5).cast("int"),
             passages=F.col("found.passages"),
         )
 
-    def _judge(self, batch: pa.Array) -> tasks.Columns:
-        evidence, passages = np.full(len(batch), math.inf), [[] for _ in range(len(batch))]
-        for row, (words, segments) in enumerate(self.lexicon.scan(batch)):
-            if segments:
-                logs = self.law.log_e_value(np.array([score for *_, score in segments]), words)
-                significant = np.flatnonzero(logs <= math.log(SIGNIFICANT))
-                evidence[row] = logs[significant].sum() if len(significant) else logs.min()
-                passages[row] = [(*segments[at], math.exp(logs[at])) for at in significant]
-        return {"score": self.law.chance(evidence), "passages": passages}
+
+def _verdicts(scans: Scans, law: Gumbel) -> tasks.Columns:
+    evidence, passages = np.full(len(scans), math.inf), [[] for _ in scans]
+    for row, (words, segments) in enumerate(scans):
+        if segments:
+            logs = law.log_e_value(np.array([score for *_, score in segments]), words)
+            significant = np.flatnonzero(logs <= math.log(SIGNIFICANT))
+            evidence[row] = logs[significant].sum() if len(significant) else logs.min()
+            passages[row] = [(*segments[at], math.exp(logs[at])) for at in significant]
+    return {"score": law.chance(evidence), "passages": passages}
 
 
 def _occurrences(examples: pa.RecordBatch) -> tasks.Columns:
@@ -196,8 +219,8 @@ def _occurrences(examples: pa.RecordBatch) -> tasks.Columns:
     }
 
 
-def _evidence(examples: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The tokens that may be telling, their counts by fold and class, and the totals of all.
+def _evidence(examples: DataFrame) -> DataFrame:
+    """Per `token`, its uses in each class and fold: `clean_0`, `toxic_0`, `clean_1` and so on.
 
     A token counts once for each pair of neighbours. Otherwise one toxic text with many near copies,
     or one that repeats itself, would make all its words look toxic.
@@ -205,38 +228,58 @@ def _evidence(examples: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     schema = "token string, neighbours int, toxic boolean, fold int"
     occurrences = tasks.map_texts(examples, _occurrences, schema)
     uses = occurrences.groupBy("token", "neighbours", "toxic").agg(F.min("fold").alias("fold"))
-    cell = 2 * F.col("fold") + F.col("toxic").cast("int")
-    cells = [f"count_{number}" for number in range(2 * FOLDS)]
-    counts = uses.groupBy("token").agg(
-        *[F.count_if(cell == number).alias(name) for number, name in enumerate(cells)]
-    )
-    counts = tasks.store(counts, "token-counts")
-    totals = np.reshape(counts.agg(*[F.zeroifnull(F.sum(name)) for name in cells]).first(), (-1, 2))
-    least = max(2.0, MIN_TOKEN_SHARE * float(totals[:, 1].sum()))
-    found = counts.where(sum(map(F.col, cells[1::2])) >= least).toArrow().sort_by("token")
-    by_fold = np.column_stack([found[name] for name in cells]).reshape(-1, FOLDS, 2)
-    return found["token"].combine_chunks(), by_fold, totals
-
-
-def _best_scores(examples: pa.RecordBatch, lexicons: list[Lexicon]) -> tasks.Columns:
-    best, words = np.zeros(len(examples)), np.ones(len(examples))
-    for fold, lexicon in enumerate(lexicons):
-        rows = np.flatnonzero(examples["fold"].to_numpy() == fold)
-        for row, (length, segments) in zip(rows, lexicon.scan(examples["text"].take(rows))):
-            best[row] = max((score for *_, score in segments), default=0.0)
-            words[row] = max(length, 1)
-    return {"best": best, "words": words, "toxic": examples["toxic"]}
+    cells = [
+        F.count_if(in_class & (F.col("fold") == fold)).alias(f"{name}_{fold}")
+        for fold in range(FOLDS)
+        for name, in_class in (("clean", ~F.col("toxic")), ("toxic", F.col("toxic")))
+    ]
+    return tasks.store(uses.groupBy("token").agg(*cells), "token-counts")
+
+
+def _lexicons(counts: DataFrame, prior: float, margin: float, min_uses: int) -> list[Lexicon]:
+    """For each fold the lexicon that is fitted without it, and last that of all folds."""
+    fits = range(FOLDS + 1)
+
+    def uses(left_out: int) -> list[Column]:
+        folds = [fold for fold in range(FOLDS) if fold != left_out]
+        return [sum(F.col(f"{name}_{fold}") for fold in folds) for name in ("clean", "toxic")]
+
+    def sums(left_out: int, where: Column) -> Column:
+        return F.array([F.zeroifnull(F.sum(F.when(where, count))) for count in uses(left_out)])
+
+    totals = np.array(counts.agg(*[sums(fit, F.lit(True)) for fit in fits]).first())
+    shares = (totals + 1) / (totals + 1).sum(axis=1, keepdims=True)
+
+    def telling_log_odds(fit: int) -> Column:
+        (clean, toxic), (of_clean, of_toxic) = uses(fit), shares[fit].tolist()
+        log_odds = F.log((toxic / of_toxic + prior) / (clean / of_clean + prior))
+        error = F.sqrt(1 / (clean + prior * of_clean) + 1 / (toxic + prior * of_toxic))
+        return F.when((toxic >= min_uses) & (log_odds - 2 * error > margin), log_odds)
+
+    names = [f"log_odds_{fit}" for fit in fits]
+    tested = counts.withColumns(dict(zip(names, map(telling_log_odds, fits))))
+    telling = tasks.store(tested.dropna("all", subset=names).hint("rebalance"), "lexicons")
+    others = totals - telling.agg(*[sums(fit, F.isnotnull(names[fit])) for fit in fits]).first()
+    other_log_odds = np.minimum(np.diff(np.log(others / shares + prior)), 0).ravel().tolist()
+    entries = [telling.select("token", F.col(name).alias("log_odds")).dropna() for name in names]
+    return list(map(Lexicon, entries, other_log_odds))
+
+
+def _best_scores(scans: Scans) -> tasks.Columns:
+    best = [max((score for *_, score in segments), default=0.0) for _, segments in scans]
+    return {"best": best, "words": [max(words, 1) for words, _ in scans]}
 
 
 def _calibrate(examples: DataFrame, lexicons: list[Lexicon]) -> Gumbel:
     """Fit the law to a histogram of best scores, each by the lexicon that lacks the text's fold."""
-    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
-    schema = "best double, words double, toxic boolean"
-    scored = tasks.map_texts(examples, lambda batch: _best_scores(batch, shared.value), schema)
-    best = F.expm1(F.round(F.log1p("best") * 32) / 32)
-    words = F.exp(F.round(F.log("words") * 2) / 2)
-    histogram = np.array(sorted(scored.groupBy(best, words, "toxic").count().collect()), float)
-    best, words, toxic, texts = histogram.reshape(-1, 4).T
+    folds = [
+        lexicon.scan(examples.where(F.col("fold") == fold), _best_scores, "best double, words long")
+        for fold, lexicon in enumerate(lexicons)
+    ]
+    best = F.expm1(F.round(F.log1p("found.best") * 32) / 32)
+    words = F.exp(F.round(F.log("found.words") * 2) / 2)
+    histogram = union_all(folds).groupBy(best, words, "row.toxic").count().collect()
+    best, words, toxic, texts = np.array(sorted(histogram), float).reshape(-1, 4).T
     return Gumbel.fit(best, words, toxic > 0, texts)
 
 
@@ -246,28 +289,26 @@ def train_toxicity(
     max_examples: int = 30_000,
     prior: float = 10.0,
     margin: float = 0.5,
+    min_uses: int = 2,
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1): from at most `max_examples`, picked by hash.
 
-    The Dirichlet prior adds `prior` neutral occurrences to every token. A token is telling if its
-    log-odds exceed `margin` by two standard errors.
+    The Dirichlet prior adds `prior` neutral occurrences to every token. A token is telling if toxic
+    texts use it `min_uses` times and its log-odds exceed `margin` by two standard errors. Every
+    such token is kept, however much other text there is.
 
-    Labels with a null id or value are ignored, and of several labels of one id toxic wins. Without
-    examples every text scores 0.25.
+    Labels with a null id or value are ignored, and of several labels of one id toxic wins. An id is
+    one example however many rows have it; of different texts the greatest counts. Without examples
+    every text scores 0.25.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     merged = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     present = merged.join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    rows = plain_documents(docs).join(F.broadcast(picked), "doc_id")
+    examples = rows.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
-    examples = plain_documents(docs).join(F.broadcast(picked), "doc_id")
     examples = tasks.store(examples.select("text", "toxic", fold), "examples")
 
-    tokens, counts, totals = _evidence(examples)
-
-    def lexicon(folds: np.ndarray) -> Lexicon:
-        return Lexicon.fit(tokens, counts[:, folds].sum(1), totals[folds].sum(0), prior, margin)
-
-    folds = np.arange(FOLDS)
-    law = _calibrate(examples, [lexicon(folds[folds != left_out]) for left_out in folds])
-    return ToxicityModel(lexicon(folds), law)
+    *without_folds, lexicon = _lexicons(_evidence(examples), prior, margin, min_uses)
+    return ToxicityModel(lexicon, _calibrate(examples, without_folds))
