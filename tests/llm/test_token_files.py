@@ -1,9 +1,12 @@
 """Encoding, and the round trip through Arrow files."""
 
+import os
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, as_bytes, documents, ordered, prose, token_ids
 from tests.support.frames import values
@@ -24,6 +27,33 @@ def test_ids_are_those_of_the_library_however_little_is_remembered(spark, monkey
         assert runs.lists(ids).to_pylist() == [token_ids(text, 2, name) for text in texts]
 
 
+@pytest.mark.parametrize(
+    ("added", "parts", "wordwise"),
+    [
+        (["<|user|>", "[MASK]"], {}, True),
+        (["node.js"], {}, False),
+        (["machine learning"], {}, False),
+        (["for"], {}, False),
+        ([], {"normalizer": normalizers.Replace("machine learning", "ml")}, False),
+        ([], {"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}, False),
+    ],
+)
+def test_ids_are_those_of_the_library_for_changed_tokenizers(
+    spark, tmp_path, added, parts, wordwise
+):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER)))
+    tokenizer.add_tokens(added)
+    for name, part in parts.items():
+        setattr(tokenizer, name, part)
+    tokenizer.save(str(tmp_path / "changed.json"), pretty=False)
+    assert tokenizing.is_wordwise(tokenizer.to_str()) == wordwise
+
+    texts = ["use node.js for machine learning", "before<|user|>. a [MASK], b[mask]c"]
+    ids, runs = Encoder(spark, str(tmp_path / "changed.json"), end_id=2)(pa.array(texts))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert runs.lists(ids).to_pylist() == [[*text.ids, 2] for text in expected]
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The text is corrupted on purpose for this test.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")

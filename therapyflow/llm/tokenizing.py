@@ -3,7 +3,9 @@
 In a DataFrame, token ids are a binary value of little-endian unsigned 32-bit integers.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -14,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from therapyflow.llm.documents import plain_documents
 from therapyflow.llm.text import Runs, hash_words, split_words
@@ -24,8 +27,20 @@ MEMO_SLOTS = 2**23
 # The library's result for a text is hundreds of bytes per token, so few are held at a time.
 TEXTS_PER_CALL = 16
 WORDS_PER_TEXT = 32
-# Tells whether a tokenizer looks across white space, or from a letter to a stop or comma.
-PROBE = " It's a\ttest, e\u0301 \u0301x.:\n\n12 3\x0b\u03a3 \u4e2d\x0c\u6587 so... !\r\nNew  York. "
+# The normalisers, and the one way to pre-tokenize, that are known to look neither across white
+# space nor from a letter to a stop or comma.
+WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDWISE_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# An added token of this form is never cut apart, and never lies within a word of letters.
+MARKER = re.compile(r"[<\[][\w|/]+[>\]]", re.ASCII)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -102,15 +117,30 @@ class _WordMemo:
         return Runs(np.append(0, ends)).lists(ids)
 
 
+def is_wordwise(definition: str) -> bool:
+    """Whether every part of a tokenizer is known to give a word the same ids in any text."""
+    parts = json.loads(definition)
+    model, normalizer = parts["model"], parts["normalizer"] or {"normalizers": []}
+    word_end = model.get("end_of_word_suffix") or ""
+    return (
+        all(step in WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and (parts["pre_tokenizer"] or {}).get("pretokenizers") == WORDWISE_PRE_TOKENIZERS
+        and model.get("type") == "BPE"
+        and not model.get("dropout")
+        and all(byte + word_end in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(MARKER.fullmatch(token["content"]) for token in parts["added_tokens"])
+        and not any(token["single_word"] for token in parts["added_tokens"])
+    )
+
+
 @lru_cache(maxsize=1)
 def _batch_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, Runs]]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe, by_word = pa.array([PROBE]), _WordMemo(tokenizer)
-    if np.array_equal(by_word(probe)[0], _encode(tokenizer, probe).flatten()):
-        return by_word
+    if is_wordwise(definition):
+        return _WordMemo(tokenizer)
     return lambda batch: _flat(_encode(tokenizer, batch))
 
 
@@ -118,8 +148,8 @@ class Encoder:
     """A tokenizer that ends every text with `end_id` and adds no other special token.
 
     `file` is a path, or a name in the folder `TOKENIZER_DIR`; only the submitting machine needs it.
-    A tokenizer that drops white space gets each different word once, which gives the same ids
-    several times faster.
+    A tokenizer that `is_wordwise` gets each different word once, which gives the same ids several
+    times faster. Any other gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, file: str, end_id: int) -> None:
