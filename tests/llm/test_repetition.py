@@ -2,15 +2,18 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, numbered, ordered, prose, words
 from tests.support.frames import values
+from therapyflow.llm import repetition
 from therapyflow.llm.repetition import drop_repetitive, judge_repetition, suffix_array
 
 
@@ -80,3 +83,14 @@ def test_each_limit_rejects_just_beyond_it(spark):
     kept = drop_repetitive(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "kept") == [(0, "extra"), (2, "extra"), (4, "extra")]
+
+
+def test_millions_of_equal_words_take_memory_in_proportion():
+    size = 3_000_000
+    batch = pa.array(["la " * size])
+    tracemalloc.start()
+    found = repetition._measures(batch, repetition.RepetitionRules())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found["n_repeat_words"][0], found["longest_repeat"][0]) == (size, size - 1)
+    assert peak < 100 * size

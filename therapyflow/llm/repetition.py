@@ -44,37 +44,56 @@ class RepetitionRules:
     max_repeat: int = 200
 
 
-def suffix_array(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of `keys` in order, and the prefix that each shares with the one before.
-
-    Prefix doubling sorts again only the suffixes that are still tied. The ranks after step k are
-    equal where 2**k keys are, which gives the common prefixes bit by bit.
-    """
-    size = len(keys)
+def _sorted_suffixes(keys: np.ndarray) -> np.ndarray:
+    """Prefix doubling, which sorts again only the suffixes that are still tied."""
+    size, width = len(keys), 1
     order, tied = np.arange(size), np.arange(size)
-    ranks = [np.full(size + 1, -1, np.int32)]
+    rank = np.full(size + 1, -1, np.int32)
     while len(tied):
         by_key = np.argsort(keys)
         suffixes, keys = order[tied][by_key], keys[by_key]
         order[tied] = suffixes
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        rank = ranks[-1].copy()
         rank[suffixes] = np.maximum.accumulate(np.where(differs[:-1], tied, 0))
         is_tied = ~(differs[:-1] & differs[1:])
         tied, suffixes = tied[is_tied], suffixes[is_tied]
-        following = rank[suffixes + 2 ** (len(ranks) - 1)]
-        keys = rank[suffixes].astype(np.int64) * (size + 1) + following
-        ranks.append(rank)
+        keys = rank[suffixes].astype(np.int64) * (size + 1) + rank[suffixes + width]
+        width *= 2
+    return order
 
-    common = np.zeros(size, np.int64)
-    if size:
-        alike = np.flatnonzero(np.diff(ranks[1][order]) == 0)
-        left, right = order[alike], order[alike + 1]
-        for step, rank in reversed(list(enumerate(ranks[1:]))):
-            matched = (rank[left] == rank[right]) * 2**step
-            left, right = left + matched, right + matched
-        common[alike + 1] = left - order[alike]
-    return order, common
+
+def _first_differences(fenced: np.ndarray, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each of `places` on, the first key that differs from its counterpart after `others`.
+
+    Comparisons go on in windows that double, but never hold more than all keys together.
+    """
+    ends, shifts = places.copy(), others - places
+    unfinished, width = np.arange(len(places)), 1
+    while len(unfinished):
+        window = ends[unfinished, None] + np.arange(width)
+        counterparts = fenced.take(window + shifts[unfinished, None], mode="clip")
+        agree = fenced.take(window, mode="clip") == counterparts
+        throughout = agree.all(axis=1)
+        ends[unfinished] += np.where(throughout, width, agree.argmin(axis=1))
+        unfinished = unfinished[throughout]
+        width = min(2 * width, len(fenced) // max(len(unfinished), 1))
+    return ends
+
+
+def suffix_array(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of non-negative `keys` in order, and the prefix each shares with the one before.
+
+    If two neighbouring suffixes follow equal keys, their common prefix ends where that of the
+    suffixes one key longer does. Only the others are compared, which takes n log n steps at most
+    (Kärkkäinen, Manzini and Puglisi, 2009) and memory in proportion to the keys.
+    """
+    order, fenced = _sorted_suffixes(keys), np.append(keys, -1)
+    alike = np.flatnonzero(np.diff(keys[order]) == 0)
+    before, own = order[alike], order[alike + 1]
+    fresh = np.flatnonzero(fenced[before - 1] != fenced[own - 1])
+    ends = np.arange(len(keys))
+    ends[own[fresh]] = _first_differences(fenced, own[fresh] + 1, before[fresh] + 1)
+    return order, np.maximum.accumulate(ends)[order] - order
 
 
 def _longest_repeats(word_ids: np.ndarray, texts: Runs) -> np.ndarray:
@@ -159,6 +178,7 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     repeats, in words from 0 with the end excluded. Occurrences may overlap, and the first counts.
 
     Each row is judged on its own, whatever its id. A null or empty text measures 0 and fails.
+    A task needs about 100 bytes for each word of its longest text, however repetitive that is.
     """
     measured = _measured(docs, rules)
     measures = {name: F.col(name) for name in measured.columns[1:]}
