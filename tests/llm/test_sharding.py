@@ -1,12 +1,14 @@
 """Rendezvous hashing: balance, little movement and gapless slots."""
 
+import math
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, numbered, ordered, plain_uniform, spark_hash
 from tests.support.frames import values
 from therapyflow.llm.sharding import assign_shards, moved_records, shard_of, write_shards
 
@@ -18,6 +20,23 @@ def records(spark):
     return spark.range(RECORDS).toDF("doc_id")
 
 
+def test_the_highest_bid_wins_and_slots_follow_the_hash_of_the_id(spark):
+    weights, rows = [1, 0, 2.5, 6, 1], ODD_ROWS + numbered([""] * 500)
+
+    def key(doc_id: int | None) -> str | None:
+        return None if doc_id is None else str(doc_id)
+
+    def winner(doc_id: int | None) -> int:
+        draws = [plain_uniform(np.int64(spark_hash(key(doc_id))), np.int32(at)) for at in range(5)]
+        return max(range(5), key=lambda shard: weights[shard] / -math.log(draws[shard]))
+
+    ids = sorted((row[0] for row in rows), key=lambda doc_id: plain_uniform(key(doc_id)))
+    shards = [[doc_id for doc_id in ids if winner(doc_id) == shard] for shard in range(5)]
+    expected = [(shard, *slot) for shard, own in enumerate(shards) for slot in enumerate(own)]
+    found = values(assign_shards(documents(spark, rows), weights), "shard", "slot", "doc_id")
+    assert found == ordered(expected)
+
+
 def test_shards_fill_in_proportion_to_their_weights(records):
     counts = dict(records.groupBy(shard_of(F.col("doc_id"), [1, 0, 3, 6])).count().collect())
     assert counts == pytest.approx({0: 2000, 2: 6000, 3: 12_000}, rel=0.06)

@@ -50,12 +50,18 @@ def assign_shards(
 def moved_records(
     rows: DataFrame, before: Sequence[float], after: Sequence[float], key: str = "doc_id"
 ) -> DataFrame:
-    """The rows that a change of shard weights moves, with `from_shard` and `to_shard`."""
+    """The rows that a change of shard weights moves, with `from_shard` and `to_shard`.
+
+    Rows with equal keys, null ones included, move together, and a repeated row is given each time.
+    """
     shards = {"from_shard": shard_of(F.col(key), before), "to_shard": shard_of(F.col(key), after)}
     return rows.withColumns(shards).where(F.col("from_shard") != F.col("to_shard"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder with a subfolder `shard=N` whose files, by name, are in slot order."""
+    """Write a new folder with a subfolder `shard=N` whose files, by name, are in slot order.
+
+    Every row is written, repeats and nulls included. A shard without rows has no subfolder.
+    """
     ordered = assigned.repartitionByRange(partition_count(assigned), "shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
