@@ -7,10 +7,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, ordered
+from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, ordered, prose
 from tests.support.frames import frame, values
+from tests.support.plans import shuffled
 from therapyflow.llm.cuckoo import CuckooFilter
-from therapyflow.llm.exact_copies import FILTERS, CopyIndex
+from therapyflow.llm.exact_copies import FILTERS, CopyIndex, _content_with, drop_exact_copies
+from therapyflow.sources.scratch import materialize
 
 
 def test_a_filter_grows_on_overflow_and_forgets_deleted_digests():
@@ -55,7 +57,7 @@ def test_repeats_of_one_row_never_meet_in_one_task(spark, as_if_large, configure
     assert sum(repeats) == 600 and max(repeats) < 300 and sum(kept) == 1
 
 
-def test_a_saved_index_follows_insertions_and_deletions(spark, tmp_path):
+def test_a_saved_index_follows_insertions_and_deletions(spark, tmp_path, explain):
     first = [(1, "a"), (2, "A"), (3, "b"), *numbered([f"text {number}" for number in range(200)])]
     CopyIndex.of(documents(spark, first), buckets=3).save(str(tmp_path / "index"))
     index = CopyIndex.load(spark, str(tmp_path / "index"))
@@ -65,15 +67,65 @@ def test_a_saved_index_follows_insertions_and_deletions(spark, tmp_path):
     probes = documents(spark, [(10, "A"), (11, "b"), (12, "C"), (13, None), (None, "TEXT 199")])
     found = [(None, 299, 1), (10, 1, 2), (11, None, 0), (12, 4, 1), (13, None, 0)]
     assert values(index.lookup(probes)) == found
-    assert index.filters.agg(F.sum(F.size("digests"))).first()[0] == 202
+    assert index.filters.agg(F.sum(F.size(F.array_distinct("digests")))).first()[0] == 202
+    assert "In(bucket" in explain(_content_with(index.content, index.content), "formatted")
+
+
+def digest_of(text: str) -> int:
+    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8], "little", signed=True)
+
+
+def suspects(index: CopyIndex) -> set[int]:
+    return {digest for row in index.filters.collect() for digest in row.suspects}
+
+
+def dropped(index: CopyIndex) -> list[tuple]:
+    return values(index.copies().where("NOT kept"), "doc_id", "keep_id")
+
+
+def test_only_hits_of_the_filter_are_compared_also_after_resizing_and_deletion(spark):
+    index = CopyIndex.of(documents(spark, [(1, "a"), (2, "b"), (3, "b")]), buckets=1)
+    first_size = len(index.filters.first().slots)
+    index = index.insert(documents(spark, numbered([f"text {number}" for number in range(100)])))
+    assert len(index.filters.first().slots) > 10 * first_size
+    index = index.delete(frame(spark, "doc_id long", [(2,), (3,)]))
+    again = documents(spark, [(4, "A"), (5, "b")])
+    filled = index.insert(again)
+    assert suspects(filled) == {digest_of("a")} and dropped(filled) == [(1, 4)]
+
+    blank = index.filters.withColumn("slots", F.lit(bytes(len(index.filters.first().slots))))
+    assert dropped(replace(index, filters=blank).insert(again)) == []
+
+
+def test_a_false_hit_is_rejected_by_content_and_survives_the_deletion_of_its_cause(spark):
+    # Two texts whose digests have the same fingerprint and nests in the smallest filter.
+    seen, places = {}, CuckooFilter()._locate
+    texts = (f"text {number}" for number in range(10**6))
+    second = next(t for t in texts if seen.setdefault(str(places(digest_of(t))), t) != t)
+    first = seen[str(places(digest_of(second)))]
+
+    index = CopyIndex.of(documents(spark, [(1, first)]), 1).insert(documents(spark, [(2, second)]))
+    assert suspects(index) == {digest_of(second)} and dropped(index) == []
+    index = index.delete(frame(spark, "doc_id long", [(1,)]))
+    probes = documents(spark, [(3, first), (4, second)])
+    assert values(index.lookup(probes)) == [(3, None, 0), (4, 2, 1)]
+
+
+def test_texts_without_a_copy_are_never_shuffled(spark, as_if_large):
+    texts = [prose(seed % 980, 600) for seed in range(1000)]
+    docs = materialize(documents(spark, numbered(texts, first=0)), "documents")
+    with shuffled(spark) as moved:
+        kept = values(drop_exact_copies(docs), "doc_id", "text")
+    assert kept == list(enumerate(texts))[20:]
+    assert moved["bytes"] < sum(map(len, texts)) / 3
 
 
 def test_equal_digests_are_not_copies_unless_the_content_is_equal(spark):
     index = CopyIndex.of(documents(spark, [(1, "a"), (2, "b"), (3, "a")]), buckets=1)
     colliding = replace(
         index,
-        content=index.content.withColumn("digest", F.lit(7)),
-        filters=frame(spark, FILTERS, [(0, b"", [7], [3])]),
+        content=index.content.withColumn("digest", F.lit(7).cast("long")),
+        filters=frame(spark, FILTERS, [(0, b"", [7, 7], [7])]),
     )
     found = values(colliding.copies(), "doc_id", "keep_id", "kept")
     assert found == [(1, 3, False), (2, 2, True), (3, 3, True)]

@@ -33,15 +33,6 @@ def hashed_documents(docs: DataFrame) -> DataFrame:
     return plain_documents(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `docs` for each `doc_id` and `text_hash` in `chosen`."""
-    key = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")
-    )
-    keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
-    return unwrap(wrap(docs, key=key).dropDuplicates(["key"]).join(keys, "key", "left_semi"))
-
-
 def repeated(rows: DataFrame, times: Column) -> DataFrame:
     """Each row so many times, counted off in blocks so that no array grows large."""
     block, times = 2**16, times.cast("long")

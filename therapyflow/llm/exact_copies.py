@@ -1,12 +1,14 @@
 """Exact de-duplication through an index of cuckoo filters.
 
 The content of a document is its text with A to Z in lower case, and 64 bits of its SHA-256 are its
-digest. Digests are dealt to buckets. Each bucket has a cuckoo filter, the digests that it holds,
-and the content of its live documents. A digest that misses the filter is new, and its content is
-never compared. A hit is only a suspicion: documents are copies once their content proves equal.
+digest. Digests are dealt to buckets, each with a cuckoo filter and the content of its live
+documents. Every document probes the filter as it is inserted. A miss is new, and its content is
+never compared. A hit makes the digest a suspect: its documents are copies if their content proves
+equal. The digests in a filter are also stored, but only read to resize it or to delete from it.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,16 +20,20 @@ from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
 from therapyflow.llm.cuckoo import CuckooFilter
-from therapyflow.llm.documents import hashed_documents, keep_once
+from therapyflow.llm.documents import hashed_documents
+from therapyflow.llm.survivors import keep_once
+from therapyflow.operators.bloom import bloom_test
 from therapyflow.operators.skew import salted_join, task_count
 from therapyflow.sources.files import Location
 from therapyflow.sources.schemas import no_rows
 
 # A new index gives a bucket this many documents. A task copes with twenty times as many.
 BUCKET_DOCUMENTS = 250_000
+# Up to so many buckets are named to a scan of stored content, so that it skips all others.
+MAX_NAMED_BUCKETS = 1000
 INDEX_NOTE = "_index.json"
-FILTERS = "bucket long, slots binary, digests array<long>, holders array<long>"
-CHANGES = "bucket long, digest long, change long"
+FILTERS = "bucket long, slots binary, digests array<long>, suspects array<long>"
+PROBES = "bucket long, digest long"
 CONTENT = (
     "bucket long, digest long, doc_id long, text_hash long, text_sha256 string, content string"
 )
@@ -51,39 +57,67 @@ def _content(batch: pa.RecordBatch, buckets: int) -> tasks.Columns:
     }
 
 
-def _changes(batch: pa.RecordBatch, buckets: int, sign: int) -> tasks.Columns:
-    """One row per digest of the batch, so that a text with many copies floods no bucket."""
-    digests, counts = np.unique(_hashed(batch["text"])[2], return_counts=True)
-    return {"bucket": digests % buckets, "digest": digests, "change": sign * counts}
+def _probes(batch: pa.RecordBatch, buckets: int) -> tasks.Columns:
+    """A batch's digests, each at most twice, so that a text with many copies floods no bucket."""
+    different, counts = np.unique(_hashed(batch["text"])[2], return_counts=True)
+    digests = np.repeat(different, np.minimum(counts, 2))
+    return {"bucket": digests % buckets, "digest": digests}
 
 
-def _changed_bucket(stored: pa.Table, changes: pa.Table) -> tasks.Columns:
-    """Insert and delete digests. `holders` counts the live documents of each stored digest."""
-    cuckoo = CuckooFilter(*stored["slots"].to_pylist())
-    holders = dict(zip(*(keys.tolist() for keys in tasks.unpack(stored, "digests", "holders"))))
-    changes = changes.sort_by("digest")
-    for digest, change in zip(changes["digest"].to_pylist(), changes["change"].to_pylist()):
-        if digest in cuckoo and digest in holders:
-            holders[digest] += change
-            if not holders[digest]:
-                del holders[digest]
-                cuckoo.delete(digest)
-        else:
-            holders[digest] = change
-            if not cuckoo.insert(digest):
-                cuckoo = cuckoo.grown(holders)
-    return {
-        "bucket": (stored or changes)["bucket"][:1],
-        "slots": [bytes(cuckoo)],
-        "digests": [list(holders)],
-        "holders": [list(holders.values())],
-    }
+class _Bucket:
+    """A filter, the `digests` whose fingerprints it holds, and the `suspects` that have hit it."""
+
+    def __init__(self, stored: pa.Table) -> None:
+        self.filter = CuckooFilter(*stored["slots"].to_pylist())
+        digests, suspects = tasks.unpack(stored, "digests", "suspects")
+        self.digests, self.suspects = digests.tolist(), set(suspects.tolist())
+
+    def insert(self, digest: int) -> None:
+        """A first hit may be false, so it gets a fingerprint too, which outlasts the other one."""
+        if digest in self.filter:
+            if digest in self.suspects:
+                return
+            self.suspects.add(digest)
+        self.digests.append(digest)
+        if not self.filter.insert(digest):
+            self.filter = self.filter.grown(self.digests)
+
+    def delete(self, dead: set[int]) -> None:
+        for digest in filter(dead.__contains__, self.digests):
+            self.filter.delete(digest)
+        self.digests = [digest for digest in self.digests if digest not in dead]
+        self.suspects -= dead
+
+    def row(self, bucket: pa.ChunkedArray) -> tasks.Columns:
+        lists = {"digests": [self.digests], "suspects": [sorted(self.suspects)]}
+        return {"bucket": bucket[:1], "slots": [bytes(self.filter)]} | lists
+
+
+def _after_insertions(stored: pa.Table, probes: pa.Table) -> tasks.Columns:
+    bucket = _Bucket(stored)
+    for digest in sorted(probes["digest"].to_pylist()):
+        bucket.insert(digest)
+    return bucket.row((stored or probes)["bucket"])
+
+
+def _after_deletions(stored: pa.Table, dead: pa.Table) -> tasks.Columns:
+    bucket = _Bucket(stored)
+    bucket.delete(set(dead["digest"].to_pylist()))
+    return bucket.row(stored["bucket"])
 
 
 def _filter_hits(stored: pa.Table, probes: pa.Table) -> tasks.Columns:
     cuckoo = CuckooFilter(*stored["slots"].to_pylist())
-    digests = probes["digest"].unique().to_pylist()
-    return {"digest": [digest for digest in digests if digest in cuckoo]}
+    hits = [digest for digest in probes["digest"].unique().to_pylist() if digest in cuckoo]
+    return {"bucket": probes["bucket"][: len(hits)], "digest": hits}
+
+
+def _content_with(content: DataFrame, digests: DataFrame) -> DataFrame:
+    """The `content` that has one of the stored `digests`, read from their buckets only."""
+    buckets = digests.select("bucket").distinct().take(MAX_NAMED_BUCKETS + 1)
+    if len(buckets) <= MAX_NAMED_BUCKETS:
+        content = content.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
+    return salted_join(content, digests.select("digest"), ["digest"], "left_semi")
 
 
 def _equal_content(content: DataFrame, *others: Column) -> DataFrame:
@@ -131,36 +165,39 @@ class CopyIndex:
 
     def insert(self, docs: DataFrame) -> "CopyIndex":
         """Add documents. A filter that overflows is rebuilt larger from its stored digests."""
-        filters = self._changed_filters(hashed_documents(docs), 1)
+        filters = self._changed_filters(self._probes_of(docs), _after_insertions)
         return CopyIndex(self.buckets, filters, self.content.unionByName(self._content_of(docs)))
 
     def delete(self, ids: DataFrame) -> "CopyIndex":
         """Remove the documents whose `doc_id` is in `ids`; unknown and null ids remove nothing."""
         ids = ids.select(F.col("doc_id").cast("long")).distinct()
         gone = salted_join(self.content, ids, ["doc_id"], "left_semi")
-        filters = self._changed_filters(gone.withColumnRenamed("content", "text"), -1)
         left = salted_join(self.content, ids, ["doc_id"], "left_anti")
-        return CopyIndex(self.buckets, filters, left)
+        touched = tasks.store(gone.select("bucket", "digest").distinct(), "deleted")
+        still_live = _content_with(left, touched).select("digest").distinct()
+        dead = touched.join(still_live, "digest", "left_anti")
+        return CopyIndex(self.buckets, self._changed_filters(dead, _after_deletions), left)
 
     def lookup(self, docs: DataFrame) -> DataFrame:
         """Per row of `docs`: its `doc_id`, and the `keep_id` and `group_size` of its live copies.
 
         Without such copies these are null and 0.
         """
-        sides = (self.filters.select("bucket", "slots"), self._digests(hashed_documents(docs), 1))
+        sides = (self.filters.select("bucket", "slots"), self._probes_of(docs))
         partitions = tasks.partition_count(docs)
-        hits = tasks.map_cogroups(sides, "bucket", partitions, _filter_hits, "digest long")
-        suspects = salted_join(self.content, tasks.store(hits, "hits"), ["digest"], "left_semi")
-        groups = _equal_content(suspects)
+        hits = tasks.map_cogroups(sides, "bucket", partitions, _filter_hits, PROBES)
+        groups = _equal_content(_content_with(self.content, tasks.store(hits, "hits")))
         found = salted_join(self._content_of(docs), groups, ["digest", "content"], "left")
         return found.select("doc_id", "keep_id", "group_size").fillna({"group_size": 0})
 
     def copies(self) -> DataFrame:
         """Per live row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`, `text_hash`."""
-        stored = self.filters.select(F.inline(F.arrays_zip("digests", "holders")))
-        hits = stored.where(F.col("holders") > 1).withColumnRenamed("digests", "digest")
-        marked = salted_join(self.content, hits, ["digest"], "left")
-        is_hit = F.col("holders").isNotNull()
+        hits = self.filters.select(F.explode("suspects").alias("digest"), F.lit(True).alias("hit"))
+        hits = tasks.store(hits, "suspects")
+        # Should the join need a shuffle, content that is surely no suspect stays out of it.
+        content = F.when(bloom_test(hits, ["digest"]), F.col("content"))
+        marked = salted_join(self.content.withColumn("content", content), hits, ["digest"], "left")
+        is_hit = F.col("hit").isNotNull()
         # Once stored, the row numbers tell repeats of one row apart without bringing them together.
         marked = marked.withColumn("row", F.monotonically_increasing_id())
         marked = tasks.store(marked.withColumn("content", F.when(is_hit, F.col("content"))), "hits")
@@ -180,17 +217,19 @@ class CopyIndex:
         content = partial(_content, buckets=self.buckets)
         return tasks.map_texts(hashed_documents(docs), content, CONTENT)
 
-    def _digests(self, texts: DataFrame, sign: int) -> DataFrame:
-        changes = partial(_changes, buckets=self.buckets, sign=sign)
-        return tasks.map_batches(texts.select("text"), changes, CHANGES)
+    def _probes_of(self, docs: DataFrame) -> DataFrame:
+        texts = hashed_documents(docs).select("text")
+        return tasks.map_batches(texts, partial(_probes, buckets=self.buckets), PROBES)
 
-    def _changed_filters(self, texts: DataFrame, sign: int) -> DataFrame:
-        sides = (self.filters, self._digests(texts, sign))
+    def _changed_filters(
+        self, digests: DataFrame, change: Callable[[pa.Table, pa.Table], tasks.Columns]
+    ) -> DataFrame:
+        sides = (self.filters, digests)
         partitions = min(self.buckets, max(map(tasks.partition_count, sides)))
-        changed = tasks.map_cogroups(sides, "bucket", partitions, _changed_bucket, FILTERS)
+        changed = tasks.map_cogroups(sides, "bucket", partitions, change, FILTERS)
         return tasks.store(changed, "cuckoo-filters")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The one row of `docs` that stays of each group of equal texts."""
-    return keep_once(docs, CopyIndex.of(docs).copies().where("kept"))
+    return keep_once(docs, CopyIndex.of(docs).copies())

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
 from therapyflow.llm.components import connected_components
-from therapyflow.llm.documents import keep_once
 from therapyflow.llm.shingles import rare_first_sets
+from therapyflow.llm.survivors import keep_once
 from therapyflow.llm.text import Runs
 from therapyflow.operators.skew import salted_join
 
@@ -159,11 +159,11 @@ class JaccardJoin:
         component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
         return self._rows_with(self._component_firsts()).select("doc_id", "n_shingles", component)
 
-    def first_rows(self) -> DataFrame:
-        """`doc_id` and `text_hash` of the row with the least id of each component."""
+    def verdicts(self) -> DataFrame:
+        """Per row: `doc_id`, `text_hash` and `kept`, true for the least id of each component."""
         is_first = F.col("first").dropFields("lacks_id") == F.struct("doc_id", "text_hash")
-        rows = self._rows_with(self._component_firsts()).where(F.isnull("first") | is_first)
-        return rows.select("doc_id", "text_hash")
+        kept = (F.isnull("first") | is_first).alias("kept")
+        return self._rows_with(self._component_firsts()).select("doc_id", "text_hash", kept)
 
     def _rows_with(self, per_set: DataFrame) -> DataFrame:
         rows = self._rows.drop("shared")
@@ -263,4 +263,4 @@ class JaccardJoin:
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """The row with the least id of each component. Rows equal in id and text count as one."""
-    return keep_once(docs, JaccardJoin(docs, shingle_words, min_percent).first_rows())
+    return keep_once(docs, JaccardJoin(docs, shingle_words, min_percent).verdicts())
