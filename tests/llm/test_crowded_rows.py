@@ -56,8 +56,9 @@ def test_repeated_pieces_each_take_a_slot(crowded):
 
 def test_a_sample_may_end_within_a_crowd(crowded):
     docs = crowded.selectExpr("1500L AS doc_id", "'two words' AS text", "'a' AS source")
-    plan = standard_mix(docs).plan(docs)
-    assert Counter(values(plan, "copies")) == {(1,): ROWS // 2, (2,): ROWS // 2}
+    mix = standard_mix(docs)
+    assert Counter(values(mix.plan(docs), "copies")) == {(1,): ROWS // 2, (2,): ROWS // 2}
+    assert mix.apply(docs).count() == ROWS * 3 // 2
 
 
 def test_repeats_fill_many_chunks_and_still_link(spark, monkeypatch):

@@ -1,18 +1,56 @@
 """Targets by weight, and the Pareto sample that reaches them."""
 
+import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents, prose, words
+from tests.llm.corpus import ODD_ROWS, documents, ordered, plain_uniform, prose, words
 from tests.support.frames import frame, values
+from tests.support.plans import shuffled
 from therapyflow.llm.documents import uniform
 from therapyflow.llm.mixing import Mix
+from therapyflow.sources.scratch import materialize
 
 WEIGHTS = "source string, weight double"
 
 
+def plain_targets(sizes: dict, weights: dict, share: float) -> dict:
+    """Fix the sources that reach twice their size, and share the rest anew, until none does."""
+    full = {}
+    while True:
+        rest = {source: weight for source, weight in weights.items() if source not in full}
+        left = share * sum(sizes.values()) - sum(full.values())
+        targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
+        above = [source for source in rest if targets[source] > 2 * sizes[source]]
+        if not above:
+            return full | targets
+        full |= {source: 2.0 * sizes[source] for source in above}
+
+
+def plain_mix(rows: list[tuple], weights: dict, share: float) -> list[tuple]:
+    """Per row: its id, size, the words taken from it and the target of its source."""
+    members = {name: [(r[0], len(words(r[1]))) for r in rows if r[2] == name] for name in weights}
+    sizes = {source: sum(size for _, size in own) for source, own in members.items()}
+    found = []
+    for source, target in plain_targets(sizes, weights, share).items():
+        certain, wanted = divmod(target, max(sizes[source], 1))
+        scale = wanted / max(sum(size**1.5 for _, size in members[source]), 1)
+        ranked = []
+        for doc_id, size in members[source]:
+            known_id = None if doc_id is None else np.int64(doc_id)
+            draw, chance = plain_uniform(np.int32(0), known_id, np.int64(size)), scale * size**0.5
+            odds = draw / (1 - draw) * (1 - chance) / chance if chance else math.inf
+            ranked.append(((max(odds, 0), draw), doc_id, size))
+        before = 0
+        for _, doc_id, size in sorted(ranked, key=lambda entry: entry[0]):
+            found.append((doc_id, size, size * int(certain + (before + size / 2 < wanted)), target))
+            before += size
+    return ordered(found)
+
+
 def test_an_excess_is_shared_until_no_source_is_above_its_limit(spark):
     sizes = {"small": 10, "middle": 30, None: 200, "large": 150, "unweighted": 10, "empty": 0}
     rows = [(10 * at, prose(at, size), source) for at, (source, size) in enumerate(sizes.items())]
@@ -47,8 +85,11 @@ def test_the_sample_is_the_head_of_the_pareto_ranking(spark):
 def test_odd_rows_are_mixed_to_within_half_a_document(spark, as_if_large):
     rows = ODD_ROWS + [(100 + seed, prose(seed, 1 + seed % 50), "c") for seed in range(900)]
     docs = documents(spark, rows)
-    mix = Mix(frame(spark, WEIGHTS, [(None, 1), ("a", 1), ("b", 5), ("c", 3)]), 1.1)
+    weights = {None: 1, "a": 1, "b": 5, "c": 3}
+    mix = Mix(frame(spark, WEIGHTS, list(weights.items())), 1.1)
     plan = mix.plan(docs).collect()
+    found = ordered((row.doc_id, row.size, row.taken, row.target) for row in plan)
+    assert found == list(map(pytest.approx, plain_mix(rows, weights, 1.1)))
     assert sorted(row.size for row in plan) == sorted(len(words(row[1])) for row in rows)
     for source in (None, "a", "b", "c"):
         own = [row for row in plan if row.source == source]
@@ -59,3 +100,14 @@ def test_odd_rows_are_mixed_to_within_half_a_document(spark, as_if_large):
     copies = Counter(row.doc_id for row in plan for _ in range(row.copies))
     assert Counter(doc_id for (doc_id,) in values(mixed, "doc_id")) == copies
     assert max(row.copies for row in plan) == 2
+
+
+def test_the_texts_are_mixed_without_a_shuffle(spark):
+    rows = [(seed, prose(seed, 500 + seed), "abc"[seed % 3]) for seed in range(600)]
+    weights, docs = {"a": 1, "b": 2, "c": 3}, materialize(documents(spark, rows), "documents")
+    with shuffled(spark) as moved:
+        mixed = Mix(frame(spark, WEIGHTS, list(weights.items())), 1.2).apply(docs).collect()
+    assert moved["bytes"] < sum(len(text) for _, text, _ in rows) / 5
+    expected = plain_mix(rows, weights, 1.2)
+    copies = Counter({doc_id: taken // size for doc_id, size, taken, _ in expected})
+    assert Counter(row.doc_id for row in mixed) == copies

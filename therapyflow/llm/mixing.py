@@ -44,41 +44,54 @@ class Mix:
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `size`, `source_size`, `target`, `taken`, `copies` and `source`."""
-        return self._with_copies(docs, F.struct("source")).select(
+        sized = self._sized(docs, F.struct("source"))
+        copies = F.col("certain") + F.col("is_drawn").cast("int")
+        return self._ranked(sized, self._targets(sized)).select(
             "doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("copies") * F.col("size")).alias("taken"),
-            "copies",
+            (copies * F.col("size")).alias("taken"),
+            copies.alias("copies"),
             "row.source",
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, each as often as the plan says."""
-        planned = self._with_copies(docs, F.struct("*"))
-        return unwrap(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
-
-    def _with_copies(self, docs: DataFrame, row: Column) -> DataFrame:
-        sized = self._sized(docs, row)
-        rows = salted_join(sized, self._targets(sized), ["source"])
-        ranked = with_totals_before(
-            rows,
-            F.col("source"),
-            self._pareto_position(),
-            F.col("doc_id"),
-            F.col("size"),
-            before=F.col("size"),
-        )
+        """The rows of `docs`, each as often as the plan says.
+
+        Only ids and sizes are ranked. That gives each source's last drawn place, against which the
+        whole rows are tested where they lie.
+        """
+        sized = self._sized(docs, F.struct("*"))
+        targets, order = self._targets(sized), F.struct(*self._order())
+        ranked = self._ranked(sized.drop("row"), targets)
+        ranked = store(ranked.select("source", "number", "is_drawn", order.alias("order")), "ranks")
+        last = ranked.where("is_drawn").groupBy("source").agg(F.max("order").alias("last_drawn"))
+        # A sample may end among the repeats of one row, which all have the last drawn place.
+        undrawn = salted_join(ranked.where("NOT is_drawn"), last, ["source"])
+        spared = undrawn.where("order = last_drawn").select("number", F.lit(True).alias("spared"))
+
+        rows = salted_join(sized, targets.join(last, "source", "left"), ["source"])
+        rows = salted_join(rows, spared, ["number"], "left")
+        is_drawn = (F.col("size") > 0) & (order <= F.col("last_drawn")) & F.isnull("spared")
+        copies = F.col("certain") + F.when(is_drawn, 1).otherwise(0)
+        return unwrap(rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
+
+    def _order(self) -> list[Column]:
+        return [self._pareto_position().alias("position"), F.col("doc_id"), F.col("size")]
+
+    def _ranked(self, sized: DataFrame, targets: DataFrame) -> DataFrame:
+        rows = salted_join(sized, targets, ["source"])
+        ranked = with_totals_before(rows, F.col("source"), *self._order(), before=F.col("size"))
         middle = F.col("before") + F.col("size") / 2
-        is_drawn = (F.col("size") > 0) & (middle < F.col("sample_size"))
-        return ranked.withColumn("copies", F.col("certain") + is_drawn.cast("int"))
+        return ranked.withColumn("is_drawn", (F.col("size") > 0) & (middle < F.col("sample_size")))
 
     def _sized(self, docs: DataFrame, row: Column) -> DataFrame:
         """Measure the texts once. `source` becomes a struct, in which nulls are equal."""
         given = self.preference is not None
         sized = docs.select(
             row.alias("row"),
+            F.monotonically_increasing_id().alias("number"),
             "doc_id",
             F.struct("source").alias("source"),
             F.greatest(self.size.cast("long"), F.lit(0)).alias("size"),
