@@ -67,3 +67,12 @@ def test_every_piece_lands_in_one_gapless_sequence(spark):
     loads = sorted(len(ids) // 4 for ids in sequences.values())
     assert loads == best_fit_loads([len(ids) // 4 for *_, ids in expected])
     assert values(join_sequences(placed), "sequence_id", "ids") == list(sequences.items())
+
+
+def test_copies_of_a_piece_share_a_sequence_only_by_chance(spark):
+    pieces = spark.range(4000).selectExpr("id DIV 2 AS doc_id", "0 AS piece", "10L AS length")
+    placed = values(place_pieces(pieces, CAPACITY), "sequence_id", "offset", "doc_id")
+    # Each of the 2,000 documents meets its copy with a chance of 9 in 3,999.
+    assert len({(sequence, doc_id) for sequence, _, doc_id in placed}) > 4000 - 15
+    again = place_pieces(pieces.repartition(3), CAPACITY)
+    assert values(again, "sequence_id", "offset", "doc_id") == placed

@@ -91,27 +91,35 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, both gapless from 0.
 
-    Pieces of equal `length` are ranked by a hash of `doc_id` and `piece`. Repeated rows are all
-    placed, in neighbouring slots.
+    Pieces of equal `length` are ranked by a hash of `doc_id`, `piece` and their number among the
+    rows that share these two. So repeated rows are all placed, and meet in one sequence only by
+    chance. A null or impossible length is an error.
     """
-    pieces = tasks.store(pieces, "pieces")
-    plan = plan_slots(dict(pieces.groupBy("length").count().collect()), capacity)
+    keys = {"length": F.col("length"), "name": F.struct("doc_id", "piece")}
+    stored = tasks.store(wrap(pieces, number=F.monotonically_increasing_id(), **keys), "pieces")
+    plan = plan_slots(dict(stored.groupBy("length").count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
     slots = pieces.sparkSession.createDataFrame(pa.table(list(columns), Slots._fields))
 
-    keyed = wrap(pieces, length=F.col("length"), name=F.struct("doc_id", "piece"))
-    name = F.col("name")
-    ranked = with_totals_before(keyed, F.col("length"), uniform(name), name, rank=F.lit(1))
+    length, name, number, copy = map(F.col, ["length", "name", "number", "copy"])
+    copies = with_totals_before(stored.drop("row"), name, uniform(number), number, copy=F.lit(1))
+    copies = tasks.store(copies, "copies")
+    ranked = with_totals_before(copies, length, uniform(name, copy), name, copy, rank=F.lit(1))
     nth = F.col("rank") - F.col("first_rank")
+    placed = ranked.join(F.broadcast(slots), "length").where((nth >= 0) & (nth < F.col("pieces")))
     return unwrap(
-        ranked.join(F.broadcast(slots), "length").where((nth >= 0) & (nth < F.col("pieces"))),
+        placed.join(stored.select("number", "row"), "number"),
         sequence_id=F.col("first_sequence") + F.floor(nth / F.col("each")),
-        offset=F.col("offset") + nth % F.col("each") * F.col("length"),
+        offset=F.col("offset") + nth % F.col("each") * length,
     )
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
+    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` of its pieces in order.
+
+    Every placed row counts, so a repeated piece appears each time and a null id stays in `doc_ids`.
+    A piece whose `ids` are null makes those of its sequence null.
+    """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
