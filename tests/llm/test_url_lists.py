@@ -5,7 +5,9 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tests.support.frames import frame, values
+from tests.support.frames import assert_same, frame, values
+from tests.support.plain import PlainSql
+from therapyflow.llm.queries import CAPTURE_VERDICTS_SQL, capture_verdicts
 from therapyflow.llm.url_lists import judge_captures, validity_intervals
 
 ENTRIES = "list_name string, pattern string, action string, effective_date date, expires_date date"
@@ -81,6 +83,46 @@ def test_a_busy_host_with_a_long_history(spark, as_if_large):
     assert found == [(row, history[day - day % 3] != "block") for row, day in enumerate(days)]
 
 
+def plain_verdict(url: str, day: date, log: list[tuple]) -> tuple:
+    """Replay the whole log up to `day`, and try every entry that is then in force."""
+    standing = {entry[:2]: entry for entry in sorted(log, key=lambda e: e[3]) if entry[3] <= day}
+    host, *path = url.split("//")[1].split("/")
+    active = []
+    for name, pattern, action, _, expires in standing.values():
+        domain, *prefix = pattern.split("/")
+        covers = f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix
+        if covers and action != "remove" and (expires is None or day < expires):
+            active.append((domain.count("."), len(prefix), action == "block", name, pattern))
+    *_, blocked, name, pattern = max(active, default=(False, None, None))
+    return not blocked, name, pattern, len(active)
+
+
+def test_verdicts_equal_a_replay_of_the_log_and_their_sql(spark, tmp_path):
+    draw, start = random.Random(1), datetime(2020, 1, 1, 18, tzinfo=UTC)
+    hosts = [f"{sub}{site}.test" for site in ("a", "b", "ba") for sub in ("", "www.", "m.www.")]
+    places = [host + path for host in hosts for path in ("", "/x", "/xy", "/x/y")]
+    log = [
+        (name, pattern, draw.choice(["block", "allow", "remove"]), day, draw.choice([None, end]))
+        for name in ("legal", "spam")
+        for pattern in draw.sample(places, 15)
+        for day in (start.date() + timedelta(offset) for offset in draw.sample(range(100), 5))
+        for end in [day + timedelta(draw.randrange(30))]
+    ]
+    times = [start + timedelta(draw.randrange(-5, 120)) for _ in range(1500)]
+    rows = [(page, f"https://{draw.choice(places)}", time) for page, time in enumerate(times)]
+    captures = frame(spark, CAPTURES, rows).withColumnRenamed("row", "page_id")
+    entries = frame(spark, ENTRIES, log)
+    judged = capture_verdicts(captures, entries)
+    found = values(judged, "page_id", "kept", "list_name", "pattern", "active_entries")
+    assert found == [(page, *plain_verdict(url, time.date(), log)) for page, url, time in rows]
+
+    tables = PlainSql(tmp_path)
+    tables.database.register("captures", captures.toArrow())
+    tables.database.register("list_entries", entries.toArrow())
+    expected = tables.query(CAPTURE_VERDICTS_SQL).drop_columns("fetched_at")
+    assert_same(judged.drop("fetched_at"), expected)
+
+
 def test_empty_tables(spark):
     capture = frame(spark, CAPTURES, [(1, "http://bad.test", datetime(2020, 1, 20, tzinfo=UTC))])
     assert values(judge_captures(capture, frame(spark, ENTRIES, [])), "kept") == [(True,)]

@@ -7,7 +7,7 @@ from therapyflow.llm.documents import read_table, text_or_empty
 from therapyflow.llm.exact_copies import CopyIndex
 from therapyflow.llm.jaccard import JaccardJoin
 from therapyflow.llm.mixing import Mix
-from therapyflow.llm.packing import cut_pieces, place_pieces
+from therapyflow.llm.packing import cut_pieces, join_sequences, place_pieces
 from therapyflow.llm.periodic_runs import RUN, RUN_FIELDS, find_runs
 from therapyflow.llm.ranks import with_place
 from therapyflow.llm.repetition import judge_repetition
@@ -18,6 +18,7 @@ from therapyflow.llm.token_files import TokenFiles
 from therapyflow.llm.tokenizing import Encoder
 from therapyflow.llm.top_k import NormIndex
 from therapyflow.llm.toxicity import train_toxicity
+from therapyflow.llm.url_lists import judge_captures
 from therapyflow.llm.vectors import quantized
 from therapyflow.llm.whitening import Whitening
 from therapyflow.sources.scratch import scratch_folder
@@ -97,10 +98,18 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece of `docs` with the checksum of its ids and its place in a training sequence."""
+def packing_plan(docs: DataFrame, sequences_path: str | None = None) -> DataFrame:
+    """Each piece of `docs` with the checksum of its ids and its place in a training sequence.
+
+    The sequences themselves are written to `sequences_path`, a new folder, if that is given.
+    """
     pieces = cut_pieces(docs, Encoder(docs.sparkSession, TOKENIZER, end_id=0), SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if sequences_path is None:
+        return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    placed = store(place_pieces(pieces, SEQUENCE_TOKENS), "placed")
+    join_sequences(placed).write.parquet(sequences_path)
+    return placed.drop("ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +146,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(docs).plan(docs)
 
 
+def capture_verdicts(captures: DataFrame, list_entries: DataFrame) -> DataFrame:
+    """Each captured page with the list entry that decided on it at its fetch time."""
+    return judge_captures(captures.select("page_id", "url", "fetched_at"), list_entries)
+
+
+# For tidy input: unique page ids, normalised patterns and one entry per pattern and day.
+CAPTURE_VERDICTS_SQL = """
+WITH visits AS (
+    SELECT page_id, url, fetched_at,
+           DATE '1970-01-01' + floor(epoch(fetched_at) / 86400)::INT AS day,
+           lower(regexp_extract(url, '//([^/?#]+)', 1)) AS host,
+           regexp_extract(url, '//[^/?#]+([^?#]*)', 1) AS path
+    FROM captures
+), intervals AS (
+    SELECT list_name, pattern, action, effective_date AS valid_from,
+           least(expires_date, lead(effective_date)
+                 OVER (PARTITION BY list_name, pattern ORDER BY effective_date)) AS valid_to,
+           split_part(pattern, '/', 1) AS domain,
+           pattern[length(domain) + 1:] AS prefix
+    FROM list_entries
+    WHERE pattern <> ''
+)
+SELECT page_id, url, fetched_at, action IS DISTINCT FROM 'block' AS kept,
+       list_name, pattern, action, valid_from, valid_to,
+       count(action) OVER (PARTITION BY page_id) AS active_entries
+FROM visits
+LEFT JOIN intervals
+       ON action <> 'remove' AND valid_from <= day AND coalesce(day < valid_to, true)
+      AND ends_with('.' || host, '.' || domain) AND starts_with(path || '/', prefix || '/')
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain) DESC, length(prefix) DESC,
+                           action DESC, list_name DESC) = 1
+"""
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether the quality rules keep it."""
     return judge_repetition(read_table(spark, data_dir).select("doc_id", "text")).select(
