@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return rows of `docs` with their columns unchanged, whatever these are called. An empty table
-passes through all stages as an empty one.
+passes through all stages as an empty one. The result tells each piece's place in its sequence; the
+sequences themselves are written on request.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,14 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return standard_mix(docs).apply(docs)
 
 
-def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def best_fit_packing(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_path: str | None = None
+) -> DataFrame:
     """Place every row, each copy on its own, in sequences of 2,048 tokens; one row per piece.
 
-    A null or empty text is a piece of one token, the end id.
+    Copies share a sequence only by chance. A null or empty text is a piece of one token, the end.
     """
-    return packing_plan(docs)
+    return packing_plan(docs, sequences_path)
 
 
 STAGES = [
@@ -61,17 +64,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, sequences_path: str | None = None) -> DataFrame:
     """Apply the stages to `documents.parquet` in `sf_dir`, storing each result as Parquet.
 
-    A stage's result is removed as soon as the next one's is stored.
+    A stage's result is removed as soon as the next one's is stored. If `sequences_path` names a new
+    folder, the last stage writes the token ids of all sequences there.
     """
 
-    def result_of(stages: list) -> DataFrame:
+    def result_of(stages: list, *options: str) -> DataFrame:
         if not stages:
             return read_table(spark, sf_dir)
         *earlier, (name, stage) = stages
         with scratch_scope() as keep:
-            return keep(stage(spark, result_of(earlier), sf_dir), name)
+            return keep(stage(spark, result_of(earlier), sf_dir, *options), name)
 
-    return result_of(STAGES)
+    return result_of(STAGES) if sequences_path is None else result_of(STAGES, sequences_path)
