@@ -1,9 +1,9 @@
 """The stages in a row, on planted cases."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids
+from tests.llm.corpus import ODD_ROWS, as_bytes, documents, numbered, prose, token_ids
 from tests.support.frames import values
 from therapyflow.session import ship_package
 from therapyflow.sources.scratch import materialize, scratch_root
@@ -59,3 +59,15 @@ def test_an_empty_table_passes_all_stages_and_only_the_result_stays(spark, tmp_p
     assert packed.isEmpty() and {"doc_id", "sequence_id", "offset"} < set(packed.columns)
     (left,) = set(scratch_root(spark).names()) - before
     assert "best_fit_packing" in left
+
+
+def test_the_written_sequences_hold_the_pieces_at_their_places(spark, tmp_path):
+    texts = [prose(seed, 20 + 40 * seed) for seed in range(20)]
+    documents(spark, numbered(texts, first=0)).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "sequences"))
+    expected = defaultdict(bytes)
+    for piece in placed.orderBy("sequence_id", "offset").collect():
+        ids = token_ids(texts[piece.doc_id], 0)[piece.start :][: piece.length]
+        expected[piece.sequence_id] += as_bytes(ids)
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    assert len(expected) > 10 and values(written, "sequence_id", "ids") == list(expected.items())
