@@ -69,7 +69,7 @@ def phrases(seed: int) -> str:
 
 
 def retained_count(model: SuffixTreeModel) -> int:
-    nodes = received(model.branches.toArrow(), NODE, "nodes")
+    nodes = received(model.branches.toArrow(), NODE)
     return model.trunk.retained.sum() + nodes["retained"].sum()
 
 
@@ -119,7 +119,7 @@ def test_a_heavy_branch_is_split_over_buckets_by_its_older_tokens(spark):
     texts = [f"a{number % 300} hub b{number % 300}" for number in range(1500)]
     plain = PlainTree(texts)
     model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH, trunk_share=1.0)
-    loads = [np.frombuffer(row.nodes, NODE)["total"].sum() for row in model.branches.collect()]
+    loads = [np.frombuffer(row.total, NODE["total"]).sum() for row in model.branches.collect()]
     assert ("a7", "hub") in plain.states and retained_count(model) == len(plain.states) - 1
     assert max(loads) < plain.totals[("hub",)] / 2
     assert_plain_scores(spark, model, plain, numbered(["a7 hub b7", "a7 hub b8", "hub b7"]))

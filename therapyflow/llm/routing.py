@@ -1,8 +1,8 @@
 """Shuffles of very many tiny records, such as one for every token of a corpus.
 
-Records are numpy structures. All that one batch sends along one route travel as a single binary
-value, so Spark moves a row per batch and route and never looks inside. A route leads to a bucket of
-a stored table, and a busy bucket is served on several routes.
+A layout names the fields of a record and their numpy types. All that one batch sends along one route
+travel as one row with a binary value per field, so Spark moves few rows and never looks inside. A
+route leads to a bucket of a stored table, and a busy bucket is served on several routes.
 """
 
 from collections.abc import Callable
@@ -18,34 +18,50 @@ from pyspark.sql import functions as F
 from therapyflow.llm import tasks
 from therapyflow.operators.frames import union_all
 
-ROUTED = "route long, records binary"
+Layout = dict[str, str]
+Fields = dict[str, np.ndarray]
+
 # A sample is made so large that a key which could crowd a task is expected in it this often.
 SAMPLE_HITS = 32
 BYTES_PER_TOKEN = 8
 MAX_BUSY_BUCKETS = 2**18
 
 
-def as_records(layout: np.dtype, order: np.ndarray, **fields: np.ndarray) -> np.ndarray:
-    """The entries of `fields` at the places `order`, as records."""
-    records = np.empty(len(order), layout)
-    for name in layout.names:
-        records[name] = fields[name].take(order, axis=0)
-    return records
+def schema_of(layout: Layout, key: str = "route") -> str:
+    return ", ".join([f"{key} long", *(f"{name} binary" for name in layout)])
 
 
-def send(routes: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> tasks.Columns:
+def send(routes: np.ndarray, layout: Layout, **fields: np.ndarray) -> tasks.Columns:
     """One row for each of the non-negative `routes`, with its records in their order."""
     order, used, runs = tasks.by_key(routes)
-    content = as_records(layout, order, **fields).view(np.uint8)
-    buffers = [None, pa.py_buffer(runs.bounds * layout.itemsize), pa.py_buffer(content)]
-    return {"route": used, "records": pa.Array.from_buffers(pa.large_binary(), len(used), buffers)}
+    rows = {"route": used}
+    for name, kind in layout.items():
+        values = fields[name].astype(kind, copy=False).take(order)
+        buffers = [None, pa.py_buffer(runs.bounds * values.itemsize), pa.py_buffer(values)]
+        rows[name] = pa.Array.from_buffers(pa.large_binary(), len(used), buffers)
+    return rows
+
+
+def one_row(chosen: np.ndarray, layout: Layout, **fields: np.ndarray) -> tasks.Columns:
+    """The `chosen` records as a single row."""
+    return {name: [fields[name][chosen].astype(kind).tobytes()] for name, kind in layout.items()}
+
+
+def nothing(layout: Layout, key: str = "route") -> tasks.Columns:
+    return dict.fromkeys([key, *layout], [])
+
+
+def received(rows: pa.Table, layout: Layout) -> Fields:
+    """The fields of the records of all `rows`, end to end."""
+    return {
+        name: np.frombuffer(b"".join(map(tasks.joined_bytes, rows[name].chunks)), kind)
+        for name, kind in layout.items()
+    }
 
 
-def received(
-    rows: pa.Table | pa.RecordBatch, layout: np.dtype, column: str = "records"
-) -> np.ndarray:
-    """The records of all `rows`, end to end."""
-    return np.frombuffer(b"".join(map(tasks.joined_bytes, pa.table(rows)[column].chunks)), layout)
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """An even deal of 64-bit hashes by their upper half, which needs no division."""
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
 def load_sample(docs: DataFrame, text_bytes: int, share: float) -> DataFrame:
@@ -75,7 +91,7 @@ class Routes:
         """About `routes` routes with equal parts of the keys that the texts of `sample` have."""
 
         def loads(batch: pa.RecordBatch) -> tasks.Columns:
-            found = np.unique(keys_of(batch["text"]) % buckets, return_counts=True)
+            found = np.unique(bucket_of(keys_of(batch["text"]), buckets), return_counts=True)
             return dict(zip(["bucket", "load"], found))
 
         by_batch = tasks.map_texts(sample.select("text"), loads, "bucket long, load long")
@@ -92,7 +108,9 @@ class Routes:
         return pd.Index(self.busy)
 
     def route(self, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        buckets = (keys % self.buckets).view(np.int64)
+        buckets = bucket_of(keys, self.buckets)
+        if self.copies.max() == 1:
+            return buckets
         return buckets + self.buckets * (salts % self.copies[self._index.get_indexer(buckets)])
 
     def serve(self, table: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from therapyflow.llm import tasks
+from therapyflow.llm import routing, tasks, tree_branches
 from therapyflow.llm.documents import plain_documents, repeated
-from therapyflow.llm.routing import ROUTED, Routes, in_waves, load_sample, received, send
+from therapyflow.llm.routing import Fields, Routes, in_waves, load_sample, received, schema_of, send
 from therapyflow.llm.text import mix
-from therapyflow.llm.tree_branches import BRANCHES, grow_branches, longest_suffixes, step_layout
+from therapyflow.llm.tree_branches import BRANCHES, grow_branches, step_layout
 from therapyflow.llm.tree_trunk import (
     COUNTS,
     END,
@@ -49,10 +49,10 @@ BRANCH_BUCKETS_PER_ROUTE = 3
 TRUNK_SHARE = 1e-5
 SCORING_WAVES = 6
 # `variant` is a hash of the text whose last bit says that the id is null.
-DOCUMENT = [("doc_id", "i8"), ("variant", "i4")]
-QUESTION = np.dtype([("token", "u8"), *DOCUMENT, ("node", "i4"), ("added", "f8"), ("weight", "f8")])
+DOCUMENT = {"doc_id": "i8", "variant": "i4"}
+QUESTION = DOCUMENT | {"token": "u8", "node": "i4", "added": "f8", "weight": "f8"}
 SUMS = {"base_score": "f8", "score": "f8", "n_tokens": "u4", "n_known": "u4", "ends": "u4"}
-ANSWER = np.dtype([*DOCUMENT, *SUMS.items()])
+ANSWER = DOCUMENT | SUMS
 TOTALS = f"doc_id long, variant int, {' double, '.join(SUMS)} double"
 TRUNK_ARRAYS = ["parents", "retained", "totals", "different"]
 
@@ -68,65 +68,54 @@ def _scoring_steps(
 ) -> tasks.Columns:
     """Send tokens to their branches. Those without a branch are spread evenly."""
     places, owner = tokens.places[part], tokens.texts.owner[part]
-    nodes, branches = trunk.descend(tokens, places)
-    salts = batch["salt"].to_numpy()[owner] + tokens.texts.place[part]
-    branches = np.where(trunk.depths[nodes] < trunk.depth, branches, salts.view(np.uint64) >> 8)
-    return send(
-        routes.route(branches, salts),
-        step_layout(trunk.depth, *DOCUMENT),
-        gram=trunk.grams(tokens, places, nodes),
-        node=nodes,
-        **{name: batch[name].to_numpy()[owner] for name, _ in DOCUMENT},
-    )
+    steps = tree_branches.steps_of(tokens, places, trunk)
+    of_text = {name: batch[name].to_numpy()[owner] for name in [*DOCUMENT, "salt"]}
+    salts, keys = of_text.pop("salt") + tokens.texts.place[part], steps["branch"].copy()
+    without = np.flatnonzero(trunk.depths[steps["node"]] == trunk.depth)
+    keys[without] = mix(salts[without].view(np.uint64))
+    return send(routes.route(keys, salts), DOCUMENT | step_layout(trunk.depth), **of_text, **steps)
 
 
 def _questions(branches: pa.Table, rows: pa.Table, trunk: Trunk, routes: Routes) -> tasks.Columns:
     """Send each token on to its counts in the trunk, with what its branch has to add."""
     if not rows:
-        return dict.fromkeys(["route", "records"], [])
-    steps = received(rows, step_layout(trunk.depth, *DOCUMENT))
-    tokens = steps["gram"][:, -1].copy()
-    return send(
-        routes.route(tokens, steps["variant"] // 2 + np.int64(rows["route"][0].as_py())),
-        QUESTION,
-        token=tokens,
-        **{name: steps[name] for name, _ in DOCUMENT},
-        **longest_suffixes(branches, steps, trunk),
-    )
+        return routing.nothing(QUESTION)
+    steps = received(rows, DOCUMENT | step_layout(trunk.depth))
+    questions = steps | tree_branches.longest_suffixes(branches, steps, trunk)
+    salts = (steps["variant"] >> 1) + np.int64(rows["route"][0].as_py())
+    return send(routes.route(steps["token"], salts), QUESTION, **questions)
 
 
-def _document_keys(fields: np.ndarray | tasks.Columns) -> np.ndarray:
+def _document_keys(fields: Fields) -> np.ndarray:
     return keyed(fields["doc_id"].view(np.uint64), fields["variant"])
 
 
-def _per_document(fields: np.ndarray | tasks.Columns) -> tasks.Columns:
-    """The `SUMS` of each document. A field that is None counts 1 each time."""
+def _per_document(fields: Fields) -> Fields:
+    """The `SUMS` of each document. A field that is left out counts 1 each time."""
     class_of, members = classes(_document_keys(fields))
-    documents = {name: fields[name][members] for name, _ in DOCUMENT}
-    return documents | {name: np.bincount(class_of, fields[name]) for name in SUMS}
+    documents = {name: fields[name][members] for name in DOCUMENT}
+    return documents | {name: np.bincount(class_of, fields.get(name)) for name in SUMS}
 
 
 def _answers(stored: pa.Table, rows: pa.Table, trunk: Trunk, groups: int) -> tasks.Columns:
     """Send each document's sums over the tokens of one route to one of `groups` of documents."""
     if not rows:
-        return dict.fromkeys(["route", "records"], [])
+        return routing.nothing(ANSWER)
     counts, questions, parts = Counts(stored, trunk), received(rows, QUESTION), []
-    for part in stretches(len(questions)):
-        asked = questions[part]
-        tokens = asked["token"].copy()
-        seen = counts.of(tokens)
+    for part in stretches(len(questions["token"])):
+        asked = {name: values[part] for name, values in questions.items()}
+        seen = counts.of(asked["token"])
         in_root = counts.in_root(seen)
-        in_trunk = counts.chances(tokens, asked["node"].copy(), in_root)
-        per_token = {name: asked[name] for name, _ in DOCUMENT} | {
+        in_trunk = counts.chances(asked["token"], asked["node"].astype(np.intp), in_root)
+        per_token = {
             "base_score": np.log10(in_root),
             "score": np.log10(asked["added"] + asked["weight"] * in_trunk),
-            "n_tokens": None,
             "n_known": seen > 0,
-            "ends": tokens == END,
+            "ends": asked["token"] == END,
         }
-        parts.append(_per_document(per_token))
-    sums = _per_document({name: np.concatenate([p[name] for p in parts]) for name in ANSWER.names})
-    return send(mix(_document_keys(sums)) % groups, ANSWER, **sums)
+        parts.append(_per_document(asked | per_token))
+    sums = {name: np.concatenate([part[name] for part in parts]) for name in ANSWER}
+    return send(routing.bucket_of(mix(_document_keys(sums)), groups), ANSWER, **sums)
 
 
 def _per_row(totals: DataFrame) -> DataFrame:
@@ -236,20 +225,21 @@ class SuffixTreeModel:
                 in_wave.withColumn("salt", salt),
                 depth,
                 lambda *stretch: _scoring_steps(*stretch, trunk.value, branch_routes.value),
+                DOCUMENT | step_layout(depth),
             )
             questions = tasks.map_cogroups(
                 (to_branch.serve(self.branches), steps),
                 "route",
                 partitions,
                 lambda known, asked: _questions(known, asked, trunk.value, token_routes.value),
-                ROUTED,
+                schema_of(QUESTION),
             )
             answers = tasks.map_cogroups(
                 (to_token.serve(self.counts), questions),
                 "route",
                 partitions,
                 lambda counts, asked: _answers(counts, asked, trunk.value, groups),
-                ROUTED,
+                schema_of(ANSWER),
             )
             return tasks.map_groups(
                 answers,

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # The masks that keep the first 0 to 8 bytes of a little-endian 64-bit number.
 _BYTE_MASKS = np.array([2 ** (8 * kept) - 1 for kept in range(9)], np.uint64)
+# The working arrays for so many words stay in the processor's cache.
+_WORDS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,12 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, Runs]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, by the finaliser of SplitMix64. Keeps 0."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def hash_words(words: pa.StringArray) -> np.ndarray:
@@ -65,8 +70,19 @@ def hash_words(words: pa.StringArray) -> np.ndarray:
     bounds = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
     padded = data.to_pybytes() + bytes(8)
     eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    parts = Runs.of_sizes(np.diff(bounds) // 8 + 1)
-    starts = bounds[parts.owner] + 8 * parts.place
-    bytes_left = bounds[1:][parts.owner] - starts
-    content = eight_bytes_at[starts] & _BYTE_MASKS[np.minimum(bytes_left, 8)]
-    return np.add.reduceat(mix(mix(content) + bytes_left.view(np.uint64)), parts.bounds[:-1])
+
+    def hash_parts(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        content = eight_bytes_at[starts] & _BYTE_MASKS.take(bytes_left, mode="clip")
+        return mix(mix(content) + bytes_left.view(np.uint64))
+
+    found = []
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        some = bounds[first : first + _WORDS_AT_ONCE + 1].astype(np.int64)
+        starts, lengths = some[:-1], np.diff(some)
+        hashes, long = hash_parts(starts, lengths), np.flatnonzero(lengths >= 8)
+        parts = Runs.of_sizes(lengths[long] // 8)
+        of_part, skipped = long[parts.owner], 8 * (parts.place + 1)
+        later = hash_parts(starts[of_part] + skipped, lengths[of_part] - skipped)
+        hashes[long] += np.add.reduceat(later, parts.bounds[:-1])
+        found.append(hashes)
+    return np.concatenate(found)

@@ -4,6 +4,9 @@ A branch is named by the context with which it leaves the trunk, and is stored i
 context. Each token travels there with the tokens before it, so one task grows a whole branch. A
 context that would crowd that task belongs to the trunk, where its branch falls apart into one for
 each older token.
+
+Tokens that are older than the context of their branch only have to be told from their siblings
+there, so 32 bits of their hashes travel.
 """
 
 import numpy as np
@@ -11,91 +14,94 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from therapyflow.llm import tasks
-from therapyflow.llm.routing import ROUTED, Routes, as_records, in_waves, received, send
+from therapyflow.llm import routing, tasks
+from therapyflow.llm.routing import Fields, Layout, Routes, bucket_of, received, schema_of, send
 from therapyflow.llm.text import mix
-from therapyflow.llm.tree_trunk import Counts, Tokens, Trunk, classes, keyed, map_tokens, smoothed
+from therapyflow.llm.tree_trunk import Counts, Tokens, Trunk, classes, map_tokens, smoothed
 
 # A token with its context is several times the size of its text, hence the waves.
 TRAINING_WAVES = 3
 # With one occurrence left out and one given up, a token seen less often keeps no count in a node.
 # Its probability in the parent then cancels out of the divergence, to which it adds at most 0.
 TELLING_COUNT = 3
-PAIR = np.dtype([("branch", "u8"), ("token", "u8"), ("node", "i4")])
-REPLY = np.dtype([("branch", "u8"), ("token", "u8"), ("chance", "f8")])
-NODE = np.dtype([("context", "u8"), ("total", "i8"), ("different", "i8"), ("retained", "?")])
-FOLLOWER = np.dtype([("pair", "u8"), ("count", "i8")])
-BRANCHES = "bucket long, nodes binary, followers binary"
+PAIR = {"branch": "u8", "token": "u8", "node": "i4"}
+REPLY = {"branch": "u8", "token": "u8", "chance": "f8"}
+NODE = {"context": "u8", "total": "i8", "different": "i8", "retained": "?"}
+FOLLOWER = {"pair": "u8", "count": "i8"}
+BRANCHES = schema_of(NODE | FOLLOWER, "bucket")
+
 
+def step_layout(depth: int) -> Layout:
+    """A token on its way to its branch, with its trunk node and the older tokens."""
+    return PAIR | {f"back_{back}": "u4" for back in range(2, depth + 1)}
 
-def step_layout(depth: int, *more: tuple[str, str]) -> np.dtype:
-    """A token on its way to its branch: its gram, the fields `more` and its trunk node."""
-    return np.dtype([("gram", "u8", (depth + 1,)), *more, ("node", "i4")])
 
+def steps_of(tokens: Tokens, places: np.ndarray, trunk: Trunk) -> Fields:
+    """The steps of `places`. Older tokens that the branch already tells are blank, to compress."""
+    nodes, branches = trunk.descend(tokens, places)
+    steps = {"branch": branches, "token": tokens.stream[places], "node": nodes}
+    halves, depths = tokens.stream.astype(np.uint32), trunk.depths[nodes]
+    for back in range(2, trunk.depth + 1):
+        steps[f"back_{back}"] = halves[places - back] * (depths < back - 1)
+    return steps
 
-def _training_layout(trunk: Trunk) -> np.dtype:
-    return step_layout(trunk.depth, ("count", "i4"))
+
+def _pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(contexts) + tokens
 
 
 class _Walk:
     """Steps on their way up their branches. `places` are those still under way, at `contexts`."""
 
-    def __init__(self, steps: np.ndarray, trunk: Trunk) -> None:
-        self._grams = steps["gram"]
-        self._columns = trunk.depth - trunk.depths[steps["node"]]
-        self.places, self.contexts = np.arange(len(steps)), trunk.contexts[steps["node"]]
-        self.advance()
+    def __init__(self, steps: Fields, places: np.ndarray, trunk: Trunk) -> None:
+        self.places, self.contexts = places, steps["branch"][places]
+        self._tokens, self._depths = steps["token"], trunk.depths[steps["node"][places]]
+        self._older = np.array([steps[f"back_{back}"] for back in range(2, trunk.depth + 1)])
 
     def __bool__(self) -> bool:
         return len(self.places) > 0
 
     def keep(self, chosen: np.ndarray) -> None:
-        if not chosen.all():
-            at = np.flatnonzero(chosen)
-            self.places, self.contexts = self.places[at], self.contexts[at]
-            self._columns = self._columns[at]
+        at = np.flatnonzero(chosen)
+        self.places, self.contexts = self.places[at], self.contexts[at]
+        self._depths = self._depths[at]
 
-    def advance(self) -> None:
-        """Lengthen the contexts by a token. Those of full depth end their walk."""
-        self.keep(self._columns > 0)
-        self._columns = self._columns - 1
-        self.contexts = mix(self.contexts) + self._grams[self.places, self._columns]
+    def advance(self, chosen: np.ndarray | bool = True) -> None:
+        """Lengthen the `chosen` contexts by a token. Others, and those of full depth, stop."""
+        self.keep(chosen & (self._depths < len(self._older)))
+        if self:
+            self.contexts = mix(self.contexts) + self._older[self._depths, self.places]
+            self._depths = self._depths + 1
 
     def pairs(self) -> np.ndarray:
-        """A key for each context together with the token that follows it."""
-        return mix(self.contexts) + self._grams[:, -1][self.places]
+        return _pair_keys(self.contexts, self._tokens[self.places])
 
 
 def _training_steps(
     tokens: Tokens, places: np.ndarray, trunk: Trunk, buckets: int
 ) -> tasks.Columns:
-    """Send the different grams that reach beyond the trunk, each with its count."""
-    nodes, branches = trunk.descend(tokens, places)
-    grams = trunk.grams(tokens, places, nodes)
-    factors = mix(np.arange(trunk.depth + 1, dtype=np.uint64)) | 1
-    class_of, members = classes(keyed(grams @ factors, nodes))
-    has_branch = trunk.depths[nodes[members]] < trunk.depth
-    at, counts = members[has_branch], np.bincount(class_of)[has_branch]
-    fields = {"gram": grams.take(at, axis=0), "node": nodes[at], "count": counts}
-    return send(branches[at] % buckets, _training_layout(trunk), **fields)
+    """Send the tokens whose contexts reach beyond the trunk."""
+    steps = steps_of(tokens, places, trunk)
+    has_branch = trunk.depths[steps["node"]] < trunk.depth
+    routes = np.where(has_branch, bucket_of(steps["branch"], buckets), buckets)
+    rows = send(routes, step_layout(trunk.depth), **steps)
+    wanted = rows["route"].searchsorted(buckets)
+    return {name: values[:wanted] for name, values in rows.items()}
 
 
-def _telling_pairs(rows: pa.Table, trunk: Trunk, routes: Routes) -> tasks.Columns:
+def _telling_pairs(rows: pa.Table, routes: Routes) -> tasks.Columns:
     """Ask the trunk about the tokens that follow a branch at least `TELLING_COUNT` times."""
-    steps = received(rows, _training_layout(trunk))
-    walk = _Walk(steps, trunk)
-    class_of, members = classes(walk.pairs())
-    at = members[np.bincount(class_of, steps["count"]) >= TELLING_COUNT]
-    branches, tokens = walk.contexts[at], steps["gram"][at, -1]
-    to_token = routes.route(tokens, (branches >> 32).view(np.int64))
-    return send(to_token, PAIR, branch=branches, token=tokens, node=steps["node"][at])
+    steps = received(rows, PAIR)
+    class_of, members = classes(_pair_keys(steps["branch"], steps["token"]))
+    at = members[np.bincount(class_of) >= TELLING_COUNT]
+    pairs = {name: values[at] for name, values in steps.items()}
+    return send(routes.route(pairs["token"], pairs["branch"].view(np.int64)), PAIR, **pairs)
 
 
 def _trunk_chances(counts: pa.Table, asked: pa.Table, trunk: Trunk, buckets: int) -> tasks.Columns:
     pairs = received(asked, PAIR)
-    branches, tokens, nodes = (pairs[name].copy() for name in PAIR.names)
-    chances = Counts(counts, trunk).chances_without_one(tokens, nodes)
-    return send(branches % buckets, REPLY, branch=branches, token=tokens, chance=chances)
+    chances = Counts(counts, trunk).chances_without_one(pairs["token"], pairs["node"])
+    return send(bucket_of(pairs["branch"], buckets), REPLY, chance=chances, **pairs)
 
 
 def _grown(rows: pa.Table, told: pa.Table, trunk: Trunk, min_divergence: float) -> tasks.Columns:
@@ -103,13 +109,12 @@ def _grown(rows: pa.Table, told: pa.Table, trunk: Trunk, min_divergence: float)
 
     A context without a telling token cannot diverge, and neither can any longer one.
     """
-    steps, replies = received(rows, _training_layout(trunk)), received(told, REPLY)
-    if not len(replies):
-        return dict.fromkeys(["bucket", "nodes", "followers"], [])
-    walk = _Walk(steps, trunk)
-    walk.keep(pd.Index(walk.contexts).isin(replies["branch"]))
-    replied = pd.Index(mix(replies["branch"]) + replies["token"]).get_indexer(walk.pairs())
-    chances, reached = np.empty(len(steps)), np.full(len(steps), -1)
+    if not told:
+        return routing.nothing(NODE | FOLLOWER, "bucket")
+    steps, replies = received(rows, step_layout(trunk.depth)), received(told, REPLY)
+    walk = _Walk(steps, np.flatnonzero(pd.Index(steps["branch"]).isin(replies["branch"])), trunk)
+    replied = pd.Index(_pair_keys(replies["branch"], replies["token"])).get_indexer(walk.pairs())
+    chances, reached = np.empty(len(steps["node"])), np.full(len(steps["node"]), -1)
     chances[walk.places] = np.append(replies["chance"], 1.0)[replied]
 
     levels, first = [], 0
@@ -117,7 +122,7 @@ def _grown(rows: pa.Table, told: pa.Table, trunk: Trunk, min_divergence: float)
         places, pairs = walk.places, walk.pairs()
         pair_of, at = classes(pairs)
         node_of, members = classes(walk.contexts[at])
-        counts = np.bincount(pair_of, steps["count"][places])
+        counts = np.bincount(pair_of)
         totals, different = np.bincount(node_of, counts), np.bincount(node_of)
         inherited = chances[places[at]]
         own = smoothed(counts, totals[node_of], different[node_of], inherited, left_out=1)
@@ -135,20 +140,18 @@ def _grown(rows: pa.Table, told: pa.Table, trunk: Trunk, min_divergence: float)
         levels.append(level)
         chances[places], reached[places] = own[pair_of], (first + node_of)[pair_of]
         first += len(totals)
-        walk.keep((np.bincount(node_of, counts >= TELLING_COUNT) > 0)[node_of][pair_of])
-        walk.advance()
+        walk.advance((np.bincount(node_of, counts >= TELLING_COUNT) > 0)[node_of][pair_of])
     found = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
     return {"bucket": rows["route"][:1]} | _pruned(found, len(levels))
 
 
-def _pruned(found: dict[str, np.ndarray], height: int) -> tasks.Columns:
+def _pruned(found: Fields, height: int) -> tasks.Columns:
     """Leave out the nodes that are neither retained nor on the way to one that is."""
     needed, parents = found["retained"].copy(), found["parent"]
     for _ in range(height):
         needed[parents[needed & (parents >= 0)]] = True
-    nodes = as_records(NODE, np.flatnonzero(needed), **found)
-    followers = as_records(FOLLOWER, np.flatnonzero(needed[found["node"]]), **found)
-    return {"nodes": [nodes.tobytes()], "followers": [followers.tobytes()]}
+    followers = routing.one_row(needed[found["node"]], FOLLOWER, **found)
+    return routing.one_row(needed, NODE, **found) | followers
 
 
 def grow_branches(
@@ -166,23 +169,23 @@ def grow_branches(
         def of_wave(_: pa.RecordBatch, tokens: Tokens, part: slice) -> tasks.Columns:
             # All contexts of a branch end in the same token, so that token can pick the wave.
             places = tokens.places[part]
-            places = places[np.flatnonzero((tokens.stream[places - 1] >> 32) % waves == wave)]
-            return _training_steps(tokens, places, shared.value, buckets)
+            is_due = bucket_of(tokens.stream[places - 1] << 32, waves) == wave
+            return _training_steps(tokens, places[np.flatnonzero(is_due)], shared.value, buckets)
 
-        steps = map_tokens(docs, trunk.depth, of_wave)
+        steps = map_tokens(docs, trunk.depth, of_wave, step_layout(trunk.depth))
         pairs = tasks.map_groups(
             steps,
             "route",
             partitions,
-            lambda rows: _telling_pairs(rows, shared.value, routes.value),
-            ROUTED,
+            lambda rows: _telling_pairs(rows, routes.value),
+            schema_of(PAIR),
         )
         replies = tasks.map_cogroups(
             (to_token.serve(counts), pairs),
             "route",
             partitions,
             lambda known, asked: _trunk_chances(known, asked, shared.value, buckets),
-            ROUTED,
+            schema_of(REPLY),
         )
         return tasks.map_cogroups(
             (steps, replies),
@@ -192,28 +195,30 @@ def grow_branches(
             BRANCHES,
         )
 
-    return in_waves(docs, to_token.buckets, TRAINING_WAVES, "branches", grow)
+    return routing.in_waves(docs, to_token.buckets, TRAINING_WAVES, "branches", grow)
 
 
-def longest_suffixes(branches: pa.Table, steps: np.ndarray, trunk: Trunk) -> dict[str, np.ndarray]:
+def longest_suffixes(branches: pa.Table, steps: Fields, trunk: Trunk) -> Fields:
     """Find the longest retained suffix of each step, in the `branches` of its bucket or the trunk.
 
     The probability of its token there is `added` plus `weight` times that in the trunk's `node`.
     """
-    nodes, followers = received(branches, NODE, "nodes"), received(branches, FOLLOWER, "followers")
-    contexts, totals, different, retained = (nodes[name].copy() for name in NODE.names)
-    node_index, pair_index = pd.Index(contexts), pd.Index(followers["pair"].copy())
-    counts_or_zero = np.append(followers["count"], 0)
-    states, added, weights = trunk.states[steps["node"]], np.zeros(len(steps)), np.ones(len(steps))
-    walk, added_so_far, weights_so_far = _Walk(steps, trunk), added.copy(), weights.copy()
+    stored = received(branches, NODE | FOLLOWER)
+    node_index, pair_index = pd.Index(stored["context"]), pd.Index(stored["pair"])
+    counts_or_zero, states = np.append(stored["count"], 0), trunk.states[steps["node"]]
+    added, weights = np.zeros(len(states)), np.ones(len(states))
+    added_so_far, weights_so_far = added.copy(), weights.copy()
+    met = node_index.get_indexer(steps["branch"])
+    walk = _Walk(steps, np.flatnonzero(met >= 0), trunk)
     while walk:
-        met = node_index.get_indexer(walk.contexts)
-        walk.keep(met >= 0)
-        places, met = walk.places, met[met >= 0]
+        places, met = walk.places, met[np.flatnonzero(met >= 0)]
         counts = counts_or_zero[pair_index.get_indexer(walk.pairs())]
-        added_so_far[places] = smoothed(counts, totals[met], different[met], added_so_far[places])
-        weights_so_far[places] *= different[met] / totals[met]
-        at = places[retained[met]]
+        totals, different = stored["total"][met], stored["different"][met]
+        added_so_far[places] = smoothed(counts, totals, different, added_so_far[places])
+        weights_so_far[places] *= different / totals
+        at = places[np.flatnonzero(stored["retained"][met])]
         states[at], added[at], weights[at] = steps["node"][at], added_so_far[at], weights_so_far[at]
         walk.advance()
+        met = node_index.get_indexer(walk.contexts)
+        walk.keep(met >= 0)
     return {"node": states, "added": added, "weight": weights}

@@ -12,12 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.llm import tasks
-from therapyflow.llm.routing import ROUTED, Routes, as_records, received, send
+from therapyflow.llm.routing import Fields, Layout, Routes, one_row, received, schema_of, send
 from therapyflow.llm.text import Runs, hash_words, mix, split_words
 
 # The token that ends a text. It also fills the contexts before a text's first word.
@@ -26,10 +25,11 @@ ROOT = 0
 # At 29 bytes a node, this bounds the broadcast at 116 MiB.
 MAX_NODES = 2**22
 # A task works on so many tokens at once, however long a text or large a bucket is.
-TOKENS_AT_ONCE = 2**18
-ENTRY = np.dtype([("token", "u8"), ("node", "i4"), ("count", "i8")])
+TOKENS_AT_ONCE = 2**19
+ENTRY = {"token": "u8", "node": "i4", "count": "i8"}
+BATCH_ENTRY = ENTRY | {"count": "u4"}
 SIZES = ["totals", "different", "singles"]
-COUNTS = "bucket long, records binary"
+COUNTS = schema_of(ENTRY, "bucket")
 
 
 def keyed(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -79,8 +79,7 @@ class Tokens:
 
     def longer_contexts(self, contexts: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
         """Extend the contexts of `places` to `depth` tokens. That of one token is its hash."""
-        older = self.stream[places - depth]
-        return mix(contexts) + older if depth > 1 else older
+        return mix(contexts) + self.stream[places - depth]
 
 
 def token_hashes(batch: pa.Array) -> np.ndarray:
@@ -88,7 +87,10 @@ def token_hashes(batch: pa.Array) -> np.ndarray:
 
 
 def map_tokens(
-    docs: DataFrame, depth: int, function: Callable[[pa.RecordBatch, Tokens, slice], tasks.Columns]
+    docs: DataFrame,
+    depth: int,
+    function: Callable[[pa.RecordBatch, Tokens, slice], tasks.Columns],
+    layout: Layout,
 ) -> DataFrame:
     """What `function` sends for each batch of `docs` and each stretch of its tokens."""
 
@@ -97,7 +99,7 @@ def map_tokens(
             tokens = Tokens(batch["text"], depth)
             yield from (function(batch, tokens, part) for part in stretches(len(tokens.places)))
 
-    return tasks.map_partitions(docs, run, ROUTED)
+    return tasks.map_partitions(docs, run, schema_of(layout))
 
 
 @dataclass(frozen=True)
@@ -125,19 +127,29 @@ class Trunk:
     @cached_property
     def states(self) -> np.ndarray:
         """For each node, that of its longest retained suffix."""
-        states = np.arange(len(self.parents), dtype=np.int32)
+        return self._longest_suffixes(self.retained)
+
+    @cached_property
+    def stems(self) -> np.ndarray:
+        """For each node, that of its last token alone."""
+        return self._longest_suffixes(self.depths == 1)
+
+    def _longest_suffixes(self, is_eligible: np.ndarray) -> np.ndarray:
+        nodes = np.arange(len(self.parents), dtype=np.int32)
         for _ in range(self.depth):
-            states = np.where(self.retained[states], states, self.parents[states])
-        return states
+            nodes = np.where(is_eligible[nodes], nodes, self.parents[nodes])
+        return nodes
 
     def descend(self, tokens: Tokens, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each place, the deepest node of what precedes it and the context of its branch.
 
         A node of full depth has no branch and gives its own context.
         """
-        rows, contexts = np.arange(len(places)), np.zeros(len(places), np.uint64)
-        deepest, branches = np.full(len(places), ROOT, np.int32), contexts.copy()
-        for depth in range(1, self.depth + 1):
+        branches = tokens.stream[places - 1]
+        deepest = np.maximum(self._index.get_indexer(branches), ROOT)
+        rows = np.flatnonzero(deepest != ROOT)
+        contexts = branches[rows]
+        for depth in range(2, self.depth + 1):
             branches[rows] = contexts = tokens.longer_contexts(contexts, places[rows], depth)
             nodes = self._index.get_indexer(contexts)
             found = np.flatnonzero(nodes >= 0)
@@ -145,14 +157,6 @@ class Trunk:
             deepest[rows] = nodes[found]
         return deepest, branches
 
-    def grams(self, tokens: Tokens, places: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Per place its context and last its token. What `nodes` tell is blanked, to compress."""
-        back = np.arange(self.depth, -1, -1)
-        is_needed = (back == 0) | (back > np.arange(self.depth + 1)[:, None])
-        grams = sliding_window_view(tokens.stream, self.depth + 1)[places - self.depth]
-        grams *= is_needed.astype(np.uint64).take(self.depths[nodes], axis=0)
-        return grams
-
 
 class Counts:
     """How often the tokens of one bucket follow the nodes of the trunk.
@@ -160,7 +164,7 @@ class Counts:
     Beyond the root, a count of 1 is not stored: smoothing takes it away.
     """
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, trunk: Trunk) -> None:
+    def __init__(self, rows: pa.Table, trunk: Trunk) -> None:
         self.entries, self._trunk = received(rows, ENTRY), trunk
         self._index = pd.Index(keyed(self.entries["token"], self.entries["node"]))
         self._counts_or_zero = np.append(self.entries["count"], 0)
@@ -227,74 +231,65 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float) -> Trun
     return Trunk(max_depth, contexts, pd.Index(contexts).get_indexer(parents).astype(np.int32))
 
 
-def _summed(token: np.ndarray, node: np.ndarray, count: np.ndarray | None) -> dict[str, np.ndarray]:
+def _summed(token: np.ndarray, node: np.ndarray, count: np.ndarray | None) -> Fields:
     """One entry per token and node. Without `count`, each counts 1."""
     class_of, members = classes(keyed(token, node))
-    counts = np.bincount(class_of, count).astype(np.int64)
-    return {"token": token[members], "node": node[members], "count": counts}
+    return {"token": token[members], "node": node[members], "count": np.bincount(class_of, count)}
+
+
+def _batch_entries(tokens: Tokens, part: slice, trunk: Trunk, routes: Routes) -> tasks.Columns:
+    """Send the counts in the root and in each token's deepest node.
+
+    The last token of a context picks among the routes of a bucket. The contexts on one path share
+    it, so every route can finish its counts alone.
+    """
+    places = tokens.places[part]
+    hashes, (nodes, _) = tokens.stream[places], trunk.descend(tokens, places)
+    codes, different = pd.factorize(hashes)
+    deep = np.flatnonzero(nodes != ROOT)
+    keys, counts = np.unique(codes[deep] << 32 | nodes[deep], return_counts=True)
+    entries = {
+        "token": np.append(different, different[keys >> 32]),
+        "node": np.append(np.full(len(different), ROOT), keys.astype(np.int32)),
+        "count": np.append(np.bincount(codes), counts),
+    }
+    salts = trunk.stems[entries["node"]]
+    return send(routes.route(entries["token"], salts), BATCH_ENTRY, **entries)
 
 
-def _bucket_row(rows: pa.Table, parents: np.ndarray) -> tasks.Columns:
-    """The stored counts of a bucket, and what its tokens add to the `SIZES` of each node.
+def _stored_counts(rows: pa.Table, trunk: Trunk, buckets: int) -> tasks.Columns:
+    """The counts of a route, and what its tokens add to the `SIZES` of each node.
 
     A token that follows a context also follows each of its suffixes.
     """
-    entries = received(rows, ENTRY)
-    levels = [[entries[name] for name in ENTRY.names]]
-    while (deep := levels[-1][1] != ROOT).any():
+    levels = [list(received(rows, BATCH_ENTRY).values())]
+    while len(deep := np.flatnonzero(trunk.depths[levels[-1][1]] > 1)):
         tokens, nodes, counts = (values[deep] for values in levels[-1])
-        levels.append([tokens, parents[nodes], counts])
+        levels.append([tokens, trunk.parents[nodes], counts])
     entries = _summed(*map(np.concatenate, zip(*levels)))
     nodes, counts = entries["node"], entries["count"]
-    stored = as_records(ENTRY, np.flatnonzero((nodes == ROOT) | (counts > 1)), **entries)
     node_of, met = pd.factorize(nodes)
     sums = [np.bincount(node_of, weights).astype(int) for weights in (counts, None, counts == 1)]
     sizes = pa.StructArray.from_arrays([met, *sums], ["node", *SIZES])
-    return {
-        "bucket": rows["route"][:1],
-        "records": [stored.tobytes()],
+    return one_row(np.flatnonzero((nodes == ROOT) | (counts > 1)), ENTRY, **entries) | {
+        "bucket": [rows["route"][0].as_py() % buckets],
         "sizes": Runs.of_sizes([len(met)]).lists(sizes),
     }
 
 
-def _next_token_counts(docs: DataFrame, trunk: Trunk, routes: Routes) -> DataFrame:
-    """One row per bucket. Counts are summed per batch, then per route and last per bucket."""
-    shared = docs.sparkSession.sparkContext.broadcast((trunk, routes))
-
-    def per_batch(batch: pa.RecordBatch) -> tasks.Columns:
-        trunk, routes = shared.value
-        tokens = Tokens(batch["text"], trunk.depth)
-        nodes, _ = trunk.descend(tokens, tokens.places)
-        entries = _summed(tokens.stream[tokens.places], nodes, None)
-        return send(routes.route(entries["token"], entries["node"]), ENTRY, **entries)
-
-    def per_route(rows: pa.Table) -> tasks.Columns:
-        arrived = received(rows, ENTRY)
-        entries = _summed(*(arrived[name] for name in ENTRY.names))
-        return send(entries["token"] % shared.value[1].buckets, ENTRY, **entries)
-
-    def per_bucket(rows: pa.Table) -> tasks.Columns:
-        return _bucket_row(rows, shared.value[0].parents)
-
-    partitions = tasks.partition_count(docs)
-    sizes = f"sizes array<struct<node: int, {': long, '.join(SIZES)}: long>>"
-    counts = tasks.map_texts(docs, per_batch, ROUTED)
-    counts = tasks.map_groups(counts, "route", partitions, per_route, ROUTED)
-    return tasks.map_groups(counts, "route", partitions, per_bucket, f"{COUNTS}, {sizes}")
-
-
-def _gains(row: pa.RecordBatch, trunk: Trunk) -> Iterator[tasks.Columns]:
+def _gains(rows: pa.Table, trunk: Trunk) -> tasks.Columns:
     """What the stored entries of a bucket add to count(context) * KL(context || parent).
 
     Every occurrence is judged without itself. Else any sparse context would seem to diverge.
     """
-    counts = Counts(row, trunk)
-    for part in stretches(len(counts.entries)):
-        tokens, nodes, times = (counts.entries[name][part].copy() for name in ENTRY.names)
-        own = counts.chances_without_one(tokens, nodes)
+    counts, gains = Counts(rows, trunk), np.zeros(len(trunk.parents))
+    for part in stretches(len(counts.entries["node"])):
+        tokens, nodes, times = (values[part] for values in counts.entries.values())
         inherited = counts.chances_without_one(tokens, trunk.parents[nodes])
-        node_of, met = pd.factorize(nodes)
-        yield {"node": met, "gain": np.bincount(node_of, times * np.log(own / inherited))}
+        own = smoothed(times, trunk.totals[nodes], trunk.different[nodes], inherited, left_out=1)
+        gains += np.bincount(nodes, times * np.log(own / inherited), len(gains))
+    met = np.setdiff1d(np.flatnonzero(gains), ROOT)
+    return {"node": met, "gain": gains[met]}
 
 
 def _per_node(parts: DataFrame, trunk: Trunk, names: list[str]) -> np.ndarray:
@@ -309,18 +304,29 @@ def count_trunk(
     docs: DataFrame, trunk: Trunk, routes: Routes, min_divergence: float
 ) -> tuple[Trunk, DataFrame]:
     """Count every token of `docs`, and test each node: the finished trunk and its `COUNTS`."""
-    rows = tasks.store(_next_token_counts(docs, trunk, routes), "next-tokens")
+    broadcast, partitions = docs.sparkSession.sparkContext.broadcast, tasks.partition_count(docs)
+    bare, to_token = broadcast(trunk), broadcast(routes)
+    entries = map_tokens(
+        docs,
+        trunk.depth,
+        lambda _, tokens, part: _batch_entries(tokens, part, bare.value, to_token.value),
+        BATCH_ENTRY,
+    )
+    rows = tasks.map_groups(
+        entries,
+        "route",
+        partitions,
+        lambda arrived: _stored_counts(arrived, bare.value, to_token.value.buckets),
+        f"{COUNTS}, sizes array<struct<node: int, {': long, '.join(SIZES)}: long>>",
+    )
+    rows = tasks.store(rows, "next-tokens")
     totals, different, singles = _per_node(rows.select(F.inline("sizes")), trunk, SIZES).astype(int)
     trunk = replace(trunk, totals=totals, different=different)
-    shared = docs.sparkSession.sparkContext.broadcast(trunk)
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield from _gains(batch[row : row + 1], shared.value)
 
-    counts = rows.drop("sizes")
-    stored = tasks.map_partitions(counts, gains, "node int, gain double")
+    sized, counts = broadcast(trunk), rows.drop("sizes")
+    stored = tasks.map_groups(
+        counts, "bucket", partitions, lambda own: _gains(own, sized.value), "node int, gain double"
+    )
     # A token seen once keeps nothing of its own, so its probability in the parent cancels out.
     of_singles = singles * np.log(smoothed(np.ones_like(totals), totals, different, 1.0, 1))
     divergence = _per_node(stored, trunk, ["gain"])[0] + of_singles
