@@ -281,7 +281,9 @@ def test_risk_ranks_held_out_patients(spark, large_dir):
 
 
 @pytest.mark.parametrize("spread_day, tells", [("2020-01-01", True), ("2020-01-02", False)])
-def test_risk_uses_no_diagnosis_after_the_start_of_the_line(spark, spread_day, tells):
+def test_risk_uses_no_diagnosis_after_the_start_of_the_line(spark, warehouse, spread_day, tells):
+    # Writing a table changes what the session can send to its tasks.
+    warehouse.create("national_sales")
     lines = frame(
         spark,
         """hvid string, tumor string, first_regimen string, lot int, line_start date,

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from therapyflow.functions.regimens import name_parts
-from therapyflow.sources.scratch import materialize
+from therapyflow.sources.scratch import materialize, scratch_folder
 
 FIRST_TEST_DAY = date(2021, 1, 1)
 # Lines from here on have not been followed for a full year, so their outcome is unknown.
@@ -69,6 +69,10 @@ def score_next_line_risk(
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=FEATURE_SLOTS),
         LogisticRegression(family="binomial", regParam=0.01, standardization=False, tol=1e-3),
     ]
-    scored = Pipeline(stages=stages).fit(training).transform(examples)
+    # A freshly fitted model refers to the session through its training summary, and a session that
+    # has observed a write cannot be sent to tasks. A saved model has no summary.
+    saved = str(scratch_folder(examples.sparkSession, "risk-model") / "model")
+    Pipeline(stages=stages).fit(training).save(saved)
+    scored = PipelineModel.load(saved).transform(examples)
     risk = vector_to_array("probability")[1].alias("risk")
     return scored.select("hvid", "tumor", "role", "label", risk)
