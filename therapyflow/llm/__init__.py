@@ -8,6 +8,6 @@ These cases are the same for all:
 - An empty table gives an empty result with the usual columns.
 - Other columns may have any names. An operator that adds columns replaces those of the same name,
   one that selects rows returns them unchanged, and all others ignore them.
-- Intermediate results are Parquet below `spark.checkpoint.dir` and every random choice is a hash of
-  the data, so a lost executor costs only the retry of its tasks.
+- Intermediate results are Parquet below `spark.checkpoint.dir`, and every random choice is stored
+  or is a hash of the data, so a lost executor costs only the retry of its tasks.
 """

@@ -1,8 +1,8 @@
 """Shuffles of very many tiny records, such as one for every token of a corpus.
 
-A layout names the fields of a record and their numpy types. All that one batch sends along one route
-travel as one row with a binary value per field, so Spark moves few rows and never looks inside. A
-route leads to a bucket of a stored table, and a busy bucket is served on several routes.
+A layout names the fields of a record and their numpy types. All that one batch sends along one
+route travel as one row with a binary value per field, so Spark moves few rows and never looks
+inside. A route leads to a bucket of a stored table, and a busy bucket is served on several routes.
 """
 
 from collections.abc import Callable
