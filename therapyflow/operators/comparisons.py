@@ -73,7 +73,8 @@ def model_agreement(sales: DataFrame) -> DataFrame:
 def launch_impact(lines: DataFrame, launches: DataFrame, brands: DataFrame) -> DataFrame:
     """Each regimen's patient days in the years before and after a followed brand's approval.
 
-    A run meets only the launches of its own tumor and line, which the list of `brands` bounds.
+    Equal runs are counted first. They meet only the launches of their own tumor and line, which the
+    list of `brands` bounds.
     """
     approvals = launches.selectExpr(
         "lower(analog_brand_name) AS analog",
@@ -86,10 +87,13 @@ def launch_impact(lines: DataFrame, launches: DataFrame, brands: DataFrame) -> D
     firsts = firsts.groupBy(*LAUNCH).agg(F.min("approval_date").alias("approval_date"))
 
     def days_within(start: int, stop: int) -> str:
-        return f"sum(greatest(least(day + regimen_days, {stop}) - greatest(day, {start}), 0))"
+        overlap = f"least(day + regimen_days, {stop}) - greatest(day, {start})"
+        return f"sum(runs * greatest({overlap}, 0))"
 
+    equal_runs = lines.groupBy("tumor", "lot_tag", "regimen", "regimen_start", "regimen_days")
+    counted = materialize_if_large(equal_runs.agg(F.count("*").alias("runs")), "equal-runs")
     days = (
-        salted_join(lines, firsts, ["tumor", "lot_tag"])
+        salted_join(counted, firsts, ["tumor", "lot_tag"])
         .withColumn("day", F.datediff("regimen_start", "approval_date"))
         .where(f"day < {YEAR_DAYS} AND day + regimen_days > -{YEAR_DAYS}")
         .groupBy(*LAUNCH, "approval_date", "regimen")
