@@ -10,7 +10,7 @@ from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from therapyflow.jobs.refresh import JOBS, Run, refresh
+from therapyflow.jobs.refresh import JOBS, Run, refresh, run_job
 from therapyflow.jobs.retention import superseded_folders
 from therapyflow.queries import cohorts, deliveries, journeys, markets, predictions, regimens, sales
 from therapyflow.rules import EPISODE_RULES, Rules
@@ -64,9 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="stop if a key check fails")
     run.add_argument("--run-name", help="a new name redoes a refresh; an old one refuses changes")
     run.add_argument("--split-exports", action="store_true", help="write one CSV file per task")
-    run.add_argument("--tolerant", action="store_true", help="set broken sales lines aside")
+    run.add_argument("--tolerant", action="store_true", help="set broken CSV lines aside")
     run.add_argument("--namespace", help="SQL database in which a refresh publishes its results")
     run.add_argument("--tumors", nargs="+", help="for tumor_refresh; by default those that changed")
+    run.add_argument("--closed-through", help="for sales_journal: a quarter, such as '2017 Q4'")
     run.set_defaults(command=_run)
 
     follow = commands.add_parser("follow", parents=[study, output], help="take in new files")
@@ -114,11 +115,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         tolerant=options.tolerant,
         namespace=options.namespace,
         tumors=options.tumors,
+        closed_through=options.closed_through,
     )
     if options.job == "refresh":
         refresh(run).show(truncate=False)
     else:
-        JOBS[options.job](run)
+        run_job(options.job, run)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:

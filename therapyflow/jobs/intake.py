@@ -1,4 +1,4 @@
-"""The sales job for files that hold broken lines."""
+"""The jobs for sales files and lists that hold broken lines."""
 
 import logging
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from therapyflow.operators import national_sales
 from therapyflow.operators.frames import union_all
 from therapyflow.rules import DEFAULT_RULES, Rules
+from therapyflow.sources import schemas
 from therapyflow.sources.csv_lines import LOADED, SortedLines
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
@@ -22,6 +23,32 @@ class BrokenLineError(ValueError):
     """A delivered file has a line that is no record."""
 
 
+def _set_aside(
+    files: list[tuple[str, SortedLines]], warehouse: Warehouse, table: str, strict: bool
+) -> DataFrame:
+    """Replace `table` by the rejected lines, if with the loaded ones they are all that came."""
+    parts = [lines.rejected.withColumn("source_table", F.lit(name)) for name, lines in files]
+    rejected = union_all([schemas.no_rows(warehouse.spark, schemas.TABLES[table]), *parts])
+    if strict and (broken := rejected.first()):
+        raise BrokenLineError(f"{broken.file} has a broken line ({broken.status})")
+    not_loaded = sum(lines.delivered - lines.loaded.count() for _, lines in files)
+    stored = warehouse.replace(table, rejected, checks={"lines_add_up": F.count("*") == not_loaded})
+    log.log(logging.WARNING if not_loaded else logging.INFO, "%s: %d lines", table, not_loaded)
+    return stored
+
+
+def with_sound_lists(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> Inputs:
+    """The same inputs with only the sound records of each CSV list.
+
+    All other lines replace `rejected_list_lines`. Lists are kept by hand, so a mistyped date or
+    number rejects its record too, rather than turning into a null that nobody notices. If `strict`,
+    any such line is an error. The inputs last as long as the current scratch scope.
+    """
+    lists = inputs.list_lines()
+    _set_aside(lists, warehouse, "rejected_list_lines", strict)
+    return inputs.using(**{name: lines.loaded for name, lines in lists})
+
+
 def load_sales(
     inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
@@ -39,17 +66,10 @@ def load_sales(
         parts = (part(name, of).withColumn("source_table", F.lit(name)) for name, of in extracts)
         return union_all(list(parts))
 
-    rejected = stacked(lambda _, lines: lines.rejected)
-    if strict and (broken := rejected.first()):
-        raise BrokenLineError(f"{broken.file} has a broken line ({broken.status})")
+    rejected = _set_aside(extracts, warehouse, "rejected_sales_lines", strict)
     loaded = stacked(lambda _, lines: lines.loaded.selectExpr("1 AS lines"))
     amounts = stacked(lambda name, lines: AMOUNTS[name](lines.loaded, rules))
-
-    not_loaded = sum(lines.delivered for _, lines in extracts) - loaded.count()
-    checks = {"lines_add_up": F.count("*") == not_loaded}
-    rejected = warehouse.replace("rejected_sales_lines", rejected, checks=checks)
     warehouse.replace("national_sales", national_sales.sum_amounts(amounts))
-    log.log(logging.WARNING if not_loaded else logging.INFO, "%d sales lines set aside", not_loaded)
 
     sound = union_all([loaded, amounts]).withColumn("status", F.lit(LOADED))
     return (

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from therapyflow.jobs import patients, sales, treatment
 from therapyflow.jobs.deliveries import merge_claims, merge_regimens, quarantine_claims
 from therapyflow.jobs.exports import export_pivot, export_sales, read_export
-from therapyflow.jobs.intake import load_sales
+from therapyflow.jobs.intake import load_sales, with_sound_lists
+from therapyflow.jobs.journal import post_journal
 from therapyflow.jobs.publishing import publish_results
 from therapyflow.jobs.references import load_references
 from therapyflow.rules import Rules
@@ -27,8 +28,9 @@ class Run:
     """Everything that a job may need.
 
     If `strict`, a failed key check stops its job. `name` tells a run from an otherwise equal one.
-    If `tolerant`, broken lines of sales files are set aside. A refresh publishes its results in the
-    SQL `namespace`, if there is one. `tumors` are those that the job `tumor_refresh` rebuilds.
+    If `tolerant`, broken lines of sales files and lists are set aside. A refresh publishes its
+    results in the SQL `namespace`, if there is one. `tumors` are those that the job `tumor_refresh`
+    rebuilds, and `closed_through` is the last quarter in which `sales_journal` may post no more.
     """
 
     inputs: Inputs
@@ -40,6 +42,13 @@ class Run:
     tolerant: bool = False
     namespace: str | None = None
     tumors: list[str] | None = None
+    closed_through: str | None = None
+
+
+def _after_intake(run: Run) -> Run:
+    if not run.tolerant:
+        return run
+    return replace(run, inputs=with_sound_lists(run.inputs, run.warehouse, run.strict))
 
 
 def _ingest_sales(run: Run) -> DataFrame:
@@ -76,6 +85,7 @@ JOBS = REFRESH_JOBS | {
     "observation_periods": lambda run: patients.infer_periods(run.warehouse, run.rules),
     "line_outcomes": lambda run: patients.judge_lines(run.inputs, run.warehouse, run.rules),
     "sales_ledger": lambda run: sales.book_ledger(run.inputs, run.warehouse, run.rules),
+    "sales_journal": lambda run: post_journal(run.warehouse, run.closed_through),
     "incidence_calibration": lambda run: sales.calibrate_sales(run.inputs, run.warehouse),
     "lookup_suggestions": lambda run: sales.suggest_repairs(run.inputs, run.warehouse),
 }
@@ -90,6 +100,12 @@ MAIN_TABLES = {
 }
 
 
+def run_job(name: str, run: Run) -> None:
+    """Do one of the `JOBS`. The sales job reads no list, and so leaves their report as it is."""
+    with scratch_scope():
+        JOBS[name](run if name == "sales_ingest" else _after_intake(run))
+
+
 def _conditions(run: Run) -> dict:
     """All that decides a run's results, in the form in which it is read back from a note."""
     conditions = {
@@ -130,13 +146,15 @@ def refresh(run: Run) -> DataFrame:
     run = replace(run, inputs=inputs.using(inputs.batch))
     number = _begin_or_resume(run)
     run = replace(run, name=f"refresh-{number}")
-    for name, job in REFRESH_JOBS.items():
-        finished = run.warehouse.root / "runs" / str(number) / f"{name}.json"
-        if not finished.exists():
-            log.info("%s: running", name)
-            with scratch_scope():
-                job(run)
-            finished.write_note({})
+    notes = run.warehouse.root / "runs" / str(number)
+    if pending := [name for name in REFRESH_JOBS if not (notes / f"{name}.json").exists()]:
+        with scratch_scope():
+            run = _after_intake(run)
+            for name in pending:
+                log.info("%s: running", name)
+                with scratch_scope():
+                    REFRESH_JOBS[name](run)
+                (notes / f"{name}.json").write_note({})
     if run.namespace is not None:
         publish_results(run.warehouse, run.namespace)
     return summarize_results(run.warehouse)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.exports import export_pivot, export_sales
 from therapyflow.jobs.intake import load_sales
+from therapyflow.jobs.journal import post_journal
 from therapyflow.jobs.publishing import summarize_tumors
 from therapyflow.jobs.refresh import Run, refresh
 from therapyflow.jobs.sales import book_ledger
@@ -203,6 +204,46 @@ def sales_ledger(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return book_ledger(plan.inputs, warehouse, plan.rules)
 
 
+def sales_ledger_restatement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Post the ledger of the delivery before, close its quarters, and post the current one."""
+    plan, warehouse, closed = study(spark, data_dir, **options), Warehouse.temporary(spark), None
+    previous = plan.inputs.previous_batch
+    earlier = [] if previous is None else [plan.inputs.using(previous)]
+    for inputs in [*earlier, plan.inputs]:
+        warehouse.replace("regimens", SalesPlan(inputs, plan.rules).regimen_table)
+        book_ledger(inputs, warehouse, plan.rules)
+        journal = post_journal(warehouse, closed)
+        closed = journal.selectExpr("max(calendar_quarter)").first()[0]
+    return journal
+
+
+# The same in plain SQL, over `sales_ledger` and the earlier such table `old_ledger`.
+LEDGER_RESTATEMENT_SQL = """
+WITH earlier AS (
+    SELECT analog, calendar_quarter, tumor, regimen, lot_tag, biomarker, sales_cents
+    FROM old_ledger WHERE sales_cents <> 0
+), later AS (
+    SELECT * EXCLUDE (national_cents) FROM sales_ledger WHERE sales_cents <> 0
+), entries AS (
+    SELECT *, 'booking' AS entry_type, 1 AS version_key FROM earlier
+    UNION ALL
+    SELECT * REPLACE (-sales_cents AS sales_cents), 'reversal', 2
+    FROM (FROM earlier EXCEPT FROM later)
+    UNION ALL
+    SELECT *, NULL, 2 FROM (FROM later EXCEPT FROM earlier)
+), opening AS (
+    SELECT max(4 * calendar_quarter[:4]::INT + calendar_quarter[-1]::INT) AS quarters FROM earlier
+)
+SELECT analog, calendar_quarter, tumor, regimen, lot_tag, biomarker,
+       greatest(calendar_quarter, (SELECT concat(quarters // 4, ' Q', quarters % 4 + 1)
+                                   FROM opening WHERE version_key = 2)) AS posting_quarter,
+       coalesce(entry_type, if(count(*) OVER account > 1, 'correction', 'booking')) AS entry_type,
+       sales_cents AS cents, version_key
+FROM entries
+WINDOW account AS (PARTITION BY analog, calendar_quarter, tumor, regimen, lot_tag, biomarker)
+"""
+
+
 def lookup_suggestions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every key that misses a lookup, with all listed keys within two edits of it."""
     plan = _with_branches(spark, data_dir, **options)

@@ -1,8 +1,10 @@
 """Tolerant reading of CSV files: every line is either loaded or set aside as it is written.
 
-Each line is one record, so any task can judge it, and a broken one cannot swallow those after it.
+Any task can judge a line, and a broken one cannot swallow those after it. Where values may hold line
+breaks, the lines of each sound record are joined first and then count as one.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from therapyflow.sources import csv_files, schemas
+from therapyflow.sources.csv_records import join_records
 from therapyflow.sources.observed import WriteWatch
 from therapyflow.sources.scratch import materialize
 
@@ -22,7 +25,8 @@ class SortedLines:
     """The `loaded` rows and the `rejected` lines of some files with `delivered` lines of data.
 
     A rejected line has its `file`, its `raw_line` without the line end, and a `status`: 'too_many'
-    or 'too_few' for its fields, or 'bad_quote' for a quote that does not enclose a whole field.
+    or 'too_few' for its fields, 'bad_quote' for a quote that does not enclose a whole field, or
+    'bad_value' for a field that is not of its column's type.
     """
 
     loaded: DataFrame
@@ -46,41 +50,62 @@ def _status(line: Column, fields: int) -> Column:
     )
 
 
-def sort_lines(spark: SparkSession, path: str, schema: StructType) -> SortedLines:
+def sort_lines(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    max_lines: int = 1,
+    check_types: bool = False,
+) -> SortedLines:
     """Parse a file, or a folder of files with one header, once and store the outcome.
 
-    Columns are found as by `read_csv`. A line with the header's number of fields is loaded as it
-    reads, and a value of the wrong type becomes null. A blank line has too few fields. Repeats of
-    the header, as in joined files, are no data, and a file without it is an error.
+    Columns are found as by `read_csv`. A record of at most `max_lines` with the header's number of
+    fields is loaded as it reads. A value of the wrong type becomes null, unless `check_types`
+    rejects its record. A blank line has too few fields. Repeats of the header, as in joined files,
+    are no data, and a file without it is an error.
     """
-    headings = csv_files.read_header(spark, path)
-    places = csv_files.column_places(path, headings, schema)
+    headings = [text.replace("\r\n", "\n") for text in csv_files.read_header(spark, path)]
+    places = csv_files.column_places(path, headings, schema, optional)
     layout = schemas.columns([f"_{place}" for place in range(len(headings))])
     options = csv_files.READ_OPTIONS | {"mode": "PERMISSIVE"}
     line, cells, status = F.col("value"), F.col("cells"), F.col("status")
     header = F.struct(*[F.lit(text or None).alias(at) for at, text in zip(layout.names, headings)])
+    written = {name: cells[f"_{place}"] for name, place in places.items()}
+    typed = {f.name: written.get(f.name, F.lit(None)).try_cast(f.dataType) for f in schema}
+    is_lost = F.array(*[written[name].isNotNull() & typed[name].isNull() for name in written])
 
     watch = WriteWatch()
-    text = watch.attach(spark.read.text(str(path)).select("value", "_metadata.file_path"))
+    origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS split"]
+    text = watch.attach(spark.read.text(str(path)).selectExpr("value", "1L AS lines", *origin))
+    if max_lines > 1:
+        text = join_records(text, lambda whole: _status(whole, len(headings)) == LOADED, max_lines)
     parsed = text.withColumns(
         {"status": _status(line, len(headings)), "cells": F.from_csv(line, layout.toDDL(), options)}
     )
-    lines = parsed.select(
-        F.col("file_path").alias("file"),
-        F.when((status == LOADED) & (cells == header), HEADER).otherwise(status).alias("status"),
+    verdict = (
+        F.when(status != LOADED, status)
+        .when(cells == header, HEADER)
+        .when(F.lit(check_types) & F.array_contains(is_lost, True), "bad_value")
+        .otherwise(LOADED)
+    )
+    lines = parsed.withColumn("status", verdict).select(
+        "file",
+        "status",
         F.when(status != LOADED, line).alias("raw_line"),
-        F.struct(
-            *[cells[f"_{places[f.name]}"].try_cast(f.dataType).alias(f.name) for f in schema]
-        ).alias("row"),
+        F.struct(*[value.alias(name) for name, value in typed.items()]).alias("row"),
+        (F.col("lines") - (status != HEADER).cast("long")).alias("uncounted"),
     )
     lines = materialize(lines, "csv-lines")
 
-    files = lines.groupBy("file").agg(F.count_if(status == HEADER).alias("headers"))
-    headers, stray = files.selectExpr("sum(headers)", "min(if(headers = 0, file, NULL))").first()
+    files = lines.groupBy("file").agg(
+        F.bool_or(status == HEADER).alias("has_header"), F.sum("uncounted").alias("uncounted")
+    )
+    uncounted, stray = files.selectExpr("sum(uncounted)", "min(if(has_header, NULL, file))").first()
     if stray is not None:
         raise ValueError(f"{stray} lacks the header of the other files in {path}")
     return SortedLines(
         lines.where(status == LOADED).select("row.*"),
-        lines.where(~status.isin(LOADED, HEADER)).drop("row"),
-        watch.measures()["row_count"] - headers,
+        lines.where(~status.isin(LOADED, HEADER)).select("file", "status", "raw_line"),
+        watch.measures()["row_count"] - uncounted,
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from copy import copy
+from dataclasses import replace
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -17,7 +18,22 @@ from therapyflow.sources.files import Location
 
 CODE_LISTS = {"NDC": "ndc_ref", "HCPCS": "hcpcs_ref", "ICD10": "icd_ref"}
 FEEDS = ("medical_claims", "pharmacy_claims")
+LISTS = [name for name in schemas.INPUTS if name not in (*FEEDS, "sales_long")]
 BATCH_FOLDER = "pt_batch_id="
+# Where broken lines are set aside, a quote that is not closed within so many lines is a stray one.
+MAX_RECORD_LINES = 50
+
+
+def _optional_columns(name: str) -> set[str]:
+    """The columns that an input's own CSV file may lack."""
+    names = schemas.INPUTS[name].names
+    return set(names) - set(schemas.CODE_LIST_COLUMNS.get(name, names))
+
+
+def _with_code_system(rows: DataFrame, name: str) -> DataFrame:
+    """A code list's file tells its code system by its name. Other inputs stay as they are."""
+    systems = {code_list: code_system for code_system, code_list in CODE_LISTS.items()}
+    return rows.withColumn("code_system", F.lit(systems[name])) if name in systems else rows
 
 
 class Inputs:
@@ -109,22 +125,27 @@ class Inputs:
 
     def sales_lines(self) -> list[tuple[str, SortedLines]]:
         """Each sales extract by the name of its layout, with broken CSV lines set aside."""
-        if self._multiline_sales:
-            raise ValueError("broken lines cannot be told in files whose values span lines")
-        readers = []
+        max_lines = MAX_RECORD_LINES if self._multiline_sales else 1
+        sort, readers = partial(sort_lines, self.spark, max_lines=max_lines), []
         if "sales_wide" in self._file_names and "sales_wide" not in self._frames:
             for path in self._wide_files():
-                readers.append(partial(sort_lines, self.spark, path, self._wide_schema(path)))
+                readers.append(partial(sort, path, self._wide_schema(path)))
         else:
             readers += [partial(SortedLines.of_table, rows) for rows in self.wide_extracts()]
         if "sales_long.csv" in self._file_names and "sales_long" not in self._frames:
             path, schema = self._files / "sales_long.csv", schemas.INPUTS["sales_long"]
-            readers.append(partial(sort_lines, self.spark, path, schema))
+            readers.append(partial(sort, path, schema))
         else:
             readers.append(partial(SortedLines.of_table, self["sales_long"]))
         *wide, long = side_by_side(self.spark, readers)
         return [*(("sales_wide", lines) for lines in wide), ("sales_long", long)]
 
+    def list_lines(self) -> list[tuple[str, SortedLines]]:
+        """Each list that comes as CSV by its name, with broken and ill-typed lines set aside."""
+        names = [n for n in LISTS if f"{n}.csv" in self._file_names and n not in self._frames]
+        readers = [partial(self._sort_list, name) for name in names]
+        return list(zip(names, side_by_side(self.spark, readers))) if names else []
+
     def listed_anew(self) -> "Inputs":
         """The same inputs and delivery, with any files that have come or changed since."""
         places = (self._tables, self._files, self._frames)
@@ -193,13 +214,14 @@ class Inputs:
         if f"{name}.csv" not in self._file_names:
             return self.spark.read.schema(schema).parquet(str(self._tables / f"{name}.parquet"))
         path = self._files / f"{name}.csv"
-        for code_system, code_list in CODE_LISTS.items():
-            if name == code_list:
-                optional = set(schema.names) - set(schemas.CODE_LIST_COLUMNS[name])
-                codes = read_csv(self.spark, path, schema, optional)
-                return codes.withColumn("code_system", F.lit(code_system))
         line_breaks = name != "sales_long" or self._multiline_sales
-        return read_csv(self.spark, path, schema, line_breaks=line_breaks)
+        rows = read_csv(self.spark, path, schema, _optional_columns(name), line_breaks)
+        return _with_code_system(rows, name)
+
+    def _sort_list(self, name: str) -> SortedLines:
+        layout = self._files / f"{name}.csv", schemas.INPUTS[name], _optional_columns(name)
+        lines = sort_lines(self.spark, *layout, MAX_RECORD_LINES, check_types=True)
+        return replace(lines, loaded=_with_code_system(lines.loaded, name))
 
     def _wide_files(self) -> list[Location]:
         folder = self._files / "sales_wide"

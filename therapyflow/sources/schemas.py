@@ -169,6 +169,12 @@ TABLES = REFERENCE_TABLES | {
         **dict.fromkeys(["ms_ref", "market_share", "peak_share"], DOUBLE),
     ),
     "rejected_sales_lines": columns("source_table file status raw_line"),
+    "rejected_list_lines": columns("source_table file status raw_line"),
+    "journal_periods": columns(
+        "analog tumor posting_quarter own_cents prior_period_cents",
+        own_cents=LONG,
+        prior_period_cents=LONG,
+    ),
     "sales_ledger": columns(
         "analog calendar_quarter tumor regimen lot_tag biomarker sales_cents national_cents",
         sales_cents=LONG,
@@ -222,6 +228,10 @@ VERSIONED_TABLES = {
         regimen_days=INT,
         lot=INT,
     ),
+    "sales_journal": columns(
+        "analog calendar_quarter tumor regimen lot_tag biomarker posting_quarter entry_type cents",
+        cents=LONG,
+    ),
     "live_cohort": columns(
         "hvid tumor_group source evidence_rows first_date last_date",
         evidence_rows=LONG,

@@ -15,6 +15,8 @@ from therapyflow.sources.versions import PART, VersionedTable
 
 # The tables whose newest version stands for their whole content.
 REPLACED_TABLES = (*schemas.TABLES, "standing_claims", "patient_regimens")
+# The tables whose versions together are their content.
+APPENDED_TABLES = ("cohort", "sales_journal")
 # The entry of a commit note that names the parts which stay in earlier versions.
 KEPT_PARTS = "kept_parts"
 
@@ -123,10 +125,10 @@ class Warehouse:
     def register(self, name: str, database: str | None = None) -> None:
         """Make a table available to SQL: as a view of this session, or in a catalog database.
 
-        `cohort` shows all versions that are complete now, and any other table its present rows.
+        An appended table shows all versions that are complete now, and any other its present rows.
         The name goes on showing these until it is registered again.
         """
-        if name == "cohort":
+        if name in APPENDED_TABLES:
             table = self.versioned(name)
             rows, folders = table.read(), [(at, table.folder(at)) for at in table.versions()]
         elif name in REPLACED_TABLES:
