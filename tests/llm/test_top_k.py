@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame, values
 from therapyflow.llm import top_k
 from therapyflow.llm.top_k import LARGEST, NormIndex
+from therapyflow.sources.scratch import scratch_scope
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -124,3 +125,14 @@ def test_empty_tables_and_a_lone_vector(spark):
         assert values(NormIndex.of(vectors).search(queries, 3)) == []
     with pytest.raises(ValueError, match="k must"):
         NormIndex.of(one).search(one, 0)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [3, 4]), (2, [-1, 9]), (3, [3, 4]), (4, [0, 0])]])
+def test_a_saved_index_outlasts_its_scratch_tables(spark, tmp_path, rows):
+    with pytest.raises(Exception, match="_commit.json"):
+        NormIndex.load(spark, str(tmp_path))
+    with scratch_scope():
+        NormIndex.of(embeddings(spark, rows)).save(str(tmp_path))
+    queries = [(1, [1, 1]), (9, [-2, 0])]
+    found = NormIndex.load(spark, str(tmp_path)).search(embeddings(spark, queries), 2)
+    assert values(found) == plain_top(queries, rows, 2)

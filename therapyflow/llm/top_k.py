@@ -16,13 +16,14 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from therapyflow.llm import tasks
 from therapyflow.llm.text import Runs
 from therapyflow.llm.vectors import as_matrix, length_of, width_of
+from therapyflow.sources.files import COMMIT_NOTE, Location
 from therapyflow.sources.schemas import no_rows
 from therapyflow.sources.scratch import scratch_scope
 
@@ -231,6 +232,19 @@ class NormIndex:
             vectors = keep(ranges.withColumn("shard", shard), "shards")
         return cls(vectors, vectors.agg(F.max("shard") + 1).first()[0] or 0)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NormIndex":
+        """Open what `save` wrote. An unfinished folder is an error."""
+        folder = Location(spark, path)
+        shards = (folder / COMMIT_NOTE).read_note()["shards"]
+        return cls(spark.read.parquet(str(folder / "vectors")), shards)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later searches need not sort it again."""
+        folder = Location(self.vectors.sparkSession, path)
+        self.vectors.write.parquet(str(folder / "vectors"))
+        (folder / COMMIT_NOTE).write_note({"shards": self.shards})
+
     def search(
         self,
         queries: DataFrame,
