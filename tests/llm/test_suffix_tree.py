@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, ordered, words
 from tests.support.frames import values
@@ -167,3 +169,11 @@ def test_an_empty_corpus_knows_no_token(spark):
     scores = model.score(documents(spark, [(1, "two words"), (2, None)]))
     assert values(scores) == [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)]
     assert model.train_tokens == 0 and model.score(documents(spark, [])).isEmpty()
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 2**63, 2**64 - 8]), st.integers(0, 7))))
+def test_hashes_that_differ_only_in_their_low_bits_get_classes_of_their_own(parts):
+    hashes = np.array([high + low for high, low in parts], np.uint64)
+    class_of, members = tree_trunk.classes(hashes)
+    assert hashes[members].tolist() == sorted(set(hashes.tolist()))
+    assert hashes[members[class_of]].tolist() == hashes.tolist()

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +30,31 @@ def schema_of(layout: Layout, key: str = "route") -> str:
     return ", ".join([f"{key} long", *(f"{name} binary" for name in layout)])
 
 
-def send(routes: np.ndarray, layout: Layout, **fields: np.ndarray) -> tasks.Columns:
-    """One row for each of the non-negative `routes`, with its records in their order."""
-    order, used, runs = tasks.by_key(routes)
-    rows = {"route": used}
+def cut(bounds: np.ndarray, layout: Layout, **fields: np.ndarray) -> tasks.Columns:
+    """Records that already stand in the order of their rows, cut at `bounds` without a copy."""
+    rows = {}
     for name, kind in layout.items():
-        values = fields[name].astype(kind, copy=False).take(order)
-        buffers = [None, pa.py_buffer(runs.bounds * values.itemsize), pa.py_buffer(values)]
-        rows[name] = pa.Array.from_buffers(pa.large_binary(), len(used), buffers)
+        values = fields[name].astype(kind, copy=False)
+        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+        rows[name] = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
     return rows
 
 
+def send(routes: np.ndarray, layout: Layout, **fields: np.ndarray) -> tasks.Columns:
+    """One row for each of the non-negative `routes`, with its records in their order."""
+    order, used, bounds = by_route(routes)
+    return {"route": used} | cut(bounds, layout, **{n: fields[n].take(order) for n in layout})
+
+
+def by_route(routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order of records by their routes, the routes in use, and the bounds of each."""
+    routes = routes.astype(np.min_scalar_type(routes.max(initial=0)))
+    order = np.argsort(routes, kind="stable")
+    routes = routes.take(order)
+    starts = np.flatnonzero(np.append(len(routes) > 0, routes[1:] != routes[:-1]))
+    return order, routes[starts].astype(np.int64), np.append(starts, len(routes))
+
+
 def one_row(chosen: np.ndarray, layout: Layout, **fields: np.ndarray) -> tasks.Columns:
     """The `chosen` records as a single row."""
     return {name: [fields[name][chosen].astype(kind).tobytes()] for name, kind in layout.items()}
@@ -52,16 +65,20 @@ def nothing(layout: Layout, key: str = "route") -> tasks.Columns:
 
 
 def received(rows: pa.Table, layout: Layout) -> Fields:
-    """The fields of the records of all `rows`, end to end."""
-    return {
-        name: np.frombuffer(b"".join(map(tasks.joined_bytes, rows[name].chunks)), kind)
-        for name, kind in layout.items()
-    }
+    """The fields of the records of all `rows`, end to end. They must not be changed."""
+    fields = {}
+    for name, kind in layout.items():
+        parts = [tasks.joined_bytes(chunk) for chunk in rows[name].chunks]
+        fields[name] = np.frombuffer(parts[0] if len(parts) == 1 else b"".join(parts), kind)
+    return fields
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """An even deal of 64-bit hashes by their upper half, which needs no division."""
-    return ((hashes >> 32) * buckets >> 32).view(np.int64)
+    found = hashes >> 32
+    found *= buckets
+    found >>= 32
+    return found.view(np.int64)
 
 
 def load_sample(docs: DataFrame, text_bytes: int, share: float) -> DataFrame:
@@ -104,14 +121,17 @@ class Routes:
         return cls(buckets, busy[is_busy], np.append(copies[is_busy], usual))
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.busy)
+    def _copies_by_bucket(self) -> np.ndarray:
+        copies = np.full(self.buckets, self.copies[-1], np.uint32)
+        copies[self.busy] = self.copies[:-1]
+        return copies
 
     def route(self, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        buckets = bucket_of(keys, self.buckets)
-        if self.copies.max() == 1:
-            return buckets
-        return buckets + self.buckets * (salts % self.copies[self._index.get_indexer(buckets)])
+        routes = bucket_of(keys, self.buckets)
+        if self.copies.max() > 1:
+            copy = salts.astype(np.uint32) % self._copies_by_bucket.take(routes)
+            routes += np.int64(self.buckets) * copy
+        return routes
 
     def serve(self, table: DataFrame) -> DataFrame:
         """The rows of each `bucket` of `table`, once for each `route` to it."""

@@ -16,6 +16,7 @@ visits the bucket of its branch and then that of its own counts in the trunk.
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from therapyflow.llm.tree_trunk import (
     Counts,
     Tokens,
     Trunk,
-    classes,
     count_trunk,
     frequent_contexts,
     keyed,
@@ -50,7 +50,9 @@ TRUNK_SHARE = 1e-5
 SCORING_WAVES = 6
 # `variant` is a hash of the text whose last bit says that the id is null.
 DOCUMENT = {"doc_id": "i8", "variant": "i4"}
-QUESTION = DOCUMENT | {"token": "u8", "node": "i4", "added": "f8", "weight": "f8"}
+QUESTION = DOCUMENT | {"token": "u8", "node": "i4", "in_branch": "?"}
+# Most states lie in the trunk, so these travel only for the questions that are `in_branch`.
+BRANCH_TERMS = {"added": "f8", "weight": "f8"}
 SUMS = {"base_score": "f8", "score": "f8", "n_tokens": "u4", "n_known": "u4", "ends": "u4"}
 ANSWER = DOCUMENT | SUMS
 TOTALS = f"doc_id long, variant int, {' double, '.join(SUMS)} double"
@@ -68,22 +70,34 @@ def _scoring_steps(
 ) -> tasks.Columns:
     """Send tokens to their branches. Those without a branch are spread evenly."""
     places, owner = tokens.places[part], tokens.texts.owner[part]
-    steps = tree_branches.steps_of(tokens, places, trunk)
-    of_text = {name: batch[name].to_numpy()[owner] for name in [*DOCUMENT, "salt"]}
-    salts, keys = of_text.pop("salt") + tokens.texts.place[part], steps["branch"].copy()
-    without = np.flatnonzero(trunk.depths[steps["node"]] == trunk.depth)
+    nodes, branches = trunk.descend(tokens, places)
+    salts, keys = batch["salt"].to_numpy().take(owner), branches.copy()
+    salts += places
+    without = np.flatnonzero(trunk.depths.take(nodes) == trunk.depth)
     keys[without] = mix(salts[without].view(np.uint64))
-    return send(routes.route(keys, salts), DOCUMENT | step_layout(trunk.depth), **of_text, **steps)
+    order, used, bounds = routing.by_route(routes.route(keys, salts))
+    owner, *ordered = (values.take(order) for values in (owner, places, nodes, branches))
+    steps = tree_branches.steps_of(tokens, trunk, *ordered)
+    steps |= {name: batch[name].to_numpy().take(owner) for name in DOCUMENT}
+    return {"route": used} | routing.cut(bounds, DOCUMENT | step_layout(trunk.depth), **steps)
 
 
 def _questions(branches: pa.Table, rows: pa.Table, trunk: Trunk, routes: Routes) -> tasks.Columns:
     """Send each token on to its counts in the trunk, with what its branch has to add."""
     if not rows:
-        return routing.nothing(QUESTION)
+        return routing.nothing(QUESTION | BRANCH_TERMS)
     steps = received(rows, DOCUMENT | step_layout(trunk.depth))
     questions = steps | tree_branches.longest_suffixes(branches, steps, trunk)
     salts = (steps["variant"] >> 1) + np.int64(rows["route"][0].as_py())
-    return send(routes.route(steps["token"], salts), QUESTION, **questions)
+    order, used, bounds = routing.by_route(routes.route(steps["token"], salts))
+    asked = {name: questions[name].take(order) for name in QUESTION}
+    in_branch = np.flatnonzero(asked["in_branch"])
+    terms = {name: questions[name].take(order.take(in_branch)) for name in BRANCH_TERMS}
+    return (
+        {"route": used}
+        | routing.cut(bounds, QUESTION, **asked)
+        | routing.cut(in_branch.searchsorted(bounds), BRANCH_TERMS, **terms)
+    )
 
 
 def _document_keys(fields: Fields) -> np.ndarray:
@@ -92,7 +106,10 @@ def _document_keys(fields: Fields) -> np.ndarray:
 
 def _per_document(fields: Fields) -> Fields:
     """The `SUMS` of each document. A field that is left out counts 1 each time."""
-    class_of, members = classes(_document_keys(fields))
+    # Documents are far fewer than tokens, so the hash table starts small and stays in the cache.
+    class_of, different = pd.factorize(_document_keys(fields), size_hint=1)
+    members = np.empty(len(different), np.intp)
+    members[class_of] = np.arange(len(class_of))
     documents = {name: fields[name][members] for name in DOCUMENT}
     return documents | {name: np.bincount(class_of, fields.get(name)) for name in SUMS}
 
@@ -102,14 +119,18 @@ def _answers(stored: pa.Table, rows: pa.Table, trunk: Trunk, groups: int) -> tas
     if not rows:
         return routing.nothing(ANSWER)
     counts, questions, parts = Counts(stored, trunk), received(rows, QUESTION), []
+    added, weights = received(rows, BRANCH_TERMS).values()
     for part in stretches(len(questions["token"])):
         asked = {name: values[part] for name, values in questions.items()}
         seen = counts.of(asked["token"])
         in_root = counts.in_root(seen)
-        in_trunk = counts.chances(asked["token"], asked["node"].astype(np.intp), in_root)
+        chances = counts.chances(asked["token"], asked["node"].astype(np.intp), in_root)
+        at = np.flatnonzero(asked["in_branch"])
+        chances[at] = added[: len(at)] + weights[: len(at)] * chances[at]
+        added, weights = added[len(at) :], weights[len(at) :]
         per_token = {
             "base_score": np.log10(in_root),
-            "score": np.log10(asked["added"] + asked["weight"] * in_trunk),
+            "score": np.log10(chances),
             "n_known": seen > 0,
             "ends": asked["token"] == END,
         }
@@ -232,7 +253,7 @@ class SuffixTreeModel:
                 "route",
                 partitions,
                 lambda known, asked: _questions(known, asked, trunk.value, token_routes.value),
-                schema_of(QUESTION),
+                schema_of(QUESTION | BRANCH_TERMS),
             )
             answers = tasks.map_cogroups(
                 (to_token.serve(self.counts), questions),

@@ -36,13 +36,16 @@ def step_layout(depth: int) -> Layout:
     return PAIR | {f"back_{back}": "u4" for back in range(2, depth + 1)}
 
 
-def steps_of(tokens: Tokens, places: np.ndarray, trunk: Trunk) -> Fields:
+def steps_of(
+    tokens: Tokens, trunk: Trunk, places: np.ndarray, nodes: np.ndarray, branches: np.ndarray
+) -> Fields:
     """The steps of `places`. Older tokens that the branch already tells are blank, to compress."""
-    nodes, branches = trunk.descend(tokens, places)
-    steps = {"branch": branches, "token": tokens.stream[places], "node": nodes}
-    halves, depths = tokens.stream.astype(np.uint32), trunk.depths[nodes]
+    steps = {"branch": branches, "token": tokens.stream.take(places), "node": nodes}
+    halves, depths = tokens.stream.astype(np.uint32), trunk.depths.take(nodes)
+    oldest = places - trunk.depth
     for back in range(2, trunk.depth + 1):
-        steps[f"back_{back}"] = halves[places - back] * (depths < back - 1)
+        steps[f"back_{back}"] = halves[trunk.depth - back :].take(oldest)
+        steps[f"back_{back}"] *= depths < back - 1
     return steps
 
 
@@ -81,20 +84,23 @@ def _training_steps(
     tokens: Tokens, places: np.ndarray, trunk: Trunk, buckets: int
 ) -> tasks.Columns:
     """Send the tokens whose contexts reach beyond the trunk."""
-    steps = steps_of(tokens, places, trunk)
-    has_branch = trunk.depths[steps["node"]] < trunk.depth
-    routes = np.where(has_branch, bucket_of(steps["branch"], buckets), buckets)
-    rows = send(routes, step_layout(trunk.depth), **steps)
-    wanted = rows["route"].searchsorted(buckets)
-    return {name: values[:wanted] for name, values in rows.items()}
+    nodes, branches = trunk.descend(tokens, places)
+    beyond = np.flatnonzero(trunk.depths.take(nodes) < trunk.depth)
+    order, used, bounds = routing.by_route(bucket_of(branches.take(beyond), buckets))
+    order = beyond.take(order)
+    steps = steps_of(tokens, trunk, *(values.take(order) for values in (places, nodes, branches)))
+    return {"route": used} | routing.cut(bounds, step_layout(trunk.depth), **steps)
 
 
 def _telling_pairs(rows: pa.Table, routes: Routes) -> tasks.Columns:
     """Ask the trunk about the tokens that follow a branch at least `TELLING_COUNT` times."""
     steps = received(rows, PAIR)
-    class_of, members = classes(_pair_keys(steps["branch"], steps["token"]))
-    at = members[np.bincount(class_of) >= TELLING_COUNT]
-    pairs = {name: values[at] for name, values in steps.items()}
+    keys = _pair_keys(steps["branch"], steps["token"])
+    different, counts = np.unique(keys, return_counts=True)
+    telling = different[counts >= TELLING_COUNT]
+    members = np.empty(len(telling) + 1, np.intp)
+    members[pd.Index(telling).get_indexer(keys)] = np.arange(len(keys))
+    pairs = {name: values[members[:-1]] for name, values in steps.items()}
     return send(routes.route(pairs["token"], pairs["branch"].view(np.int64)), PAIR, **pairs)
 
 
@@ -112,7 +118,8 @@ def _grown(rows: pa.Table, told: pa.Table, trunk: Trunk, min_divergence: float)
     if not told:
         return routing.nothing(NODE | FOLLOWER, "bucket")
     steps, replies = received(rows, step_layout(trunk.depth)), received(told, REPLY)
-    walk = _Walk(steps, np.flatnonzero(pd.Index(steps["branch"]).isin(replies["branch"])), trunk)
+    is_told = pd.Index(pd.unique(replies["branch"])).get_indexer(steps["branch"]) >= 0
+    walk = _Walk(steps, np.flatnonzero(is_told), trunk)
     replied = pd.Index(_pair_keys(replies["branch"], replies["token"])).get_indexer(walk.pairs())
     chances, reached = np.empty(len(steps["node"])), np.full(len(steps["node"]), -1)
     chances[walk.places] = np.append(replies["chance"], 1.0)[replied]
@@ -201,15 +208,17 @@ def grow_branches(
 def longest_suffixes(branches: pa.Table, steps: Fields, trunk: Trunk) -> Fields:
     """Find the longest retained suffix of each step, in the `branches` of its bucket or the trunk.
 
-    The probability of its token there is `added` plus `weight` times that in the trunk's `node`.
+    If it lies `in_branch`, the probability of the token there is `added` plus `weight` times that
+    in the trunk's `node`. Otherwise it is that node itself.
     """
     stored = received(branches, NODE | FOLLOWER)
     node_index, pair_index = pd.Index(stored["context"]), pd.Index(stored["pair"])
-    counts_or_zero, states = np.append(stored["count"], 0), trunk.states[steps["node"]]
-    added, weights = np.zeros(len(states)), np.ones(len(states))
-    added_so_far, weights_so_far = added.copy(), weights.copy()
+    counts_or_zero, states = np.append(stored["count"], 0), trunk.states.take(steps["node"])
+    in_branch = np.zeros(len(states), bool)
+    added, weights = np.empty((2, len(states)))
     met = node_index.get_indexer(steps["branch"])
     walk = _Walk(steps, np.flatnonzero(met >= 0), trunk)
+    added_so_far, weights_so_far = np.zeros(len(states)), np.ones(len(states))
     while walk:
         places, met = walk.places, met[np.flatnonzero(met >= 0)]
         counts = counts_or_zero[pair_index.get_indexer(walk.pairs())]
@@ -218,7 +227,8 @@ def longest_suffixes(branches: pa.Table, steps: Fields, trunk: Trunk) -> Fields:
         weights_so_far[places] *= different / totals
         at = places[np.flatnonzero(stored["retained"][met])]
         states[at], added[at], weights[at] = steps["node"][at], added_so_far[at], weights_so_far[at]
+        in_branch[at] = True
         walk.advance()
         met = node_index.get_indexer(walk.contexts)
         walk.keep(met >= 0)
-    return {"node": states, "added": added, "weight": weights}
+    return {"node": states, "in_branch": in_branch, "added": added, "weight": weights}

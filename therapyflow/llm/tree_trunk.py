@@ -37,12 +37,34 @@ def keyed(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return hashes + numbers.astype(np.uint64) * 0x9E3779B97F4A7C15
 
 
-def classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each key, and the place of one member of each class."""
-    class_of, different = pd.factorize(keys)
-    members = np.empty(len(different), np.intp)
-    members[class_of] = np.arange(len(keys))
-    return class_of, members
+def sorted_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts `hashes`, and for each place in it whether a new hash begins there.
+
+    Sorting values is several times faster than sorting places or filling a large hash table, so
+    each place rides in the low bits of its hash. The rare hashes that differ only there are put
+    right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        order, hashes = order[mended], hashes[mended]
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = hashes[1:] != hashes[:-1]
+    return order, is_first
+
+
+def classes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each hash, and the place of one member of each class."""
+    order, is_first = sorted_runs(hashes)
+    class_of = np.empty(len(hashes), np.intp)
+    class_of[order] = np.cumsum(is_first) - 1
+    return class_of, order.take(np.flatnonzero(is_first))
 
 
 def stretches(size: int) -> Iterator[slice]:
@@ -75,7 +97,7 @@ class Tokens:
         self.stream = np.insert(hash_words(words), np.repeat(texts.bounds, depth), END)
         self.texts = Runs.of_sizes(texts.sizes + 1)
         self.places = np.arange(depth, depth + self.texts.bounds[-1])
-        self.places += (depth - 1) * self.texts.owner
+        self.places += np.repeat((depth - 1) * np.arange(len(batch)), self.texts.sizes)
 
     def longer_contexts(self, contexts: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
         """Extend the contexts of `places` to `depth` tokens. That of one token is its hash."""
@@ -231,10 +253,12 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float) -> Trun
     return Trunk(max_depth, contexts, pd.Index(contexts).get_indexer(parents).astype(np.int32))
 
 
-def _summed(token: np.ndarray, node: np.ndarray, count: np.ndarray | None) -> Fields:
-    """One entry per token and node. Without `count`, each counts 1."""
-    class_of, members = classes(keyed(token, node))
-    return {"token": token[members], "node": node[members], "count": np.bincount(class_of, count)}
+def _summed(token: np.ndarray, node: np.ndarray, count: np.ndarray) -> Fields:
+    """One entry per token and node."""
+    order, is_first = sorted_runs(keyed(token, node))
+    equal = Runs(np.append(np.flatnonzero(is_first), len(order)))
+    members = order.take(equal.bounds[:-1])
+    return {"token": token[members], "node": node[members], "count": equal.sums(count.take(order))}
 
 
 def _batch_entries(tokens: Tokens, part: slice, trunk: Trunk, routes: Routes) -> tasks.Columns:
@@ -245,13 +269,15 @@ def _batch_entries(tokens: Tokens, part: slice, trunk: Trunk, routes: Routes) ->
     """
     places = tokens.places[part]
     hashes, (nodes, _) = tokens.stream[places], trunk.descend(tokens, places)
-    codes, different = pd.factorize(hashes)
+    different, in_root = np.unique(hashes, return_counts=True)
     deep = np.flatnonzero(nodes != ROOT)
-    keys, counts = np.unique(codes[deep] << 32 | nodes[deep], return_counts=True)
+    order, is_first = sorted_runs(keyed(hashes, nodes).take(deep))
+    starts = np.flatnonzero(is_first)
+    members = deep.take(order.take(starts))
     entries = {
-        "token": np.append(different, different[keys >> 32]),
-        "node": np.append(np.full(len(different), ROOT), keys.astype(np.int32)),
-        "count": np.append(np.bincount(codes), counts),
+        "token": np.append(different, hashes.take(members)),
+        "node": np.append(np.full(len(different), ROOT), nodes.take(members)),
+        "count": np.append(in_root, np.diff(starts, append=len(deep))),
     }
     salts = trunk.stems[entries["node"]]
     return send(routes.route(entries["token"], salts), BATCH_ENTRY, **entries)
