@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.test_top_k import INFINITY, NAN, embeddings
 from tests.support.frames import values
 from therapyflow.llm import whitening
-from therapyflow.llm.whitening import Whitening, leading_eigenpairs
+from therapyflow.llm.whitening import Covariance, Whitening, leading_eigenpairs
 
 SIZE = 200
 SPECTRA = {
@@ -77,3 +77,12 @@ def test_without_variance_there_are_no_axes(spark, vectors):
     whitened = model.apply(rows)
     assert values(whitened, "whitened") == [(vector and [],) for vector in vectors]
     assert model.identity_error(whitened) == 0
+
+
+@pytest.mark.parametrize(("entry", "stored_bytes"), [(2**24, 8), (2**24 + 1, 16), (1e100, 16)])
+def test_entries_are_stored_in_32_bits_only_if_nothing_is_lost(spark, entry, stored_bytes):
+    matrix = np.array([[entry, 0.5], [2**24 - 3, -1], [2**24 - 1, 7]], float)
+    rows = embeddings(spark, list(enumerate(matrix.tolist())), "double")
+    covariance = Covariance.of(rows, "embedding")
+    assert values(covariance.packed.select(F.length("entries"))) == [(stored_bytes,)] * 3
+    assert covariance.times(np.eye(2)) == pytest.approx(np.cov(matrix.T, bias=True), rel=1e-12)

@@ -9,7 +9,7 @@ residual of each wanted eigenpair certifies it.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from itertools import count
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from therapyflow.llm import tasks
+from therapyflow.llm import routing, tasks
 from therapyflow.llm.documents import unwrap, wrap
 from therapyflow.llm.text import Runs
 from therapyflow.llm.vectors import as_matrix, length_of
@@ -43,23 +43,31 @@ class Covariance:
     """The covariance of `size` stored vectors, with divisor `size`, as something to multiply by."""
 
     packed: DataFrame
+    entry_type: str
     size: int
     sums: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Covariance":
-        """Store each usable vector as bytes, which the many passes read without conversion."""
+        """Store each usable vector as bytes, which the many passes read without parsing.
+
+        Entries take 32 bits if that loses nothing of any of them. All arithmetic is in doubles.
+        """
         vectors = rows.select(F.col(column).cast("array<double>").alias("vector"))
         vectors = vectors.where(length_of(F.col("vector")).isNotNull())
         widest = F.greatest(F.max(F.size("vector")), F.lit(1))
-        size, width = vectors.agg(F.count("*"), widest).first()
+        needs_doubles = F.bool_or(F.col("vector").cast("array<float>") != F.col("vector"))
+        size, width, is_wide = vectors.agg(F.count("*"), widest, needs_doubles).first()
+        entry_type = "f8" if is_wide else "f4"
 
         def pack(batch: pa.RecordBatch) -> tasks.Columns:
-            return {"entries": [row.tobytes() for row in as_matrix(batch["vector"], width)]}
+            entries = as_matrix(batch["vector"], width).ravel()
+            bounds = width * np.arange(len(batch) + 1)
+            return routing.cut(bounds, {"entries": entry_type}, entries=entries)
 
         packed = tasks.store(tasks.map_batches(vectors, pack, "entries binary"), "vectors")
-        uncentred = cls(packed, size, np.zeros(width))
-        return cls(packed, size, uncentred._total(lambda centred: centred.sum(axis=0)))
+        uncentred = cls(packed, entry_type, size, np.zeros(width))
+        return replace(uncentred, sums=uncentred._total(lambda centred: centred.sum(axis=0)))
 
     def times(self, block: np.ndarray) -> np.ndarray:
         return self._total(lambda centred: centred.T @ (centred @ block)) / max(self.size, 1)
@@ -69,13 +77,13 @@ class Covariance:
 
     def _total(self, measure: Product) -> np.ndarray:
         """One pass: the sum of `measure` over batches of centred vectors."""
-        mean = self.sums / max(self.size, 1)
+        mean, entry_type = self.sums / max(self.size, 1), self.entry_type
         nothing = np.array(measure(np.empty((0, len(mean)))))
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             total = nothing
             for batch in batches:
-                entries = np.frombuffer(tasks.joined_bytes(batch["entries"]))
+                entries = np.frombuffer(tasks.joined_bytes(batch["entries"]), entry_type)
                 total = total + measure(entries.reshape(-1, len(mean)) - mean)
             yield {"place": np.arange(total.size), "value": total.ravel()}
 
