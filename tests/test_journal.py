@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import duckdb
+import pyarrow.compute as pc
 import pytest
 
 from tests.support.frames import assert_same, table, values
@@ -98,3 +99,9 @@ def test_the_restatement_leads_to_the_current_ledger_as_in_plain_sql(spark, data
         wanted = database.sql(LEDGER_RESTATEMENT_SQL).to_arrow_table()
     assert set(wanted["entry_type"].to_pylist()) == {"booking", "reversal", "correction"}
     assert_same(journal, wanted)
+
+
+def test_the_restatement_of_dirty_tables_balances_to_their_ledger(spark, odd_dir, odd_expected):
+    ledger = odd_expected["sales_ledger"].drop_columns("national_cents")
+    journal = sales_ledger_restatement(spark, odd_dir)
+    assert_same(balances(journal), ledger.filter(pc.field("sales_cents") != 0))

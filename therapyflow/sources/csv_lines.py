@@ -1,7 +1,7 @@
 """Tolerant reading of CSV files: every line is either loaded or set aside as it is written.
 
-Any task can judge a line, and a broken one cannot swallow those after it. Where values may hold line
-breaks, the lines of each sound record are joined first and then count as one.
+Any task can judge a line, and a broken one cannot swallow those after it. Where values may hold
+line breaks, the lines of each sound record are joined first and then count as one.
 """
 
 from collections.abc import Collection
