@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, lower, numbered, ordered, words
 from tests.support.frames import values
-from therapyflow.llm import suffix_tree, tree_trunk
-from therapyflow.llm.routing import Routes, received
+from therapyflow.llm import suffix_tree, tree_branches, tree_trunk
+from therapyflow.llm.routing import Routes
 from therapyflow.llm.suffix_tree import SuffixTreeModel
-from therapyflow.llm.tree_branches import NODE
 from therapyflow.sources.scratch import scratch_scope
 
 END = " "
@@ -48,12 +49,15 @@ class PlainTree:
         if not context:
             return (count + 1) / (total + len(self.counts[()]) + 1)
         different = len(self.counts[context]) - (left_out and not count)
-        return (max(count - 1, 0) + different * self.chance(token, context[1:], left_out)) / total
+        shorter = context[1:] if left_out else self.state(context[1:])
+        return (max(count - 1, 0) + different * self.chance(token, shorter, left_out)) / total
+
+    def state(self, history: tuple) -> tuple:
+        return history if history in self.states else self.state(history[1:])
 
     def sums(self, texts: list[str | None]) -> tuple:
         found = [step for text in texts for step in steps(text)]
-        suffixes = ([history[dropped:] for dropped in range(DEPTH + 1)] for history, _ in found)
-        states = [next(filter(self.states.__contains__, options)) for options in suffixes]
+        states = [self.state(history) for history, _ in found]
         tokens = [token for _, token in found]
         return (
             len(tokens),
@@ -70,11 +74,6 @@ def phrases(seed: int) -> str:
     return " ".join(draw.choice([*known, f"w{draw.randrange(400)}"]) for _ in range(30))
 
 
-def retained_count(model: SuffixTreeModel) -> int:
-    nodes = received(model.branches.toArrow(), NODE)
-    return model.trunk.retained.sum() + nodes["retained"].sum()
-
-
 def assert_plain_scores(spark, model: SuffixTreeModel, plain: PlainTree, rows: list[tuple]) -> list:
     found = values(model.score(documents(spark, rows)))
     expected = ordered((doc_id, *plain.sums([text])) for doc_id, text, _ in rows)
@@ -94,7 +93,7 @@ def test_scores_equal_those_of_a_plain_tree(spark, trunk_share):
     docs = documents(spark, training).repartition(3)
     model = SuffixTreeModel.train(docs, DEPTH, trunk_share, MIN_DIVERGENCE)
     assert model.train_tokens == plain.totals[()]
-    assert retained_count(model) == len(plain.states) - 1
+    assert model.states == len(plain.states) - 1
 
     shuffled = " ".join(sorted(words(phrases(500))))
     rows = numbered([phrases(500), shuffled, "never seen"], first=500) + ODD_ROWS
@@ -114,24 +113,45 @@ def test_a_rare_context_is_retained_in_a_corpus_of_several_waves(spark, monkeypa
     unseen = ["hocus pocus", "hocus tea", *map(phrases, range(7000, 7040))]
     monkeypatch.setattr(suffix_tree, "ROUTE_BYTES", sum(map(len, unseen)) // (2 * routes))
     assert_plain_scores(spark, model, plain, numbered(unseen))
-    assert retained_count(model) == len(plain.states) - 1
+    assert model.states == len(plain.states) - 1
 
 
 def test_a_heavy_branch_is_split_over_buckets_by_its_older_tokens(spark):
     texts = [f"a{number % 300} hub b{number % 300}" for number in range(1500)]
     plain = PlainTree(texts)
     model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH, trunk_share=1.0)
-    loads = [np.frombuffer(row.total, NODE["total"]).sum() for row in model.branches.collect()]
-    assert ("a7", "hub") in plain.states and retained_count(model) == len(plain.states) - 1
+    tokens = tree_trunk.Tokens(pa.array(texts), DEPTH)
+    trunk = replace(model.frequent.trunk, depth=DEPTH)
+    buckets = suffix_tree.BRANCH_BUCKETS_PER_ROUTE * model.buckets
+    sent = tree_branches._training_steps(tokens, tokens.places, trunk, buckets)
+    loads = [len(np.frombuffer(row, np.uint64)) for row in sent["token"].to_pylist()]
+    assert ("a7", "hub") in plain.states and model.states == len(plain.states) - 1
     assert max(loads) < plain.totals[("hub",)] / 2
     assert_plain_scores(spark, model, plain, numbered(["a7 hub b7", "a7 hub b8", "hub b7"]))
 
 
+def test_the_terms_of_a_common_ending_are_spread_over_buckets(spark):
+    texts = [f"a{number % 400} bye" for number in range(2400)] + ["bye now " * 2000]
+    model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH, trunk_share=1.0)
+    sizes = [len(row.gram) for row in model.terms.collect()]
+    assert max(sizes) < 1.5 * sum(sizes) / model.buckets
+    assert_plain_scores(spark, model, PlainTree(texts), numbered(["a7 bye", "a7 bye now", "bye"]))
+
+
+@pytest.mark.parametrize("max_depth", [1, 5])
+def test_the_probabilities_of_all_possible_texts_add_up_to_one(spark, max_depth):
+    training = ["", "a", "a b", "b a"] * 50 + ["b"] * 9
+    model = SuffixTreeModel.train(documents(spark, numbered(training)), max_depth, 0.1)
+    texts = [" ".join(text) for size in range(9) for text in product("ab?", repeat=size)]
+    scores = values(model.score(documents(spark, numbered(texts))), "score")
+    assert 0.999 < sum(10**score for (score,) in scores) < 1 + 1e-9
+
+
 def test_a_full_trunk_and_a_text_of_several_stretches_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(tree_trunk, "MAX_NODES", 5)
     texts = [*map(phrases, range(50)), "tick tock " * (tree_trunk.TOKENS_AT_ONCE // 2 + 9)]
     model = SuffixTreeModel.train(documents(spark, numbered(texts)), DEPTH)
-    assert len(model.trunk.contexts) == 1 + 5
+    assert len(model.frequent.trunk.contexts) == 1 + 5
     assert_plain_scores(spark, model, PlainTree(texts), numbered(texts[-3:]))
 
 

@@ -64,6 +64,13 @@ def nothing(layout: Layout, key: str = "route") -> tasks.Columns:
     return dict.fromkeys([key, *layout], [])
 
 
+def stacked(layout: Layout, *parts: tasks.Columns) -> tasks.Columns:
+    """Rows with different kinds of record. Each is empty in the fields that its kind lacks."""
+    empty = pa.scalar(b"", pa.large_binary())
+    filled = [dict.fromkeys(layout, pa.repeat(empty, len(part["route"]))) | part for part in parts]
+    return {name: pa.chunked_array([part[name] for part in filled]) for name in ["route", *layout]}
+
+
 def received(rows: pa.Table, layout: Layout) -> Fields:
     """The fields of the records of all `rows`, end to end. They must not be changed."""
     fields = {}

@@ -5,14 +5,16 @@ node of the tree is a context, the last few tokens; its parent lacks the oldest
 however rare, is retained if its next-token distribution diverges from its parent's. Each token is
 scored in the state of the longest retained suffix of the text before it.
 
-Distributions are smoothed along the path to the root. Every token seen after a context gives up one
-count, which is shared out as in the parent. The root adds one to the count of every token, and of
-one more that stands for all unknown ones.
+Distributions are smoothed along the retained suffixes of a state. Every token seen after its context
+gives up one count, which is shared out as in the next shorter state. The root adds one to the count
+of every token, and of one more that stands for all unknown ones. The test for divergence comes
+before any context is dropped, and so smooths along all suffixes.
 
-The tree is held in two tables, see `tree_trunk` and `tree_branches`. To be scored, a token first
-visits the bucket of its branch and then that of its own counts in the trunk.
+The tree is grown in two parts, see `tree_trunk` and `tree_branches`, and kept as the additive terms
+of `tree_terms`. To be scored, each token visits one bucket of these.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,83 +23,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from therapyflow.llm import routing, tasks, tree_branches
+from therapyflow.llm import routing, tasks
 from therapyflow.llm.documents import plain_documents, repeated
 from therapyflow.llm.routing import Fields, Routes, in_waves, load_sample, received, schema_of, send
-from therapyflow.llm.text import mix
-from therapyflow.llm.tree_branches import BRANCHES, grow_branches, step_layout
+from therapyflow.llm.text import Runs, mix
+from therapyflow.llm.tree_branches import grow_branches
+from therapyflow.llm.tree_terms import TERMS, FrequentGrams, file_terms, look_up
 from therapyflow.llm.tree_trunk import (
-    COUNTS,
-    END,
     ROOT,
-    Counts,
     Tokens,
     Trunk,
     count_trunk,
     frequent_contexts,
     keyed,
     map_tokens,
-    stretches,
     token_hashes,
 )
 from therapyflow.sources.files import COMMIT_NOTE, Location
 from therapyflow.sources.scratch import scratch_scope
 
-# The text whose tokens make up one bucket of the trunk's counts, or one route to it.
+# The text whose tokens make up one bucket of counts or terms, or one route to it.
 ROUTE_BYTES = 12 * 2**20
 BRANCH_BUCKETS_PER_ROUTE = 3
 TRUNK_SHARE = 1e-5
-SCORING_WAVES = 6
+SCORING_WAVES = 3
 # `variant` is a hash of the text whose last bit says that the id is null.
 DOCUMENT = {"doc_id": "i8", "variant": "i4"}
-QUESTION = DOCUMENT | {"token": "u8", "node": "i4", "in_branch": "?"}
-# Most states lie in the trunk, so these travel only for the questions that are `in_branch`.
-BRANCH_TERMS = {"added": "f8", "weight": "f8"}
-SUMS = {"base_score": "f8", "score": "f8", "n_tokens": "u4", "n_known": "u4", "ends": "u4"}
+# A document is named once for all its consecutive `lookups` on a route.
+VISIT = {"visitor_id": "i8", "visitor_variant": "i4", "lookups": "u4"}
+SUMS = {"base": "f8", "gain": "f8", "n_tokens": "u4", "n_known": "u4", "ends": "u4"}
 ANSWER = DOCUMENT | SUMS
 TOTALS = f"doc_id long, variant int, {' double, '.join(SUMS)} double"
-TRUNK_ARRAYS = ["parents", "retained", "totals", "different"]
+SIZES = ["buckets", "train_tokens", "vocabulary", "states"]
 
 
 def _branches(batch: pa.Array, trunk: Trunk) -> np.ndarray:
     tokens = Tokens(batch, trunk.depth)
-    nodes, branches = trunk.descend(tokens, tokens.places)
-    return branches[trunk.depths[nodes] < trunk.depth]
+    return trunk.descend(tokens, tokens.stops()[0])[1]
 
 
-def _scoring_steps(
-    batch: pa.RecordBatch, tokens: Tokens, part: slice, trunk: Trunk, routes: Routes
+def _frequent_sums(
+    frequent: FrequentGrams, nodes: np.ndarray, owner: np.ndarray, n_tokens: int
+) -> Fields:
+    """The `SUMS` of each text over the grams in the trunk. Stops past `n_tokens` follow an end."""
+    bases, size = frequent.base.take(nodes), owner.max() + 1
+    return {
+        "base": np.bincount(owner, bases),
+        "gain": np.bincount(owner, frequent.gain.take(nodes)),
+        "n_tokens": np.bincount(owner[:n_tokens]),
+        "n_known": np.bincount(owner, bases > 0),
+        "ends": np.bincount(owner[n_tokens:], minlength=size),
+    }
+
+
+def _visits(
+    batch: pa.RecordBatch, tokens: Tokens, part: slice, frequent: FrequentGrams, routes: Routes
 ) -> tasks.Columns:
-    """Send tokens to their branches. Those without a branch are spread evenly."""
-    places, owner = tokens.places[part], tokens.texts.owner[part]
-    nodes, branches = trunk.descend(tokens, places)
-    salts, keys = batch["salt"].to_numpy().take(owner), branches.copy()
-    salts += places
-    without = np.flatnonzero(trunk.depths.take(nodes) == trunk.depth)
-    keys[without] = mix(salts[without].view(np.uint64))
-    order, used, bounds = routing.by_route(routes.route(keys, salts))
-    owner, *ordered = (values.take(order) for values in (owner, places, nodes, branches))
-    steps = tree_branches.steps_of(tokens, trunk, *ordered)
-    steps |= {name: batch[name].to_numpy().take(owner) for name in DOCUMENT}
-    return {"route": used} | routing.cut(bounds, DOCUMENT | step_layout(trunk.depth), **steps)
-
-
-def _questions(branches: pa.Table, rows: pa.Table, trunk: Trunk, routes: Routes) -> tasks.Columns:
-    """Send each token on to its counts in the trunk, with what its branch has to add."""
-    if not rows:
-        return routing.nothing(QUESTION | BRANCH_TERMS)
-    steps = received(rows, DOCUMENT | step_layout(trunk.depth))
-    questions = steps | tree_branches.longest_suffixes(branches, steps, trunk)
-    salts = (steps["variant"] >> 1) + np.int64(rows["route"][0].as_py())
-    order, used, bounds = routing.by_route(routes.route(steps["token"], salts))
-    asked = {name: questions[name].take(order) for name in QUESTION}
-    in_branch = np.flatnonzero(asked["in_branch"])
-    terms = {name: questions[name].take(order.take(in_branch)) for name in BRANCH_TERMS}
-    return (
+    """Send the rare grams of a stretch to their buckets, and the sums of the others to any."""
+    places, owner = tokens.stops(part)
+    nodes, branches = frequent.trunk.descend(tokens, places)
+    ids, variants, salts = (batch[name].to_numpy() for name in [*DOCUMENT, "salt"])
+    sums = _frequent_sums(frequent, nodes, owner, part.stop - part.start)
+    texts = np.flatnonzero(sums["n_tokens"])
+    sums = {name: x[texts] for name, x in (sums | {"doc_id": ids, "variant": variants}).items()}
+    finished = send(routing.bucket_of(salts[texts].view(np.uint64), routes.buckets), ANSWER, **sums)
+
+    order, used, bounds = routing.by_route(routes.route(branches, salts.take(owner) + places))
+    owner, places, nodes, branches = (x.take(order) for x in (owner, places, nodes, branches))
+    is_first = np.append(True, owner[1:] != owner[:-1])
+    is_first[bounds[:-1]] = True
+    starts = np.flatnonzero(is_first)
+    visits = ids[owner[starts]], variants[owner[starts]], np.diff(starts, append=len(owner))
+    older = frequent.older_tokens(tokens, places, nodes)
+    asking = (
         {"route": used}
-        | routing.cut(bounds, QUESTION, **asked)
-        | routing.cut(in_branch.searchsorted(bounds), BRANCH_TERMS, **terms)
+        | routing.cut(bounds, frequent.lookup_layout, branch=branches, **older)
+        | routing.cut(starts.searchsorted(bounds), VISIT, **dict(zip(VISIT, visits)))
     )
+    return routing.stacked(frequent.lookup_layout | VISIT | ANSWER, asking, finished)
 
 
 def _document_keys(fields: Fields) -> np.ndarray:
@@ -105,55 +108,50 @@ def _document_keys(fields: Fields) -> np.ndarray:
 
 
 def _per_document(fields: Fields) -> Fields:
-    """The `SUMS` of each document. A field that is left out counts 1 each time."""
-    # Documents are far fewer than tokens, so the hash table starts small and stays in the cache.
-    class_of, different = pd.factorize(_document_keys(fields), size_hint=1)
+    class_of, different = pd.factorize(_document_keys(fields))
     members = np.empty(len(different), np.intp)
     members[class_of] = np.arange(len(class_of))
     documents = {name: fields[name][members] for name in DOCUMENT}
-    return documents | {name: np.bincount(class_of, fields.get(name)) for name in SUMS}
+    return documents | {name: np.bincount(class_of, fields[name]) for name in SUMS}
 
 
-def _answers(stored: pa.Table, rows: pa.Table, trunk: Trunk, groups: int) -> tasks.Columns:
-    """Send each document's sums over the tokens of one route to one of `groups` of documents."""
+def _answers(terms: pa.Table, rows: pa.Table, layout: routing.Layout, groups: int) -> tasks.Columns:
+    """Send each document's sums over the grams of one route to one of `groups` of documents."""
     if not rows:
         return routing.nothing(ANSWER)
-    counts, questions, parts = Counts(stored, trunk), received(rows, QUESTION), []
-    added, weights = received(rows, BRANCH_TERMS).values()
-    for part in stretches(len(questions["token"])):
-        asked = {name: values[part] for name, values in questions.items()}
-        seen = counts.of(asked["token"])
-        in_root = counts.in_root(seen)
-        chances = counts.chances(asked["token"], asked["node"].astype(np.intp), in_root)
-        at = np.flatnonzero(asked["in_branch"])
-        chances[at] = added[: len(at)] + weights[: len(at)] * chances[at]
-        added, weights = added[len(at) :], weights[len(at) :]
-        per_token = {
-            "base_score": np.log10(in_root),
-            "score": np.log10(chances),
-            "n_known": seen > 0,
-            "ends": asked["token"] == END,
-        }
-        parts.append(_per_document(asked | per_token))
-    sums = {name: np.concatenate([part[name] for part in parts]) for name in ANSWER}
+    *documents, lookups = received(rows, VISIT).values()
+    found = dict.fromkeys(SUMS, np.zeros_like(lookups)) | dict(zip(DOCUMENT, documents))
+    found |= look_up(terms, received(rows, layout), Runs.of_sizes(lookups))
+    finished = received(rows, ANSWER)
+    sums = _per_document({name: np.append(found[name], finished[name]) for name in ANSWER})
     return send(routing.bucket_of(mix(_document_keys(sums)), groups), ANSWER, **sums)
 
 
-def _per_row(totals: DataFrame) -> DataFrame:
-    """Repeats of one row were added up. Each brought one end, so they can be told apart again."""
+def _per_row(totals: DataFrame, unknown: float) -> DataFrame:
+    """Repeats of one row were added up. Each brought one end, so they can be told apart again.
+
+    Bases count from `unknown`, the logarithm of the probability of a token that was never seen.
+    """
+    own = {name: F.col(name) / F.col("ends") for name in SUMS}
+    base_score = own["base"] + unknown * own["n_tokens"]
     return repeated(totals, F.col("ends")).select(
         F.when(F.col("variant") % 2 == 0, F.col("doc_id")).alias("doc_id"),
-        *[(F.col(n) / F.col("ends")).cast("long").alias(n) for n in ("n_tokens", "n_known")],
-        *[(F.col(name) / F.col("ends")).alias(name) for name in ("base_score", "score")],
+        *[own[name].cast("long").alias(name) for name in ("n_tokens", "n_known")],
+        base_score.alias("base_score"),
+        (base_score + own["gain"]).alias("score"),
     )
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    trunk: Trunk
+    """A tree of `states` retained contexts, from `train_tokens` with a `vocabulary` of so many."""
+
+    frequent: FrequentGrams
+    terms: DataFrame
     buckets: int
-    counts: DataFrame
-    branches: DataFrame
+    train_tokens: int
+    vocabulary: int
+    states: int
 
     @classmethod
     def train(
@@ -177,45 +175,44 @@ class SuffixTreeModel:
         buckets = tasks.groups_for(docs.sparkSession, size, ROUTE_BYTES)
         branch_buckets = BRANCH_BUCKETS_PER_ROUTE * buckets
         share = min(trunk_share, 1 / branch_buckets)
-        with scratch_scope():
+        with scratch_scope() as keep:
             sample = load_sample(docs, size, share)
             trunk = frequent_contexts(sample, max_depth, share)
             to_token = Routes.balanced(sample, token_hashes, buckets, buckets)
-        trunk, counts = count_trunk(docs, trunk, to_token, min_divergence)
-        branches = grow_branches(docs, trunk, counts, to_token, branch_buckets, min_divergence)
-        return cls(trunk, buckets, counts, branches)
+            trunk, counts = count_trunk(docs, trunk, to_token, min_divergence)
+            grown = grow_branches(docs, trunk, counts, to_token, branch_buckets, min_divergence)
+            terms = file_terms(trunk, counts, grown, to_token, tasks.partition_count(docs))
+            terms = tasks.store(terms, "terms", keep)
+        states = trunk.retained.sum() + (terms.agg(F.sum("states")).first()[0] or 0)
+        sizes = map(int, (buckets, trunk.totals[ROOT], trunk.different[ROOT], states))
+        return cls(FrequentGrams.of(trunk, terms), terms.drop("frequent", "states"), *sizes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
-        """Read the trunk that `save` wrote; counts and branches stay in their tables.
+        """Read the trunk that `save` wrote; all other terms stay in their table.
 
         An unfinished folder is an error.
         """
         folder = Location(spark, path)
         note = (folder / COMMIT_NOTE).read_note()
         nodes = spark.read.parquet(str(folder / "nodes")).toArrow().sort_by("node")
-        arrays = {name: nodes[name].to_numpy() for name in TRUNK_ARRAYS}
+        contexts, parents, *sums = (column.to_numpy() for column in nodes.drop("node").columns)
         return cls(
-            Trunk(note["depth"], nodes["context"].to_numpy().view(np.uint64), **arrays),
-            note["buckets"],
-            spark.read.schema(COUNTS).parquet(str(folder / "counts")),
-            spark.read.schema(BRANCHES).parquet(str(folder / "branches")),
+            FrequentGrams(Trunk(note["longest_gram"], contexts.view(np.uint64), parents), *sums),
+            spark.read.schema(TERMS).parquet(str(folder / "terms")),
+            *(note[name] for name in SIZES),
         )
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, so that later applications can score with it."""
-        spark, trunk = self.counts.sparkSession, self.trunk
+        spark, trunk = self.terms.sparkSession, self.frequent.trunk
         folder = Location(spark, path)
-        self.counts.write.parquet(str(folder / "counts"))
-        self.branches.write.parquet(str(folder / "branches"))
+        self.terms.write.parquet(str(folder / "terms"))
         nodes = {"node": np.arange(len(trunk.parents)), "context": trunk.contexts.view(np.int64)}
-        nodes |= {name: getattr(trunk, name) for name in TRUNK_ARRAYS}
+        nodes |= {"parent": trunk.parents, "base": self.frequent.base, "gain": self.frequent.gain}
         spark.createDataFrame(pa.table(nodes)).write.parquet(str(folder / "nodes"))
-        (folder / COMMIT_NOTE).write_note({"depth": trunk.depth, "buckets": self.buckets})
-
-    @property
-    def train_tokens(self) -> int:
-        return int(self.trunk.totals[ROOT])
+        sizes = {name: getattr(self, name) for name in SIZES}
+        (folder / COMMIT_NOTE).write_note({"longest_gram": trunk.depth} | sizes)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known` of them and two log10 probabilities of its text.
@@ -223,18 +220,18 @@ class SuffixTreeModel:
         `score` is that of the tree and `base_score` that of its root alone. A null or empty text
         has only its end. Repeated rows, and rows with equal or null ids, each get their own result.
         """
-        spark, depth = docs.sparkSession, self.trunk.depth
+        spark, layout = docs.sparkSession, self.frequent.lookup_layout
         docs = plain_documents(docs)
         size = tasks.text_bytes(docs)
         groups = tasks.groups_for(spark, size, ROUTE_BYTES)
-        trunk = spark.sparkContext.broadcast(self.trunk)
-        finer = [BRANCH_BUCKETS_PER_ROUTE * number for number in (self.buckets, groups)]
+        frequent = spark.sparkContext.broadcast(self.frequent)
         # What is hot in these texts may have been rare in training, so their own loads count.
         with scratch_scope():
-            sample = load_sample(docs, size, min(TRUNK_SHARE, 1 / finer[1]))
-            to_token = Routes.balanced(sample, token_hashes, self.buckets, groups)
-            to_branch = Routes.balanced(sample, lambda some: _branches(some, trunk.value), *finer)
-        branch_routes, token_routes = map(spark.sparkContext.broadcast, (to_branch, to_token))
+            sample = load_sample(docs, size, min(TRUNK_SHARE, 1 / groups))
+            to_terms = Routes.balanced(
+                sample, lambda some: _branches(some, frequent.value.trunk), self.buckets, groups
+            )
+        routes = spark.sparkContext.broadcast(to_terms)
         variant = F.shiftleft(F.hash("text"), 1) + F.isnull("doc_id").cast("int")
         rows = docs.withColumns({"doc_id": F.zeroifnull("doc_id"), "variant": variant})
         # The partition id sends the repeats of one row along different routes.
@@ -242,24 +239,17 @@ class SuffixTreeModel:
 
         def score_wave(wave: int, waves: int, partitions: int) -> DataFrame:
             in_wave = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            steps = map_tokens(
+            visits = map_tokens(
                 in_wave.withColumn("salt", salt),
-                depth,
-                lambda *stretch: _scoring_steps(*stretch, trunk.value, branch_routes.value),
-                DOCUMENT | step_layout(depth),
-            )
-            questions = tasks.map_cogroups(
-                (to_branch.serve(self.branches), steps),
-                "route",
-                partitions,
-                lambda known, asked: _questions(known, asked, trunk.value, token_routes.value),
-                schema_of(QUESTION | BRANCH_TERMS),
+                self.frequent.trunk.depth,
+                lambda *stretch: _visits(*stretch, frequent.value, routes.value),
+                layout | VISIT | ANSWER,
             )
             answers = tasks.map_cogroups(
-                (to_token.serve(self.counts), questions),
+                (to_terms.serve(self.terms), visits),
                 "route",
                 partitions,
-                lambda counts, asked: _answers(counts, asked, trunk.value, groups),
+                lambda terms, asked: _answers(terms, asked, layout, groups),
                 schema_of(ANSWER),
             )
             return tasks.map_groups(
@@ -270,4 +260,5 @@ class SuffixTreeModel:
                 TOTALS,
             )
 
-        return _per_row(in_waves(docs, groups, SCORING_WAVES, "scores", score_wave))
+        totals = in_waves(docs, groups, SCORING_WAVES, "scores", score_wave)
+        return _per_row(totals, -math.log10(self.train_tokens + self.vocabulary + 1))

@@ -37,7 +37,9 @@ _WRITES_LOCK = Lock()
 _WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(
+    rows: DataFrame, label: str, keep: Callable[[DataFrame, str], DataFrame] = materialize
+) -> DataFrame:
     """Continue from a stored copy of `rows`, and free the shuffle files that made it at once.
 
     Spark offers that only as a setting of the session. It holds until the last of all overlapping
@@ -49,7 +51,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         writes.append(writes[0] if writes else settings.get(FREE_SHUFFLE_FILES))
         settings.set(FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows, label)
+        return keep(rows, label)
     finally:
         with _WRITES_LOCK:
             own_setting = writes.pop()

@@ -1,6 +1,6 @@
 """The branches of a suffix tree: all contexts that are too rare for its trunk.
 
-A branch is named by the context with which it leaves the trunk, and is stored in the bucket of that
+A branch is named by the context with which it leaves the trunk, and is grown in the bucket of that
 context. Each token travels there with the tokens before it, so one task grows a whole branch. A
 context that would crowd that task belongs to the trunk, where its branch falls apart into one for
 each older token.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from therapyflow.llm import routing, tasks
 from therapyflow.llm.routing import Fields, Layout, Routes, bucket_of, received, schema_of, send
 from therapyflow.llm.text import mix
+from therapyflow.llm.tree_terms import FOLLOWER, TERM, Grams
 from therapyflow.llm.tree_trunk import Counts, Tokens, Trunk, classes, map_tokens, smoothed
 
 # A token with its context is several times the size of its text, hence the waves.
@@ -26,9 +27,7 @@ TRAINING_WAVES = 3
 TELLING_COUNT = 3
 PAIR = {"branch": "u8", "token": "u8", "node": "i4"}
 REPLY = {"branch": "u8", "token": "u8", "chance": "f8"}
-NODE = {"context": "u8", "total": "i8", "different": "i8", "retained": "?"}
-FOLLOWER = {"pair": "u8", "count": "i8"}
-BRANCHES = schema_of(NODE | FOLLOWER, "bucket")
+GROWN = TERM | FOLLOWER
 
 
 def step_layout(depth: int) -> Layout:
@@ -58,26 +57,34 @@ class _Walk:
 
     def __init__(self, steps: Fields, places: np.ndarray, trunk: Trunk) -> None:
         self.places, self.contexts = places, steps["branch"][places]
-        self._tokens, self._depths = steps["token"], trunk.depths[steps["node"][places]]
+        self._steps, self._trunk, self._depths = steps, trunk, trunk.depths[steps["node"][places]]
         self._older = np.array([steps[f"back_{back}"] for back in range(2, trunk.depth + 1)])
 
     def __bool__(self) -> bool:
         return len(self.places) > 0
 
-    def keep(self, chosen: np.ndarray) -> None:
-        at = np.flatnonzero(chosen)
-        self.places, self.contexts = self.places[at], self.contexts[at]
-        self._depths = self._depths[at]
-
-    def advance(self, chosen: np.ndarray | bool = True) -> None:
+    def advance(self, chosen: np.ndarray) -> None:
         """Lengthen the `chosen` contexts by a token. Others, and those of full depth, stop."""
-        self.keep(chosen & (self._depths < len(self._older)))
+        at = np.flatnonzero(chosen & (self._depths < len(self._older)))
+        self.places, depths = self.places[at], self._depths[at]
         if self:
-            self.contexts = mix(self.contexts) + self._older[self._depths, self.places]
-            self._depths = self._depths + 1
+            self.contexts = mix(self.contexts[at]) + self._older[depths, self.places]
+            self._depths = depths + 1
 
     def pairs(self) -> np.ndarray:
-        return _pair_keys(self.contexts, self._tokens[self.places])
+        return _pair_keys(self.contexts, self._steps["token"][self.places])
+
+    def grams(self, at: np.ndarray, buckets: int, with_token: bool = False) -> Grams:
+        """The contexts of some of the steps under way, alone or followed by their tokens."""
+        trunk, places = self._trunk, self.places[at]
+        nodes, branches = self._steps["node"][places], self._steps["branch"][places]
+        tokens = trunk.spell(nodes)
+        tokens[trunk.depths[nodes], np.arange(len(at))] = branches - mix(trunk.contexts[nodes])
+        for row, older in zip(tokens[1:], self._older):
+            row += older[places]
+        if with_token:
+            tokens = np.vstack([self._steps["token"][places], tokens])
+        return Grams(trunk, tokens, self._depths[at] + 1 + with_token, buckets)
 
 
 def _training_steps(
@@ -110,55 +117,47 @@ def _trunk_chances(counts: pa.Table, asked: pa.Table, trunk: Trunk, buckets: int
     return send(bucket_of(pairs["branch"], buckets), REPLY, chance=chances, **pairs)
 
 
-def _grown(rows: pa.Table, told: pa.Table, trunk: Trunk, min_divergence: float) -> tasks.Columns:
-    """The row of a bucket: its retained contexts and their suffixes, with their followers.
+def _grown(
+    rows: pa.Table, told: pa.Table, trunk: Trunk, routes: Routes, min_divergence: float
+) -> tasks.Columns:
+    """The terms of the retained contexts of a bucket, and their followers that keep a count.
 
     A context without a telling token cannot diverge, and neither can any longer one.
     """
     if not told:
-        return routing.nothing(NODE | FOLLOWER, "bucket")
+        return routing.nothing(GROWN)
     steps, replies = received(rows, step_layout(trunk.depth)), received(told, REPLY)
     is_told = pd.Index(pd.unique(replies["branch"])).get_indexer(steps["branch"]) >= 0
     walk = _Walk(steps, np.flatnonzero(is_told), trunk)
-    replied = pd.Index(_pair_keys(replies["branch"], replies["token"])).get_indexer(walk.pairs())
-    chances, reached = np.empty(len(steps["node"])), np.full(len(steps["node"]), -1)
-    chances[walk.places] = np.append(replies["chance"], 1.0)[replied]
-
-    levels, first = [], 0
+    replied, parts = pd.Index(_pair_keys(replies["branch"], replies["token"])), []
+    # Each step has `reached` a pair of a context and its token. Such a pair has its probability for
+    # the test, the share that its states so far pass on to the trunk, and what they have added.
+    reached, chances = np.empty(len(steps["node"]), np.intp), np.append(replies["chance"], 1.0)
+    reached[walk.places] = replied.get_indexer(walk.pairs())
+    shares, added = np.ones(len(chances)), np.zeros(len(chances))
     while walk:
-        places, pairs = walk.places, walk.pairs()
-        pair_of, at = classes(pairs)
+        pair_of, at = classes(walk.pairs())
         node_of, members = classes(walk.contexts[at])
-        counts = np.bincount(pair_of)
+        counts, shorter = np.bincount(pair_of), reached[walk.places[at]]
         totals, different = np.bincount(node_of, counts), np.bincount(node_of)
-        inherited = chances[places[at]]
-        own = smoothed(counts, totals[node_of], different[node_of], inherited, left_out=1)
-        repeated = np.flatnonzero(counts > 1)
-        level = {
-            "context": walk.contexts[at[members]],
-            "parent": reached[places[at[members]]],
-            "retained": np.bincount(node_of, counts * np.log(own / inherited)) >= min_divergence,
-            "total": totals,
-            "different": different,
-            "pair": pairs[at[repeated]],
-            "count": counts[repeated],
-            "node": first + node_of[repeated],
-        }
-        levels.append(level)
-        chances[places], reached[places] = own[pair_of], (first + node_of)[pair_of]
-        first += len(totals)
+        inherited, shares, added = chances[shorter], shares[shorter], added[shorter]
+        chances = smoothed(counts, totals[node_of], different[node_of], inherited, left_out=1)
+        is_state = np.bincount(node_of, counts * np.log(chances / inherited)) >= min_divergence
+        passed_on = np.where(is_state, different / totals, 1)
+        states = walk.grams(at[members[is_state]], routes.buckets)
+        parts += states.terms(np.log10(passed_on[is_state]))
+
+        kept = np.flatnonzero(is_state[node_of] & (counts > 1))
+        own = (counts[kept] - 1) / (different[node_of[kept]] * shares[kept])
+        asking = {name: steps[name][walk.places[at[kept]]] for name in ("token", "node")}
+        followers = walk.grams(at[kept], routes.buckets, with_token=True)
+        parts += followers.followers(routes, earlier=added[kept], own=own, **asking)
+
+        added[kept] += own
+        shares *= passed_on[node_of]
+        reached[walk.places] = pair_of
         walk.advance((np.bincount(node_of, counts >= TELLING_COUNT) > 0)[node_of][pair_of])
-    found = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
-    return {"bucket": rows["route"][:1]} | _pruned(found, len(levels))
-
-
-def _pruned(found: Fields, height: int) -> tasks.Columns:
-    """Leave out the nodes that are neither retained nor on the way to one that is."""
-    needed, parents = found["retained"].copy(), found["parent"]
-    for _ in range(height):
-        needed[parents[needed & (parents >= 0)]] = True
-    followers = routing.one_row(needed[found["node"]], FOLLOWER, **found)
-    return routing.one_row(needed, NODE, **found) | followers
+    return routing.stacked(GROWN, *parts)
 
 
 def grow_branches(
@@ -169,7 +168,7 @@ def grow_branches(
     buckets: int,
     min_divergence: float,
 ) -> DataFrame:
-    """Test every context beyond the trunk, and give those that stay as rows of `BRANCHES`."""
+    """Test every context beyond the trunk, and give the records of `GROWN` for those that stay."""
     shared, routes = map(docs.sparkSession.sparkContext.broadcast, (trunk, to_token))
 
     def grow(wave: int, waves: int, partitions: int) -> DataFrame:
@@ -198,37 +197,8 @@ def grow_branches(
             (steps, replies),
             "route",
             partitions,
-            lambda rows, told: _grown(rows, told, shared.value, min_divergence),
-            BRANCHES,
+            lambda rows, told: _grown(rows, told, shared.value, routes.value, min_divergence),
+            schema_of(GROWN),
         )
 
     return routing.in_waves(docs, to_token.buckets, TRAINING_WAVES, "branches", grow)
-
-
-def longest_suffixes(branches: pa.Table, steps: Fields, trunk: Trunk) -> Fields:
-    """Find the longest retained suffix of each step, in the `branches` of its bucket or the trunk.
-
-    If it lies `in_branch`, the probability of the token there is `added` plus `weight` times that
-    in the trunk's `node`. Otherwise it is that node itself.
-    """
-    stored = received(branches, NODE | FOLLOWER)
-    node_index, pair_index = pd.Index(stored["context"]), pd.Index(stored["pair"])
-    counts_or_zero, states = np.append(stored["count"], 0), trunk.states.take(steps["node"])
-    in_branch = np.zeros(len(states), bool)
-    added, weights = np.empty((2, len(states)))
-    met = node_index.get_indexer(steps["branch"])
-    walk = _Walk(steps, np.flatnonzero(met >= 0), trunk)
-    added_so_far, weights_so_far = np.zeros(len(states)), np.ones(len(states))
-    while walk:
-        places, met = walk.places, met[np.flatnonzero(met >= 0)]
-        counts = counts_or_zero[pair_index.get_indexer(walk.pairs())]
-        totals, different = stored["total"][met], stored["different"][met]
-        added_so_far[places] = smoothed(counts, totals, different, added_so_far[places])
-        weights_so_far[places] *= different / totals
-        at = places[np.flatnonzero(stored["retained"][met])]
-        states[at], added[at], weights[at] = steps["node"][at], added_so_far[at], weights_so_far[at]
-        in_branch[at] = True
-        walk.advance()
-        met = node_index.get_indexer(walk.contexts)
-        walk.keep(met >= 0)
-    return {"node": states, "in_branch": in_branch, "added": added, "weight": weights}

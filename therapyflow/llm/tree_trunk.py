@@ -19,8 +19,8 @@ from therapyflow.llm import tasks
 from therapyflow.llm.routing import Fields, Layout, Routes, one_row, received, schema_of, send
 from therapyflow.llm.text import Runs, hash_words, mix, split_words
 
-# The token that ends a text. It also fills the contexts before a text's first word.
-END = np.uint64(1)
+# The token that ends a text, and the mark that fills the contexts before its first word.
+END, START = np.uint64(1), np.uint64(2)
 ROOT = 0
 # At 29 bytes a node, this bounds the broadcast at 116 MiB.
 MAX_NODES = 2**22
@@ -87,17 +87,24 @@ def smoothed(
 
 
 class Tokens:
-    """A batch of texts as one `stream` of hashes, with `depth` ends before and after each text.
+    """A batch of texts as one `stream` of hashes, with an end and `depth` starts around each text.
 
-    `places` are those of the tokens: the words of each text and the first end after them.
+    `places` are those of the tokens: the words of each text and the end after them.
     """
 
     def __init__(self, batch: pa.Array, depth: int) -> None:
         words, texts = split_words(pc.ascii_lower(batch))
-        self.stream = np.insert(hash_words(words), np.repeat(texts.bounds, depth), END)
+        marks = np.tile([END] + [START] * depth, len(texts.bounds))
+        self.stream = np.insert(hash_words(words), np.repeat(texts.bounds, depth + 1), marks)
         self.texts = Runs.of_sizes(texts.sizes + 1)
-        self.places = np.arange(depth, depth + self.texts.bounds[-1])
-        self.places += np.repeat((depth - 1) * np.arange(len(batch)), self.texts.sizes)
+        self.places = np.arange(depth + 1, depth + 1 + self.texts.bounds[-1])
+        self.places += np.repeat(depth * np.arange(len(batch)), self.texts.sizes)
+
+    def stops(self, part: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The places before which a gram stops, and their texts: each token, then past each end."""
+        places, owner = self.places[part], self.texts.owner[part]
+        ends = np.flatnonzero(self.stream.take(places) == END)
+        return np.append(places, places[ends] + 1), np.append(owner, owner[ends])
 
     def longer_contexts(self, contexts: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
         """Extend the contexts of `places` to `depth` tokens. That of one token is its hash."""
@@ -105,7 +112,7 @@ class Tokens:
 
 
 def token_hashes(batch: pa.Array) -> np.ndarray:
-    return Tokens(batch, 1).stream[1:]
+    return Tokens(batch, 0).stream[1:]
 
 
 def map_tokens(
@@ -162,18 +169,30 @@ class Trunk:
             nodes = np.where(is_eligible[nodes], nodes, self.parents[nodes])
         return nodes
 
+    def nodes_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The node of each context, or -1 for those beyond the trunk."""
+        return self._index.get_indexer(contexts)
+
+    def spell(self, nodes: np.ndarray) -> np.ndarray:
+        """A column of `depth` for each node: its tokens from the last to the oldest, then zeros."""
+        tokens, at = np.zeros((self.depth, len(nodes)), np.uint64), np.arange(len(nodes))
+        while len(deep := np.flatnonzero(nodes != ROOT)):
+            at, longer, nodes = at[deep], nodes[deep], self.parents[nodes[deep]]
+            tokens[self.depths[nodes], at] = self.contexts[longer] - mix(self.contexts[nodes])
+        return tokens
+
     def descend(self, tokens: Tokens, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each place, the deepest node of what precedes it and the context of its branch.
 
         A node of full depth has no branch and gives its own context.
         """
         branches = tokens.stream[places - 1]
-        deepest = np.maximum(self._index.get_indexer(branches), ROOT)
+        deepest = np.maximum(self.nodes_of(branches), ROOT)
         rows = np.flatnonzero(deepest != ROOT)
         contexts = branches[rows]
         for depth in range(2, self.depth + 1):
             branches[rows] = contexts = tokens.longer_contexts(contexts, places[rows], depth)
-            nodes = self._index.get_indexer(contexts)
+            nodes = self.nodes_of(contexts)
             found = np.flatnonzero(nodes >= 0)
             rows, contexts = rows[found], contexts[found]
             deepest[rows] = nodes[found]
@@ -195,31 +214,35 @@ class Counts:
         """The counts of tokens `keyed` with nodes. A bare token is the key of its root count."""
         return self._counts_or_zero[self._index.get_indexer(keys)]
 
-    def in_root(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        total, different = self._trunk.totals[ROOT], self._trunk.different[ROOT]
-        return (counts + (1 - left_out)) / (total - left_out + different + 1)
-
-    def chances(
-        self, tokens: np.ndarray, nodes: np.ndarray, in_root: np.ndarray, left_out: int = 0
+    def _smoothed(
+        self, tokens: np.ndarray, nodes: np.ndarray, shorter: np.ndarray, left_out: int
     ) -> np.ndarray:
-        """The probability of each token in its node, given that in the root."""
-        trunk, chances, deep = self._trunk, in_root.copy(), np.flatnonzero(nodes != ROOT)
-        if len(deep):
-            tokens, nodes = tokens[deep], nodes[deep]
-            in_parent = self.chances(tokens, trunk.parents[nodes], in_root[deep], left_out)
-            sizes = trunk.totals[nodes], trunk.different[nodes]
-            chances[deep] = smoothed(self.of(keyed(tokens, nodes)), *sizes, in_parent, left_out)
+        """The probability of each token in its node, smoothed by way of the `shorter` nodes."""
+        totals, different = self._trunk.totals, self._trunk.different
+        path, at = [], np.arange(len(nodes))
+        while len(deep := np.flatnonzero(nodes != ROOT)):
+            path.append((at := at[deep], nodes[deep]))
+            nodes = shorter[nodes[deep]]
+        chances = (self.of(tokens) + 1 - left_out) / (totals[ROOT] - left_out + different[ROOT] + 1)
+        for at, nodes in reversed(path):
+            counts = self.of(keyed(tokens[at], nodes))
+            chances[at] = smoothed(counts, totals[nodes], different[nodes], chances[at], left_out)
         return chances
 
+    def chances(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The probability of each token in the longest retained suffix of its node."""
+        states = self._trunk.states
+        return self._smoothed(tokens, states[nodes], states[self._trunk.parents], 0)
+
     def chances_without_one(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """For tokens that their nodes have seen at least twice: as if that were once less."""
-        return self.chances(tokens, nodes, self.in_root(self.of(tokens), 1), 1)
+        return self._smoothed(tokens, nodes, self._trunk.parents, 1)
 
 
 def _frequent_in_batch(batch: pa.RecordBatch, max_depth: int, min_share: float) -> tasks.Columns:
     tokens = Tokens(batch["text"], max_depth)
-    places, size = tokens.places, len(tokens.places)
-    contexts = np.zeros(size, np.uint64)
+    places, _ = tokens.stops()
+    contexts, size = np.zeros(len(places), np.uint64), len(places)
     found = [(contexts[:1], contexts[:1], [0], [size])]
     for depth in range(1, max_depth + 1):
         shorter, contexts = contexts, tokens.longer_contexts(contexts, places, depth)
@@ -237,7 +260,8 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float) -> Trun
     """All contexts with `min_share` of the tokens and some with less, or the `MAX_NODES` commonest.
 
     Batches report only contexts with half that share, which hides less than the other half. No
-    context is reported more often than its parent, so the parent of each is among them.
+    context is reported more often than a part of it, so all parts of each are among them. The
+    common endings of texts count as contexts too, although nothing follows them.
     """
     frequent = partial(_frequent_in_batch, max_depth=max_depth, min_share=min_share / 2)
     schema = "context long, parent long, depth long, count long"
@@ -318,7 +342,7 @@ def _gains(rows: pa.Table, trunk: Trunk) -> tasks.Columns:
     return {"node": met, "gain": gains[met]}
 
 
-def _per_node(parts: DataFrame, trunk: Trunk, names: list[str]) -> np.ndarray:
+def per_node(parts: DataFrame, trunk: Trunk, names: list[str]) -> np.ndarray:
     """A row for each of the columns `names`, with its sum for every node."""
     found = parts.groupBy("node").sum(*names).toArrow()
     sums = np.zeros((len(names), len(trunk.parents)))
@@ -346,7 +370,7 @@ def count_trunk(
         f"{COUNTS}, sizes array<struct<node: int, {': long, '.join(SIZES)}: long>>",
     )
     rows = tasks.store(rows, "next-tokens")
-    totals, different, singles = _per_node(rows.select(F.inline("sizes")), trunk, SIZES).astype(int)
+    totals, different, singles = per_node(rows.select(F.inline("sizes")), trunk, SIZES).astype(int)
     trunk = replace(trunk, totals=totals, different=different)
 
     sized, counts = broadcast(trunk), rows.drop("sizes")
@@ -355,5 +379,5 @@ def count_trunk(
     )
     # A token seen once keeps nothing of its own, so its probability in the parent cancels out.
     of_singles = singles * np.log(smoothed(np.ones_like(totals), totals, different, 1.0, 1))
-    divergence = _per_node(stored, trunk, ["gain"])[0] + of_singles
+    divergence = per_node(stored, trunk, ["gain"])[0] + of_singles
     return replace(trunk, retained=divergence >= min_divergence), counts
