@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-name", help="a new name redoes a refresh; an old one refuses changes")
     run.add_argument("--split-exports", action="store_true", help="write one CSV file per task")
     run.add_argument("--tolerant", action="store_true", help="set broken CSV lines aside")
+    run.add_argument("--repair", action="store_true", help="mend sales lines that leave no doubt")
     run.add_argument("--namespace", help="SQL database in which a refresh publishes its results")
     run.add_argument("--tumors", nargs="+", help="for tumor_refresh; by default those that changed")
     run.add_argument("--closed-through", help="for sales_journal: a quarter, such as '2017 Q4'")
@@ -116,6 +117,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         namespace=options.namespace,
         tumors=options.tumors,
         closed_through=options.closed_through,
+        repair=options.repair,
     )
     if options.job == "refresh":
         refresh(run).show(truncate=False)

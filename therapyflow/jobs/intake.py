@@ -2,21 +2,25 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.operators import national_sales
 from therapyflow.operators.frames import union_all
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources import schemas
 from therapyflow.sources.csv_lines import LOADED, SortedLines
+from therapyflow.sources.csv_repairs import repair_lines
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 AMOUNTS = {"sales_wide": national_sales.wide_amounts, "sales_long": national_sales.long_amounts}
+REPAIRED = "repaired_sales_lines"
 
 
 class BrokenLineError(ValueError):
@@ -50,23 +54,36 @@ def with_sound_lists(inputs: Inputs, warehouse: Warehouse, strict: bool = False)
 
 
 def load_sales(
-    inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, strict: bool = False
+    inputs: Inputs,
+    warehouse: Warehouse,
+    rules: Rules = DEFAULT_RULES,
+    strict: bool = False,
+    repair: bool = False,
 ) -> DataFrame:
     """Replace `national_sales` from the sound lines, and `rejected_sales_lines` by the others.
 
     Neither table changes unless both kinds add up to the lines delivered. If `strict`, a broken
-    line stops the job before it writes.
+    line stops the job before it writes. With `repair`, a line that can be read in only one way
+    counts as sound, and `repaired_sales_lines` keeps it as delivered and as loaded.
 
     The report counts the lines of each `source_table` by `status` and rejected text, and gives the
     `us_sales` in those that were loaded.
     """
     extracts = inputs.sales_lines()
+    repairs = [schemas.no_rows(warehouse.spark, schemas.TABLES[REPAIRED])]
+    if repair:
+        names = [name for name, _ in extracts]
+        found = side_by_side(warehouse.spark, [partial(repair_lines, of) for _, of in extracts])
+        extracts = [(name, lines) for name, (lines, _) in zip(names, found)]
+        repairs += [made.withColumn("source_table", F.lit(n)) for n, (_, made) in zip(names, found)]
 
     def stacked(part: Callable[[str, SortedLines], DataFrame]) -> DataFrame:
         parts = (part(name, of).withColumn("source_table", F.lit(name)) for name, of in extracts)
         return union_all(list(parts))
 
     rejected = _set_aside(extracts, warehouse, "rejected_sales_lines", strict)
+    if repair or warehouse.exists(REPAIRED):
+        warehouse.replace(REPAIRED, union_all(repairs))
     loaded = stacked(lambda _, lines: lines.loaded.selectExpr("1 AS lines"))
     amounts = stacked(lambda name, lines: AMOUNTS[name](lines.loaded, rules))
     warehouse.replace("national_sales", national_sales.sum_amounts(amounts))
@@ -77,3 +94,13 @@ def load_sales(
         .groupBy("source_table", "status", "raw_line")
         .agg(F.sum("lines").alias("line_count"), F.sum("amount").alias("us_sales"))
     )
+
+
+def repair_report(warehouse: Warehouse) -> DataFrame:
+    """Each different broken line of the last load with repairs, and what was made of it.
+
+    `column_name` and `repaired_line` are null for a line that stayed rejected.
+    """
+    lines = union_all([warehouse.read(REPAIRED), warehouse.read("rejected_sales_lines")])
+    different = lines.groupBy("source_table", "status", "raw_line", "column_name", "repaired_line")
+    return different.agg(F.count("*").alias("line_count"))

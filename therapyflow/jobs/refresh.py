@@ -28,9 +28,10 @@ class Run:
     """Everything that a job may need.
 
     If `strict`, a failed key check stops its job. `name` tells a run from an otherwise equal one.
-    If `tolerant`, broken lines of sales files and lists are set aside. A refresh publishes its
-    results in the SQL `namespace`, if there is one. `tumors` are those that the job `tumor_refresh`
-    rebuilds, and `closed_through` is the last quarter in which `sales_journal` may post no more.
+    If `tolerant`, broken lines of sales files and lists are set aside. With `repair`, broken sales
+    lines are mended where that is safe, and set aside otherwise. A refresh publishes its results in
+    the SQL `namespace`, if there is one. `tumors` are those that the job `tumor_refresh` rebuilds,
+    and `closed_through` is the last quarter in which `sales_journal` may post no more.
     """
 
     inputs: Inputs
@@ -43,6 +44,7 @@ class Run:
     namespace: str | None = None
     tumors: list[str] | None = None
     closed_through: str | None = None
+    repair: bool = False
 
 
 def _after_intake(run: Run) -> Run:
@@ -52,8 +54,8 @@ def _after_intake(run: Run) -> Run:
 
 
 def _ingest_sales(run: Run) -> DataFrame:
-    if run.tolerant:
-        return load_sales(run.inputs, run.warehouse, run.rules, run.strict)
+    if run.tolerant or run.repair:
+        return load_sales(run.inputs, run.warehouse, run.rules, run.strict, run.repair)
     return sales.ingest_sales(run.inputs, run.warehouse, run.rules)
 
 
@@ -113,7 +115,7 @@ def _conditions(run: Run) -> dict:
         "delivery": run.inputs.batch,
         "inputs": run.inputs.fingerprint(),
         "rules": asdict(run.rules),
-        "options": {"strict": run.strict, "single_file": run.single_file, "tolerant": run.tolerant},
+        "options": {n: getattr(run, n) for n in ("strict", "single_file", "tolerant", "repair")},
     }
     return json.loads(json.dumps(conditions, default=str))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from therapyflow.jobs.exports import export_pivot, export_sales
-from therapyflow.jobs.intake import load_sales
+from therapyflow.jobs.intake import load_sales, repair_report
 from therapyflow.jobs.journal import post_journal
 from therapyflow.jobs.publishing import summarize_tumors
 from therapyflow.jobs.refresh import Run, refresh
@@ -188,6 +188,13 @@ def tolerant_sales_load(spark: SparkSession, data_dir: str, **options) -> DataFr
     return load_sales(plan.inputs, Warehouse.temporary(spark), plan.rules)
 
 
+def sales_line_repairs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Load the sales files with repairs, and give each broken line with what was made of it."""
+    plan, warehouse = study(spark, data_dir, **options), Warehouse.temporary(spark)
+    load_sales(plan.inputs, warehouse, plan.rules, repair=True)
+    return repair_report(warehouse)
+
+
 def results_publish(
     spark: SparkSession, data_dir: str, namespace: str = "therapyflow", **options
 ) -> DataFrame:

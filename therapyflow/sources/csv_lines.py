@@ -20,6 +20,27 @@ LOADED, HEADER = "loaded", "header"
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
 
+@dataclass(frozen=True)
+class LineLayout:
+    """The `places` that the columns of `schema` have among the `headings` of a file."""
+
+    headings: list[str]
+    schema: StructType
+    places: dict[str, int]
+
+    def cells(self, line: Column) -> Column:
+        """The texts of a sound line, as a struct of `_0`, `_1` and so on."""
+        names = schemas.columns([f"_{place}" for place in range(len(self.headings))])
+        return F.from_csv(line, names.toDDL(), csv_files.READ_OPTIONS | {"mode": "PERMISSIVE"})
+
+    def written(self, cells: Column) -> dict[str, Column]:
+        return {name: cells[f"_{place}"] for name, place in self.places.items()}
+
+    def typed(self, cells: Column) -> dict[str, Column]:
+        written = self.written(cells)
+        return {f.name: written.get(f.name, F.lit(None)).try_cast(f.dataType) for f in self.schema}
+
+
 @dataclass(frozen=True)
 class SortedLines:
     """The `loaded` rows and the `rejected` lines of some files with `delivered` lines of data.
@@ -32,6 +53,7 @@ class SortedLines:
     loaded: DataFrame
     rejected: DataFrame
     delivered: int
+    layout: LineLayout | None = None
 
     @classmethod
     def of_table(cls, rows: DataFrame) -> "SortedLines":
@@ -66,13 +88,10 @@ def sort_lines(
     are no data, and a file without it is an error.
     """
     headings = [text.replace("\r\n", "\n") for text in csv_files.read_header(spark, path)]
-    places = csv_files.column_places(path, headings, schema, optional)
-    layout = schemas.columns([f"_{place}" for place in range(len(headings))])
-    options = csv_files.READ_OPTIONS | {"mode": "PERMISSIVE"}
+    layout = LineLayout(headings, schema, csv_files.column_places(path, headings, schema, optional))
     line, cells, status = F.col("value"), F.col("cells"), F.col("status")
-    header = F.struct(*[F.lit(text or None).alias(at) for at, text in zip(layout.names, headings)])
-    written = {name: cells[f"_{place}"] for name, place in places.items()}
-    typed = {f.name: written.get(f.name, F.lit(None)).try_cast(f.dataType) for f in schema}
+    header = F.struct(*[F.lit(text or None).alias(f"_{at}") for at, text in enumerate(headings)])
+    written, typed = layout.written(cells), layout.typed(cells)
     is_lost = F.array(*[written[name].isNotNull() & typed[name].isNull() for name in written])
 
     watch = WriteWatch()
@@ -80,9 +99,7 @@ def sort_lines(
     text = watch.attach(spark.read.text(str(path)).selectExpr("value", "1L AS lines", *origin))
     if max_lines > 1:
         text = join_records(text, lambda whole: _status(whole, len(headings)) == LOADED, max_lines)
-    parsed = text.withColumns(
-        {"status": _status(line, len(headings)), "cells": F.from_csv(line, layout.toDDL(), options)}
-    )
+    parsed = text.withColumns({"status": _status(line, len(headings)), "cells": layout.cells(line)})
     verdict = (
         F.when(status != LOADED, status)
         .when(cells == header, HEADER)
@@ -108,4 +125,5 @@ def sort_lines(
         lines.where(status == LOADED).select("row.*"),
         lines.where(~status.isin(LOADED, HEADER)).select("file", "status", "raw_line"),
         watch.measures()["row_count"] - uncounted,
+        layout,
     )

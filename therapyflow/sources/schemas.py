@@ -169,6 +169,7 @@ TABLES = REFERENCE_TABLES | {
         **dict.fromkeys(["ms_ref", "market_share", "peak_share"], DOUBLE),
     ),
     "rejected_sales_lines": columns("source_table file status raw_line"),
+    "repaired_sales_lines": columns("source_table file status raw_line column_name repaired_line"),
     "rejected_list_lines": columns("source_table file status raw_line"),
     "journal_periods": columns(
         "analog tumor posting_quarter own_cents prior_period_cents",
