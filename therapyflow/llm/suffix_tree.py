@@ -5,10 +5,10 @@ node of the tree is a context, the last few tokens; its parent lacks the oldest
 however rare, is retained if its next-token distribution diverges from its parent's. Each token is
 scored in the state of the longest retained suffix of the text before it.
 
-Distributions are smoothed along the retained suffixes of a state. Every token seen after its context
-gives up one count, which is shared out as in the next shorter state. The root adds one to the count
-of every token, and of one more that stands for all unknown ones. The test for divergence comes
-before any context is dropped, and so smooths along all suffixes.
+Distributions are smoothed along the retained suffixes of a state. Every token seen after its
+context gives up one count, which is shared out as in the next shorter state. The root adds one to
+the count of every token, and of one more that stands for all unknown ones. The test for divergence
+comes before any context is dropped, and so smooths along all suffixes.
 
 The tree is grown in two parts, see `tree_trunk` and `tree_branches`, and kept as the additive terms
 of `tree_terms`. To be scored, each token visits one bucket of these.
