@@ -91,6 +91,17 @@ def test_coordinates_prune_among_vectors_of_one_length(work):
     assert work["left"] < 0.02 * work["by coordinates"]
 
 
+def test_partial_products_prune_what_the_ranges_of_coordinates_leave():
+    entries = np.random.default_rng(0).normal(size=(2000, 6))
+    entries /= np.linalg.norm(entries, axis=1)[:, None]
+    bucket = top_k._Vectors(np.arange(2000), np.ones(2000), entries)
+    bounds = np.full(200, 0.95), np.full(200, 2000)
+    pays, *pairs = top_k._coordinate_candidates(bucket[:200], bucket, *bounds)
+    matches = set(zip(*np.nonzero((entries[:200] @ entries.T >= 0.95) & pays[:, None])))
+    assert pays.mean() > 0.5 and matches <= set(zip(*pairs))
+    assert len(pairs[0]) < 3 * len(matches)
+
+
 def test_waves_of_shards_and_blocks_of_queries(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_BYTES", 4000)
     monkeypatch.setattr(top_k, "BLOCK_BYTES", 4000)

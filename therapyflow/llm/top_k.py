@@ -109,10 +109,12 @@ def _coordinate_candidates(
     """The queries for which coordinates prune better than length, and the pairs that they leave.
 
     A vector within some angle of a query makes an angle with each axis that differs from the
-    query's by no more than that.
+    query's by no more than that. Of those within these ranges, a vector stays only if its own
+    length would do, were it to agree with the query in all other coordinates.
     """
     focus = np.argsort(-np.abs(asking.directions))[:, :FOCUS_COORDINATES]
-    to_axis = np.arccos(np.take_along_axis(asking.directions, focus, axis=1).clip(-1, 1))
+    in_focus = np.take_along_axis(asking.directions, focus, axis=1)
+    to_axis = np.arccos(in_focus.clip(-1, 1))
     apart = np.arccos(cosines)[:, None]
     low = np.cos(np.minimum(to_axis + apart, np.pi)) - SLACK
     high = np.cos(np.maximum(to_axis - apart, 0)) + SLACK
@@ -123,9 +125,17 @@ def _coordinate_candidates(
     rows, places = ranges.owner, sorted_rows[first[ranges.owner] + ranges.place]
     values = bucket.directions[places[:, None], focus[rows]]
     fits = (places < long_enough[rows]) & ((low[rows] <= values) & (values <= high[rows])).all(1)
+    rows, places, values = rows[fits], places[fits], values[fits]
+    at_best = (values * in_focus[rows]).sum(1) + _rest(in_focus)[rows] * _rest(values) + SLACK
+    fits = at_best * bucket.lengths[places] >= cosines[rows] * bucket.lengths[0]
     return pays, rows[fits], places[fits]
 
 
+def _rest(coordinates: np.ndarray) -> np.ndarray:
+    """The length that unit vectors have outside some of their `coordinates`."""
+    return np.sqrt((1 - np.square(coordinates).sum(1)).clip(0))
+
+
 def _bucket_matches(asking: _Vectors, floors: np.ndarray, bucket: _Vectors) -> Iterator[Matches]:
     """Rows of `asking`, places in `bucket` and their products: at least all that reach a floor."""
     shortest = _shortest_match(floors, asking.lengths)
