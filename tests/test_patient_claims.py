@@ -10,7 +10,7 @@ from tests.support.stops import Stopped, stopping_before
 from therapyflow import Inputs, Rules, Warehouse
 from therapyflow.jobs import patients
 from therapyflow.operators import observation
-from therapyflow.operators.skew import SINGLE_TASK_BYTES
+from therapyflow.operators.skew import PARTITION_ROWS, SINGLE_TASK_BYTES
 from therapyflow.plans import PatientClaimsPlan
 from therapyflow.sources.by_patient import PatientClaims
 
@@ -114,3 +114,17 @@ def test_each_kind_of_outcome(spark):
         ("open", 1, "open", "2020-03-01"),
         ("stopped", 2, "stopped", "2020-03-01"),
     ]
+
+
+def test_more_claims_make_more_buckets_and_not_larger_ones(
+    spark, tmp_path, warehouse, as_if_large, configure
+):
+    configure(PARTITION_ROWS, "100")
+    tokens = ["heavy"] * 150 + [f"p{n}" for n in range(400 * spark.sparkContext.defaultParallelism)]
+    rows = [{"claim_id": str(n), "hvid": hvid, "pt_batch_id": "1"} for n, hvid in enumerate(tokens)]
+    feeds = {"medical_claims": [], "pharmacy_claims": rows}
+    frames = {name: table(spark, name, feeds[name]) for name in feeds}
+    stored = patients.store_patient_claims(Inputs(spark, str(tmp_path), frames=frames), warehouse)
+    sizes = [size for _, size in stored.bucketed.groupBy("_metadata.file_name").count().collect()]
+    assert max(sizes) < 150 and sum(sizes) == len(rows) - 150
+    assert values(stored.spread, "hvid") == [("heavy",)] * 150

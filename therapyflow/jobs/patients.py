@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from therapyflow.jobs.references import with_stored_references
 from therapyflow.operators import observation
-from therapyflow.operators.skew import hot_key_test, task_count
+from therapyflow.operators.skew import hot_key_test, tasks_for_rows
 from therapyflow.plans import PatientClaimsPlan, TreatmentPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.by_patient import PatientClaims
@@ -18,11 +18,13 @@ def store_patient_claims(
 ) -> PatientClaims:
     """Replace `patient_claims` by the live rows of the current delivery, as they were delivered.
 
-    By default there are as many `buckets` as a pass over the feeds has tasks.
+    One task works through a whole bucket, so by default the number of `buckets` follows the number
+    of rows. Tokens that would fill half a bucket are stored apart.
     """
     claims = TreatmentPlan(inputs).claims
-    layout = buckets or task_count(claims), hot_key_test(claims, ["hvid"])
-    return PatientClaims.write(warehouse, claims, inputs.batch, *layout)
+    buckets = buckets or tasks_for_rows(claims)
+    is_crowded = hot_key_test(claims, ["hvid"], buckets)
+    return PatientClaims.write(warehouse, claims, inputs.batch, buckets, is_crowded)
 
 
 def infer_periods(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:

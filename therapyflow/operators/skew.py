@@ -5,6 +5,8 @@ market. Each helper gives the same rows as its plain Spark counterpart, and fall
 the stored input is so small that one task could handle all of it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from therapyflow.sources.scratch import materialize
 BROADCAST_BYTES = "spark.therapyflow.broadcastBytes"
 SINGLE_TASK_BYTES = "spark.therapyflow.singleTaskBytes"
 PARTITION_BYTES = "spark.therapyflow.partitionBytes"
+PARTITION_ROWS = "spark.therapyflow.partitionRows"
 DEFAULT_LIMITS = {
     BROADCAST_BYTES: 10 * 2**20,
     SINGLE_TASK_BYTES: 32 * 2**20,
     PARTITION_BYTES: 128 * 2**20,
+    PARTITION_ROWS: 400_000,
 }
 # What Spark reports for an input that it cannot measure.
 UNKNOWN_BYTES = 2**63 - 1
@@ -95,6 +99,15 @@ def task_count(rows: DataFrame) -> int:
     return max(cores, size // _limit(rows, PARTITION_BYTES))
 
 
+def tasks_for_rows(rows: DataFrame) -> int:
+    """One task per core, or as many as keep each to `PARTITION_ROWS`. This counts the rows.
+
+    Sorts and aggregates need memory by the row, however well the rows compress in their files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / _limit(rows, PARTITION_ROWS)))
+
+
 def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Partition by `keys` ahead of work that is heavy for the size of its input.
 
@@ -103,18 +116,19 @@ def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
-def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: list[str], partitions: int = 0) -> Column | None:
     """A predicate for the keys that alone would fill half a shuffle partition, if there are any.
 
     One pass with a frequent-items sketch finds them. They are told by hash; a collision only makes
-    a light key take the path of a hot one.
+    a light key take the path of a hot one. A caller with more `partitions` than the session's
+    gives their number.
     """
     if not is_large(rows):
         return None
     key_hash = F.xxhash64(*keys)
     heaviest = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
     total, candidates = rows.agg(F.count("*"), heaviest).first()
-    threshold = total / (2 * shuffle_partitions(rows))
+    threshold = total / (2 * max(partitions, shuffle_partitions(rows)))
     hot = [hashed for hashed, count in candidates if count > threshold]
     return key_hash.isin(hot) if hot else None
 
