@@ -128,3 +128,14 @@ def test_more_claims_make_more_buckets_and_not_larger_ones(
     sizes = [size for _, size in stored.bucketed.groupBy("_metadata.file_name").count().collect()]
     assert max(sizes) < 150 and sum(sizes) == len(rows) - 150
     assert values(stored.spread, "hvid") == [("heavy",)] * 150
+
+
+def test_lines_are_formed_in_as_many_tasks_as_the_claims_call_for(
+    spark, odd_dir, odd_expected, warehouse, configure
+):
+    inputs, tasks = Inputs(spark, odd_dir), 2 * spark.sparkContext.defaultParallelism
+    configure(PARTITION_ROWS, str(odd_expected["current_claims"].num_rows // tasks))
+    plan = PatientClaimsPlan(inputs, patients.store_patient_claims(inputs, warehouse))
+    assert plan.bucketed.patient_lines.rdd.getNumPartitions() >= tasks
+    patients.infer_periods(warehouse)
+    assert_same(patients.judge_lines(inputs, warehouse), odd_expected["line_outcomes"])
