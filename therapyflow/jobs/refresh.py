@@ -2,11 +2,13 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from therapyflow.concurrency import side_by_side
 from therapyflow.jobs import patients, sales, treatment
 from therapyflow.jobs.deliveries import merge_claims, merge_regimens, quarantine_claims
 from therapyflow.jobs.exports import export_pivot, export_sales, read_export
@@ -15,6 +17,7 @@ from therapyflow.jobs.journal import post_journal
 from therapyflow.jobs.publishing import publish_results
 from therapyflow.jobs.references import load_references
 from therapyflow.rules import Rules
+from therapyflow.sources.files import Location
 from therapyflow.sources.inputs import Inputs
 from therapyflow.sources.schemas import SALES_EXPORT
 from therapyflow.sources.scratch import scratch_scope
@@ -75,6 +78,13 @@ REFRESH_JOBS: dict[str, Callable[[Run], object]] = {
     "market_share_pivot": lambda run: export_pivot(run.warehouse, "market_share", run.single_file),
     "sales_pivot": lambda run: export_pivot(run.warehouse, "sales", run.single_file),
 }
+# The jobs at which a refresh forks into chains, none of which reads what another one writes.
+FORKS = {
+    "patient_selection": [
+        ["patient_selection", "claims_selection", "regimen_output"],
+        ["historical_sales_split"],
+    ],
+}
 JOBS = REFRESH_JOBS | {
     "cohort_backfill": lambda run: treatment.backfill_cohort(run.inputs, run.warehouse),
     "claim_quarantine": lambda run: quarantine_claims(run.inputs, run.warehouse),
@@ -137,10 +147,22 @@ def _begin_or_resume(run: Run) -> int:
     return last + 1
 
 
+def _unfinished(names: Iterable[str], notes: Location) -> list[str]:
+    return [name for name in names if not (notes / f"{name}.json").exists()]
+
+
+def _finish(chain: list[str], run: Run, notes: Location) -> None:
+    for name in _unfinished(chain, notes):
+        log.info("%s: running", name)
+        with scratch_scope():
+            REFRESH_JOBS[name](run)
+        (notes / f"{name}.json").write_note({})
+
+
 def refresh(run: Run) -> DataFrame:
     """Do the refresh jobs that this run has not finished yet, and return `summarize_results`.
 
-    Starting a run again goes on after its last finished job. If the delivery, any input, the rules
+    Starting a run again keeps the jobs that it has finished. If the delivery, any input, the rules
     or the options have changed, all jobs are redone; a run that was given a name refuses instead.
     The names in `run.namespace` change only once all jobs have finished.
     """
@@ -149,14 +171,12 @@ def refresh(run: Run) -> DataFrame:
     number = _begin_or_resume(run)
     run = replace(run, name=f"refresh-{number}")
     notes = run.warehouse.root / "runs" / str(number)
-    if pending := [name for name in REFRESH_JOBS if not (notes / f"{name}.json").exists()]:
+    if pending := _unfinished(REFRESH_JOBS, notes):
         with scratch_scope():
             run = _after_intake(run)
             for name in pending:
-                log.info("%s: running", name)
-                with scratch_scope():
-                    REFRESH_JOBS[name](run)
-                (notes / f"{name}.json").write_note({})
+                chains = FORKS.get(name, [[name]])
+                side_by_side(inputs.spark, [partial(_finish, jobs, run, notes) for jobs in chains])
     if run.namespace is not None:
         publish_results(run.warehouse, run.namespace)
     return summarize_results(run.warehouse)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from therapyflow.jobs.references import with_stored_references
 from therapyflow.operators import cohort, comparisons, quality
+from therapyflow.operators.skew import is_large
 from therapyflow.plans import CohortClaimsPlan, TreatmentPlan
 from therapyflow.rules import DEFAULT_RULES, Rules
 from therapyflow.sources.inputs import Inputs
@@ -61,6 +62,8 @@ def _checked_regimens(
         quality.regimen_check(plan.approved_regimens),
     ]
     quality.enforce(checks, strict)
+    if is_large(claims):
+        plan.cohort_claims = cohort.without_spare_copies(claims, plan.keep("patients").patients)
     return plan.regimen_table
 
 

@@ -31,6 +31,12 @@ def per_analog(regimens: DataFrame, brands: DataFrame) -> DataFrame:
     return drugs.join(broadcast_if_small(followed), ["tumor", "analog"], "left_semi")
 
 
+def followed_sales(sales: DataFrame, brands: DataFrame) -> DataFrame:
+    """The few rows of `national_sales.brand_sales` that `treatment_days` can ask for."""
+    followed = brands.selectExpr("brand AS analog")
+    return sales.join(broadcast_if_small(followed), "analog", "left_semi")
+
+
 def treatment_days(
     regimens: DataFrame, brands: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapyflow.functions.codes import strip_dots
+from therapyflow.operators.bloom import bloom_test
 from therapyflow.operators.codes import CODE
 from therapyflow.operators.frames import union_all
 from therapyflow.operators.skew import broadcast_if_small, selective_join
@@ -57,6 +58,16 @@ def cohort_claims(claims: DataFrame, cohort: DataFrame) -> DataFrame:
     )
 
 
+def without_spare_copies(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """The `cohort_claims` of indicated `patients` under their own tumor, and few other copies.
+
+    Each copy of a patient's claims stays or goes as a whole, and no row is shuffled. `patients` is
+    read twice and should be stored.
+    """
+    own = patients.selectExpr("hvid", "tumor AS tumor_group")
+    return claims.where(bloom_test(own, own.columns))
+
+
 def version_changes(versions: DataFrame, last_version: int) -> DataFrame:
     """The patients whose evidence for a tumor differs from that in the version before."""
     # Each row is the new side of its own version and the old side of the next one.

@@ -185,6 +185,11 @@ def selective_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataF
     return _dealt_join(likely, lookup, keys, "inner", hot_key_test(likely, keys))
 
 
+def _with_window_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+
 def with_group_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window over `keys` would.
 
@@ -193,8 +198,7 @@ def with_group_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column
     should be stored or cheap to compute.
     """
     if not is_large(rows):
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        return _with_window_aggregates(rows, keys, **aggregates)
     keyed = rows.withColumn("group_key", F.struct(*keys))
     named = [value.alias(name) for name, value in aggregates.items()]
     groups = keyed.groupBy("group_key").agg(F.count("*").alias("group_rows"), *named)
@@ -209,6 +213,18 @@ def with_group_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column
     return _dealt_join(keyed, totals, ["group_key"], "inner", is_hot).drop("group_key")
 
 
+def with_small_group_aggregates(
+    rows: DataFrame, keys: list[str], **aggregates: Column
+) -> DataFrame:
+    """`with_group_aggregates` for groups of mostly a few rows, whose totals are costly to join.
+
+    Unless a key is hot, one window does it. `rows` is read twice and should be stored.
+    """
+    if hot_key_test(rows, keys) is None:
+        return _with_window_aggregates(rows, keys, **aggregates)
+    return with_group_aggregates(rows, keys, **aggregates)
+
+
 def with_heavier_rows(rows: DataFrame, group: str, weight: str) -> DataFrame:
     """Add `heavier_rows`, the number of rows of the group with a greater whole-number weight.
 

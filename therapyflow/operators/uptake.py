@@ -18,7 +18,7 @@ from therapyflow.operators.skew import (
     broadcast_if_small,
     materialize_if_large,
     spread_by,
-    with_group_aggregates,
+    with_small_group_aggregates,
 )
 from therapyflow.sources.schemas import CURVE_POINTS, ENTRY, MARKET
 
@@ -178,7 +178,7 @@ def quarter_allocation(monthly: DataFrame, entries: DataFrame) -> DataFrame:
         .join(entries.select(*ENTRY, *details), ENTRY)
     )
     quarters = materialize_if_large(quarters, "quarter-shares")
-    totalled = with_group_aggregates(
+    totalled = with_small_group_aggregates(
         quarters, ["analog_brand_name", "quarter_start"], brand_total=F.sum("total_share")
     )
     return totalled.select(

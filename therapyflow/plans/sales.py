@@ -26,7 +26,8 @@ class SalesPlan(TreatmentPlan, MarketPlan):
 
     @cached_property
     def claim_based_sales(self) -> DataFrame:
-        return allocation.share_of_days_sales(self.treatment_days, self.brand_sales)
+        sales = allocation.followed_sales(self.brand_sales, self.brands)
+        return allocation.share_of_days_sales(self.treatment_days, sales)
 
     @cached_property
     def combined_sales(self) -> DataFrame:
