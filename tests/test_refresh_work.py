@@ -80,3 +80,9 @@ def test_small_groups_need_a_join_only_if_one_is_hot(spark, as_if_large, explain
     totals = skew.with_small_group_aggregates(rows, ["key"], total=F.sum("id"))
     assert ("Join" in explain(totals)) == is_joined
     assert_same(totals, rows.withColumn("total", F.sum("id").over(Window.partitionBy("key"))))
+
+
+def test_both_pivots_are_exported_together_and_last(spark, odd_dir, warehouse, stand_ins):
+    done = stand_ins("market_share_pivot", "sales_pivot")
+    refresh(Run(Inputs(spark, odd_dir), warehouse))
+    assert done[-3] == "sales_export" and sorted(done[-2:]) == ["market_share_pivot", "sales_pivot"]

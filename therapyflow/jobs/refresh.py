@@ -84,6 +84,7 @@ FORKS = {
         ["patient_selection", "claims_selection", "regimen_output"],
         ["historical_sales_split"],
     ],
+    "market_share_pivot": [["market_share_pivot"], ["sales_pivot"]],
 }
 JOBS = REFRESH_JOBS | {
     "cohort_backfill": lambda run: treatment.backfill_cohort(run.inputs, run.warehouse),

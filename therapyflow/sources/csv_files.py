@@ -93,7 +93,7 @@ def read_csv(
 
 def has_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any value spans lines. Its first line leaves a quote open, which any task can see."""
-    quotes = F.regexp_count("value", F.lit('"'))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(str(path)).where(quotes % 2 == 1).count() > 0
 
 
