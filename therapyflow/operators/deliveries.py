@@ -10,7 +10,8 @@ from therapyflow.operators.claims import in_batch, live
 from therapyflow.operators.codes import CODE, standardized
 from therapyflow.operators.frames import union_all
 from therapyflow.operators.products import DRUG_NAME, PROCEDURE_NAME
-from therapyflow.operators.skew import broadcast_if_small, salted_join
+from therapyflow.operators.repeats import singles_and_suspects
+from therapyflow.operators.skew import anti_join, broadcast_if_small, salted_join
 from therapyflow.sources.scratch import materialize
 
 CLAIM = ["source", "claim_id"]
@@ -208,9 +209,13 @@ def batch_changes(feeds: DataFrame, old_batch: str | None, new_batch: str | None
 
 
 def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Replace the stored rows of each claim in the delivery by its live rows there, if any."""
-    untouched = salted_join(stored, delivery.select(*CLAIM).distinct(), CLAIM, "left_anti")
-    return untouched.unionByName(live(delivery).select(*stored.columns).distinct())
+    """Replace the stored rows of each claim in the delivery by its live rows there, if any.
+
+    Delivered rows without a copy are not shuffled, and so compress as well as they did in the feed.
+    """
+    untouched = anti_join(stored, delivery.select(*CLAIM).distinct(), CLAIM)
+    singles, suspects = singles_and_suspects(live(delivery).select(*stored.columns))
+    return union_all([untouched, singles, suspects.distinct()])
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:

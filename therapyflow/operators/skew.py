@@ -185,6 +185,24 @@ def selective_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataF
     return _dealt_join(likely, lookup, keys, "inner", hot_key_test(likely, keys))
 
 
+def anti_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """A 'left_anti' `salted_join` that does not shuffle a large table to remove a small part of it.
+
+    If the lookup has less than half as many rows, those that a Bloom filter of its keys rules out
+    stay where they lie. `rows` is read several times and should be stored.
+    """
+    lookup, is_small = _sized(lookup, measure=_explodes(lookup))
+    if is_small:
+        return rows.join(F.broadcast(lookup), keys, "left_anti")
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        # The filter and the salts go by hashes, which differ between types.
+        return rows.join(lookup, keys, "left_anti")
+    is_likely = bloom_test(lookup, keys) if 2 * lookup.count() < rows.count() else F.lit(True)
+    likely = rows.where(is_likely)
+    missed = _dealt_join(likely, lookup, keys, "left_anti", hot_key_test(likely, keys))
+    return missed.unionByName(rows.where(~is_likely))
+
+
 def _with_window_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     group = Window.partitionBy(*keys)
     return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
