@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.frames import assert_same, frame
+from tests.support.frames import assert_same, frame, values
 from tests.support.plans import shuffled
 from therapyflow.operators import deliveries, skew
 from therapyflow.operators.claims import in_batch, live
@@ -49,3 +49,13 @@ def test_anti_join_equals_the_plain_one(spark, as_if_large, keys, kind):
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, 5, nullif(id, 1)) AS key", "id")
     lookup = spark.range(keys).selectExpr(f"{kind}(nullif(id, 2)) AS key")
     assert_same(skew.anti_join(rows, lookup, ["key"]), rows.join(lookup, "key", "left_anti"))
+
+
+def test_profile_counts_repeats_without_shuffling_whole_rows(spark, feeds, as_if_large):
+    with shuffled(spark) as moved:
+        profile = values(deliveries.batch_profile(feeds, "2"))
+    assert profile == [
+        ("RX", "1", ROWS + 5, ROWS + 2, 51, 0, 1, ROWS + 5, 2, None, None, False),
+        ("RX", "2", 2, 2, 1, 1, 0, 2, 0, None, None, True),
+    ]
+    assert moved["bytes"] < ROWS * CODE_BYTES / 4

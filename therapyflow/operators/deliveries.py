@@ -33,19 +33,31 @@ def is_odd_date() -> Column:
 
 
 def batch_profile(feeds: DataFrame, current_batch: str | None) -> DataFrame:
-    """Size, gaps, repeats and date range of every delivery of each feed."""
-    different_rows = feeds.groupBy(*feeds.columns).agg(F.count("*").alias("copies"))
-    profile = different_rows.groupBy("source", "pt_batch_id").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("count(DISTINCT claim_id) AS claims"),
-        F.expr("count(DISTINCT hvid) AS patients"),
-        F.expr("sum(if(logical_delete_reason IS NULL, 0, copies)) AS deleted_rows"),
-        F.expr("sum(if(hvid IS NULL, copies, 0)) AS no_patient_rows"),
-        F.expr("sum(if(date_service IS NULL, copies, 0)) AS no_date_rows"),
-        F.expr("sum(copies - 1) AS repeated_rows"),
-        F.expr("min(date_service) AS first_date"),
-        F.expr("max(date_service) AS last_date"),
-    )
+    """Size, gaps, repeats and date range of every delivery of each feed.
+
+    Each count of different values has a pass of its own, which shuffles only what it counts.
+    """
+    key = ["source", "pt_batch_id"]
+    delivered = feeds.groupBy(*key)
+    _, suspects = singles_and_suspects(feeds)
+    copies = suspects.groupBy(*feeds.columns).agg(F.count("*").alias("copies"))
+    figures = [
+        delivered.agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(logical_delete_reason) AS deleted_rows"),
+            F.expr("count_if(hvid IS NULL) AS no_patient_rows"),
+            F.expr("count_if(date_service IS NULL) AS no_date_rows"),
+            F.expr("min(date_service) AS first_date"),
+            F.expr("max(date_service) AS last_date"),
+        ),
+        delivered.agg(F.expr("count(DISTINCT claim_id) AS claims")),
+        delivered.agg(F.expr("count(DISTINCT hvid) AS patients")),
+        copies.groupBy(*key).agg(F.expr("sum(copies - 1) AS repeated_rows")),
+    ]
+    counts = "row_count claims patients deleted_rows no_patient_rows no_date_rows repeated_rows"
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.split()]
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    profile = union_all(figures).groupBy(*key).agg(*totals, *dates)
     return profile.withColumn("is_current", F.col("pt_batch_id").eqNullSafe(current_batch))
 
 
