@@ -38,7 +38,7 @@ _WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def store(
-    rows: DataFrame, label: str, keep: Callable[[DataFrame, str], DataFrame] = materialize
+    rows: DataFrame, label: str, keep: Callable[[DataFrame, str], DataFrame] | None = None
 ) -> DataFrame:
     """Continue from a stored copy of `rows`, and free the shuffle files that made it at once.
 
@@ -51,7 +51,7 @@ def store(
         writes.append(writes[0] if writes else settings.get(FREE_SHUFFLE_FILES))
         settings.set(FREE_SHUFFLE_FILES, "true")
     try:
-        return keep(rows, label)
+        return (keep or materialize)(rows, label)
     finally:
         with _WRITES_LOCK:
             own_setting = writes.pop()
