@@ -139,3 +139,19 @@ def test_lines_are_formed_in_as_many_tasks_as_the_claims_call_for(
     assert plan.bucketed.patient_lines.rdd.getNumPartitions() >= tasks
     patients.infer_periods(warehouse)
     assert_same(patients.judge_lines(inputs, warehouse), odd_expected["line_outcomes"])
+
+
+def test_no_task_is_given_the_periods_of_all_patients(spark, warehouse, explain):
+    rows = [(f"p{n}", 1, "2020-01-01", "2020-06-01", 2, 1, 1, False) for n in range(50)]
+    periods = warehouse.replace("observation_periods", table(spark, "observation_periods", rows))
+    lines = periods.selectExpr(
+        "hvid",
+        "'t' tumor",
+        "1 lot",
+        "DATE '2020-02-01' line_start",
+        "DATE '2020-03-01' line_end",
+        "date(NULL) next_line_start",
+    )
+    found = observation.line_outcomes(lines, periods)
+    assert [(row.lookback_days, row.outcome) for row in found.collect()] == [(31, "stopped")] * 50
+    assert "Broadcast" not in explain(found)

@@ -42,5 +42,8 @@ def judge_lines(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RUL
     if warehouse.note("observation_periods")["batch"] != stored.batch:
         raise ValueError("the observation periods are of another delivery than the stored claims")
     plan = PatientClaimsPlan(with_stored_references(inputs, warehouse), stored, rules)
-    outcomes = observation.line_outcomes(plan.patient_lines, warehouse.read("observation_periods"))
-    return warehouse.replace("line_outcomes", outcomes)
+    with scratch_scope():
+        # Storing the lines keeps the join out of the tasks that form them, which are the largest.
+        lines = materialize(plan.patient_lines, "patient-lines")
+        outcomes = observation.line_outcomes(lines, warehouse.read("observation_periods"))
+        return warehouse.replace("line_outcomes", outcomes)

@@ -63,8 +63,9 @@ def line_outcomes(patient_lines: DataFrame, periods: DataFrame) -> DataFrame:
         F.expr("collect_list(struct(period_start, period_end, is_open)) AS periods")
     )
     begun = "array_max(filter(periods, period -> period.period_start <= line_start))"
+    # Spark would broadcast all patients' periods by their stored size, far below that in memory.
     return (
-        patient_lines.join(histories, "hvid", "left")
+        patient_lines.join(histories.hint("merge"), "hvid", "left")
         .withColumn("period", F.expr(begun))
         .selectExpr(
             "tumor",
